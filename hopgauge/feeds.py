@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+
+from hopgauge.functions.clock import TIME_FORMAT
 
 FILE_EXTENSION = ".txt"
 
@@ -43,6 +45,8 @@ class Feed:
         dropped: The fields that cleaning removes.
         decoded: The fields that cleaning derives from the address, in output order.
         level: The field that holds the measurement, in dBm.
+        time_format: How loads read its times, as a Spark datetime pattern. A copy with another
+            format is still the same feed.
     """
 
     name: str
@@ -52,6 +56,7 @@ class Feed:
     dropped: tuple[str, ...]
     decoded: tuple[str, ...]
     level: str
+    time_format: str = field(default=TIME_FORMAT, compare=False)
 
     @property
     def fact_columns(self) -> tuple[str, ...]:
@@ -93,7 +98,7 @@ RF = Feed(
 FEEDS = (RADIO, RF)
 
 
-def per_feed(expression: Callable[[Feed], str]) -> str:
+def per_feed(expression: Callable[[Feed], str], feeds: Sequence[Feed] = FEEDS) -> str:
     """SQL that evaluates, for each row, the ``expression`` of the feed in its ``feed`` column."""
-    branches = " ".join(f"WHEN '{feed.name}' THEN {expression(feed)}" for feed in FEEDS)
+    branches = " ".join(f"WHEN '{feed.name}' THEN {expression(feed)}" for feed in feeds)
     return f"CASE feed {branches} END"

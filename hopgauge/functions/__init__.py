@@ -18,6 +18,16 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def computed_once(**expressions: str) -> str:
+    """One ``selectExpr`` item that adds costly columns and keeps them from being recomputed.
+
+    Spark pushes a filter on a derived column below its projection by repeating the expression,
+    and every join adds such filters. It cannot do that to the output of a generator.
+    """
+    values, names = ", ".join(expressions.values()), ", ".join(expressions)
+    return f"stack(1, {values}) AS ({names})"
+
+
 def literal(text: str) -> str:
     """Quote ``text`` as a SQL string."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

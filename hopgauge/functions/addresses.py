@@ -3,44 +3,47 @@
 A radio address is mostly ``shelf/slots/port_terminal_farterminal`` and an RF address mostly
 ``shelf/slot.port/n``. The feeds read the same text differently: in ``1/11.1/2`` the radio feed
 sees port 2 and the RF feed port 1. Parts that an address lacks decode to ``''``.
-"""
 
-# A slot token with exactly one dot; group 2 is the part before the dot.
-_SINGLY_DOTTED_SLOT = r"(\A|\+)([^+.]*)\.[^+.]*(?=\+|\z)"
+The rules are patterns and not chains of ``split`` calls, whose generated code grows too large
+for the JVM to compile. Possessive quantifiers keep the patterns from backtracking.
+"""
 
+# The shapes of a radio address, up to its first underscore. Without a dot, slashes may repeat.
+_SHELF_AND_SLOT_ONLY = r"\A/*+[^/._]++/++[^/._]++/*+(?:_|\z)"
+_UNDOTTED_SLOTS_AND_PORT = r"\A/*+[^/.]++/++([^/.]++)/++([^/.]++)[^.]*+\z"
+_DOTTED_SLOTS_AND_PORT = r"\A(?=[^.]*+\.)[^/]*+/[^/]*+/[^/]*+\z"
 
-def _tokens(text: str, separator: str) -> str:
-    """The non-empty pieces of ``text``."""
-    return rf"array_remove(split({text}, r'\{separator}'), '')"
+_SECOND_SEGMENT = r"/([^/]*+)"
+_SPARE_PLUS = r"\A\++|\+(?=\+|\z)"
+_SLOT_WITH_ONE_DOT = r"(\A|\+)([^+.]*+)\.[^+.]*+(?=\+|\z)"
+_MIDDLE_OF_LAST_THREE_TOKENS = r"[^_]_++([^_]++)_++[^_]++_*+\z"
+_AFTER_THE_DOT = r"\A\.*+[^.]++\.++/*+([^./]*+)"
 
 
-def _equipment(address: str) -> str:
-    """The part of a radio address that comes before the terminal ids."""
-    return f"substring_index(coalesce({address}, ''), '_', 1)"
+def _extract(text: str, pattern: str) -> str:
+    return f"regexp_extract({text}, r'{pattern}', 1)"
 
 
 def is_undecodable(address: str) -> str:
     """Whether a radio address has a shelf and a slot but nothing to take a port from."""
-    equipment = _equipment(address)
-    return f"(NOT contains({equipment}, '.') AND size({_tokens(equipment, '/')}) = 2)"
+    return f"(coalesce({address}, '') RLIKE r'{_SHELF_AND_SLOT_ONLY}')"
 
 
 def radio_link(address: str) -> str:
-    """A radio address reduced to ``slots/port``; null if it is undecodable."""
-    equipment = _equipment(address)
-    segments = _tokens(equipment, "/")
-    slots = _tokens(f"split_part({equipment}, '/', 2)", "+")
-    plain_slots = f"regexp_replace(array_join({slots}, '+'), r'{_SINGLY_DOTTED_SLOT}', '$1$2')"
+    """A radio address reduced to ``slots/port``; null if it is undecodable.
+
+    Slots written with a dot lose the part after it, and empty ones among them are dropped. An
+    address of no known shape stays as it is, less the terminal ids.
+    """
+    equipment = f"substring_index(coalesce({address}, ''), '_', 1)"
+    slots = f"regexp_replace({_extract(equipment, _SECOND_SEGMENT)}, r'{_SPARE_PLUS}', '')"
+    plain_slots = f"regexp_replace({slots}, r'{_SLOT_WITH_ONE_DOT}', '$1$2')"
     return f"""
         CASE
-          WHEN NOT contains({equipment}, '.') THEN
-            CASE
-              WHEN size({segments}) > 2 THEN array_join(slice({segments}, 2, 2), '/')
-              WHEN size({segments}) < 2 THEN {equipment}
-            END
-          WHEN size(split({equipment}, '/')) = 3
+          WHEN {equipment} RLIKE r'{_DOTTED_SLOTS_AND_PORT}'
             THEN concat({plain_slots}, '/', substring_index({equipment}, '/', -1))
-          ELSE {equipment}
+          WHEN NOT {is_undecodable(address)}
+            THEN regexp_replace({equipment}, r'{_UNDOTTED_SLOTS_AND_PORT}', '$1/$2')
         END"""
 
 
@@ -51,18 +54,17 @@ def link_slots(link: str) -> str:
 
 def link_port(link: str) -> str:
     """The port of a link."""
-    return f"split_part({link}, '/', 2)"
+    return _extract(link, _SECOND_SEGMENT)
 
 
 def near_terminal(address: str) -> str:
     """The id of the terminal that took a radio reading; it needs a token on either side."""
-    tokens = _tokens(address, "_")
-    return f"IF(size({tokens}) > 2, try_element_at({tokens}, -2), '')"
+    return _extract(f"coalesce({address}, '')", _MIDDLE_OF_LAST_THREE_TOKENS)
 
 
 def far_terminal(address: str) -> str:
-    """The id of the terminal at the other end of a radio link."""
-    return f"coalesce(try_element_at({_tokens(address, '_')}, -1), '')"
+    """The id of the terminal at the other end of a radio link: the address's last token."""
+    return f"substring_index(trim(TRAILING '_' FROM coalesce({address}, '')), '_', -1)"
 
 
 def rf_slot(address: str) -> str:
@@ -78,5 +80,4 @@ def rf_slot(address: str) -> str:
 
 def rf_port(address: str) -> str:
     """The port of an RF address: what follows the dot, up to the next dot or slash."""
-    after_dot = f"get({_tokens(address, '.')}, 1)"
-    return f"coalesce(get({_tokens(after_dot, '/')}, 0), '')"
+    return _extract(f"coalesce({address}, '')", _AFTER_THE_DOT)

@@ -6,6 +6,10 @@ which moves readings taken in an hour that daylight saving skips. Nothing here d
 
 from datetime import datetime
 
+from hopgauge.functions import literal
+
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
 MINUTE = 60
 QUARTER_HOUR = 15 * MINUTE
 HOUR = 60 * MINUTE
@@ -20,19 +24,24 @@ def time_literal(time: datetime) -> str:
     return f"TIMESTAMP_NTZ '{time.isoformat(' ')}'"
 
 
-def is_time(text: str) -> str:
-    """Whether ``text`` is a real time written exactly as ``yyyy-MM-dd HH:mm:ss``; never null."""
-    return f"({parse_time(text)} IS NOT NULL)"
+def is_time(text: str, time_format: str = TIME_FORMAT) -> str:
+    """Whether ``text`` is a real time written exactly in ``time_format``; never null."""
+    return f"({parse_time(text, time_format)} IS NOT NULL)"
 
 
-def parse_time(text: str) -> str:
+def parse_time(text: str, time_format: str = TIME_FORMAT) -> str:
     """The time that ``text`` names, or null unless it is well-formed."""
-    return f"IF({text} RLIKE r'{_TIME_PATTERN}', {as_time(text)}, NULL)"
+    if time_format == TIME_FORMAT:
+        return f"IF({text} RLIKE r'{_TIME_PATTERN}', {as_time(text)}, NULL)"
+    return as_time(text, time_format)
 
 
-def as_time(text: str) -> str:
+def as_time(text: str, time_format: str = TIME_FORMAT) -> str:
     """The time named by a ``text`` that has already passed ``is_time``."""
-    return f"try_cast({text} AS TIMESTAMP_NTZ)"
+    if time_format == TIME_FORMAT:
+        return f"try_cast({text} AS TIMESTAMP_NTZ)"
+    as_utc = f"try_to_timestamp(concat({text}, ' Z'), {literal(time_format + ' X')})"
+    return from_epoch_seconds(f"unix_seconds({as_utc})")
 
 
 def epoch_seconds(time: str) -> str:
@@ -57,10 +66,9 @@ def add_seconds(time: str, seconds: str | int) -> str:
 
 def floor_time(time: str, step: int) -> str:
     """The start of the period of ``step`` seconds that holds ``time``; ``step`` divides a day."""
-    midnight = f"CAST({date_of(time)} AS TIMESTAMP_NTZ)"
     if step == DAY:
-        return midnight
-    return add_seconds(midnight, f"{seconds_between(midnight, time)} DIV {step} * {step}")
+        return f"CAST({date_of(time)} AS TIMESTAMP_NTZ)"
+    return from_epoch_seconds(f"{epoch_seconds(time)} - pmod({epoch_seconds(time)}, {step})")
 
 
 def date_of(time: str) -> str:

@@ -56,7 +56,8 @@ def is_fault(description: str) -> str:
 
 def is_unused_port(far_end: str) -> str:
     """Whether an RF row comes from a port with nothing connected; never null."""
-    return f"({trim_white_space(far_end)} <=> '{UNUSED_FAR_END}')"
+    mark = f"'{UNUSED_FAR_END}'"
+    return f"(contains({far_end}, {mark}) AND {trim_white_space(far_end)} <=> {mark})"
 
 
 def network_sid(alias: str, kind: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgauge.feeds import HEADER_NAMES, RADIO, RF, Feed
-from hopgauge.functions import addresses, clock, fields
+from hopgauge.functions import addresses, clock, computed_once, fields
 
 LOADED = "loaded"
 FILTERED = "filtered"
@@ -26,7 +26,7 @@ def row_outcome(feed: Feed) -> str:
         CASE
           WHEN NOT {passes_filter(feed)} THEN '{FILTERED}'
           WHEN {bad_address} THEN 'address'
-          WHEN NOT {clock.is_time("time_text")} THEN 'time'
+          WHEN NOT {clock.is_time("time_text", feed.time_format)} THEN 'time'
           WHEN {fields.is_filled(feed.level)} AND NOT {fields.is_level(feed.level)} THEN 'level'
           ELSE '{LOADED}'
         END"""
@@ -73,7 +73,7 @@ def with_network_sid(rows: DataFrame) -> DataFrame:
 
 def with_link(rows: DataFrame) -> DataFrame:
     """Add the ``link`` of a radio address; it is null where the address is undecodable."""
-    return rows.withColumn("link", F.expr(addresses.radio_link("object_address")))
+    return rows.selectExpr("*", computed_once(link=addresses.radio_link("object_address")))
 
 
 def with_tid(rows: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def with_fact_types(cleaned: DataFrame, feed: Feed, *carried: str) -> DataFrame:
     """Select the fact columns, typed and with null for ``''``, then the ``carried`` ones."""
     typed = {
         "network_sid": "network_sid",
-        "datetime_key": clock.as_time("datetime_key"),
+        "datetime_key": clock.as_time("datetime_key", feed.time_format),
         feed.level: fields.as_level(feed.level),
     }
     return cleaned.selectExpr(
@@ -163,7 +163,7 @@ def with_fact_types(cleaned: DataFrame, feed: Feed, *carried: str) -> DataFrame:
 
 def judge_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """Add each raw row's ``outcome``; see ``row_outcome``."""
-    return raw.selectExpr("*", f"{row_outcome(feed)} AS outcome")
+    return raw.selectExpr("*", computed_once(outcome=row_outcome(feed)))
 
 
 def loaded_facts(judged: DataFrame, feed: Feed, *carried: str) -> DataFrame:

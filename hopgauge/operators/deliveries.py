@@ -7,12 +7,12 @@ its own header, so fields are bound to names file by file.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from hopgauge.feeds import FEEDS, HEADER_NAMES, RADIO, Feed, per_feed
-from hopgauge.functions import addresses, files, literal, literals, named
+from hopgauge.functions import addresses, computed_once, files, literal, literals, named
 from hopgauge.operators.cleaning import FILTERED, LOADED, bad_rows, is_quarantined, row_outcome
 from hopgauge.operators.ordered import with_preceding
 
@@ -43,7 +43,7 @@ def check_headers(routed: DataFrame) -> DataFrame:
     """Add ``header_line``, ``n_columns``, the ``missing_columns`` and the verdict ``accepted``."""
     required = per_feed(lambda feed: header_names(feed.required))
     return (
-        routed.selectExpr("*", f"{files.header_line('file_text')} AS header_line")
+        routed.selectExpr("*", computed_once(header_line=files.header_line("file_text")))
         .selectExpr(
             "*",
             "IF(header_line = '', 0, size(split(header_line, ','))) AS n_columns",
@@ -76,17 +76,9 @@ def scan_feed(checked: DataFrame, columns: Mapping[str, str] = KNOWN_COLUMNS) ->
     The arrays ``header`` and ``fields`` stay available for columns that nobody asked for.
     """
     # Positions are looked up once per file, before it fans out into lines.
-    located = (
-        checked.where("accepted")
-        .selectExpr("*", "split(header_line, ',') AS header")
-        .selectExpr(
-            "*",
-            "array({}) AS _positions".format(
-                ", ".join(
-                    f"int(array_position(header, {literal(name)})) - 1" for name in columns.values()
-                )
-            ),
-        )
+    positions = (f"int(array_position(header, {literal(name)})) - 1" for name in columns.values())
+    located = checked.where("accepted").selectExpr(
+        "*", "split(header_line, ',') AS header", f"array({', '.join(positions)}) AS _positions"
     )
     return (
         data_lines(located)
@@ -112,11 +104,10 @@ def with_other_fields(lines: DataFrame, bound_names: str) -> DataFrame:
     return lines.selectExpr("*", f"IF(is_aligned, {others}, NULL) AS other_fields")
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Add each scanned line's ``outcome``: ``loaded``, ``filtered`` or what is wrong with it."""
-    return lines.selectExpr(
-        "*", f"IF(is_aligned, {per_feed(row_outcome)}, 'field_count') AS outcome"
-    )
+    outcome = f"IF(is_aligned, {per_feed(row_outcome, feeds)}, 'field_count')"
+    return lines.selectExpr("*", computed_once(outcome=outcome))
 
 
 def bad_lines(judged: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from hopgauge.feeds import RADIO, RF, Feed
-from hopgauge.functions import addresses, clock, fields, named
+from hopgauge.functions import addresses, clock, computed_once, fields, named
 from hopgauge.operators.cleaning import passes_filter
 from hopgauge.operators.lookups import look_up
 from hopgauge.operators.ordered import exact_quantiles
@@ -62,12 +62,11 @@ def on_links(radio: DataFrame) -> DataFrame:
 
     Adds them in order as ``tid_a`` and ``tid_b``, and ``is_end_a`` if the row is from the first.
     """
-    near, far = (
-        addresses.near_terminal("object_address"),
-        addresses.far_terminal("object_address"),
+    terminals = computed_once(
+        _near=addresses.near_terminal("object_address"),
+        _far=addresses.far_terminal("object_address"),
     )
-    # Unlike a plain column, a generated one is not worked out again for the filter below.
-    ends = radio.selectExpr("*", f"inline(array(struct({near}, {far}))) AS (_near, _far)")
+    ends = radio.selectExpr("*", terminals)
     return ends.where("_near NOT IN ('', _far)").selectExpr(
         *radio.columns,
         "least(_near, _far) AS tid_a",

@@ -12,8 +12,6 @@ ROLLUP_KEY = ["datetime_key", "ne_alias", "ne_type"]
 PEAKS = ["rf_input_power", "max_rx_level"]
 MEASURES = [*PEAKS, "rsl_deviation"]
 
-_HIGHEST = {peak: f"max({peak})" for peak in PEAKS}
-
 
 def check_grain(grain: str) -> str:
     """Return ``grain`` if it is ``hour`` or ``day``, and raise ``ValueError`` otherwise."""
@@ -41,6 +39,14 @@ def with_swapped_peaks(rows: DataFrame) -> DataFrame:
     )
 
 
+def highest_peaks(rows: DataFrame, *more_keys: str, **others: str) -> DataFrame:
+    """Per rollup key, both peaks and their deviation, followed by ``others`` aggregates."""
+    keys = [*ROLLUP_KEY, *more_keys]
+    highest = {peak: f"max({peak})" for peak in PEAKS}
+    peaks = rows.groupBy(*keys).agg(*named(**highest, **others))
+    return with_rsl_deviation(peaks).selectExpr(*keys, *MEASURES, *others)
+
+
 def rollup(pairs: DataFrame, grain: str, swap_measures: bool = False) -> DataFrame:
     """Both peaks and their deviation per time bucket, element and element type.
 
@@ -49,8 +55,7 @@ def rollup(pairs: DataFrame, grain: str, swap_measures: bool = False) -> DataFra
         grain: ``hour`` or ``day``.
         swap_measures: Name the peaks as the previous system did, to compare with its tables.
     """
-    peaks = in_buckets(pairs, grain).groupBy(*ROLLUP_KEY).agg(*named(**_HIGHEST))
-    rows = with_rsl_deviation(peaks)
+    rows = highest_peaks(in_buckets(pairs, grain))
     return with_swapped_peaks(rows) if swap_measures else rows
 
 
@@ -66,9 +71,7 @@ def rollup_daily(pairs: DataFrame) -> DataFrame:
 
 def rollup_by_port(peaks: DataFrame, grain: str) -> DataFrame:
     """Roll ``paired_peaks`` up per slot and port, where a strong link cannot hide a weak one."""
-    key = [*ROLLUP_KEY, "slot", "port"]
-    ports = in_buckets(peaks, grain).groupBy(*key).agg(*named(**_HIGHEST, n_times="count(*)"))
-    return with_rsl_deviation(ports).selectExpr(*key, *MEASURES, "n_times")
+    return highest_peaks(in_buckets(peaks, grain), "slot", "port", n_times="count(*)")
 
 
 def stack_grains(hourly: DataFrame, daily: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def load_deliveries(load: Load, deliveries: DataFrame, options: IngestOptions) -
             return []
         entries = recorded.read()
         fresh = checked.join(entries.select(*DELIVERY, "took_over"), DELIVERY)
-        lines = files.judge_lines(files.scan_feed(fresh)).selectExpr(
+        lines = files.judge_lines(files.scan_feed(fresh), options.feeds).selectExpr(
             *DELIVERY, "feed", "took_over", "line_no", "line_text", "outcome", *files.KNOWN_COLUMNS
         )
         with cached(lines) as judged:

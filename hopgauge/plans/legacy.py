@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hopgauge.functions import named
 from hopgauge.operators.lookups import look_up
 from hopgauge.operators.rollups import (
     MEASURES,
     PEAKS,
     ROLLUP_KEY,
+    check_grain,
+    highest_peaks,
     in_buckets,
-    rollup,
-    with_rsl_deviation,
     with_swapped_peaks,
 )
 from hopgauge.plans.merging import merge_by_date
@@ -30,17 +29,15 @@ def repair_hours(legacy: DataFrame) -> DataFrame:
 
     A peak only ever rose from one refresh to the next, so the largest version is the final one.
     """
-    largest = {peak: f"max(nanvl({peak}, NULL))" for peak in PEAKS}
-    audit = {"reported_deviation": "max(nanvl(rsl_deviation, NULL))", "n_copies": "count(*)"}
-    peaks = with_swapped_peaks(legacy).groupBy(*ROLLUP_KEY).agg(*named(**largest, **audit))
-    return with_rsl_deviation(peaks)
+    numbers = legacy.selectExpr(*ROLLUP_KEY, *(f"nanvl({m}, NULL) AS {m}" for m in MEASURES))
+    return highest_peaks(
+        with_swapped_peaks(numbers), reported_deviation="max(rsl_deviation)", n_copies="count(*)"
+    )
 
 
 def repair_days(legacy: DataFrame) -> DataFrame:
     """One right row per day and element, with the number of hours behind it in ``n_hours``."""
-    days = in_buckets(repair_hours(legacy), "day").groupBy(*ROLLUP_KEY)
-    largest = {peak: f"max({peak})" for peak in PEAKS}
-    return with_rsl_deviation(days.agg(*named(**largest, n_hours="count(*)")))
+    return highest_peaks(in_buckets(repair_hours(legacy), "day"), n_hours="count(*)")
 
 
 def migrate_legacy(store: Store, legacy: DataFrame, grain: str) -> DataFrame:
@@ -49,8 +46,9 @@ def migrate_legacy(store: Store, legacy: DataFrame, grain: str) -> DataFrame:
     Running it again changes nothing. Returns the stored rows of the migrated keys beside the
     audit columns of ``repair_hours`` or ``repair_days``.
     """
-    repaired = checkpointed({"hour": repair_hours, "day": repair_days}[grain](legacy))
+    repair = repair_hours if check_grain(grain) == "hour" else repair_days
+    repaired = checkpointed(repair(legacy))
     with store.load() as load:
         fresh = repaired.select(*ROLLUP_KEY, *MEASURES)
-        written = merge_by_date(load, ROLLUPS[grain], fresh, lambda rows: rollup(rows, grain))
+        written = merge_by_date(load, ROLLUPS[grain], fresh, highest_peaks)
     return look_up(written.read(), repaired.drop(*MEASURES), ROLLUP_KEY)

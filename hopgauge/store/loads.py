@@ -81,8 +81,10 @@ class Snapshot:
 
     def _read_folders(self, table: Table, folders: Iterable[str]) -> DataFrame:
         urls = [f"{self.root.url}/{folder}" for folder in folders]
-        rows = self.spark.read.schema(table.ddl).parquet(*urls)
-        return rows if urls else rows.limit(0)
+        if urls:
+            return self.spark.read.schema(table.ddl).parquet(*urls)
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.schema.items())
+        return self.spark.sql(f"SELECT {nulls} WHERE false")
 
 
 class Load(Snapshot):
