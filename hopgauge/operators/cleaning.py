@@ -11,6 +11,15 @@ from hopgauge.functions import addresses, clock, computed_once, fields
 LOADED = "loaded"
 FILTERED = "filtered"
 
+_IS_BAD = f"outcome NOT IN ('{LOADED}', '{FILTERED}')"
+
+# Aggregates that count judged rows by their fate.
+OUTCOME_COUNTS = {
+    "quarantined": f"count_if({_IS_BAD})",
+    FILTERED: f"count_if(outcome = '{FILTERED}')",
+    LOADED: f"count_if(outcome = '{LOADED}')",
+}
+
 
 def passes_filter(feed: Feed) -> str:
     """SQL that tells whether a raw row is a usable measurement; never null."""
@@ -32,11 +41,6 @@ def row_outcome(feed: Feed) -> str:
         END"""
 
 
-def is_quarantined(outcome: str) -> str:
-    """SQL that tells whether an outcome names a defect."""
-    return f"({outcome} NOT IN ('{LOADED}', '{FILTERED}'))"
-
-
 def filter_radio(rows: DataFrame) -> DataFrame:
     """Keep the radio rows that report no fault."""
     return rows.where(passes_filter(RADIO))
@@ -173,7 +177,7 @@ def loaded_facts(judged: DataFrame, feed: Feed, *carried: str) -> DataFrame:
 
 def bad_rows(judged: DataFrame) -> DataFrame:
     """The judged rows that pass the feed's filter but cannot be loaded, with the ``reason``."""
-    return judged.where(is_quarantined("outcome")).withColumnRenamed("outcome", "reason")
+    return judged.where(_IS_BAD).withColumnRenamed("outcome", "reason")
 
 
 def to_facts(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from hopgauge.feeds import FEEDS, HEADER_NAMES, RADIO, Feed, per_feed
 from hopgauge.functions import addresses, computed_once, files, literal, literals, named
-from hopgauge.operators.cleaning import FILTERED, LOADED, bad_rows, is_quarantined, row_outcome
+from hopgauge.operators.cleaning import LOADED, OUTCOME_COUNTS, bad_rows, row_outcome
 from hopgauge.operators.ordered import with_preceding
 
 DELIVERY = ["source_file", "delivery_id"]
@@ -122,9 +122,7 @@ def load_report(ledger: DataFrame, judged: DataFrame) -> DataFrame:
     n_slots = f"size({addresses.link_slots(addresses.radio_link('object_address'))})"
     counts = judged.groupBy(*DELIVERY).agg(
         *named(
-            n_quarantined=f"count_if({is_quarantined('outcome')})",
-            n_filtered=f"count_if(outcome = '{FILTERED}')",
-            n_loaded=f"count_if(outcome = '{LOADED}')",
+            **{f"n_{fate}": sql for fate, sql in OUTCOME_COUNTS.items()},
             n_facts=f"sum(IF(outcome = '{LOADED}', IF(feed = '{RADIO.name}', {n_slots}, 1), 0))",
         )
     )

@@ -30,14 +30,16 @@ def compact_facts(store: Store, facts_per_file: int = FACTS_PER_FILE) -> dict[st
     the old ones date by date. Returns the rows written per table.
     """
     with store.load() as load:
-        run_together(store.spark, *(partial(_compact, load, feed, facts_per_file) for feed in FEEDS))
+        steps = (partial(_compact, load, feed, facts_per_file) for feed in FEEDS)
+        run_together(store.spark, *steps)
+        load.clear(RETIRED_FILES)
     return load.receipt.counts
 
 
 def _compact(load: Load, feed: Feed, facts_per_file: int) -> None:
-    table, retired = FACTS[feed], RETIRED_FILES[feed]
+    table = FACTS[feed]
     scattered = {date for date in load.dates(table) if len(load.folders(table, [date])) > 1}
-    dates = scattered | load.dates(retired)
+    dates = scattered | load.dates(RETIRED_FILES)
     if not dates:
         return
     facts = read_facts(load, feed, dates)
@@ -45,7 +47,6 @@ def _compact(load: Load, feed: Feed, facts_per_file: int) -> None:
     written = load.replace(table, _in_few_files(facts, expected, facts_per_file), dates)
     if _counts_by_date(written.read()) != expected:
         raise CompactionError(f"compacting {table.name} changed its row counts")
-    load.clear(retired)
 
 
 def _counts_by_date(facts: DataFrame) -> dict[str, int]:

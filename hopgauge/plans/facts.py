@@ -9,11 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 
 from hopgauge.feeds import FEEDS, Feed
-from hopgauge.functions import clock, named
+from hopgauge.functions import named
 from hopgauge.operators import cleaning
+from hopgauge.operators.readings import EVENT_DATE, stack_feeds
 from hopgauge.session import run_together
 from hopgauge.sources.tables import check_schema, feed_schema
-from hopgauge.store import Load, Snapshot, Store
+from hopgauge.store import Load, Snapshot, Store, Written
 from hopgauge.store.tables import CORE_TABLES, FACT_FILES, FACTS, QUARANTINED_ROWS, RETIRED_FILES
 
 _LOADED_FILE = ["source_file", "load_no"]
@@ -25,54 +26,54 @@ class BadInputError(ValueError):
 
 @dataclass(frozen=True)
 class FactChange:
-    """Facts that a load added or retired, and the dates on which they lie."""
+    """Facts that a load added or retired, per feed, and the dates on which they lie."""
 
-    facts: DataFrame
+    facts: Mapping[Feed, DataFrame]
     dates: set[str]
 
 
-def load_facts(load: Load, raw: DataFrame, feed: Feed, strict: bool = False) -> FactChange:
-    """Clean raw feed rows, append their facts and quarantine the bad ones.
+def load_facts(load: Load, raw: Mapping[Feed, DataFrame], strict: bool = False) -> FactChange:
+    """Clean the raw rows of one feed or both, append their facts and quarantine the bad ones.
 
     The load's receipt gets the number of rows loaded, filtered out and quarantined. With
     ``strict`` a bad row fails the load instead.
     """
-    judged = cleaning.judge_rows(check_schema(raw, feed_schema(feed)), feed)
-    outcomes = Observation()
-    counts = {
-        f"{feed.name}_rows_{outcome}": f"count_if(outcome = '{outcome}')"
-        for outcome in (cleaning.LOADED, cleaning.FILTERED)
-    }
-    facts = cleaning.loaded_facts(judged.observe(outcomes, *named(**counts)), feed, "line_id")
+    facts, bad_rows, counters = {}, {}, []
+    for feed, rows in raw.items():
+        judged = cleaning.judge_rows(check_schema(rows, feed_schema(feed)), feed)
+        counters.append(Observation())
+        counts = {f"{feed.name}_rows_{fate}": sql for fate, sql in cleaning.OUTCOME_COUNTS.items()}
+        counted = judged.observe(counters[-1], *named(**counts))
+        facts[feed] = cleaning.loaded_facts(counted, feed, "line_id")
+        bad_rows[feed] = cleaning.bad_rows(judged)
+
     added, quarantined = run_together(
         load.spark,
-        lambda: append_facts(load, facts, feed),
-        lambda: load.append(QUARANTINED_ROWS[feed], cleaning.bad_rows(judged)),
+        partial(append_facts, load, facts),
+        partial(load.append, QUARANTINED_ROWS, QUARANTINED_ROWS.padded(stack_feeds(bad_rows))),
     )
     if strict and quarantined.n_rows:
-        raise BadInputError(f"{quarantined.n_rows} {feed.name} rows cannot be loaded")
-    load.tally(outcomes.get)
+        raise BadInputError(f"{quarantined.n_rows} rows cannot be loaded")
+    for counter in counters:
+        load.tally(counter.get)
     return added
 
 
-def load_feeds(load: Load, raw: Mapping[Feed, DataFrame], strict: bool = False) -> list[FactChange]:
-    """Run ``load_facts`` for several feeds side by side."""
-    steps = (partial(load_facts, load, rows, feed, strict) for feed, rows in raw.items())
-    return run_together(load.spark, *steps)
+def append_facts(load: Load, facts: Mapping[Feed, DataFrame]) -> FactChange:
+    """Append typed facts, and note on which dates each of their files has any."""
 
+    def append(feed: Feed) -> Written:
+        rows = facts[feed].selectExpr("*", f"{load.receipt.number} AS load_no")
+        return load.append(FACTS[feed], FACTS[feed].padded(rows))
 
-def append_facts(load: Load, facts: DataFrame, feed: Feed) -> FactChange:
-    """Append typed facts, and note on which dates each of their files has any."""
-    stamped = facts.selectExpr("*", f"{load.receipt.number} AS load_no")
-    unknown = (f"NULL AS {name}" for name in FACTS[feed].schema if name not in stamped.columns)
-    written = load.append(FACTS[feed], stamped.selectExpr("*", *unknown))
-    stored = written.read()
-    days = stored.selectExpr(*_LOADED_FILE, f"{clock.date_of('datetime_key')} AS event_date")
-    load.append(FACT_FILES[feed], days.distinct())
-    return FactChange(stored, written.dates)
+    writes = run_together(load.spark, *(partial(append, feed) for feed in facts))
+    stored = {feed: written.read() for feed, written in zip(facts, writes)}
+    file_days = stack_feeds(stored).selectExpr("feed", *_LOADED_FILE, EVENT_DATE).distinct()
+    load.append(FACT_FILES, file_days)
+    return FactChange(stored, set().union(*(written.dates for written in writes)))
 
 
-def retire_files(load: Load, names: DataFrame, file_dates: set[str], feed: Feed) -> FactChange:
+def retire_files(load: Load, names: DataFrame, file_dates: set[str]) -> FactChange:
     """Withdraw all facts that earlier loads took from files with these names.
 
     Nothing is rewritten, so a correction costs the same however large its day is. The files
@@ -80,13 +81,17 @@ def retire_files(load: Load, names: DataFrame, file_dates: set[str], feed: Feed)
 
     Args:
         load: The load that brings the replacements.
-        names: Rows with a ``source_file``.
+        names: Rows with a ``feed`` and a ``source_file``.
         file_dates: The dates in those names.
-        feed: Whose facts to withdraw.
     """
-    earlier = load.read(FACT_FILES[feed], file_dates).where(f"load_no < {load.receipt.number}")
-    retired = load.append(RETIRED_FILES[feed], earlier.join(names, "source_file", "left_semi"))
-    facts = load.read(FACTS[feed], retired.dates).join(retired.read(), _LOADED_FILE, "left_semi")
+    if file_dates.isdisjoint(load.before.dates(FACT_FILES)):
+        return FactChange({}, set())
+    earlier = load.before.read(FACT_FILES, file_dates)
+    retired = load.append(RETIRED_FILES, earlier.join(names, ["feed", "source_file"], "left_semi"))
+    facts = {
+        feed: _join_files(load.read(FACTS[feed], retired.dates), feed, retired.read(), "left_semi")
+        for feed in FEEDS
+    }
     return FactChange(facts, retired.dates)
 
 
@@ -94,10 +99,14 @@ def read_facts(snapshot: Snapshot, feed: Feed, dates: Iterable[str] | None = Non
     """The facts in force, of all dates or of some."""
     dates = snapshot.dates(FACTS[feed]) if dates is None else set(dates)
     facts = snapshot.read(FACTS[feed], dates)
-    if dates.isdisjoint(snapshot.dates(RETIRED_FILES[feed])):
+    if dates.isdisjoint(snapshot.dates(RETIRED_FILES)):
         return facts
-    retired = snapshot.read(RETIRED_FILES[feed], dates)
-    return facts.join(retired, _LOADED_FILE, "left_anti").selectExpr(*FACTS[feed].schema)
+    return _join_files(facts, feed, snapshot.read(RETIRED_FILES, dates), "left_anti")
+
+
+def _join_files(facts: DataFrame, feed: Feed, files: DataFrame, how: str) -> DataFrame:
+    of_feed = files.where(f"feed = '{feed.name}'")
+    return facts.join(of_feed, _LOADED_FILE, how).selectExpr(*FACTS[feed].schema)
 
 
 def scan_table(store: Store, name: str, dates: Iterable[str] | None = None) -> DataFrame:

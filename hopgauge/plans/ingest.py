@@ -50,31 +50,22 @@ def ingest(load: Load, deliveries: DataFrame, options: IngestOptions = IngestOpt
     The outcome depends only on which deliveries the store has seen, not on their order or on
     how they were cut into batches. One that it has seen before is skipped.
     """
-    refresh_rollups(load, load_deliveries(load, deliveries, options))
-
-
-def load_deliveries(load: Load, deliveries: DataFrame, options: IngestOptions) -> list[FactChange]:
-    """Record deliveries and let the newest accepted one of each name supply that name's facts."""
     with cached(files.check_headers(files.route_feed(deliveries, *options.feeds))) as checked:
         recorded = record_deliveries(load, checked)
         if not recorded.n_rows:
-            return []
+            return
         entries = recorded.read()
         fresh = checked.join(entries.select(*DELIVERY, "took_over"), DELIVERY)
-        lines = files.judge_lines(files.scan_feed(fresh), options.feeds).selectExpr(
-            *DELIVERY, "feed", "took_over", "line_no", "line_text", "outcome", *files.KNOWN_COLUMNS
-        )
-        with cached(lines) as judged:
+        with cached(_judged_lines(fresh, options.feeds)) as judged:
             if options.strict:
                 _refuse_bad_input(entries, judged)
-            bookkeeping = [
+            run_together(
+                load.spark,
+                partial(_replace_facts, load, recorded, judged, options.feeds),
                 partial(write_quarantine, load, judged),
                 partial(write_load_report, load, entries, judged),
-            ]
-            if options.staged_folder:
-                bookkeeping.append(partial(_stage, load, fresh.where("took_over"), options))
-            fact_steps = _fact_steps(load, recorded, judged, options.feeds)
-            return run_together(load.spark, *fact_steps, *bookkeeping)[: len(fact_steps)]
+                partial(_stage, load, fresh.where("took_over"), options),
+            )
 
 
 def record_deliveries(load: Load, checked: DataFrame) -> Written:
@@ -96,22 +87,32 @@ def write_load_report(load: Load, entries: DataFrame, judged: DataFrame) -> Writ
     return load.append(LOAD_REPORT, files.load_report(entries, judged))
 
 
-def _fact_steps(load: Load, recorded: Written, judged: DataFrame, feeds: Sequence[Feed]) -> list:
-    def add(feed: Feed) -> FactChange:
-        lines = judged.where(f"took_over AND feed = '{feed.name}'")
-        return append_facts(load, loaded_facts(lines, feed, "delivery_id", "line_no"), feed)
+def _judged_lines(fresh: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    return files.judge_lines(files.scan_feed(fresh), feeds).selectExpr(
+        *DELIVERY, "feed", "took_over", "line_no", "line_text", "outcome", *files.KNOWN_COLUMNS
+    )
 
-    def retire(feed: Feed) -> FactChange:
-        return retire_files(load, recorded.read().where("took_over"), recorded.dates, feed)
 
-    return [partial(add, feed) for feed in feeds] + [
-        partial(retire, feed) for feed in feeds if recorded.dates & load.dates(FACT_FILES[feed])
-    ]
+def _replace_facts(load: Load, recorded: Written, judged: DataFrame, feeds: Sequence[Feed]) -> None:
+    """Let the deliveries that took over supply the facts of their names, and tell the rollups."""
+    facts = {
+        feed: loaded_facts(
+            judged.where(f"took_over AND feed = '{feed.name}'"), feed, "delivery_id", "line_no"
+        )
+        for feed in feeds
+    }
+    added, retired = run_together(
+        load.spark,
+        partial(append_facts, load, facts),
+        partial(retire_files, load, recorded.read().where("took_over"), recorded.dates),
+    )
+    refresh_rollups(load, added, retired)
 
 
 def _stage(load: Load, live: DataFrame, options: IngestOptions) -> None:
-    n_files = write_staged_csv(staged_lines(live, options.feeds), options.staged_folder)
-    load.tally({"staged_files": n_files})
+    if options.staged_folder:
+        n_files = write_staged_csv(staged_lines(live, options.feeds), options.staged_folder)
+        load.tally({"staged_files": n_files})
 
 
 def _refuse_bad_input(entries: DataFrame, judged: DataFrame) -> None:

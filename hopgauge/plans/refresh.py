@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
@@ -12,10 +12,10 @@ from hopgauge.functions import clock, named
 from hopgauge.operators.lookups import narrow_down
 from hopgauge.operators.pairing import at_known_points, paired_peaks
 from hopgauge.operators.rollups import check_grain, rollup_daily, rollup_hourly, stack_grains
-from hopgauge.plans.facts import FactChange, load_feeds, read_facts
+from hopgauge.plans.facts import FactChange, load_facts, read_facts
 from hopgauge.session import checkpointed
 from hopgauge.store import Load, Snapshot, Store, Written
-from hopgauge.store.tables import ROLLUPS
+from hopgauge.store.tables import FACTS, ROLLUPS
 
 _ELEMENT_HOUR = ["datetime_key", "ne_alias"]
 
@@ -48,15 +48,15 @@ def rebuild_rollups(load: Load, dates: set[str]) -> None:
     write_rollups(load, rollup_hourly(stored_peaks(load, dates)), dates)
 
 
-def refresh_rollups(load: Load, changes: Sequence[FactChange]) -> None:
+def refresh_rollups(load: Load, *changes: FactChange) -> None:
     """Bring both rollups up to date after facts were added or retired, however old they are.
 
     Only the touched dates are read, and on them only the touched hours of the touched elements
     are paired again. So the cost follows the change and not the length of history. Rows left
     without a pair disappear.
     """
-    changes = [change for change in changes if change.dates]
     dates = set().union(*(change.dates for change in changes))
+    dates &= load.dates(FACTS[RF]) & load.dates(FACTS[RADIO])
     if not dates:
         return
     if dates.isdisjoint(load.dates(ROLLUPS["hour"])):
@@ -64,12 +64,10 @@ def refresh_rollups(load: Load, changes: Sequence[FactChange]) -> None:
         return
 
     hour = clock.floor_time("datetime_key", clock.HOUR)
+    changed = (facts for change in changes for facts in change.facts.values())
     touched = reduce(
         DataFrame.union,
-        (
-            at_known_points(change.facts).selectExpr(f"{hour} AS datetime_key", "ne_alias")
-            for change in changes
-        ),
+        (at_known_points(facts).selectExpr(f"{hour} AS datetime_key", "ne_alias") for facts in changed),
     )
     size = Observation()
     touched = checkpointed(touched.distinct().observe(size, *named(n_rows="count(*)")))
@@ -87,5 +85,5 @@ def add_feed_rows(
 ) -> bool:
     """Load raw rows and refresh the rollups, unless a load of this name is already in."""
     return store.load_once(
-        load_name, lambda load: refresh_rollups(load, load_feeds(load, raw, strict))
+        load_name, lambda load: refresh_rollups(load, load_facts(load, raw, strict))
     )

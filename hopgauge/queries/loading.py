@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hopgauge.feeds import FEEDS, RADIO, RF, Feed, per_feed
@@ -16,7 +14,7 @@ from hopgauge.plans.ingest import IngestOptions, backfill
 from hopgauge.plans.latest_readings import read_latest_readings, upsert_readings
 from hopgauge.plans.merging import distinct_dates
 from hopgauge.queries import inputs
-from hopgauge.session import run_together, scratch_folder
+from hopgauge.session import scratch_folder
 from hopgauge.sources.replay import arrival_waves, restore_files
 from hopgauge.sources.tables import read_feed, read_landing_files
 from hopgauge.store import Snapshot, Store
@@ -63,7 +61,7 @@ def load_rf_facts(spark: SparkSession, folder: str) -> DataFrame:
 def _load(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     raw = read_feed(spark, folder, feed)
     store = inputs.new_store(spark)
-    store.load_once(f"{feed.name} table", lambda load: load_facts(load, raw, feed))
+    store.load_once(f"{feed.name} table", lambda load: load_facts(load, {feed: raw}))
     return read_facts(store.snapshot(), feed).select(*feed.fact_columns, "source_file", "line_id")
 
 
@@ -135,13 +133,7 @@ def _load_arrivals(store: Store, raw: dict[Feed, DataFrame], day: str) -> None:
     midnight = f"TIMESTAMP_NTZ '{day}'"
     on_day = f"arrived_at >= {midnight} AND arrived_at < {clock.add_seconds(midnight, clock.DAY)}"
     with store.load() as load:
-        run_together(
-            store.spark,
-            *(
-                partial(append_facts, load, cleaning.to_facts(rows.where(on_day), feed), feed)
-                for feed, rows in raw.items()
-            ),
-        )
+        append_facts(load, {feed: cleaning.to_facts(raw[feed].where(on_day), feed) for feed in raw})
 
 
 def _all_facts(snapshot: Snapshot) -> DataFrame:

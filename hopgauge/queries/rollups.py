@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hopgauge.functions import clock
 from hopgauge.operators import pairing, rollups
 from hopgauge.operators.reports import DIMENSIONS, report
-from hopgauge.plans.facts import load_feeds
+from hopgauge.plans.facts import load_facts
 from hopgauge.plans.ingest import IngestOptions, backfill, ingest
 from hopgauge.plans.legacy import migrate_legacy
 from hopgauge.plans.refresh import (
@@ -47,7 +47,7 @@ def rollup_daily(spark: SparkSession, folder: str) -> DataFrame:
 def _load_and_roll_up(spark: SparkSession, folder: str, grain: str) -> DataFrame:
     store = inputs.new_store(spark)
     with store.load() as load:
-        load_feeds(load, inputs.raw_feeds(spark, folder))
+        load_facts(load, inputs.raw_feeds(spark, folder))
         write_rollup(load, rollups.rollup(stored_peaks(load), grain), grain)
     return store.read(ROLLUPS[grain])
 

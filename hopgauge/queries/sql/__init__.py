@@ -15,19 +15,20 @@ def statement_names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained SELECT: the query's file, after the ``shared`` views that it names."""
+    """One self-contained SELECT over the four input tables for the query of this name."""
+    return with_shared_views((_FOLDER / f"{name}.sql").read_text("utf-8"))
+
+
+def with_shared_views(select: str) -> str:
+    """Put the views from the ``shared`` folder that ``select`` relies on in front of it."""
     shared = {path.stem: path.read_text("utf-8") for path in _FOLDER.glob("shared/*.sql")}
-    needed: dict[str, str] = {}
-
-    def add_views_of(sql: str) -> None:
-        for view in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql):
-            if view in shared and view not in needed:
-                add_views_of(shared[view])
-                needed[view] = shared[view]
-
-    body = (_FOLDER / f"{name}.sql").read_text("utf-8")
-    add_views_of(body)
-    parts = (
-        f"{view} AS (\n{textwrap.indent(sql, '  ')})" for view, sql in {**needed, "result": body}.items()
-    )
-    return "WITH " + ",\n".join(parts) + "\nSELECT * FROM result"
+    views: dict[str, str] = {}
+
+    def add(name: str, sql: str) -> None:
+        for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql):
+            if source in shared and source not in views:
+                add(source, shared[source])
+        views[name] = f"{name} AS (\n{textwrap.indent(sql, '  ')})"
+
+    add("result", select)
+    return "WITH " + ",\n".join(views.values()) + "\nSELECT * FROM result"

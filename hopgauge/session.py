@@ -22,6 +22,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load has only a few dates per task, so their files can be open at once without a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Together these let every batch of a stream reuse the code generated for the one before.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -88,10 +88,12 @@ class Snapshot:
 
 
 class Load(Snapshot):
-    """A load in progress. It reads its own writes, which nobody else sees yet."""
+    """A load in progress. It reads its own writes, which ``before`` and other readers do not."""
 
     def __init__(self, spark: SparkSession, root: Folder, last: Receipt) -> None:
-        super().__init__(spark, root, Receipt(last.number + 1, {}, last.finished, last.folders))
+        receipt = Receipt(last.number + 1, {}, dict(last.finished), dict(last.folders))
+        super().__init__(spark, root, receipt)
+        self.before = Snapshot(spark, root, last)
         self._lock = threading.Lock()
 
     def append(self, table: Table, rows: DataFrame) -> Written:

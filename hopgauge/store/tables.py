@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from hopgauge.feeds import FEEDS, Feed
+from pyspark.sql import DataFrame
+
+from hopgauge.feeds import FEEDS, RADIO, RF, Feed
 from hopgauge.functions import files
 from hopgauge.operators.deliveries import LINE_COUNTS
 from hopgauge.sources.tables import feed_schema, to_ddl
@@ -34,6 +36,11 @@ class Table:
         """The schema as Spark spells it."""
         return to_ddl(self.schema)
 
+    def padded(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with null in those columns of the table that they lack."""
+        present = rows.columns
+        return rows.selectExpr("*", *(f"NULL AS {c}" for c in self.schema if c not in present))
+
 
 def _facts(feed: Feed) -> Table:
     types = {"network_sid": "int", "datetime_key": "timestamp_ntz", feed.level: "double"}
@@ -50,24 +57,21 @@ def _facts(feed: Feed) -> Table:
     return Table(f"{feed.name}_facts", schema | origin, "datetime_key", rebalance=False)
 
 
-def _files_by_date(name: str, dated_by: str) -> Table:
-    return Table(name, {"source_file": "string", "load_no": "int", "event_date": "date"}, dated_by)
-
-
 FACTS = {feed: _facts(feed) for feed in FEEDS}
 
+_FILE_DAY = {"feed": "string", "source_file": "string", "load_no": "int", "event_date": "date"}
+
 # The dates on which each loaded file has facts, so that replacing it needs no search.
-FACT_FILES = {feed: _files_by_date(f"{feed.name}_fact_files", FILE_DATE) for feed in FEEDS}
+FACT_FILES = Table("fact_files", _FILE_DAY, FILE_DATE)
 
 # The files whose facts no longer count but have not been compacted away yet.
-RETIRED_FILES = {feed: _files_by_date(f"{feed.name}_retired_files", "event_date") for feed in FEEDS}
+RETIRED_FILES = Table("retired_files", _FILE_DAY, "event_date")
 
-QUARANTINED_ROWS = {
-    feed: Table(
-        f"{feed.name}_quarantined_rows", feed_schema(feed) | {"reason": "string"}, "arrived_at"
-    )
-    for feed in FEEDS
-}
+QUARANTINED_ROWS = Table(
+    "quarantined_rows",
+    {"feed": "string", "reason": "string"} | feed_schema(RADIO) | feed_schema(RF),
+    "arrived_at",
+)
 
 ROLLUP_SCHEMA = {
     "datetime_key": "timestamp_ntz",
@@ -123,9 +127,9 @@ CORE_TABLES = {
     for table in (
         *FACTS.values(),
         *ROLLUPS.values(),
-        *QUARANTINED_ROWS.values(),
         LEDGER,
         LOAD_REPORT,
         QUARANTINED_LINES,
+        QUARANTINED_ROWS,
     )
 }

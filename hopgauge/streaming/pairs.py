@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from hopgauge.feeds import FEEDS, RADIO, RF, Feed
 from hopgauge.operators.lookups import narrow_down
 from hopgauge.operators.pairing import POINT, join_feeds
-from hopgauge.plans.facts import FactChange, load_feeds, read_facts
+from hopgauge.plans.facts import FactChange, load_facts, read_facts
 from hopgauge.plans.refresh import refresh_rollups
 from hopgauge.store import Load, Table
 from hopgauge.store.tables import FACTS, ROLLUPS
@@ -30,22 +30,21 @@ PAIRS = Table(
 )
 
 
-def _load_batch(load: Load, batch: DataFrame) -> list[FactChange]:
-    return load_feeds(load, {feed: batch.where(f"feed = '{feed.name}'") for feed in (RADIO, RF)})
+def _load_batch(load: Load, batch: DataFrame) -> FactChange:
+    return load_facts(load, {feed: batch.where(f"feed = '{feed.name}'") for feed in FEEDS})
 
 
 def append_new_pairs(load: Load, batch: DataFrame) -> None:
     """Store a batch's facts, and append the pairs that it completes."""
-    new_radio, new_rf = _load_batch(load, batch)
+    new = _load_batch(load, batch)
 
-    def partners(change: FactChange, feed: Feed, other_feed: Feed) -> DataFrame:
-        n_new = load.receipt.counts[FACTS[feed].name]
-        return narrow_down(read_facts(load, other_feed, change.dates), change.facts, n_new, POINT)
+    def near_new_facts(stored: DataFrame, feed: Feed) -> DataFrame:
+        return narrow_down(stored, new.facts[feed], load.receipt.counts[FACTS[feed].name], POINT)
 
     # A pair of two new facts must come from only one of the two joins.
-    any_rf = partners(new_radio, RADIO, RF)
-    earlier_radio = partners(new_rf, RF, RADIO).where(f"load_no < {load.receipt.number}")
-    pairs = join_feeds(any_rf, new_radio.facts).union(join_feeds(new_rf.facts, earlier_radio))
+    any_rf = near_new_facts(read_facts(load, RF, new.dates), RADIO)
+    earlier_radio = near_new_facts(read_facts(load.before, RADIO, new.dates), RF)
+    pairs = join_feeds(any_rf, new.facts[RADIO]).union(join_feeds(new.facts[RF], earlier_radio))
     load.append(PAIRS, pairs)
 
 

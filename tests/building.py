@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from hopgauge.feeds import RADIO, RF, Feed
-from hopgauge.sources.tables import LANDING_FILES_SCHEMA, LEGACY_HOURLY_SCHEMA, feed_schema
+from hopgauge.sources.tables import LANDING_FILES_SCHEMA, LEGACY_HOURLY_SCHEMA, feed_schema, to_ddl
 
 RADIO_FILE = f"{RADIO.prefix}_20200313_001500.txt"
 RF_FILE = f"{RF.prefix}_20200313_001500.txt"
@@ -116,12 +116,11 @@ def to_arrow(rows: Iterable[dict], schema: Mapping[str, str]) -> pa.Table:
 def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     """Tuples as a DataFrame that needs no Python workers."""
     schema = dict(column.split() for column in ddl.split(", "))
-    return spark.createDataFrame(to_arrow((dict(zip(schema, row)) for row in rows), schema), ddl)
+    return _dict_frame(spark, schema, (dict(zip(schema, row)) for row in rows))
 
 
 def _dict_frame(spark: SparkSession, schema: Mapping[str, str], rows: Iterable[dict]) -> DataFrame:
-    ddl = ", ".join(f"{name} {kind}" for name, kind in schema.items())
-    return spark.createDataFrame(to_arrow(rows, schema), ddl)
+    return spark.createDataFrame(to_arrow(rows, schema), to_ddl(schema))
 
 
 def feed_frame(spark: SparkSession, feed: Feed, rows: Iterable[dict]) -> DataFrame:

@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from hopgauge.queries.sql import with_shared_views
+
 TABLES = ("landing_files", "radio_feed", "rf_feed", "legacy_hourly")
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -24,6 +26,12 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact_rows(folder: str, select: str) -> list[tuple]:
+    """Run a SELECT that may use the shared views, and return its rows in a fixed order."""
+    with connect(folder) as connection:
+        return in_order(connection.sql(with_shared_views(select)).fetchall())
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     return in_order(zip(*(column.to_pylist() for column in result.toArrow().columns)))
@@ -45,6 +53,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     """Compare two multisets of rows; floats may differ in their last digits."""
     actual, expected = in_order(actual), in_order(expected)
     for left, right in zip(actual, expected):
+        assert len(left) == len(right), f"{left} != {right}"
         assert left == right or all(map(_is_close, left, right)), f"{left} != {right}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 

@@ -11,6 +11,16 @@ from hopgauge.session import build_session
 from hopgauge.store import Store
 from tests.odd_tables import write_odd_tables
 
+# The tests run thousands of jobs on a few rows each, so fixed costs are all that counts.
+TINY_JOB_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.default.parallelism": "2",
+    "spark.broadcast.blockSize": "128k",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,9 +31,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # This zone skips 2024-03-10 02:00, an hour that the elements' clocks do have.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "4g",
-            # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            **TINY_JOB_SETTINGS,
         },
     )
     session.sparkContext.setLogLevel("FATAL")
