@@ -42,7 +42,10 @@ def breach_episodes(hourly: DataFrame, limit_db: float = 3, min_hours: int = 3)
 
 
 def day_over_day(daily: DataFrame) -> DataFrame:
-    """Each element's daily report, and its change from the calendar day before."""
+    """Each element's daily report, and its change from the calendar day before.
+
+    However many readings an element has, its window holds only one row per day.
+    """
     by_day = "OVER (PARTITION BY ne_alias ORDER BY datetime_key)"
     follows = f"{clock.add_seconds(f'lag(datetime_key) {by_day}', clock.DAY)} = datetime_key"
     changes = (

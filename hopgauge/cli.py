@@ -114,8 +114,8 @@ def show(args: Namespace) -> None:
 
 
 def compact(args: Namespace) -> None:
-    """Merge the small loads of each date in the fact tables."""
-    compaction.compact_facts(_store(args))
+    """Merge each date's many small loads, and drop the facts of replaced files."""
+    compaction.compact_store(_store(args))
 
 
 def unused(args: Namespace) -> None:

@@ -24,7 +24,7 @@ from hopgauge.feeds import RADIO, RF
 from hopgauge.functions import clock, fields, named
 from hopgauge.operators.cleaning import to_facts
 from hopgauge.operators.lookups import look_up
-from hopgauge.operators.pairing import with_input_power
+from hopgauge.operators.pairing import POINT, with_input_power
 from hopgauge.operators.readings import EVENT_DATE, LINK, SERIES, on_links, series_rows
 from hopgauge.session import materialized, run_together
 
@@ -100,8 +100,13 @@ def _series_hours(radio: DataFrame) -> DataFrame:
 
 def _daily_offsets(rf: DataFrame, radio: DataFrame) -> DataFrame:
     """By how much a series' receive level exceeds the input power of its ports, per day."""
+    readings = (
+        to_facts(radio, RADIO)
+        .groupBy(*POINT, "object_address")
+        .agg(*named(max_rx_level="max(max_rx_level)"))
+    )
     return (
-        with_input_power(to_facts(rf, RF), to_facts(radio, RADIO))
+        with_input_power(to_facts(rf, RF), readings)
         .selectExpr("*", EVENT_DATE)
         .groupBy(*SERIES, "event_date", "slot")
         .agg(*named(offset="percentile_approx(max_rx_level - rf_input_power, 0.5)"))

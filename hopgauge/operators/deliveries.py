@@ -20,6 +20,9 @@ DELIVERY = ["source_file", "delivery_id"]
 LINE_COUNTS = ["n_lines", "n_quarantined", "n_filtered", "n_loaded", "n_facts"]
 KNOWN_COLUMNS = {column: HEADER_NAMES[column] for feed in FEEDS for column in feed.columns}
 
+LARGE_FILE_BYTES = 1024 * 1024
+LINES_PER_PIECE = 2000
+
 _ARRIVAL_ORDER = ["arrived_at", "delivery_id"]
 
 
@@ -55,12 +58,29 @@ def check_headers(routed: DataFrame) -> DataFrame:
 
 
 def data_lines(deliveries: DataFrame) -> DataFrame:
-    """One row per non-empty data line. ``line_no`` counts the header as 1, and empty lines too."""
-    lines = f"posexplode({files.split_lines('file_text')}) AS (_index, line_text)"
+    """One row per non-empty data line. ``line_no`` counts the header as 1, and empty lines too.
+
+    Ordinary files stay in the task that read them. A large one is first cut into pieces, which
+    are dealt out to many tasks.
+    """
+    is_large = f"octet_length(file_text) > {LARGE_FILE_BYTES}"
+    as_lines = ("* EXCEPT (file_text)", f"{files.split_lines('file_text')} AS _lines")
+    whole = deliveries.where(f"NOT {is_large}").selectExpr(*as_lines, "0 AS _piece_no")
+    cut = f"""transform(sequence(1, size(_lines), {LINES_PER_PIECE}),
+                        start -> slice(_lines, start, {LINES_PER_PIECE}))"""
+    pieces = (
+        deliveries.where(is_large)
+        .selectExpr(*as_lines)
+        .selectExpr("* EXCEPT (_lines)", f"posexplode({cut}) AS (_piece_no, _piece)")
+        .withColumnRenamed("_piece", "_lines")
+        .hint("rebalance", "_piece_no")
+    )
     return (
-        deliveries.selectExpr("* EXCEPT (file_text)", lines)
-        .where("_index > 0 AND line_text <> ''")
-        .selectExpr("* EXCEPT (_index)", "_index + 1 AS line_no")
+        whole.unionByName(pieces)
+        .selectExpr("* EXCEPT (_lines)", "posexplode(_lines) AS (_index, line_text)")
+        .selectExpr("*", f"_piece_no * {LINES_PER_PIECE} + _index + 1 AS line_no")
+        .drop("_piece_no", "_index")
+        .where("line_no > 1 AND line_text <> ''")
     )
 
 

@@ -1,99 +1,120 @@
-"""Housekeeping for the fact tables."""
+"""Housekeeping: every load adds a folder to each date that it touches, and these merge them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from hopgauge.feeds import FEEDS, Feed
 from hopgauge.functions import clock, named
+from hopgauge.operators.readings import EVENT_DATE
 from hopgauge.plans.facts import read_facts
 from hopgauge.session import run_together
-from hopgauge.store import Load, Snapshot, Store
-from hopgauge.store.tables import FACTS, RETIRED_FILES
+from hopgauge.store import Load, Snapshot, Store, Table
+from hopgauge.store.tables import CORE_TABLES, FACT_FILES, FACTS, RETIRED_FILES
 
 FACTS_PER_FILE = 5_000_000
 
-_EVENT_DATE = f"{clock.date_of('datetime_key')} AS event_date"
+_FEED_OF_TABLE = {FACTS[feed].name: feed for feed in FEEDS}
 
 
 class CompactionError(RuntimeError):
-    """The rewritten facts do not add up to the old ones. The store is left as it was."""
+    """The rewritten rows do not add up to the old ones. The store is left as it was."""
 
 
-def compact_facts(store: Store, facts_per_file: int = FACTS_PER_FILE) -> dict[str, int]:
-    """Rewrite each date that has several loads or retired facts into few, sorted files.
-
-    The new files take over in one step, and only after their rows have been counted against
-    the old ones date by date. Returns the rows written per table.
-    """
+def compact_store(store: Store, facts_per_file: int = FACTS_PER_FILE) -> dict[str, int]:
+    """Compact all core tables and drop the retired facts; return the rows written per table."""
     with store.load() as load:
-        steps = (partial(_compact, load, feed, facts_per_file) for feed in FEEDS)
+        with_retired = load.dates(RETIRED_FILES)
+        steps = []
+        for table in (*CORE_TABLES.values(), FACT_FILES):
+            dates = _crowded_dates(load, table, max_loads=1)
+            if table.name in _FEED_OF_TABLE:
+                dates |= with_retired
+            steps.append(partial(compact, load, table, dates, facts_per_file))
         run_together(store.spark, *steps)
         load.clear(RETIRED_FILES)
     return load.receipt.counts
 
 
-def _compact(load: Load, feed: Feed, facts_per_file: int) -> None:
-    table = FACTS[feed]
-    scattered = {date for date in load.dates(table) if len(load.folders(table, [date])) > 1}
-    dates = scattered | load.dates(RETIRED_FILES)
+def compact_crowded_dates(load: Load, tables: Iterable[Table], max_loads: int) -> None:
+    """Compact just those dates on which more than ``max_loads`` loads have piled up."""
+    for table in tables:
+        compact(load, table, _crowded_dates(load, table, max_loads))
+
+
+def compact(
+    load: Load, table: Table, dates: set[str], facts_per_file: int = FACTS_PER_FILE
+) -> None:
+    """Rewrite some dates of a table into few files.
+
+    The new rows are counted against the old ones date by date, before the load can take effect.
+    """
     if not dates:
         return
-    facts = read_facts(load, feed, dates)
-    expected = _counts_by_date(facts)
-    written = load.replace(table, _in_few_files(facts, expected, facts_per_file), dates)
-    if _counts_by_date(written.read()) != expected:
+    feed = _FEED_OF_TABLE.get(table.name)
+    rows = read_facts(load, feed, dates) if feed else load.read(table, dates)
+    expected = _counts_by_date(rows, table)
+    if feed:
+        rows = _in_few_files(rows, expected, facts_per_file)
+    if _counts_by_date(load.replace(table, rows, dates).read(), table) != expected:
         raise CompactionError(f"compacting {table.name} changed its row counts")
 
 
-def _counts_by_date(facts: DataFrame) -> dict[str, int]:
-    counts = facts.selectExpr(_EVENT_DATE).groupBy("event_date").count()
-    return dict(counts.selectExpr("string(event_date)", "count").collect())
+def _crowded_dates(load: Load, table: Table, max_loads: int) -> set[str]:
+    dates = load.dates(table) if table.dated_by else ()
+    return {date for date in dates if len(load.folders(table, [date])) > max_loads}
+
+
+def _counts_by_date(rows: DataFrame, table: Table) -> dict[str, int]:
+    counts = rows.groupBy(*named(date=clock.date_of(table.dated_by))).count()
+    return dict(counts.selectExpr("string(date)", "count").collect())
 
 
 def _in_few_files(facts: DataFrame, counts: dict[str, int], facts_per_file: int) -> DataFrame:
-    """Spread each date over as many tasks as it needs files, so that a large date is split."""
+    """Deal each date out to as many tasks as it needs files, and sort each file by element."""
     n_files = {date: -(-count // facts_per_file) for date, count in counts.items()}
     large = ", ".join(f"DATE '{date}', {n}" for date, n in n_files.items() if n > 1)
-    files_of_date = f"coalesce(try_element_at(map({large}), event_date), 1)" if large else "1"
+    files_of_date = f"coalesce(try_element_at(map({large}), date), 1)" if large else "1"
     origin = "xxhash64(line_id, delivery_id, line_no)"
     return (
-        facts.selectExpr("*", _EVENT_DATE)
+        facts.selectExpr("*", f"{clock.date_of('datetime_key')} AS date")
         .selectExpr("*", f"pmod({origin}, {files_of_date}) AS file_no")
-        .repartition(max(sum(n_files.values()), 1), "event_date", "file_no")
-        .sortWithinPartitions("event_date", "ne_alias", "datetime_key")
+        .repartition(max(sum(n_files.values()), 1), "date", "file_no")
+        .sortWithinPartitions("date", "ne_alias", "datetime_key")
     )
 
 
 def fact_layout(snapshot: Snapshot, feed: Feed) -> DataFrame:
     """Per ``event_date``, in how many loads and files the facts of a feed are stored."""
-    if not snapshot.dates(FACTS[feed]):
-        return snapshot.spark.createDataFrame([], "event_date date, n_loads bigint, n_files bigint")
-    places = snapshot.read(FACTS[feed]).selectExpr(_EVENT_DATE, "_metadata.file_path AS file")
+    file = "_metadata.file_path" if snapshot.dates(FACTS[feed]) else "''"
+    load_folder = "split_part(file, '/', -3)"
     return (
-        places.distinct()
+        snapshot.read(FACTS[feed])
+        .selectExpr(EVENT_DATE, f"{file} AS file")
+        .distinct()
         .groupBy("event_date")
-        .agg(*named(n_loads="count(DISTINCT split_part(file, '/', -3))", n_files="count(*)"))
+        .agg(*named(n_loads=f"count(DISTINCT {load_folder})", n_files="count(*)"))
     )
 
 
 def unused_folders(snapshot: Snapshot) -> Iterator[str]:
     """The data folders that no table uses any more, for a retention policy to dispose of.
 
-    Ask while no load is running, and give running readers time to finish.
+    Those of a load that may still be running are not listed. Readers that began before this
+    snapshot may need the others until they finish.
     """
     root = snapshot.root
-    in_use = {
-        folder
-        for by_date in snapshot.receipt.folders.values()
-        for folders in by_date.values()
-        for folder in folders
-    }
-    for table in snapshot.receipt.folders:
-        for load in (f"{table}/{name}" for name in root.names_in(table)):
-            dates = [f"{load}/{name}" for name in root.names_in(load) if name.startswith("date=")]
+    for table, by_date in snapshot.receipt.folders.items():
+        in_use = {folder for folders in by_date.values() for folder in folders}
+        for name in root.names_in(table):
+            made_by = re.fullmatch(r"load-(\d+)-\w+", name)
+            if not made_by or int(made_by[1]) > snapshot.receipt.number:
+                continue
+            load = f"{table}/{name}"
+            dates = [f"{load}/{date}" for date in root.names_in(load) if date.startswith("date=")]
             candidates = dates if in_use.intersection(dates) else [load]
             yield from (f"{root.url}/{folder}" for folder in candidates if folder not in in_use)

@@ -8,7 +8,7 @@ from hopgauge.feeds import FEEDS, RADIO, RF, Feed, per_feed
 from hopgauge.functions import clock, named
 from hopgauge.operators import cleaning
 from hopgauge.operators.readings import EVENT_DATE, stack_feeds
-from hopgauge.plans.compaction import compact_facts, fact_layout
+from hopgauge.plans.compaction import compact_store, fact_layout
 from hopgauge.plans.facts import append_facts, load_facts, read_facts
 from hopgauge.plans.ingest import IngestOptions, backfill
 from hopgauge.plans.latest_readings import read_latest_readings, upsert_readings
@@ -87,12 +87,13 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     """Break a stream of files off inside a batch, restart it, and count the facts per file."""
     store, landing = inputs.new_store(spark), scratch_folder(spark, "landing")
     archive = read_landing_files(spark, folder)
-    first_wave, second_wave = arrival_waves([archive], 2)
+    first_wave, second_wave, third_wave = arrival_waves([archive], 3)
 
     restore_files(archive.where(first_wave), landing)
     watch_landing(store, landing, continuous=False).awaitTermination()
     restore_files(archive.where(second_wave), landing)
     stop_midway(store, lambda failing: watch_landing(failing, landing, continuous=False))
+    restore_files(archive.where(third_wave), landing)
     watch_landing(store, landing, continuous=False).awaitTermination()
 
     return (
@@ -108,7 +109,7 @@ def compact_fact_store(spark: SparkSession, folder: str) -> DataFrame:
     for day in sorted(distinct_dates(stack_feeds(raw), "arrived_at")):
         _load_arrivals(store, raw, day)
     before = store.snapshot()
-    compact_facts(store)
+    compact_store(store)
     after = store.snapshot()
 
     key = ["feed", "event_date"]

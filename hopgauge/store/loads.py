@@ -94,6 +94,7 @@ class Load(Snapshot):
         receipt = Receipt(last.number + 1, {}, dict(last.finished), dict(last.folders))
         super().__init__(spark, root, receipt)
         self.before = Snapshot(spark, root, last)
+        self.tables_written: dict[str, Table] = {}
         self._lock = threading.Lock()
 
     def append(self, table: Table, rows: DataFrame) -> Written:
@@ -110,6 +111,7 @@ class Load(Snapshot):
             for date, folder in written.items():
                 by_date[date] = [*by_date.get(date, ()), folder]
             self.receipt.folders[table.name] = by_date
+            self.tables_written[table.name] = table
         self.tally({table.name: n_rows})
         return Written(n_rows, set(written), lambda: self._read_folders(table, written.values()))
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hopgauge.plans.compaction import compact_crowded_dates
 from hopgauge.store import Load, Store
 
 POLL_INTERVAL = "10 seconds"
+MAX_LOADS_PER_DATE = 100
 
 
 def start_loading(
@@ -23,6 +26,7 @@ def start_loading(
 
     Spark repeats a batch that it did not see finish. The store's receipt names the batch, so
     one that was merged just before a stop is skipped and any other starts from a clean slate.
+    The stream also compacts any date on which its small loads have piled up.
 
     Args:
         stream: A streaming DataFrame. Of an aggregation, a batch holds the rows that changed.
@@ -32,8 +36,14 @@ def start_loading(
         continuous: Keep polling, instead of stopping once the source is drained.
     """
 
+    def merge_and_tidy(batch: DataFrame, load: Load) -> None:
+        merge(load, batch)
+        compact_crowded_dates(load, list(load.tables_written.values()), MAX_LOADS_PER_DATE)
+
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        store.load_once(job, lambda load: merge(load, batch), batch_id)
+        if not store.load_once(job, partial(merge_and_tidy, batch), batch_id):
+            # A streaming aggregation saves its state only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": POLL_INTERVAL} if continuous else {"availableNow": True}
     return (

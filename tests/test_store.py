@@ -120,10 +120,10 @@ def test_compaction_verifies_first_then_drops_retired_facts_and_splits_large_dat
 
     with monkeypatch.context() as broken, pytest.raises(compaction.CompactionError):
         broken.setattr(compaction, "_in_few_files", lambda facts, *_: facts.limit(9))
-        compaction.compact_facts(store)
+        compaction.compact_store(store)
     assert store.last_receipt() == before.receipt
 
-    compaction.compact_facts(store, facts_per_file=40)
+    compaction.compact_store(store, facts_per_file=40)
     after = store.snapshot()
     assert len(facts) == 102 and rows_of(after.read(FACTS[RF])) == facts
     assert not after.dates(RETIRED_FILES)
