@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hopgauge.feeds import FEEDS
 from hopgauge.functions import clock, fields, named
+from hopgauge.operators.lookups import look_up
 from hopgauge.operators.ordered import with_preceding, with_previous
-from hopgauge.operators.readings import ELEMENT_TYPE, SEEN, SERIES, series_rows, timed_rows
+from hopgauge.operators.pairing import PORT
+from hopgauge.operators.readings import (
+    ELEMENT_TYPE,
+    ROWS_PER_FEED,
+    SEEN,
+    SERIES,
+    series_rows,
+    timed_rows,
+)
 from hopgauge.store import Table
 
 TYPE_HISTORY = Table(
@@ -33,7 +41,6 @@ def _typed_rows(raw: DataFrame) -> DataFrame:
 
 def element_directory(rows: DataFrame) -> DataFrame:
     """Every alias and type in the stacked feeds, with its key and how many share that key."""
-    counts = {f"n_{feed.name}": f"count_if(feed = '{feed.name}')" for feed in FEEDS}
     return (
         rows.selectExpr(
             "feed",
@@ -42,29 +49,54 @@ def element_directory(rows: DataFrame) -> DataFrame:
             f"{clock.parse_time('time_text')} AS datetime_key",
         )
         .groupBy("ne_alias", "ne_type")
-        .agg(*named(network_sid=fields.network_sid("ne_alias", "ne_type"), **counts, **SEEN))
+        .agg(*named(**ROWS_PER_FEED, **SEEN))
+        .selectExpr("*", f"{fields.network_sid('ne_alias', 'ne_type')} AS network_sid")
         .selectExpr(
             "ne_alias",
             "ne_type",
             "network_sid",
             "count(*) OVER (PARTITION BY network_sid) AS n_sharing",
-            *counts,
+            *ROWS_PER_FEED,
             *SEEN,
         )
     )
 
 
+def alias_variants(rows: DataFrame) -> DataFrame:
+    """The aliases that differ from a more frequent one only in padding or in the case of A to Z."""
+    spellings = (
+        rows.where(fields.is_filled("ne_alias"))
+        .groupBy("ne_alias")
+        .agg(*named(plain=fields.ascii_lower(fields.trim_white_space("ne_alias")), **ROWS_PER_FEED))
+    )
+    most_frequent = "min(struct(-n_radio - n_rf, ne_alias)).ne_alias"
+    usual = spellings.groupBy("plain").agg(*named(usual_alias=most_frequent))
+    variants = look_up(spellings, usual, ["plain"]).where("ne_alias <> usual_alias")
+    return variants.select("ne_alias", "usual_alias", *ROWS_PER_FEED)
+
+
 def type_conflicts(rf: DataFrame, radio: DataFrame) -> DataFrame:
-    """The elements to which the two feeds give different types at the same instant."""
+    """The elements to which the two raw feeds give different types at the same instant."""
+    return _disagreements(_typed_rows(rf), _typed_rows(radio), ["ne_alias"], "ne_type", "type")
+
+
+def far_end_conflicts(rf_facts: DataFrame, radio_facts: DataFrame) -> DataFrame:
+    """The ports for which the two feeds name different far-end terminals at the same instant."""
+    far_end = fields.blank_to_null(fields.trim_white_space("far_end_tid"))
+    with_far_end = radio_facts.where("contains(object_address, '_')")
+    return _disagreements(rf_facts, with_far_end, PORT, far_end, "far_end")
 
-    def claims(raw: DataFrame, name: str) -> DataFrame:
-        return _typed_rows(raw).selectExpr("ne_alias", "datetime_key", f"ne_type AS {name}").distinct()
 
+def _disagreements(
+    rf: DataFrame, radio: DataFrame, keys: list[str], claim: str, name: str
+) -> DataFrame:
+    instant = [*keys, "datetime_key"]
+    radio_claims = radio.selectExpr(*instant, f"{claim} AS radio_{name}").distinct()
+    rf_claims = rf.selectExpr(*instant, f"{claim} AS rf_{name}").distinct()
     return (
-        claims(radio, "radio_type")
-        .join(claims(rf, "rf_type"), ["ne_alias", "datetime_key"])
-        .where("radio_type <> rf_type")
-        .groupBy("ne_alias", "radio_type", "rf_type")
+        radio_claims.join(rf_claims, instant)
+        .where(f"radio_{name} <> rf_{name}")
+        .groupBy(*keys, f"radio_{name}", f"rf_{name}")
         .agg(*named(n_times="count(*)", **SEEN))
     )
 

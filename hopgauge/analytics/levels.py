@@ -14,6 +14,7 @@ from hopgauge.operators.readings import (
     SERIES,
     measured_rows,
     on_links,
+    quantiles_db,
     with_fade_depth,
 )
 from hopgauge.operators.spans import as_spans, merge_spans
@@ -34,6 +35,18 @@ def fade_events(levels: DataFrame, depth_db: float = FADE_DEPTH_DB) -> DataFrame
     )
 
 
+def fade_margins(levels: DataFrame) -> DataFrame:
+    """How many dB below its normal level a series must still work for 90%, 99% and all readings."""
+    quantiles = quantiles_db(levels, SERIES, "level_dbm", normal_level=50, p10=10, p1=1, p0=0)
+    margins = {"margin_90_db": "p10", "margin_99_db": "p1", "margin_100_db": "p0"}
+    return quantiles.selectExpr(
+        *SERIES,
+        "n_readings",
+        "normal_level",
+        *(f"normal_level - {low} AS {name}" for name, low in margins.items()),
+    )
+
+
 def fill_short_gaps(levels: DataFrame, max_gap: int = 75 * clock.MINUTE) -> DataFrame:
     """The readings, plus interpolated quarter hours in gaps of at most ``max_gap`` seconds."""
     step = clock.QUARTER_HOUR

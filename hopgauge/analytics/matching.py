@@ -9,7 +9,7 @@ from hopgauge.functions import clock, named
 from hopgauge.operators.lookups import look_up
 from hopgauge.operators.ordered import in_overlapping_days
 from hopgauge.operators.pairing import POINT, PORT, at_known_points
-from hopgauge.operators.readings import EVENT_DATE, SEEN, stack_feeds
+from hopgauge.operators.readings import EVENT_DATE, ROWS_PER_FEED, SEEN, stack_feeds
 
 MAX_SKEW_SECONDS = clock.QUARTER_HOUR // 2
 
@@ -19,8 +19,7 @@ _IN_BOTH_FEEDS = "max(n_radio) > 0 AND max(n_rf) > 0"
 
 
 def _facts_per_point(rf: DataFrame, radio: DataFrame) -> DataFrame:
-    counts = {f"n_{feed.name}": f"count_if(feed = '{feed.name}')" for feed in (RADIO, RF)}
-    return stack_feeds({RADIO: radio, RF: rf}).groupBy(*POINT).agg(*named(**counts))
+    return stack_feeds({RADIO: radio, RF: rf}).groupBy(*POINT).agg(*named(**ROWS_PER_FEED))
 
 
 def unmatched_facts(rf: DataFrame, radio: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def radio_link(address: str) -> str:
     plain_slots = f"regexp_replace({slots}, r'{_SLOT_WITH_ONE_DOT}', '$1$2')"
     return f"""
         CASE
-          WHEN {equipment} RLIKE r'{_DOTTED_SLOTS_AND_PORT}'
+          WHEN contains({address}, '.') AND {equipment} RLIKE r'{_DOTTED_SLOTS_AND_PORT}'
             THEN concat({plain_slots}, '/', substring_index({equipment}, '/', -1))
           WHEN NOT {is_undecodable(address)}
             THEN regexp_replace({equipment}, r'{_UNDOTTED_SLOTS_AND_PORT}', '$1/$2')

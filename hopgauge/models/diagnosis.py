@@ -30,14 +30,15 @@ from hopgauge.session import materialized, run_together
 
 # Per cause, the column that holds its evidence and the value from which that counts.
 THRESHOLDS = {
-    "weather": ("weather_hour_share", 0.08),
-    "equipment_fault": ("fault_hour_share", 0.06),
+    "weather": ("weather_hour_share", 0.1),
+    "equipment_fault": ("fault_hour_share", 0.1),
     "misalignment": ("end_gap_db", 4.0),
     "ageing": ("decay_db_per_day", 0.2),
     "sensor_drift": ("drift_db_per_day", 0.2),
 }
 
 _MIN_HOURS_PER_DAY = 12
+_MIN_SHARE_HOURS = 48  # One bad hour must not condemn a link that was seen only briefly.
 _MIN_TREND_DAYS = 3
 _MIN_TREND_FIT = 0.8
 
@@ -126,7 +127,7 @@ def _series_trends(days: DataFrame) -> DataFrame:
     return days.groupBy(*LINK, "is_end_a", *SERIES).agg(
         *named(
             weight="sum(n_hours)",
-            usual_peak="percentile_approx(level, 0.5, 10000)",
+            usual_peak="percentile_approx(level, 0.5)",
             level_slope=steady_slope("level"),
             power_slope=steady_slope("level - offset"),
             offset_slope=steady_slope("offset"),
@@ -150,15 +151,11 @@ def _slow_signs(ends: DataFrame) -> DataFrame:
 
 def _hour_shares(hours: DataFrame, ends: DataFrame) -> DataFrame:
     fades = f"coalesce(usual_peak - trough >= {FADE_DEPTH_DB}, false)"
+    n_fading_ends = f"int(any({fades} AND is_end_a)) + int(any({fades} AND NOT is_end_a))"
     link_hours = (
         look_up(hours, ends.select(*SERIES, "usual_peak"), SERIES)
         .groupBy(*LINK, "datetime_key")
-        .agg(
-            *named(
-                n_fading_ends=f"int(any({fades} AND is_end_a)) + int(any({fades} AND NOT is_end_a))",
-                has_fault="any(has_fault)",
-            )
-        )
+        .agg(*named(n_fading_ends=n_fading_ends, has_fault="any(has_fault)"))
     )
     # Counting the fading links per terminal finds neighbours without pairing links.
     wet_terminals = (
@@ -168,13 +165,15 @@ def _hour_shares(hours: DataFrame, ends: DataFrame) -> DataFrame:
         .agg(*named(is_wet="count(*) > 1"))
     )
     for end in LINK:
-        wet_end = wet_terminals.toDF("datetime_key", end, f"{end}_is_wet")
+        wet_end = wet_terminals.toDF("datetime_key", end, f"{end}_wet")
         link_hours = look_up(link_hours, wet_end, ["datetime_key", end], "left")
-    is_weather = "coalesce(n_fading_ends = 2 OR n_fading_ends = 1 AND (tid_a_is_wet OR tid_b_is_wet), false)"
+    is_weather = "(n_fading_ends = 2 OR n_fading_ends = 1 AND (tid_a_wet OR tid_b_wet) <=> true)"
+    is_fault = f"(has_fault OR n_fading_ends > 0) AND NOT {is_weather}"
+    all_hours = f"greatest(count(*), {_MIN_SHARE_HOURS})"
     return link_hours.groupBy(*LINK).agg(
         *named(
             n_hours="count(*)",
-            weather_hour_share=f"avg(int({is_weather}))",
-            fault_hour_share=f"avg(int((has_fault OR n_fading_ends > 0) AND NOT {is_weather}))",
+            weather_hour_share=f"count_if({is_weather}) / {all_hours}",
+            fault_hour_share=f"count_if({is_fault}) / {all_hours}",
         )
     )

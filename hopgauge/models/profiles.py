@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgauge.functions import named
-from hopgauge.operators.readings import SERIES, median_db
+from hopgauge.operators.readings import SERIES, quantiles_db
 from hopgauge.store import Table
 
 CLUSTER_PROFILES = Table(
@@ -25,10 +25,11 @@ _SEED = 1
 def daily_profiles(levels: DataFrame) -> DataFrame:
     """For each series seen in all 24 hours, its median per hour less its overall median."""
     by_hour = levels.selectExpr("*", f"explode(array(hour(datetime_key), {_WHOLE_DAY})) AS hour")
-    medians = median_db(by_hour, [*SERIES, "hour"], "level_dbm", "level", n="sum(n)")
+    medians = quantiles_db(by_hour, [*SERIES, "hour"], "level_dbm", level=50)
+    whole_day_then_hours = "sort_array(collect_list(struct(hour, level))).level"
     return (
         medians.groupBy(*SERIES)
-        .agg(*named(n_readings="max(n)", levels="sort_array(collect_list(struct(hour, level))).level"))
+        .agg(*named(n_readings="max(n_readings)", levels=whole_day_then_hours))
         .where(f"size(levels) = 1 + {_HOURS_PER_DAY}")
         .selectExpr(
             *SERIES,

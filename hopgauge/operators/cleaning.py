@@ -181,5 +181,5 @@ def bad_rows(judged: DataFrame) -> DataFrame:
 
 
 def to_facts(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The typed facts of a raw feed table, each with its ``line_id``."""
-    return loaded_facts(judge_rows(raw, feed), feed, "line_id")
+    """The typed facts of a raw feed table, each with its ``line_id`` and ``arrived_at``."""
+    return loaded_facts(judge_rows(raw, feed), feed, "line_id", "arrived_at")

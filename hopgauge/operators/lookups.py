@@ -14,7 +14,7 @@ MAX_BROADCAST_KEYS = 2_000_000
 def look_up(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a ``summary`` with one row per key; null keys match each other.
+    """Join ``rows`` to a ``summary`` with one row per key, or a few; null keys match each other.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle and
     nothing afterwards relies on the join's partitioning. A summary grouped by the join keys

@@ -126,14 +126,15 @@ def exact_quantiles(
         value: The column to take quantiles of.
         block: SQL for a coarse bin of ``value``; see ``with_preceding``.
         percents: Per result column, a percentage p. The result is the observation at p% of the
-            group's size, counted from 1 and taken upwards; 50 gives the lower median.
+            group's size, counted from 1 and taken upwards. 50 gives the lower median, and 0
+            the minimum.
         others: Further aggregates over the histogram rows of each group.
     """
     ranked = with_preceding(
         counts, keys, [value], block, {"n_below": ("sum", "n")}, totals={"n_all": "n_below"}
     )
     quantiles = {
-        name: f"max({value}) FILTER (WHERE coalesce(n_below, 0) * 100 < n_all * {percent})"
+        name: f"max({value}) FILTER (WHERE n_below IS NULL OR n_below * 100 < n_all * {percent})"
         for name, percent in percents.items()
     }
     return ranked.groupBy(*keys).agg(*named(**quantiles, **others))

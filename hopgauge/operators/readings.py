@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from hopgauge.feeds import RADIO, RF, Feed
+from hopgauge.feeds import FEEDS, RADIO, RF, Feed
 from hopgauge.functions import addresses, clock, computed_once, fields, named
 from hopgauge.operators.cleaning import passes_filter
 from hopgauge.operators.lookups import look_up
@@ -18,9 +18,12 @@ from hopgauge.operators.ordered import exact_quantiles
 
 SERIES = ["ne_alias", "object_address"]
 LINK = ["tid_a", "tid_b"]
-SEEN = {"first_seen": "min(datetime_key)", "last_seen": "max(datetime_key)"}
+
+# Columns and aggregates that many results share.
 EVENT_DATE = f"{clock.date_of('datetime_key')} AS event_date"
 ELEMENT_TYPE = f"{fields.blank_to_null('ne_type')} AS ne_type"
+SEEN = {"first_seen": "min(datetime_key)", "last_seen": "max(datetime_key)"}
+ROWS_PER_FEED = {f"n_{feed.name}": f"count_if(feed = '{feed.name}')" for feed in FEEDS}
 
 
 def stack_feeds(tables: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -75,20 +78,20 @@ def on_links(radio: DataFrame) -> DataFrame:
     )
 
 
-def median_db(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, **others: str
+def quantiles_db(
+    rows: DataFrame, keys: Sequence[str], value: str, **percents: int
 ) -> DataFrame:
-    """The exact lower median of a column in dB or dBm, per group.
+    """Exact quantiles of a column in dB or dBm, and the number ``n_readings``, per group.
 
-    It is picked from a histogram, since levels come in steps and repeat a lot. ``others`` are
-    further aggregates over that histogram, whose counts are in ``n``.
+    They are picked from a histogram, since levels come in steps and repeat a lot.
     """
     histogram = rows.groupBy(*keys, value).agg(*named(n="count(*)"))
-    return exact_quantiles(histogram, keys, value, f"floor({value} * 4)", {name: 50}, **others)
+    quarter_db = f"floor({value} * 4)"
+    return exact_quantiles(histogram, keys, value, quarter_db, percents, n_readings="sum(n)")
 
 
 def with_fade_depth(levels: DataFrame) -> DataFrame:
-    """Add each series' median as ``normal_level``, and how far below it a reading is as ``depth``."""
-    normal = median_db(levels, SERIES, "level_dbm", "normal_level")
+    """Add the series' lower median as ``normal_level``, and the reading's ``depth`` below it."""
+    normal = quantiles_db(levels, SERIES, "level_dbm", normal_level=50).drop("n_readings")
     depth = fields.without_noise("normal_level - level_dbm")
     return look_up(levels, normal, SERIES).selectExpr("*", f"{depth} AS depth")

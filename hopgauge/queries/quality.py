@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopgauge.analytics import feed_audit, inventory, matching
+from hopgauge.analytics import feed_audit, inventory, matching, settling
 from hopgauge.feeds import RADIO, RF
 from hopgauge.operators.readings import stack_feeds
 from hopgauge.queries import inputs
@@ -55,3 +55,18 @@ def element_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Find the elements on whose type the feeds disagree, which the rollups would not show."""
     raw = inputs.raw_feeds(spark, folder)
     return inventory.type_conflicts(raw[RF], raw[RADIO])
+
+
+def far_end_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ports whose paired readings name different far ends, and so may be two links."""
+    return inventory.far_end_conflicts(*inputs.rf_and_radio_facts(spark, folder))
+
+
+def alias_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """List the misspelt aliases, whose rows miss their element's rollup, with the usual spelling."""
+    return inventory.alias_variants(stack_feeds(inputs.raw_feeds(spark, folder)))
+
+
+def rollup_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Show when each hourly rollup row settled, and how far an earlier version overstated it."""
+    return settling.hourly_revisions(*inputs.rf_and_radio_facts(spark, folder))

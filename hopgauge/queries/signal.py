@@ -31,6 +31,11 @@ def fade_events(spark: SparkSession, folder: str) -> DataFrame:
     return levels.fade_events(inputs.levels(spark, folder))
 
 
+def link_fade_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the margin that each link end needs to ride out 90%, 99% and all of its readings."""
+    return levels.fade_margins(inputs.levels(spark, folder))
+
+
 def fill_short_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Interpolate receive levels across gaps of up to 75 minutes, for charts and models."""
     return levels.fill_short_gaps(inputs.levels(spark, folder))

@@ -8,6 +8,7 @@ import pytest
 
 from hopgauge.cli import main
 from hopgauge.feeds import RADIO, RF
+from hopgauge.operators.deliveries import LARGE_FILE_BYTES, data_lines
 from hopgauge.operators.pairing import join_feeds
 from hopgauge.operators.reports import report
 from hopgauge.operators.rollups import rollup
@@ -136,6 +137,14 @@ def test_strict_load_fails_and_leaves_nothing_behind(spark, store, text, complai
     assert store.last_receipt().number == 0
 
 
+def test_large_file_keeps_its_line_numbers_when_cut_into_pieces(spark):
+    lines = ["header", *("" if number % 7 == 0 else f"{number:060}" for number in range(25_000))]
+    text = "\r\n".join(lines)
+    assert len(text) > LARGE_FILE_BYTES
+    found = data_lines(delivery_frame(spark, delivery(RF_FILE, text))).select("line_no", "line_text")
+    assert rows_of(found) == [(number, line) for number, line in enumerate(lines[1:], 2) if line]
+
+
 def test_other_time_format(store, tmp_path):
     land(tmp_path / "in" / RF_FILE, "Object,Time,NeAlias,NeType\n1/2.1,10/03/2024 02:30,A,T1")
     flags = ["--feed", "rf", "--time-format", "dd/MM/yyyy HH:mm"]

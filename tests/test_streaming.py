@@ -1,9 +1,13 @@
 """Stream behaviour that a replay in order of arrival does not bring out."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from hopgauge.cli import main
 from hopgauge.feeds import RADIO, RF
-from hopgauge.streaming import alarms, ports
-from hopgauge.streaming.drills import stop_midway
+from hopgauge.store import Store
+from hopgauge.streaming import alarms, batches, ports
+from hopgauge.streaming.drills import DrillStop, stop_midway
 from hopgauge.streaming.row_jobs import deliver_rows
 from tests.building import at, feed_frame, radio_row, rf_row
 from tests.comparing import rows_of
@@ -38,14 +42,33 @@ def test_stop_before_the_receipt_neither_loses_nor_doubles_state(spark, store, t
     assert rows_of(status) == [(at(30), -41, 2)]
 
 
-def test_stop_after_the_receipt_does_not_count_the_batch_again(spark, store, tmp_path, monkeypatch):
-    job, inbox = alarms.SLIDING_FAILURE_SHARE, str(tmp_path / "inbox")
-    rows = [radio_row(120), radio_row(134, failure_description="Down")]
-    deliver_rows(feed_frame(spark, RADIO, rows), inbox, RADIO)
-    job.start(store, inbox, continuous=False).awaitTermination()
+@pytest.mark.parametrize(
+    "job, count",
+    [(alarms.SLIDING_FAILURE_SHARE, "n_rows"), (ports.LATEST_INPUT_POWER, "n_readings")],
+    ids=["state in a table", "state in Spark"],
+)
+def test_stop_after_the_receipt_does_not_count_a_batch_twice(spark, store, tmp_path, job, count):
+    class StoppingLate(Store):
+        def load_once(self, *arguments):
+            super().load_once(*arguments)
+            raise DrillStop("before Spark hears that the batch is in")
+
+    inbox, (feed,) = str(tmp_path / "inbox"), job.feeds
+    one_row = feed_frame(spark, feed, [radio_row() if feed == RADIO else rf_row()])
+    deliver_rows(one_row, inbox, feed)
+    with pytest.raises(StreamingQueryException, match="before Spark hears"):
+        job.start(StoppingLate(spark, store.root.url), inbox, continuous=False).awaitTermination()
 
-    # Without its own record of the batch, Spark offers it a second time.
-    monkeypatch.setattr(store, "progress_folder", lambda job: str(tmp_path / "blank"))
+    deliver_rows(one_row, inbox, feed)
     job.start(store, inbox, continuous=False).awaitTermination()
-    expected = [(at(start), "T1", 2, 1, 0.5) for start in (75, 90, 105, 120)]
-    assert rows_of(store.read(job.table)) == expected
+    assert set(rows_of(store.read(job.table).select(count))) == {(2,)}
+
+
+def test_stream_compacts_a_date_once_its_loads_pile_up(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_LOADS_PER_DATE", 2)
+    job, inbox = ports.DEDUPLICATION, str(tmp_path / "inbox")
+    for level in (-41, -42, -43):
+        deliver_rows(feed_frame(spark, RF, [rf_row(level=level)]), inbox, RF)
+    job.start(store, inbox, continuous=False, batch_files=1).awaitTermination()
+    assert len(store.snapshot().folders(job.table)) == 1
+    assert [row[-1] for row in rows_of(store.read(job.table))] == [-43, -42, -41]
