@@ -72,9 +72,10 @@ def cause_ranking(radio: DataFrame) -> DataFrame:
 
     Descriptions are free text and may all differ, so the ranking is spread over tasks too.
     """
+    cause = fields.ascii_lower("failure_description")
     causes = (
         radio.where(IS_FAULT)
-        .selectExpr(ELEMENT_TYPE, f"{fields.ascii_lower('failure_description')} AS cause", "ne_alias")
+        .selectExpr(ELEMENT_TYPE, f"{cause} AS cause", "ne_alias")
         .groupBy("ne_type", "cause")
         .agg(*named(n_rows="count(*)", n_elements="count(DISTINCT nullif(ne_alias, ''))"))
     )

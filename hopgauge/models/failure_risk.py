@@ -72,7 +72,8 @@ def labelled_examples(radio: DataFrame) -> DataFrame:
     so_far = f"OVER (PARTITION BY {', '.join(SERIES)}, block ORDER BY datetime_key)"
     last_warning = f"max(IF(has_warning, datetime_key, NULL)) {so_far}"
     next_fault = f"lead(IF(has_fault, datetime_key, NULL)) IGNORE NULLS {so_far}"
-    signs = in_overlapping_days(periods, look_back=clock.DAY, look_ahead=HORIZON_SECONDS).selectExpr(
+    blocks = in_overlapping_days(periods, look_back=clock.DAY, look_ahead=HORIZON_SECONDS)
+    signs = blocks.selectExpr(
         "*",
         f"avg(level) {so_far} - level AS db_below_usual",
         f"lag(level, {_LATELY_READINGS}) {so_far} - level AS db_lost_lately",
@@ -96,8 +97,8 @@ def fit_risk_model(examples: DataFrame, cutoff: datetime) -> RiskModel:
     settled = f"{clock.add_seconds('datetime_key', HORIZON_SECONDS)} < {clock.time_literal(cutoff)}"
     cell = ["will_fail", *_BIN_EDGES]
     # The bins bound the number of cells. A fixed order makes the fit the same in every run.
-    cells = examples.where(settled).groupBy(*cell).count().repartition(1).sortWithinPartitions(*cell)
-    cells = checkpointed(cells)
+    cells = examples.where(settled).groupBy(*cell).count()
+    cells = checkpointed(cells.repartition(1).sortWithinPartitions(*cell))
     n_failed, n_fine = cells.selectExpr(
         "coalesce(sum(count) FILTER (WHERE will_fail), 0)",
         "coalesce(sum(count) FILTER (WHERE NOT will_fail), 0)",

@@ -32,7 +32,8 @@ def estimate_levels(pairs: DataFrame, cutoff: datetime) -> DataFrame:
     A port without a history takes the mean offset of its element type, or else none.
     """
     ports = materialized(port_offsets(pairs, cutoff))
-    types = ports.groupBy("ne_type").agg(*named(type_offset=fields.without_noise("avg(port_offset)")))
+    mean_offset = fields.without_noise("avg(port_offset)")
+    types = ports.groupBy("ne_type").agg(*named(type_offset=mean_offset))
     lines = (
         pairs.where(f"max_rx_level IS NULL OR datetime_key >= {clock.time_literal(cutoff)}")
         .groupBy("line_id", "datetime_key", "ne_alias", "max_rx_level")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hopgauge.functions import named
 from hopgauge.operators.readings import SERIES, quantiles_db
+from hopgauge.session import run_together
 from hopgauge.store import Table
 
 CLUSTER_PROFILES = Table(
@@ -19,7 +22,7 @@ CLUSTER_PROFILES = Table(
 
 _HOURS_PER_DAY = 24
 _WHOLE_DAY = -1
-_SEED = 1
+_STARTS = 4  # From a single start, k-means often wastes a cluster on one rained-on link.
 
 
 def daily_profiles(levels: DataFrame) -> DataFrame:
@@ -45,8 +48,10 @@ def with_clusters(profiles: DataFrame, n_clusters: int = 4) -> DataFrame:
     if profiles.isEmpty():
         return profiles.selectExpr("*", "0 AS cluster_id")
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=n_clusters, seed=_SEED, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    starts = (KMeans(k=n_clusters, seed=n, predictionCol="cluster_id") for n in range(_STARTS))
+    models = run_together(points.sparkSession, *(partial(start.fit, points) for start in starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
 
 
 def mean_profiles(clustered: DataFrame) -> DataFrame:

@@ -11,13 +11,11 @@ from hopgauge.functions import addresses, clock, computed_once, fields
 LOADED = "loaded"
 FILTERED = "filtered"
 
-_IS_BAD = f"outcome NOT IN ('{LOADED}', '{FILTERED}')"
-
-# Aggregates that count judged rows by their fate.
-OUTCOME_COUNTS = {
-    "quarantined": f"count_if({_IS_BAD})",
-    FILTERED: f"count_if(outcome = '{FILTERED}')",
-    LOADED: f"count_if(outcome = '{LOADED}')",
+# The three fates of a judged row, as conditions on its outcome.
+FATES = {
+    "quarantined": f"outcome NOT IN ('{LOADED}', '{FILTERED}')",
+    FILTERED: f"outcome = '{FILTERED}'",
+    LOADED: f"outcome = '{LOADED}'",
 }
 
 
@@ -172,12 +170,12 @@ def judge_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def loaded_facts(judged: DataFrame, feed: Feed, *carried: str) -> DataFrame:
     """The typed facts of the judged rows that are neither filtered out nor bad."""
-    return with_fact_types(enrich(judged.where(f"outcome = '{LOADED}'"), feed), feed, *carried)
+    return with_fact_types(enrich(judged.where(FATES[LOADED]), feed), feed, *carried)
 
 
 def bad_rows(judged: DataFrame) -> DataFrame:
     """The judged rows that pass the feed's filter but cannot be loaded, with the ``reason``."""
-    return judged.where(_IS_BAD).withColumnRenamed("outcome", "reason")
+    return judged.where(FATES["quarantined"]).withColumnRenamed("outcome", "reason")
 
 
 def to_facts(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 
 from hopgauge.feeds import FEEDS, HEADER_NAMES, RADIO, Feed, per_feed
 from hopgauge.functions import addresses, computed_once, files, literal, literals, named
-from hopgauge.operators.cleaning import LOADED, OUTCOME_COUNTS, bad_rows, row_outcome
+from hopgauge.operators.cleaning import FATES, LOADED, bad_rows, row_outcome
 from hopgauge.operators.ordered import with_preceding
 
 DELIVERY = ["source_file", "delivery_id"]
 LINE_COUNTS = ["n_lines", "n_quarantined", "n_filtered", "n_loaded", "n_facts"]
 KNOWN_COLUMNS = {column: HEADER_NAMES[column] for feed in FEEDS for column in feed.columns}
 
-LARGE_FILE_BYTES = 1024 * 1024
+LARGE_FILE_BYTES = 8 * 1024 * 1024
 LINES_PER_PIECE = 2000
 
 _ARRIVAL_ORDER = ["arrived_at", "delivery_id"]
@@ -73,7 +73,7 @@ def data_lines(deliveries: DataFrame) -> DataFrame:
         .selectExpr(*as_lines)
         .selectExpr("* EXCEPT (_lines)", f"posexplode({cut}) AS (_piece_no, _piece)")
         .withColumnRenamed("_piece", "_lines")
-        .hint("rebalance", "_piece_no")
+        .hint("rebalance", "delivery_id", "_piece_no")
     )
     return (
         whole.unionByName(pieces)
@@ -142,8 +142,8 @@ def load_report(ledger: DataFrame, judged: DataFrame) -> DataFrame:
     n_slots = f"size({addresses.link_slots(addresses.radio_link('object_address'))})"
     counts = judged.groupBy(*DELIVERY).agg(
         *named(
-            **{f"n_{fate}": sql for fate, sql in OUTCOME_COUNTS.items()},
-            n_facts=f"sum(IF(outcome = '{LOADED}', IF(feed = '{RADIO.name}', {n_slots}, 1), 0))",
+            **{f"n_{fate}": f"count_if({condition})" for fate, condition in FATES.items()},
+            n_facts=f"sum(IF({FATES[LOADED]}, IF(feed = '{RADIO.name}', {n_slots}, 1), 0))",
         )
     )
     return ledger.join(counts, DELIVERY, "left").fillna(0, LINE_COUNTS)

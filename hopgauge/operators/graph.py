@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation
 
 from hopgauge.functions import named
 from hopgauge.operators.lookups import look_up
-from hopgauge.session import materialized
+from hopgauge.session import cached, materialized
 
 _STEPS_PER_PASS = 4
 _PASSES_BEFORE_SHORTCUTS = 2
@@ -27,8 +27,8 @@ def to_arcs(links: DataFrame) -> DataFrame:
 
     Each node also gets a loop of length 0, along which it keeps its own label.
     """
-    arcs = links.selectExpr("stack(4, a, b, 1, b, a, 1, a, a, 0, b, b, 0) AS (node, target, length)")
-    return materialized(arcs.distinct())
+    arcs = "stack(4, a, b, 1, b, a, 1, a, a, 0, b, b, 0) AS (node, target, length)"
+    return materialized(links.selectExpr(arcs).distinct())
 
 
 def nearest_seeds(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -50,8 +50,8 @@ def nearest_seeds(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
             return labels.selectExpr("node", "label.seed", "label.hops")
         for level in range(_SHORTCUT_LEVELS_PER_PASS if pass_no > _PASSES_BEFORE_SHORTCUTS else 0):
             if can_shorten:
-                shortened = _with_shortcuts(arcs, salt=f"{pass_no}, {level}")
-                arcs, can_shorten = _saved_with_count(shortened, "was_bypassed")
+                with cached(_scattered_nodes(arcs, salt=f"{pass_no}, {level}")) as drawn:
+                    arcs, can_shorten = _saved_with_count(_with_shortcuts(arcs, drawn), "bypassed")
 
 
 def _saved_with_count(rows: DataFrame, flag: str) -> tuple[DataFrame, int]:
@@ -70,37 +70,49 @@ def _spread(arcs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _with_shortcuts(arcs: DataFrame, salt: str) -> DataFrame:
-    """Take scattered low-degree nodes out of the skeleton and bridge the gaps that they leave.
+def _skeleton(arcs: DataFrame) -> DataFrame:
+    """The arcs among the nodes that no shortcut bypasses yet."""
+    return arcs.where("in_skeleton").select("node", "target", "length")
 
-    A shortcut is as long as the path that it stands for, so no distance changes. The arcs of a
-    bypassed node leave the skeleton but still carry labels.
-    """
-    skeleton = arcs.where("in_skeleton").select("node", "target", "length")
+
+def _scattered_nodes(arcs: DataFrame, salt: str) -> DataFrame:
+    """Draw low-degree nodes of which no two are neighbours: those that are first among theirs."""
+    skeleton = _skeleton(arcs)
     turn = f"struct(count(*) AS degree, xxhash64(node, {salt}) AS lot, node AS id)"
     turns = skeleton.groupBy("node").agg(*named(turn=turn)).withColumnRenamed("node", "target")
-    bypassed = (
+    return (
         look_up(skeleton, turns, ["target"])
         .groupBy("node")
-        .agg(*named(goes=f"count(*) <= {_MAX_BYPASSED_DEGREE} AND {turn} < min(turn)"))
-        .where("goes")
+        .agg(*named(is_drawn=f"count(*) <= {_MAX_BYPASSED_DEGREE} AND {turn} < min(turn)"))
+        .where("is_drawn")
     )
-    spokes = look_up(skeleton, bypassed, ["node"])
+
+
+def _with_shortcuts(arcs: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Take the ``drawn`` nodes out of the skeleton and bridge the gaps that they leave.
+
+    A shortcut is as long as the path that it stands for, so no distance changes. The arcs of a
+    bypassed node leave the skeleton but still carry labels.
+    """
+    spokes = _skeleton(arcs).join(drawn, "node", "left_semi")
     shortcuts = (
-        spokes.join(spokes.toDF("node", "start", "lead_in", "_"), "node")
+        spokes.join(spokes.toDF("node", "start", "lead_in"), "node")
         .where("start <> target")
-        .selectExpr("start AS node", "target", "lead_in + length AS length", "true", "false")
+        .selectExpr("start AS node", "target", "lead_in + length AS length", "true AS in_skeleton")
     )
-    marked = look_up(arcs, bypassed, ["node"], "left")
-    marked = look_up(marked, bypassed.toDF("target", "target_goes"), ["target"], "left")
-    leaves = "coalesce(goes, target_goes, false)"
+    bypassed = "count(coalesce(is_drawn, target_is_drawn)) > 0"
     return (
-        marked.selectExpr(
-            "node", "target", "length", f"in_skeleton AND NOT {leaves} AS stays", f"{leaves} AS left"
-        )
-        .union(shortcuts)
+        arcs.join(drawn, "node", "left")
+        .join(drawn.toDF("target", "target_is_drawn"), "target", "left")
+        .unionByName(shortcuts, allowMissingColumns=True)
         .groupBy("node", "target")
-        .agg(*named(length="min(length)", in_skeleton="any(stays)", was_bypassed="any(`left`)"))
+        .agg(
+            *named(
+                length="min(length)",
+                in_skeleton=f"any(in_skeleton) AND NOT {bypassed}",
+                bypassed=bypassed,
+            )
+        )
     )
 
 

@@ -38,27 +38,33 @@ def load_facts(load: Load, raw: Mapping[Feed, DataFrame], strict: bool = False)
     The load's receipt gets the number of rows loaded, filtered out and quarantined. With
     ``strict`` a bad row fails the load instead.
     """
-    facts, bad_rows, counters = {}, {}, []
-    for feed, rows in raw.items():
-        judged = cleaning.judge_rows(check_schema(rows, feed_schema(feed)), feed)
-        counters.append(Observation())
-        counts = {f"{feed.name}_rows_{fate}": sql for fate, sql in cleaning.OUTCOME_COUNTS.items()}
-        counted = judged.observe(counters[-1], *named(**counts))
-        facts[feed] = cleaning.loaded_facts(counted, feed, "line_id")
-        bad_rows[feed] = cleaning.bad_rows(judged)
-
+    judged = {
+        feed: cleaning.judge_rows(check_schema(rows, feed_schema(feed)), feed)
+        for feed, rows in raw.items()
+    }
+    facts = {feed: cleaning.loaded_facts(judged[feed], feed, "line_id") for feed in raw}
     added, quarantined = run_together(
-        load.spark,
-        partial(append_facts, load, facts),
-        partial(load.append, QUARANTINED_ROWS, QUARANTINED_ROWS.padded(stack_feeds(bad_rows))),
+        load.spark, partial(append_facts, load, facts), partial(_account_for_rows, load, judged)
     )
     if strict and quarantined.n_rows:
         raise BadInputError(f"{quarantined.n_rows} rows cannot be loaded")
-    for counter in counters:
-        load.tally(counter.get)
     return added
 
 
+def _account_for_rows(load: Load, judged: Mapping[Feed, DataFrame]) -> Written:
+    """Quarantine the bad rows, and count all rows by their fate on the way."""
+    counts = {
+        f"{feed.name}_rows_{fate}": f"count_if(feed = '{feed.name}' AND {condition})"
+        for feed in judged
+        for fate, condition in cleaning.FATES.items()
+    }
+    fates = Observation()
+    bad_rows = cleaning.bad_rows(stack_feeds(judged).observe(fates, *named(**counts)))
+    written = load.append(QUARANTINED_ROWS, QUARANTINED_ROWS.padded(bad_rows))
+    load.tally(fates.get)
+    return written
+
+
 def append_facts(load: Load, facts: Mapping[Feed, DataFrame]) -> FactChange:
     """Append typed facts, and note on which dates each of their files has any."""
 

@@ -12,14 +12,14 @@ from hopgauge.feeds import FEEDS, Feed
 from hopgauge.operators import deliveries as files
 from hopgauge.operators.cleaning import loaded_facts
 from hopgauge.operators.deliveries import DELIVERY
-from hopgauge.plans.facts import BadInputError, FactChange, append_facts, retire_files
+from hopgauge.plans.facts import BadInputError, append_facts, retire_files
 from hopgauge.plans.merging import distinct_dates
 from hopgauge.plans.refresh import refresh_rollups
 from hopgauge.session import cached, checkpointed, run_together
 from hopgauge.sinks.staged_csv import staged_lines, write_staged_csv
 from hopgauge.sources.landing import read_landing
 from hopgauge.store import Load, Store, Written
-from hopgauge.store.tables import FACT_FILES, FILE_DATE, LEDGER, LOAD_REPORT, QUARANTINED_LINES
+from hopgauge.store.tables import FILE_DATE, LEDGER, LOAD_REPORT, QUARANTINED_LINES
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,9 @@ class IngestOptions:
     strict: bool = False
 
 
-def backfill(store: Store, landing: str, options: IngestOptions = IngestOptions()) -> dict[str, int]:
+def backfill(
+    store: Store, landing: str, options: IngestOptions = IngestOptions()
+) -> dict[str, int]:
     """Take in every file of a landing folder that the store has not seen; return row counts."""
     with store.load() as load:
         ingest(load, read_landing(store.spark, landing), options)
@@ -69,7 +71,7 @@ def ingest(load: Load, deliveries: DataFrame, options: IngestOptions = IngestOpt
 
 
 def record_deliveries(load: Load, checked: DataFrame) -> Written:
-    """Enter unseen deliveries in the ledger. One that is now in force for its name ``took_over``."""
+    """Enter unseen deliveries in the ledger. Those now in force are marked ``took_over``."""
     file_dates = distinct_dates(checked, FILE_DATE) if load.dates(LEDGER) else ()
     known = load.read(LEDGER, file_dates).drop("took_over")
     unseen = files.ledger_entries(checked).join(known, DELIVERY, "left_anti")
@@ -126,8 +128,9 @@ def convert_files(
     spark: SparkSession, landing: str, staged_folder: str, feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
     """Write the staged CSV of each name's delivery in force, without a store; return the lines."""
-    with cached(files.check_headers(files.route_feed(read_landing(spark, landing), *feeds))) as seen:
-        live = seen.join(files.live_deliveries(seen), DELIVERY, "left_semi")
+    routed = files.route_feed(read_landing(spark, landing), *feeds)
+    with cached(files.check_headers(routed)) as checked:
+        live = checked.join(files.live_deliveries(checked), DELIVERY, "left_semi")
         lines = checkpointed(staged_lines(live, feeds))
     write_staged_csv(lines, staged_folder)
     return lines

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from hopgauge.operators.lookups import look_up
 from hopgauge.operators.rollups import (
     MEASURES,
-    PEAKS,
     ROLLUP_KEY,
     check_grain,
     highest_peaks,

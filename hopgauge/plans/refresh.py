@@ -17,6 +17,7 @@ from hopgauge.session import checkpointed
 from hopgauge.store import Load, Snapshot, Store, Written
 from hopgauge.store.tables import FACTS, ROLLUPS
 
+_HOUR = clock.floor_time("datetime_key", clock.HOUR)
 _ELEMENT_HOUR = ["datetime_key", "ne_alias"]
 
 
@@ -63,16 +64,9 @@ def refresh_rollups(load: Load, *changes: FactChange) -> None:
         rebuild_rollups(load, dates)
         return
 
-    hour = clock.floor_time("datetime_key", clock.HOUR)
-    changed = (facts for change in changes for facts in change.facts.values())
-    touched = reduce(
-        DataFrame.union,
-        (at_known_points(facts).selectExpr(f"{hour} AS datetime_key", "ne_alias") for facts in changed),
-    )
-    size = Observation()
-    touched = checkpointed(touched.distinct().observe(size, *named(n_rows="count(*)")))
+    touched, n_touched = _touched_hours(changes)
     rf, radio = (
-        narrow_down(read_facts(load, feed, dates), touched, size.get["n_rows"], [hour, "ne_alias"])
+        narrow_down(read_facts(load, feed, dates), touched, n_touched, [_HOUR, "ne_alias"])
         for feed in (RF, RADIO)
     )
     revised = rollup_hourly(paired_peaks(rf, radio)).join(touched, _ELEMENT_HOUR, "left_semi")
@@ -80,6 +74,18 @@ def refresh_rollups(load: Load, *changes: FactChange) -> None:
     write_rollups(load, untouched.unionByName(revised), dates)
 
 
+def _touched_hours(changes: Iterable[FactChange]) -> tuple[DataFrame, int]:
+    """The distinct hours and elements of the changed facts, and how many they are."""
+    hours = (
+        at_known_points(facts).selectExpr(f"{_HOUR} AS datetime_key", "ne_alias")
+        for change in changes
+        for facts in change.facts.values()
+    )
+    size = Observation()
+    touched = reduce(DataFrame.union, hours).distinct().observe(size, *named(n_rows="count(*)"))
+    return checkpointed(touched), size.get["n_rows"]
+
+
 def add_feed_rows(
     store: Store, raw: Mapping[Feed, DataFrame], load_name: str, strict: bool = False
 ) -> bool:

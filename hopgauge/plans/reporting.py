@@ -21,6 +21,8 @@ REPORTS = {
     "report_daily_by_type": ("day", "NeType"),
 }
 
+_ROLLUP_ROWS_PER_PART = 2_000_000
+
 
 def stored_report(
     snapshot: Snapshot, grain: str, by: str, dates: Iterable[str] | None = None
@@ -31,10 +33,10 @@ def stored_report(
 
 def export_reports(snapshot: Snapshot, folder: str) -> None:
     """Write all four reports as JSON lines, one subfolder each."""
-    run_together(
-        snapshot.spark,
-        *(
-            partial(write_json_report, stored_report(snapshot, grain, by), folder, name)
-            for name, (grain, by) in REPORTS.items()
-        ),
-    )
+
+    def export(name: str) -> None:
+        grain, by = REPORTS[name]
+        n_parts = snapshot.read(ROLLUPS[grain]).count() // _ROLLUP_ROWS_PER_PART + 1
+        write_json_report(stored_report(snapshot, grain, by), folder, name, n_parts)
+
+    run_together(snapshot.spark, *(partial(export, name) for name in REPORTS))

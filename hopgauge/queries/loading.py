@@ -119,7 +119,8 @@ def compact_fact_store(spark: SparkSession, folder: str) -> DataFrame:
         "min_level": "min(level)",
         "max_level": "max(level)",
     }
-    old, new = (stack_feeds({feed: fact_layout(s, feed) for feed in FEEDS}) for s in (before, after))
+    old = stack_feeds({feed: fact_layout(before, feed) for feed in FEEDS})
+    new = stack_feeds({feed: fact_layout(after, feed) for feed in FEEDS})
     return (
         _all_facts(after)
         .groupBy(*key)

@@ -63,7 +63,7 @@ def far_end_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alias_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """List the misspelt aliases, whose rows miss their element's rollup, with the usual spelling."""
+    """List misspelt aliases, whose rows miss their element's rollup, with the usual spelling."""
     return inventory.alias_variants(stack_feeds(inputs.raw_feeds(spark, folder)))
 
 

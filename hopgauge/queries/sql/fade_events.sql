@@ -1,6 +1,7 @@
 WITH faded AS (
   SELECT *, datetime_key > lag(datetime_key) OVER (
-           PARTITION BY ne_alias, object_address ORDER BY datetime_key) + INTERVAL 15 MINUTE AS opens
+           PARTITION BY ne_alias, object_address ORDER BY datetime_key)
+           + INTERVAL 15 MINUTE AS opens
   FROM receive_levels
   WHERE depth >= 10),
 numbered AS (

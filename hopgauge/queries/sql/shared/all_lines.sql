@@ -15,7 +15,8 @@ parsed AS (
          regexp_replace(far_end_tid, '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g') AS far_end,
          coalesce(IF(feed = 'radio', failure_description LIKE '%-%', far_end <> '----'),
                   feed = 'rf') AS passes,
-         coalesce(failure_description <> '' AND failure_description NOT LIKE '%-%', false) AS failed,
+         coalesce(failure_description <> '' AND failure_description NOT LIKE '%-%',
+                  false) AS failed,
          (('0x' || md5(concat(ne_alias, ne_type))[1:8])::BIGINT & 2147483647)::INT AS network_sid,
          coalesce(object_address, '') AS address,
          split_part(coalesce(object_address, ''), '_', 1) AS head
@@ -25,7 +26,8 @@ pieces AS (
          regexp_extract_all(address, '[^_]+') AS tokens,
          regexp_extract_all(head, '[^/]+') AS segments,
          list_transform(regexp_extract_all(split_part(head, '/', 2), '[^+]+'),
-                        lambda s: IF(len(string_split(s, '.')) = 2, split_part(s, '.', 1), s)) AS cut
+                        lambda s: IF(len(string_split(s, '.')) = 2, split_part(s, '.', 1), s))
+           AS cut
   FROM parsed),
 decoded AS (
   SELECT *,

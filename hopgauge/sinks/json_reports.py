@@ -2,26 +2,45 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopgauge.feeds import HEADER_NAMES
+from hopgauge.sinks.text_files import write_text_files
 from hopgauge.sources.tables import to_ddl
+from hopgauge.store.folders import Folder
 from hopgauge.store.tables import ROLLUP_SCHEMA
 
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss", "ignoreNullFields": "false"}
 _RECORD_SCHEMA = {HEADER_NAMES[column]: kind for column, kind in ROLLUP_SCHEMA.items()}
+_PART_NAME = re.compile(r"part-(\d{5})\.json")
+
 
+def write_json_report(records: DataFrame, folder: str, report_name: str, n_parts: int = 1) -> None:
+    """Write one report as ``<folder>/<report_name>/part-<number>.json``. Nulls are written too.
 
-def write_json_report(records: DataFrame, folder: str, report_name: str) -> None:
-    """Write one report into its own subfolder, in place of its last export. Nulls are written."""
-    keyed = records.selectExpr(*(f"{column} AS {HEADER_NAMES[column]}" for column in ROLLUP_SCHEMA))
-    keyed.write.mode("overwrite").options(**_OPTIONS).json(f"{folder}/{report_name}")
+    It writes over every part of an earlier export, with nothing if need be, so no old record
+    survives. It deletes no file, and leaves alone whatever else is in the folder.
+    """
+    spark = records.sparkSession
+    earlier = map(_PART_NAME.fullmatch, Folder(spark, folder).names_in(report_name))
+    n_parts = max([n_parts, *(int(part[1]) + 1 for part in earlier if part)])
+
+    keyed = ", ".join(f"{column} AS {HEADER_NAMES[column]}" for column in ROLLUP_SCHEMA)
+    lines = records.select(F.to_json(F.expr(f"struct({keyed})"), _OPTIONS).alias("record"))
+    pieces = (
+        lines.selectExpr(f"pmod(xxhash64(record), {n_parts}) AS part", "record || '\n' AS text")
+        .union(spark.range(n_parts, numPartitions=1).selectExpr("id", "''"))
+        .selectExpr("format_string('part-%05d.json', part) AS file_name", "text")
+    )
+    write_text_files(pieces, f"{folder}/{report_name}")
 
 
 def read_json_report(spark: SparkSession, folder: str, report_name: str) -> DataFrame:
     """Read one exported report back: its name, the parsed values and the ``json_text``."""
-    lines = spark.read.text(f"{folder}/{report_name}")
+    lines = spark.read.text(f"{folder}/{report_name}", pathGlobFilter="part-*.json")
     parsed = lines.withColumn("record", F.from_json("value", to_ddl(_RECORD_SCHEMA), _OPTIONS))
     return parsed.selectExpr(
         f"'{report_name}' AS report_name",

@@ -71,6 +71,7 @@ QUARANTINED_ROWS = Table(
     "quarantined_rows",
     {"feed": "string", "reason": "string"} | feed_schema(RADIO) | feed_schema(RF),
     "arrived_at",
+    rebalance=False,
 )
 
 ROLLUP_SCHEMA = {

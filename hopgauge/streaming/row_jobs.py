@@ -1,4 +1,4 @@
-"""Streams of raw feed rows, which arrive as Parquet files in ``<inbox>/radio`` and ``<inbox>/rf``."""
+"""Streams of raw feed rows, which arrive as Parquet in ``<inbox>/radio`` and ``<inbox>/rf``."""
 
 from __future__ import annotations
 

@@ -77,7 +77,10 @@ RULES = {
     ),
     "quarter hour": (
         clock.floor_time(clock.as_time("x"), clock.QUARTER_HOUR),
-        {"2024-03-10 02:44:59": SKIPPED_HOUR, "1969-12-31 23:59:59": datetime(1969, 12, 31, 23, 45)},
+        {
+            "2024-03-10 02:44:59": SKIPPED_HOUR,
+            "1969-12-31 23:59:59": datetime(1969, 12, 31, 23, 45),
+        },
     ),
     "level": (
         fields.parse_level("x"),

@@ -83,9 +83,12 @@ def test_report_refuses_other_dimensions(site, by):
 
 
 def test_export_spells_out_nulls_and_replaces_the_last_one(site):
-    for _ in range(2):
-        main(["export", site.store.root.url, str(site.root / "json")])
-    parts = (site.root / "json" / "report_daily_by_type").glob("*.json")
+    folder = site.root / "json" / "report_daily_by_type"
+    for name in ("part-00000.json", "part-00007.json", "notes.txt"):
+        land(folder / name, "{}")
+    main(["export", site.store.root.url, str(folder.parent)])
+    assert (folder / "notes.txt").read_text() == "{}"
+    parts = folder.glob("*.json")
     records = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert len(records) == 2
     known = {"DateTime_Key": "2020-03-13T00:00:00", "NeType": "T2", "RFInputPower": -60.0}
@@ -138,10 +141,11 @@ def test_strict_load_fails_and_leaves_nothing_behind(spark, store, text, complai
 
 
 def test_large_file_keeps_its_line_numbers_when_cut_into_pieces(spark):
-    lines = ["header", *("" if number % 7 == 0 else f"{number:060}" for number in range(25_000))]
+    lines = ["header", *("" if number % 7 == 0 else f"{number:0400}" for number in range(25_000))]
     text = "\r\n".join(lines)
     assert len(text) > LARGE_FILE_BYTES
-    found = data_lines(delivery_frame(spark, delivery(RF_FILE, text))).select("line_no", "line_text")
+    deliveries = delivery_frame(spark, delivery(RF_FILE, text))
+    found = data_lines(deliveries).select("line_no", "line_text")
     assert rows_of(found) == [(number, line) for number, line in enumerate(lines[1:], 2) if line]
 
 

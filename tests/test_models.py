@@ -105,8 +105,8 @@ def test_held_out_levels_move_no_forecast_and_no_estimate(spark, tmp_path):
 
     forecasts = rows_of(learning.forecast_hourly_level(spark, folder))
     assert [row[3:] for row in forecasts] == [(-40, -77, -40)] * 24
-    estimates = {(row[2], row[5]) for row in rows_of(learning.estimate_missing_levels(spark, folder))}
-    assert estimates == {("A", -40), ("new port", -40), ("new type", -42)}
+    estimates = learning.estimate_missing_levels(spark, folder).select("ne_alias", "estimate_dbm")
+    assert set(rows_of(estimates)) == {("A", -40), ("new port", -40), ("new type", -42)}
 
 
 def test_clusters_explain_much_of_the_spread_of_profiles(spark, sample):

@@ -127,5 +127,5 @@ def test_compaction_verifies_first_then_drops_retired_facts_and_splits_large_dat
     after = store.snapshot()
     assert len(facts) == 102 and rows_of(after.read(FACTS[RF])) == facts
     assert not after.dates(RETIRED_FILES)
-    (*_, files_of_large_date), (*_, files_of_small_date) = rows_of(compaction.fact_layout(after, RF))
-    assert 1 < files_of_large_date <= 3 and files_of_small_date == 1
+    large_date, small_date = compaction.fact_layout(after, RF).sort("event_date").collect()
+    assert 1 < large_date.n_files <= 3 and small_date.n_files == 1
