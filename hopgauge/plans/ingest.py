@@ -9,18 +9,41 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hopgauge.feeds import FEEDS, Feed
-from hopgauge.operators import deliveries as files
 from hopgauge.operators.cleaning import loaded_facts
-from hopgauge.operators.deliveries import DELIVERY
+from hopgauge.operators.deliveries import (
+    DELIVERY,
+    KNOWN_COLUMNS,
+    bad_lines,
+    check_headers,
+    judge_lines,
+    ledger_entries,
+    live_deliveries,
+    load_report,
+    route_feed,
+    scan_feed,
+)
 from hopgauge.plans.facts import BadInputError, append_facts, retire_files
 from hopgauge.plans.merging import distinct_dates
 from hopgauge.plans.refresh import refresh_rollups
-from hopgauge.session import cached, checkpointed, run_together
-from hopgauge.sinks.staged_csv import staged_lines, write_staged_csv
+from hopgauge.session import cached, checkpointed, materialized, run_together
+from hopgauge.sinks.staged_csv import staged_lines, with_csv_layout, write_staged_csv
 from hopgauge.sources.landing import read_landing
 from hopgauge.store import Load, Store, Written
 from hopgauge.store.tables import FILE_DATE, LEDGER, LOAD_REPORT, QUARANTINED_LINES
 
+# What the steps of a load need to know about a line.
+_LINE = (
+    *DELIVERY,
+    "feed",
+    "took_over",
+    "line_no",
+    "line_text",
+    "is_kept",
+    "is_aligned",
+    "outcome",
+    *KNOWN_COLUMNS,
+)
+
 
 @dataclass(frozen=True)
 class IngestOptions:
@@ -52,55 +75,48 @@ def ingest(load: Load, deliveries: DataFrame, options: IngestOptions = IngestOpt
     The outcome depends only on which deliveries the store has seen, not on their order or on
     how they were cut into batches. One that it has seen before is skipped.
     """
-    with cached(files.check_headers(files.route_feed(deliveries, *options.feeds))) as checked:
+    with cached(check_headers(route_feed(deliveries, *options.feeds))) as checked:
         recorded = record_deliveries(load, checked)
         if not recorded.n_rows:
             return
         entries = recorded.read()
-        fresh = checked.join(entries.select(*DELIVERY, "took_over"), DELIVERY)
-        with cached(_judged_lines(fresh, options.feeds)) as judged:
+        fresh = with_csv_layout(checked).join(entries.select(*DELIVERY, "took_over"), DELIVERY)
+        with cached(judge_lines(scan_feed(fresh), options.feeds).selectExpr(*_LINE)) as judged:
+            # This write comes first because it fills the cache for those that run side by side.
+            write_quarantine(load, judged)
             if options.strict:
                 _refuse_bad_input(entries, judged)
+            live_lines = judged.where("took_over")
             run_together(
                 load.spark,
-                partial(_replace_facts, load, recorded, judged, options.feeds),
-                partial(write_quarantine, load, judged),
+                partial(_replace_facts, load, recorded, live_lines, options.feeds),
                 partial(write_load_report, load, entries, judged),
-                partial(_stage, load, fresh.where("took_over"), options),
+                partial(_stage, load, fresh.where("took_over"), live_lines, options),
             )
 
 
 def record_deliveries(load: Load, checked: DataFrame) -> Written:
     """Enter unseen deliveries in the ledger. Those now in force are marked ``took_over``."""
-    file_dates = distinct_dates(checked, FILE_DATE) if load.dates(LEDGER) else ()
-    known = load.read(LEDGER, file_dates).drop("took_over")
-    unseen = files.ledger_entries(checked).join(known, DELIVERY, "left_anti")
-    live = files.live_deliveries(known.unionByName(unseen)).selectExpr("*", "true AS took_over")
+    known = load.read(LEDGER, distinct_dates(checked, FILE_DATE)).drop("took_over")
+    unseen = ledger_entries(checked).join(known, DELIVERY, "left_anti")
+    live = live_deliveries(known.unionByName(unseen)).selectExpr("*", "true AS took_over")
     return load.append(LEDGER, unseen.join(live, DELIVERY, "left").fillna({"took_over": False}))
 
 
 def write_quarantine(load: Load, judged: DataFrame) -> Written:
     """Keep the lines that cannot be loaded."""
-    return load.append(QUARANTINED_LINES, files.bad_lines(judged))
+    return load.append(QUARANTINED_LINES, bad_lines(judged))
 
 
 def write_load_report(load: Load, entries: DataFrame, judged: DataFrame) -> Written:
     """Account for every line of the deliveries in ``entries``."""
-    return load.append(LOAD_REPORT, files.load_report(entries, judged))
-
-
-def _judged_lines(fresh: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    return files.judge_lines(files.scan_feed(fresh), feeds).selectExpr(
-        *DELIVERY, "feed", "took_over", "line_no", "line_text", "outcome", *files.KNOWN_COLUMNS
-    )
+    return load.append(LOAD_REPORT, load_report(entries, judged))
 
 
-def _replace_facts(load: Load, recorded: Written, judged: DataFrame, feeds: Sequence[Feed]) -> None:
+def _replace_facts(load: Load, recorded: Written, live: DataFrame, feeds: Sequence[Feed]) -> None:
     """Let the deliveries that took over supply the facts of their names, and tell the rollups."""
     facts = {
-        feed: loaded_facts(
-            judged.where(f"took_over AND feed = '{feed.name}'"), feed, "delivery_id", "line_no"
-        )
+        feed: loaded_facts(live.where(f"feed = '{feed.name}'"), feed, "delivery_id", "line_no")
         for feed in feeds
     }
     added, retired = run_together(
@@ -111,16 +127,16 @@ def _replace_facts(load: Load, recorded: Written, judged: DataFrame, feeds: Sequ
     refresh_rollups(load, added, retired)
 
 
-def _stage(load: Load, live: DataFrame, options: IngestOptions) -> None:
+def _stage(load: Load, live: DataFrame, lines: DataFrame, options: IngestOptions) -> None:
     if options.staged_folder:
-        n_files = write_staged_csv(staged_lines(live, options.feeds), options.staged_folder)
+        n_files = write_staged_csv(staged_lines(live, lines, options.feeds), options.staged_folder)
         load.tally({"staged_files": n_files})
 
 
 def _refuse_bad_input(entries: DataFrame, judged: DataFrame) -> None:
     if rejected := entries.where("NOT accepted").first():
         raise BadInputError(f"{rejected.source_file} lacks the columns {rejected.missing_columns}")
-    if bad := files.bad_lines(judged).first():
+    if bad := bad_lines(judged).first():
         raise BadInputError(f"{bad.source_file} has a bad {bad.reason} in line {bad.line_no}")
 
 
@@ -128,9 +144,9 @@ def convert_files(
     spark: SparkSession, landing: str, staged_folder: str, feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
     """Write the staged CSV of each name's delivery in force, without a store; return the lines."""
-    routed = files.route_feed(read_landing(spark, landing), *feeds)
-    with cached(files.check_headers(routed)) as checked:
-        live = checked.join(files.live_deliveries(checked), DELIVERY, "left_semi")
-        lines = checkpointed(staged_lines(live, feeds))
+    routed = route_feed(read_landing(spark, landing), *feeds)
+    with cached(check_headers(routed)) as checked:
+        live = with_csv_layout(checked).join(materialized(live_deliveries(checked)), DELIVERY)
+        lines = checkpointed(staged_lines(live, scan_feed(live), feeds))
     write_staged_csv(lines, staged_folder)
     return lines

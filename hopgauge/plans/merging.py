@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from hopgauge.functions import clock
+from hopgauge.functions import clock, named
 from hopgauge.session import cached
 from hopgauge.store import Load, Table, Written
 
@@ -34,6 +34,8 @@ def merge_by_date(
 
 def upsert(load: Load, table: Table, changed: DataFrame, keys: Sequence[str]) -> Written:
     """Rewrite an undated table, with ``changed`` in place of the stored rows of the same keys."""
-    with cached(changed.select(*table.schema)) as fresh:
-        kept = load.read(table).join(fresh, list(keys), "left_anti")
-        return load.replace(table, kept.unionByName(fresh))
+    row = f"struct({', '.join(table.schema)}) AS row"
+    stored = load.read(table).selectExpr(*keys, row, "false AS is_new")
+    versions = stored.union(changed.selectExpr(*keys, row, "true AS is_new"))
+    newest = versions.groupBy(*keys).agg(*named(row="max_by(row, is_new)"))
+    return load.replace(table, newest.select("row.*"))

@@ -7,10 +7,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopgauge.feeds import HEADER_NAMES, RADIO, Feed
-from hopgauge.functions import fields, files, literals
+from hopgauge.feeds import RADIO, Feed, per_feed
+from hopgauge.functions import fields, files
 from hopgauge.operators.cleaning import clean_radio, clean_rf
-from hopgauge.operators.deliveries import header_names, scan_feed
+from hopgauge.operators.deliveries import header_names
 from hopgauge.sinks.text_files import write_text_files
 from hopgauge.sources.landing import read_whole_files
 
@@ -20,39 +20,42 @@ _KEYS = ("network_sid", "datetime_key")
 _LINE_ORDER = ["line_no", "slot_no"]
 
 
-def staged_lines(live: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The CSV lines, headers included, of checked deliveries with distinct names.
+def with_csv_layout(checked: DataFrame) -> DataFrame:
+    """Add ``is_kept``, which tells for each column of a delivery whether its CSV has it."""
+    dropped = per_feed(lambda feed: header_names(feed.dropped).lower())
+    names = f"split({fields.ascii_lower('header_line')}, ',')"
+    is_kept = f"transform({names}, name -> NOT array_contains({dropped}, name))"
+    return checked.selectExpr("*", f"{is_kept} AS is_kept")
+
+
+def staged_lines(live: DataFrame, lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The CSV lines, headers included, of deliveries with distinct names.
 
     Each line holds the two keys, then the file's own columns in their own order except the
     dropped ones, then the decoded address. Values stay verbatim: unquoted and unchecked.
-    """
-    return reduce(DataFrame.unionByName, (_lines_of_feed(live, feed) for feed in feeds))
-
 
-def _lines_of_feed(live: DataFrame, feed: Feed) -> DataFrame:
-    dropped = literals(HEADER_NAMES[column].lower() for column in feed.dropped)
-    names = f"split({fields.ascii_lower('header_line')}, ',')"
-    deliveries = live.where(f"feed = '{feed.name}'").selectExpr(
-        "*",
+    Args:
+        live: The deliveries, after ``with_csv_layout``.
+        lines: Their scanned lines.
+        feeds: The feeds that they belong to.
+    """
+    decoded_names = per_feed(lambda feed: header_names(feed.decoded))
+    headers = live.selectExpr("*", "header_line AS line_text", "1 AS line_no", "1 AS slot_no")
+    parts = [_as_csv(headers, header_names(_KEYS), decoded_names)]
+    for feed in feeds:
+        raw = lines.where(f"feed = '{feed.name}' AND is_aligned")
+        rows = clean_radio(raw) if feed == RADIO else clean_rf(raw).selectExpr("*", "1 AS slot_no")
+        parts.append(_as_csv(rows, ", ".join(_KEYS), ", ".join(feed.decoded)))
+    return reduce(DataFrame.union, parts)
+
+
+def _as_csv(rows: DataFrame, keys: str, decoded: str) -> DataFrame:
+    own_columns = "filter(split(line_text, ','), (field, i) -> is_kept[i])"
+    return rows.selectExpr(
         f"concat({files.stem_of('source_file')}, '{CSV_EXTENSION}') AS csv_name",
-        f"transform({names}, name -> name NOT IN ({dropped})) AS is_kept",
-    )
-
-    def line(keys: str, own: str, decoded: str) -> str:
-        return f"concat_ws(',', {keys}, filter({own}, (v, i) -> is_kept[i]), {decoded}) AS csv_line"
-
-    headers = deliveries.selectExpr(
-        "csv_name",
-        "1 AS line_no",
-        "1 AS slot_no",
-        line(header_names(_KEYS), "split(header_line, ',')", header_names(feed.decoded)),
-    )
-    raw = scan_feed(deliveries, {column: HEADER_NAMES[column] for column in feed.columns})
-    clean, slot_no = (clean_radio, "slot_no") if feed == RADIO else (clean_rf, "1 AS slot_no")
-    body = clean(raw.where("is_aligned")).selectExpr(
-        "csv_name", "line_no", slot_no, line(", ".join(_KEYS), "fields", ", ".join(feed.decoded))
+        *_LINE_ORDER,
+        f"concat_ws(',', {keys}, {own_columns}, {decoded}) AS csv_line",
     )
-    return headers.unionByName(body)
 
 
 def write_staged_csv(lines: DataFrame, folder: str) -> int:

@@ -34,7 +34,17 @@ def stamped_path(name: str, arrived_at: str, delivery_id: str) -> str:
 def read_whole_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """One row per non-empty file with this extension, with ``file_name`` and ``file_text``."""
     _list_in_few_tasks(spark)
-    return _with_text(spark.read.format("binaryFile").options(**_options(extension)).load(folder))
+    binary_files = spark.read.format("binaryFile").options(**_options(extension)).load(folder)
+    return _with_text(in_fuller_tasks(binary_files))
+
+
+def in_fuller_tasks(small_files: DataFrame) -> DataFrame:
+    """Give each task several hundred files, as long as every core still gets a task.
+
+    Spark stops at 32 however small they are, and each task would write tiny files of its own.
+    """
+    n_cores = small_files.sparkSession.sparkContext.defaultParallelism
+    return small_files.coalesce(max(small_files.rdd.getNumPartitions() // 16, n_cores))
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:

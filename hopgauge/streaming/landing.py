@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql.streaming import StreamingQuery
 
 from hopgauge.plans.ingest import IngestOptions, ingest
-from hopgauge.sources.landing import DEFAULT_BATCH_FILES, stream_feeds
+from hopgauge.sources.landing import DEFAULT_BATCH_FILES, in_fuller_tasks, stream_feeds
 from hopgauge.store import Store
 from hopgauge.streaming.batches import start_loading
 
@@ -26,6 +26,6 @@ def watch_landing(
         stream_feeds(store.spark, landing, batch_files),
         store,
         "landing-" + "-".join(sorted(feed.name for feed in options.feeds)),
-        lambda load, deliveries: ingest(load, deliveries, options),
+        lambda load, deliveries: ingest(load, in_fuller_tasks(deliveries), options),
         continuous,
     )
