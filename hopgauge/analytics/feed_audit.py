@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from hopgauge.feeds import RADIO, RF, Feed, per_feed
 from hopgauge.functions import clock, fields, literals, named
-from hopgauge.operators.ordered import exact_quantiles, with_previous
+from hopgauge.operators.ordered import exact_quantiles
 from hopgauge.operators.readings import ELEMENT_TYPE, EVENT_DATE, SERIES, series_rows, timed_rows
 
 LATE_AFTER_SECONDS = 2 * clock.HOUR
 
+_QUARTERS_PER_MASK = 48
 _LEVEL_COLUMNS = ("max_rx_level", "rf_input_power", "mean_rx_level_1m")
 
 _FILTER_OUTCOMES = {
@@ -95,14 +96,32 @@ def arrival_lateness(rows: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> D
 
 
 def reporting_gaps(rows: DataFrame) -> DataFrame:
-    """The stretches of quarter hours, between two rows of a series, for which it sent nothing."""
+    """The stretches of quarter hours, between two rows of a series, for which it sent nothing.
+
+    Before the shuffle, each half day of a series shrinks to one bit per quarter hour. So the
+    window over a series holds two rows a day, however many it sent.
+    """
     keys = ["feed", *SERIES]
-    period = clock.floor_time("datetime_key", clock.QUARTER_HOUR)
-    periods = series_rows(rows).selectExpr(*keys, f"{period} AS datetime_key").distinct()
-    gaps = with_previous(periods, keys).selectExpr(
-        *keys,
-        f"{clock.add_seconds('previous.datetime_key', clock.QUARTER_HOUR)} AS gap_start",
-        "datetime_key AS gap_end",
+    step, width = clock.QUARTER_HOUR, _QUARTERS_PER_MASK
+    quarter = f"floor({clock.epoch_seconds('datetime_key')} / {step})"
+    masks = (
+        series_rows(rows)
+        .selectExpr(*keys, f"{quarter} AS quarter")
+        .groupBy(*keys, *named(base=f"quarter - pmod(quarter, {width})"))
+        .agg(*named(mask=f"bit_or(shiftleft(1L, int(pmod(quarter, {width}))))"))
+    )
+    reported = f"filter(sequence(base, base + {width - 1}), (q, i) -> bit_get(mask, i) = 1)"
+    last_before = f"lag(array_max(reported)) OVER (PARTITION BY {', '.join(keys)} ORDER BY base)"
+    steps = """transform(reported,
+        (q, i) -> struct(coalesce(get(reported, i - 1), last_before) + 1 AS start, q AS stop))"""
+    return (
+        masks.selectExpr("*", f"{reported} AS reported")
+        .selectExpr("*", f"{last_before} AS last_before")
+        .selectExpr(*keys, f"inline(filter({steps}, gap -> gap.start < gap.stop))")
+        .selectExpr(
+            *keys,
+            f"{clock.from_epoch_seconds(f'start * {step}')} AS gap_start",
+            f"{clock.from_epoch_seconds(f'stop * {step}')} AS gap_end",
+            "stop - start AS n_missing",
+        )
     )
-    n_missing = f"{clock.seconds_between('gap_start', 'gap_end')} DIV {clock.QUARTER_HOUR}"
-    return gaps.where("gap_start < gap_end").selectExpr("*", f"{n_missing} AS n_missing")

@@ -15,22 +15,22 @@ MAX_SKEW_SECONDS = clock.QUARTER_HOUR // 2
 
 _ELEMENT_INSTANT = POINT[:2]
 _SLOT_INSTANT = POINT[:3]
-_IN_BOTH_FEEDS = "max(n_radio) > 0 AND max(n_rf) > 0"
 
-
-def _facts_per_point(rf: DataFrame, radio: DataFrame) -> DataFrame:
-    return stack_feeds({RADIO: radio, RF: rf}).groupBy(*POINT).agg(*named(**ROWS_PER_FEED))
+# Which feeds have a point, as bits.
+_RADIO, _RF, _BOTH = 1, 2, 3
+_FEED_BITS = f"bit_or(IF(feed = '{RADIO.name}', {_RADIO}, {_RF}))"
 
 
 def unmatched_facts(rf: DataFrame, radio: DataFrame) -> DataFrame:
     """The facts without a partner, each with the first part of its point that the other lacks."""
-    points = _facts_per_point(rf, radio).where("ne_alias IS NOT NULL")
-    slots = points.groupBy(*_SLOT_INSTANT).agg(*named(has_slot=_IN_BOTH_FEEDS))
-    elements = points.groupBy(*_ELEMENT_INSTANT).agg(*named(has_element=_IN_BOTH_FEEDS))
-    lonely = points.where("n_radio = 0 OR n_rf = 0")
+    facts = stack_feeds({RADIO: radio, RF: rf}).select("feed", "line_id", *POINT)
+    points = facts.where("ne_alias IS NOT NULL").groupBy(*POINT).agg(*named(feeds=_FEED_BITS))
+    in_both = f"bit_or(feeds) = {_BOTH}"
+    slots = points.groupBy(*_SLOT_INSTANT).agg(*named(has_slot=in_both))
+    elements = points.groupBy(*_ELEMENT_INSTANT).agg(*named(has_element=in_both))
+    lonely = points.where(f"feeds <> {_BOTH}")
     lonely = look_up(look_up(lonely, slots, _SLOT_INSTANT), elements, _ELEMENT_INSTANT)
 
-    facts = stack_feeds({RADIO: radio, RF: rf}).select("feed", "line_id", *POINT)
     reason = """
         CASE
           WHEN ne_alias IS NULL OR slot IS NULL OR port IS NULL THEN 'null_key'
@@ -46,7 +46,9 @@ def daily_coverage(rf: DataFrame, radio: DataFrame) -> DataFrame:
     """Per element and day, the points in one feed or both, and the pairs that they would give."""
     in_both = "count_if(n_radio > 0 AND n_rf > 0)"
     return (
-        _facts_per_point(at_known_points(rf), at_known_points(radio))
+        at_known_points(stack_feeds({RADIO: radio, RF: rf}))
+        .groupBy(*POINT)
+        .agg(*named(**ROWS_PER_FEED))
         .selectExpr("*", EVENT_DATE)
         .groupBy("event_date", "ne_alias")
         .agg(
@@ -63,11 +65,15 @@ def daily_coverage(rf: DataFrame, radio: DataFrame) -> DataFrame:
 
 def port_disagreements(rf: DataFrame, radio: DataFrame) -> DataFrame:
     """The slots that both feeds report at the same time but without any port in common."""
-    points = _facts_per_point(at_known_points(rf), at_known_points(radio))
-    radio_only = points.where("n_rf = 0").selectExpr(*_SLOT_INSTANT, "port AS radio_port")
-    rf_only = points.where("n_radio = 0").selectExpr(*_SLOT_INSTANT, "port AS rf_port")
+    points = (
+        at_known_points(stack_feeds({RADIO: radio, RF: rf}))
+        .groupBy(*POINT)
+        .agg(*named(feeds=_FEED_BITS))
+    )
+    radio_only = points.where(f"feeds = {_RADIO}").withColumnRenamed("port", "radio_port")
+    rf_only = points.where(f"feeds = {_RF}").withColumnRenamed("port", "rf_port")
     return (
-        radio_only.join(points.where("n_radio > 0 AND n_rf > 0"), _SLOT_INSTANT, "left_anti")
+        radio_only.join(points.where(f"feeds = {_BOTH}"), _SLOT_INSTANT, "left_anti")
         .join(rf_only, _SLOT_INSTANT)
         .groupBy("ne_alias", "slot", "radio_port", "rf_port")
         .agg(*named(n_times="count(*)", **SEEN))

@@ -17,7 +17,7 @@ POINT = ["datetime_key", *PORT]
 
 def at_known_points(facts: DataFrame) -> DataFrame:
     """The facts that can pair at all."""
-    return facts.where(" AND ".join(f"{column} IS NOT NULL" for column in PORT))
+    return facts.where(" AND ".join(f"{column} IS NOT NULL" for column in POINT))
 
 
 def join_feeds(rf: DataFrame, radio: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from hopgauge.cli import main
 from hopgauge.feeds import RADIO, RF
-from hopgauge.operators.deliveries import LARGE_FILE_BYTES, data_lines
+from hopgauge.operators.deliveries import LARGE_FILE_BYTES, data_lines, track_deliveries
 from hopgauge.operators.pairing import join_feeds
 from hopgauge.operators.reports import report
 from hopgauge.operators.rollups import rollup
@@ -140,6 +140,22 @@ def test_strict_load_fails_and_leaves_nothing_behind(spark, store, text, complai
     assert store.last_receipt().number == 0
 
 
+def test_delivery_that_is_loaded_out_of_order_or_rejected_replaces_nothing(spark, store, tmp_path):
+    options = IngestOptions(staged_folder=str(tmp_path / "staged"), feeds=[RF])
+    older = delivery(RF_FILE, RF_TEXT.replace("-35.0", "-5.0"), minutes=1)
+    newer = delivery(RF_FILE, RF_TEXT, minutes=1)
+    broken = delivery(RF_FILE, RF_TEXT.replace(",", ";"), minutes=2)
+    for batch in ([newer], [older, newer, broken]):
+        with store.load() as load:
+            ingest(load, delivery_frame(spark, *batch), options)
+
+    facts = scan_table(store, "rf_facts")
+    assert rows_of(facts.select("delivery_id")) == [(newer["delivery_id"],)] * 6
+    assert "-35.0" in (tmp_path / "staged" / RF_FILE.replace(".txt", ".csv")).read_text()
+    ledger = track_deliveries(scan_table(store, "ledger")).select("delivery_no", "status")
+    assert rows_of(ledger) == [(1, "replaced"), (2, "live"), (3, "rejected")]
+
+
 def test_large_file_keeps_its_line_numbers_when_cut_into_pieces(spark):
     lines = ["header", *("" if number % 7 == 0 else f"{number:0400}" for number in range(25_000))]
     text = "\r\n".join(lines)
