@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hopgauge.functions import clock, fields, named
-from hopgauge.operators.lookups import look_up
+from hopgauge.operators.lookups import look_up, never_broadcast
 from hopgauge.operators.ordered import with_preceding, with_previous
 from hopgauge.operators.pairing import PORT
 from hopgauge.operators.readings import (
@@ -94,7 +94,7 @@ def _disagreements(
     radio_claims = radio.selectExpr(*instant, f"{claim} AS radio_{name}").distinct()
     rf_claims = rf.selectExpr(*instant, f"{claim} AS rf_{name}").distinct()
     return (
-        radio_claims.join(rf_claims, instant)
+        radio_claims.join(never_broadcast(rf_claims), instant)
         .where(f"radio_{name} <> rf_{name}")
         .groupBy(*keys, f"radio_{name}", f"rf_{name}")
         .agg(*named(n_times="count(*)", **SEEN))

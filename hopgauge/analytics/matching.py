@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hopgauge.feeds import RADIO, RF
 from hopgauge.functions import clock, named
-from hopgauge.operators.lookups import look_up
+from hopgauge.operators.lookups import look_up, never_broadcast
 from hopgauge.operators.ordered import in_overlapping_days
 from hopgauge.operators.pairing import POINT, PORT, at_known_points
 from hopgauge.operators.readings import EVENT_DATE, ROWS_PER_FEED, SEEN, stack_feeds
@@ -29,7 +29,8 @@ def unmatched_facts(rf: DataFrame, radio: DataFrame) -> DataFrame:
     slots = points.groupBy(*_SLOT_INSTANT).agg(*named(has_slot=in_both))
     elements = points.groupBy(*_ELEMENT_INSTANT).agg(*named(has_element=in_both))
     lonely = points.where(f"feeds <> {_BOTH}")
-    lonely = look_up(look_up(lonely, slots, _SLOT_INSTANT), elements, _ELEMENT_INSTANT)
+    lonely = look_up(lonely, never_broadcast(slots), _SLOT_INSTANT)
+    lonely = look_up(lonely, never_broadcast(elements), _ELEMENT_INSTANT)
 
     reason = """
         CASE
@@ -38,7 +39,7 @@ def unmatched_facts(rf: DataFrame, radio: DataFrame) -> DataFrame:
           WHEN NOT has_slot THEN 'no_slot'
           WHEN has_slot THEN 'no_port'
         END"""
-    explained = look_up(facts, lonely, POINT, "left")
+    explained = look_up(facts, never_broadcast(lonely), POINT, "left")
     return explained.selectExpr(*facts.columns, f"{reason} AS reason").where("reason IS NOT NULL")
 
 
@@ -72,9 +73,10 @@ def port_disagreements(rf: DataFrame, radio: DataFrame) -> DataFrame:
     )
     radio_only = points.where(f"feeds = {_RADIO}").withColumnRenamed("port", "radio_port")
     rf_only = points.where(f"feeds = {_RF}").withColumnRenamed("port", "rf_port")
+    shared = points.where(f"feeds = {_BOTH}")
     return (
-        radio_only.join(points.where(f"feeds = {_BOTH}"), _SLOT_INSTANT, "left_anti")
-        .join(rf_only, _SLOT_INSTANT)
+        radio_only.join(never_broadcast(shared), _SLOT_INSTANT, "left_anti")
+        .join(never_broadcast(rf_only), _SLOT_INSTANT)
         .groupBy("ne_alias", "slot", "radio_port", "rf_port")
         .agg(*named(n_times="count(*)", **SEEN))
     )
@@ -116,7 +118,7 @@ def match_nearest_time(
         .where("is_own AND has_rf")
         .selectExpr(*POINT, f"{nearest} AS nearest")
     )
-    return look_up(rf, matches, POINT).selectExpr(
+    return look_up(rf, never_broadcast(matches), POINT).selectExpr(
         "line_id AS rf_line_id",
         *POINT,
         "rf_input_power",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hopgauge.functions import clock, fields, named
-from hopgauge.operators.lookups import look_up
+from hopgauge.operators.lookups import look_up, never_broadcast
 from hopgauge.operators.ordered import with_preceding
 from hopgauge.operators.pairing import POINT, at_known_points
 from hopgauge.operators.rollups import PEAKS, ROLLUP_KEY, highest_peaks, in_buckets
@@ -52,7 +52,7 @@ def _levels_as_they_pair(rf: DataFrame, radio: DataFrame) -> DataFrame:
 
     def with_partner(own: DataFrame, other: DataFrame, other_keys: list[str]) -> DataFrame:
         firsts = other.groupBy(*other_keys).agg(*named(partner_at="min(arrived_at)"))
-        return look_up(own, firsts, POINT)
+        return look_up(own, never_broadcast(firsts), POINT)
 
     powers = arrivals(rf, typed_point, "rf_input_power")
     levels = arrivals(radio, POINT, "max_rx_level")

@@ -23,7 +23,7 @@ from hopgauge.analytics.levels import FADE_DEPTH_DB
 from hopgauge.feeds import RADIO, RF
 from hopgauge.functions import clock, fields, named
 from hopgauge.operators.cleaning import to_facts
-from hopgauge.operators.lookups import look_up
+from hopgauge.operators.lookups import look_up, look_up_salted
 from hopgauge.operators.pairing import POINT, with_input_power
 from hopgauge.operators.readings import EVENT_DATE, LINK, SERIES, on_links, series_rows
 from hopgauge.session import materialized, run_together
@@ -153,7 +153,7 @@ def _hour_shares(hours: DataFrame, ends: DataFrame) -> DataFrame:
     fades = f"coalesce(usual_peak - trough >= {FADE_DEPTH_DB}, false)"
     n_fading_ends = f"int(any({fades} AND is_end_a)) + int(any({fades} AND NOT is_end_a))"
     link_hours = (
-        look_up(hours, ends.select(*SERIES, "usual_peak"), SERIES)
+        look_up_salted(hours, ends.select(*SERIES, "usual_peak"), SERIES, "datetime_key")
         .groupBy(*LINK, "datetime_key")
         .agg(*named(n_fading_ends=n_fading_ends, has_fault="any(has_fault)"))
     )

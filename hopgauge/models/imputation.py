@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from hopgauge.functions import clock, fields, named
-from hopgauge.operators.lookups import look_up
+from hopgauge.operators.lookups import look_up_salted
 from hopgauge.operators.pairing import PORT
 from hopgauge.session import materialized
 
@@ -40,7 +40,8 @@ def estimate_levels(pairs: DataFrame, cutoff: datetime) -> DataFrame:
         .agg(*named(strongest="max(struct(rf_input_power, slot, port, ne_type))"))
         .selectExpr("*", "strongest.*")
     )
-    lines = look_up(look_up(lines, ports.drop("ne_type"), PORT, "left"), types, ["ne_type"], "left")
+    lines = look_up_salted(lines, ports.drop("ne_type"), PORT, "line_id", "left")
+    lines = look_up_salted(lines, types, ["ne_type"], "line_id", "left")
     return lines.selectExpr(
         "line_id AS radio_line_id",
         "datetime_key",

@@ -1,4 +1,4 @@
-"""Join helpers for hot keys and for small batches against large tables."""
+"""Join helpers for large tables, hot keys and small batches."""
 
 from __future__ import annotations
 
@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 # Eight bytes each, so a broadcast of this many key hashes stays below 100 MB with its index.
 MAX_BROADCAST_KEYS = 2_000_000
 
+SALTS = 16
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of ``rows`` shuffle both sides, because both grow with the readings.
+
+    Spark would go by the size of the input files. Telemetry compresses so well that it then
+    takes millions of rows for a small table.
+    """
+    return rows.hint("merge")
+
 
 def look_up(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,14 +32,28 @@ def look_up(
     breaks the first condition, since Spark reuses its layout. Joining on the keys packed into
     one throwaway struct meets both.
     """
-    packed = f"struct({', '.join(keys)}) AS _key"
+    # The hash comes first so that sorting by the join keys mostly compares numbers.
+    packed = (f"xxhash64({', '.join(keys)}) AS _hash", f"struct({', '.join(keys)}) AS _key")
     return (
-        rows.selectExpr("*", packed)
-        .join(summary.selectExpr("*", packed).drop(*keys), "_key", how)
-        .drop("_key")
+        rows.selectExpr("*", *packed)
+        .join(summary.selectExpr("*", *packed).drop(*keys), ["_hash", "_key"], how)
+        .drop("_hash", "_key")
     )
 
 
+def look_up_salted(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """``look_up`` for a summary with far fewer rows, but too many to be sure of a broadcast.
+
+    The summary is copied ``SALTS`` times, and the column ``spread_by`` deals each key's rows out
+    among the copies. Adaptive execution splits further what is still too large.
+    """
+    copies = summary.selectExpr("*", f"explode(sequence(0L, {SALTS - 1})) AS _salt")
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {SALTS}) AS _salt")
+    return look_up(salted, copies.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
+
+
 def narrow_down(rows: DataFrame, batch: DataFrame, n_batch: int, keys: Sequence[str]) -> DataFrame:
     """Drop, ahead of any shuffle, stored rows whose key cannot occur in a ``batch``.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hopgauge.functions import named
-from hopgauge.operators.lookups import look_up
+from hopgauge.operators.lookups import look_up, never_broadcast
 
 PORT = ["ne_alias", "slot", "port"]
 POINT = ["datetime_key", *PORT]
@@ -27,7 +27,7 @@ def join_feeds(rf: DataFrame, radio: DataFrame) -> DataFrame:
     """
     rf_side = rf.selectExpr(*POINT, "ne_type", "line_id AS rf_line_id", "rf_input_power")
     radio_side = radio.selectExpr(*POINT, "line_id AS radio_line_id", "max_rx_level")
-    return rf_side.join(radio_side, POINT).selectExpr(
+    return rf_side.join(never_broadcast(radio_side), POINT).selectExpr(
         *POINT, "ne_type", "radio_line_id", "rf_line_id", "max_rx_level", "rf_input_power"
     )
 
@@ -40,7 +40,7 @@ def paired_peaks(rf: DataFrame, radio: DataFrame) -> DataFrame:
     """
     rf_peaks = rf.groupBy(*POINT, "ne_type").agg(*named(rf_input_power="max(rf_input_power)"))
     radio_peaks = radio.groupBy(*POINT).agg(*named(max_rx_level="max(max_rx_level)"))
-    return rf_peaks.join(radio_peaks, POINT)
+    return rf_peaks.join(never_broadcast(radio_peaks), POINT)
 
 
 def with_input_power(rf: DataFrame, radio: DataFrame) -> DataFrame:
@@ -52,4 +52,4 @@ def with_input_power(rf: DataFrame, radio: DataFrame) -> DataFrame:
         .agg(*named(strongest="max(struct(rf_input_power, ne_type))"))
         .select(*POINT, "strongest.*")
     )
-    return look_up(at_known_points(radio).drop("ne_type"), strongest, POINT)
+    return look_up(at_known_points(radio).drop("ne_type"), never_broadcast(strongest), POINT)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from hopgauge.feeds import FEEDS, RADIO, RF, Feed
 from hopgauge.functions import addresses, clock, computed_once, fields, named
 from hopgauge.operators.cleaning import passes_filter
-from hopgauge.operators.lookups import look_up
+from hopgauge.operators.lookups import look_up_salted
 from hopgauge.operators.ordered import exact_quantiles
 
 SERIES = ["ne_alias", "object_address"]
@@ -78,20 +78,18 @@ def on_links(radio: DataFrame) -> DataFrame:
     )
 
 
-def quantiles_db(
-    rows: DataFrame, keys: Sequence[str], value: str, **percents: int
-) -> DataFrame:
+def quantiles_db(rows: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
     """Exact quantiles of a column in dB or dBm, and the number ``n_readings``, per group.
 
     They are picked from a histogram, since levels come in steps and repeat a lot.
     """
     histogram = rows.groupBy(*keys, value).agg(*named(n="count(*)"))
-    quarter_db = f"floor({value} * 4)"
-    return exact_quantiles(histogram, keys, value, quarter_db, percents, n_readings="sum(n)")
+    return exact_quantiles(histogram, keys, value, f"floor({value})", percents, n_readings="sum(n)")
 
 
 def with_fade_depth(levels: DataFrame) -> DataFrame:
     """Add the series' lower median as ``normal_level``, and the reading's ``depth`` below it."""
     normal = quantiles_db(levels, SERIES, "level_dbm", normal_level=50).drop("n_readings")
     depth = fields.without_noise("normal_level - level_dbm")
-    return look_up(levels, normal, SERIES).selectExpr("*", f"{depth} AS depth")
+    compared = look_up_salted(levels, normal, SERIES, spread_by="datetime_key")
+    return compared.selectExpr("*", f"{depth} AS depth")

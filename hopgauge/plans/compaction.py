@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -16,7 +17,7 @@ from hopgauge.session import run_together
 from hopgauge.store import Load, Snapshot, Store, Table
 from hopgauge.store.tables import CORE_TABLES, FACT_FILES, FACTS, RETIRED_FILES
 
-FACTS_PER_FILE = 5_000_000
+FACTS_PER_FILE = 10_000_000
 
 _FEED_OF_TABLE = {FACTS[feed].name: feed for feed in FEEDS}
 
@@ -49,7 +50,7 @@ def compact_crowded_dates(load: Load, tables: Iterable[Table], max_loads: int) -
 def compact(
     load: Load, table: Table, dates: set[str], facts_per_file: int = FACTS_PER_FILE
 ) -> None:
-    """Rewrite some dates of a table into few files.
+    """Rewrite some dates of a table into few files, and never into more than they have.
 
     The new rows are counted against the old ones date by date, before the load can take effect.
     """
@@ -59,7 +60,12 @@ def compact(
     rows = read_facts(load, feed, dates) if feed else load.read(table, dates)
     expected = _counts_by_date(rows, table)
     if feed:
-        rows = _in_few_files(rows, expected, facts_per_file)
+        needed = {date: math.ceil(count / facts_per_file) for date, count in expected.items()}
+        n_files = {
+            date: min(n, len(load.read(table, [date]).inputFiles())) if n > 1 else 1
+            for date, n in needed.items()
+        }
+        rows = _in_few_files(rows, n_files)
     if _counts_by_date(load.replace(table, rows, dates).read(), table) != expected:
         raise CompactionError(f"compacting {table.name} changed its row counts")
 
@@ -74,9 +80,8 @@ def _counts_by_date(rows: DataFrame, table: Table) -> dict[str, int]:
     return dict(counts.selectExpr("string(date)", "count").collect())
 
 
-def _in_few_files(facts: DataFrame, counts: dict[str, int], facts_per_file: int) -> DataFrame:
+def _in_few_files(facts: DataFrame, n_files: dict[str, int]) -> DataFrame:
     """Deal each date out to as many tasks as it needs files, and sort each file by element."""
-    n_files = {date: -(-count // facts_per_file) for date, count in counts.items()}
     large = ", ".join(f"DATE '{date}', {n}" for date, n in n_files.items() if n > 1)
     files_of_date = f"coalesce(try_element_at(map({large}), date), 1)" if large else "1"
     origin = "xxhash64(line_id, delivery_id, line_no)"

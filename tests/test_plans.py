@@ -58,6 +58,15 @@ def test_row_work_needs_no_shuffle_and_no_python(spark, odd_tables, plan_of, nam
     assert not re.search("Exchange|Python|Pandas", plan_of(QUERIES[name](spark, odd_tables)))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["join_feeds", "day_over_day_change", "unmatched_facts", "match_nearest_time", "fade_events"],
+)
+def test_readings_are_never_broadcast_nor_sent_to_one_task(spark, odd_tables, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, odd_tables))
+    assert not re.search("Broadcast|Cartesian|SinglePartition", plan)
+
+
 def test_pairing_reads_only_the_columns_that_it_needs(spark, odd_tables, plan_of):
     plan = plan_of(QUERIES["rollup_hourly_by_port"](spark, odd_tables))
     read = "".join(re.findall("ReadSchema: .*", plan))
