@@ -11,7 +11,7 @@ from hopgauge.functions import addresses, clock, computed_once, fields
 LOADED = "loaded"
 FILTERED = "filtered"
 
-# The three fates of a judged row, as conditions on its outcome.
+# The three fates of a classified row, as conditions on its outcome.
 FATES = {
     "quarantined": f"outcome NOT IN ('{LOADED}', '{FILTERED}')",
     FILTERED: f"outcome = '{FILTERED}'",
@@ -163,21 +163,21 @@ def with_fact_types(cleaned: DataFrame, feed: Feed, *carried: str) -> DataFrame:
     )
 
 
-def judge_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+def classify_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """Add each raw row's ``outcome``; see ``row_outcome``."""
     return raw.selectExpr("*", computed_once(outcome=row_outcome(feed)))
 
 
-def loaded_facts(judged: DataFrame, feed: Feed, *carried: str) -> DataFrame:
-    """The typed facts of the judged rows that are neither filtered out nor bad."""
-    return with_fact_types(enrich(judged.where(FATES[LOADED]), feed), feed, *carried)
+def loaded_facts(classified: DataFrame, feed: Feed, *carried: str) -> DataFrame:
+    """The typed facts of the classified rows that are neither filtered out nor bad."""
+    return with_fact_types(enrich(classified.where(FATES[LOADED]), feed), feed, *carried)
 
 
-def bad_rows(judged: DataFrame) -> DataFrame:
-    """The judged rows that pass the feed's filter but cannot be loaded, with the ``reason``."""
-    return judged.where(FATES["quarantined"]).withColumnRenamed("outcome", "reason")
+def bad_rows(classified: DataFrame) -> DataFrame:
+    """The classified rows that pass the feed's filter but cannot be loaded, with the ``reason``."""
+    return classified.where(FATES["quarantined"]).withColumnRenamed("outcome", "reason")
 
 
 def to_facts(raw: DataFrame, feed: Feed) -> DataFrame:
     """The typed facts of a raw feed table, each with its ``line_id`` and ``arrived_at``."""
-    return loaded_facts(judge_rows(raw, feed), feed, "line_id", "arrived_at")
+    return loaded_facts(classify_rows(raw, feed), feed, "line_id", "arrived_at")

@@ -1,4 +1,4 @@
-"""From delivered files to judged lines.
+"""From delivered files to classified lines.
 
 A *delivery* is one arrival of one file: a row with ``delivery_id``, ``source_file``,
 ``arrived_at`` and ``file_text``. Files are comma-separated text without quoting, and each has
@@ -43,7 +43,7 @@ def route_feed(deliveries: DataFrame, *feeds: Feed) -> DataFrame:
 
 
 def check_headers(routed: DataFrame) -> DataFrame:
-    """Add ``header_line``, ``n_columns``, the ``missing_columns`` and the verdict ``accepted``."""
+    """Add ``header_line``, ``n_columns``, ``missing_columns`` and whether it is ``accepted``."""
     required = per_feed(lambda feed: header_names(feed.required))
     return (
         routed.selectExpr("*", computed_once(header_line=files.header_line("file_text")))
@@ -124,23 +124,23 @@ def with_other_fields(lines: DataFrame, bound_names: str) -> DataFrame:
     return lines.selectExpr("*", f"IF(is_aligned, {others}, NULL) AS other_fields")
 
 
-def judge_lines(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def classify_lines(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Add each scanned line's ``outcome``: ``loaded``, ``filtered`` or what is wrong with it."""
     outcome = f"IF(is_aligned, {per_feed(row_outcome, feeds)}, 'field_count')"
     return lines.selectExpr("*", computed_once(outcome=outcome))
 
 
-def bad_lines(judged: DataFrame) -> DataFrame:
-    """The judged lines that cannot be loaded, verbatim, with their place and the ``reason``."""
-    return bad_rows(judged).selectExpr(
+def bad_lines(classified: DataFrame) -> DataFrame:
+    """The classified lines that cannot be loaded, verbatim, with their place and the ``reason``."""
+    return bad_rows(classified).selectExpr(
         "delivery_id", "line_no", "source_file", "feed", "reason", "line_text"
     )
 
 
-def load_report(ledger: DataFrame, judged: DataFrame) -> DataFrame:
+def load_report(ledger: DataFrame, classified: DataFrame) -> DataFrame:
     """Add to each ledger entry how many of its lines met each fate, and the facts they give."""
     n_slots = f"size({addresses.link_slots(addresses.radio_link('object_address'))})"
-    counts = judged.groupBy(*DELIVERY).agg(
+    counts = classified.groupBy(*DELIVERY).agg(
         *named(
             **{f"n_{fate}": f"count_if({condition})" for fate, condition in FATES.items()},
             n_facts=f"sum(IF({FATES[LOADED]}, IF(feed = '{RADIO.name}', {n_slots}, 1), 0))",

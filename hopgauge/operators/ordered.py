@@ -100,6 +100,8 @@ def in_overlapping_days(series: DataFrame, look_back: int = 0, look_ahead: int =
     also copied into the neighbouring block that needs to see them. Partition the window by
     ``block`` too, and afterwards keep the rows with ``is_own``.
     """
+    if max(look_back, look_ahead) > clock.DAY:
+        raise ValueError("a window over overlapping days can reach at most one day either way")
     own = clock.date_of("datetime_key")
     blocks = [own] + [
         clock.date_of(clock.add_seconds("datetime_key", shift))

@@ -38,28 +38,28 @@ def load_facts(load: Load, raw: Mapping[Feed, DataFrame], strict: bool = False)
     The load's receipt gets the number of rows loaded, filtered out and quarantined. With
     ``strict`` a bad row fails the load instead.
     """
-    judged = {
-        feed: cleaning.judge_rows(check_schema(rows, feed_schema(feed)), feed)
+    classified = {
+        feed: cleaning.classify_rows(check_schema(rows, feed_schema(feed)), feed)
         for feed, rows in raw.items()
     }
-    facts = {feed: cleaning.loaded_facts(judged[feed], feed, "line_id") for feed in raw}
+    facts = {feed: cleaning.loaded_facts(classified[feed], feed, "line_id") for feed in raw}
     added, quarantined = run_together(
-        load.spark, partial(append_facts, load, facts), partial(_account_for_rows, load, judged)
+        load.spark, partial(append_facts, load, facts), partial(_account_for_rows, load, classified)
     )
     if strict and quarantined.n_rows:
         raise BadInputError(f"{quarantined.n_rows} rows cannot be loaded")
     return added
 
 
-def _account_for_rows(load: Load, judged: Mapping[Feed, DataFrame]) -> Written:
+def _account_for_rows(load: Load, classified: Mapping[Feed, DataFrame]) -> Written:
     """Quarantine the bad rows, and count all rows by their fate on the way."""
     counts = {
         f"{feed.name}_rows_{fate}": f"count_if(feed = '{feed.name}' AND {condition})"
-        for feed in judged
+        for feed in classified
         for fate, condition in cleaning.FATES.items()
     }
     fates = Observation()
-    bad_rows = cleaning.bad_rows(stack_feeds(judged).observe(fates, *named(**counts)))
+    bad_rows = cleaning.bad_rows(stack_feeds(classified).observe(fates, *named(**counts)))
     written = load.append(QUARANTINED_ROWS, QUARANTINED_ROWS.padded(bad_rows))
     load.tally(fates.get)
     return written

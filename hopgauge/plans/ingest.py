@@ -15,7 +15,7 @@ from hopgauge.operators.deliveries import (
     KNOWN_COLUMNS,
     bad_lines,
     check_headers,
-    judge_lines,
+    classify_lines,
     ledger_entries,
     live_deliveries,
     load_report,
@@ -81,16 +81,17 @@ def ingest(load: Load, deliveries: DataFrame, options: IngestOptions = IngestOpt
             return
         entries = recorded.read()
         fresh = with_csv_layout(checked).join(entries.select(*DELIVERY, "took_over"), DELIVERY)
-        with cached(judge_lines(scan_feed(fresh), options.feeds).selectExpr(*_LINE)) as judged:
+        lines = classify_lines(scan_feed(fresh), options.feeds).selectExpr(*_LINE)
+        with cached(lines) as classified:
             # This write comes first because it fills the cache for those that run side by side.
-            write_quarantine(load, judged)
+            write_quarantine(load, classified)
             if options.strict:
-                _refuse_bad_input(entries, judged)
-            live_lines = judged.where("took_over")
+                _refuse_bad_input(entries, classified)
+            live_lines = classified.where("took_over")
             run_together(
                 load.spark,
                 partial(_replace_facts, load, recorded, live_lines, options.feeds),
-                partial(write_load_report, load, entries, judged),
+                partial(write_load_report, load, entries, classified),
                 partial(_stage, load, fresh.where("took_over"), live_lines, options),
             )
 
@@ -103,14 +104,14 @@ def record_deliveries(load: Load, checked: DataFrame) -> Written:
     return load.append(LEDGER, unseen.join(live, DELIVERY, "left").fillna({"took_over": False}))
 
 
-def write_quarantine(load: Load, judged: DataFrame) -> Written:
+def write_quarantine(load: Load, classified: DataFrame) -> Written:
     """Keep the lines that cannot be loaded."""
-    return load.append(QUARANTINED_LINES, bad_lines(judged))
+    return load.append(QUARANTINED_LINES, bad_lines(classified))
 
 
-def write_load_report(load: Load, entries: DataFrame, judged: DataFrame) -> Written:
+def write_load_report(load: Load, entries: DataFrame, classified: DataFrame) -> Written:
     """Account for every line of the deliveries in ``entries``."""
-    return load.append(LOAD_REPORT, load_report(entries, judged))
+    return load.append(LOAD_REPORT, load_report(entries, classified))
 
 
 def _replace_facts(load: Load, recorded: Written, live: DataFrame, feeds: Sequence[Feed]) -> None:
@@ -133,10 +134,10 @@ def _stage(load: Load, live: DataFrame, lines: DataFrame, options: IngestOptions
         load.tally({"staged_files": n_files})
 
 
-def _refuse_bad_input(entries: DataFrame, judged: DataFrame) -> None:
+def _refuse_bad_input(entries: DataFrame, classified: DataFrame) -> None:
     if rejected := entries.where("NOT accepted").first():
         raise BadInputError(f"{rejected.source_file} lacks the columns {rejected.missing_columns}")
-    if bad := bad_lines(judged).first():
+    if bad := bad_lines(classified).first():
         raise BadInputError(f"{bad.source_file} has a bad {bad.reason} in line {bad.line_no}")
 
 

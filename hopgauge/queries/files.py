@@ -69,13 +69,13 @@ def track_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Account for each delivery's lines as loaded, filtered out or quarantined."""
     checked = inputs.checked_deliveries(spark, folder)
-    judged = deliveries.judge_lines(deliveries.scan_feed(checked))
+    classified = deliveries.classify_lines(deliveries.scan_feed(checked))
     store = inputs.new_store(spark)
     with store.load() as load:
         run_together(
             spark,
             lambda: record_deliveries(load, checked),
-            lambda: write_load_report(load, deliveries.ledger_entries(checked), judged),
+            lambda: write_load_report(load, deliveries.ledger_entries(checked), classified),
         )
     return (
         deliveries.track_deliveries(store.read(LEDGER).drop("n_lines"))
@@ -89,7 +89,7 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = deliveries.scan_feed(inputs.checked_deliveries(spark, folder))
     store = inputs.new_store(spark)
     with store.load() as load:
-        write_quarantine(load, deliveries.judge_lines(lines))
+        write_quarantine(load, deliveries.classify_lines(lines))
     return store.read(QUARANTINED_LINES)
 
 

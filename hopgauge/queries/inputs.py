@@ -47,7 +47,7 @@ def powers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checked_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived deliveries of both feeds with the verdict on their headers."""
+    """The archived deliveries of both feeds with their headers checked."""
     return check_headers(route_feed(read_landing_files(spark, folder)))
 
 

@@ -9,7 +9,7 @@ from hopgauge.functions import clock, named
 from hopgauge.operators import cleaning
 from hopgauge.operators.readings import EVENT_DATE, stack_feeds
 from hopgauge.plans.compaction import compact_store, fact_layout
-from hopgauge.plans.facts import append_facts, load_facts, read_facts
+from hopgauge.plans.facts import append_facts, load_facts, read_facts, scan_table
 from hopgauge.plans.ingest import IngestOptions, backfill
 from hopgauge.plans.latest_readings import read_latest_readings, upsert_readings
 from hopgauge.plans.merging import distinct_dates
@@ -18,6 +18,7 @@ from hopgauge.session import scratch_folder
 from hopgauge.sources.replay import arrival_waves, restore_files
 from hopgauge.sources.tables import read_feed, read_landing_files
 from hopgauge.store import Snapshot, Store
+from hopgauge.store.tables import FACTS
 from hopgauge.streaming.drills import stop_midway
 from hopgauge.streaming.landing import watch_landing
 
@@ -62,7 +63,8 @@ def _load(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     raw = read_feed(spark, folder, feed)
     store = inputs.new_store(spark)
     store.load_once(f"{feed.name} table", lambda load: load_facts(load, {feed: raw}))
-    return read_facts(store.snapshot(), feed).select(*feed.fact_columns, "source_file", "line_id")
+    facts = scan_table(store, FACTS[feed].name)
+    return facts.select(*feed.fact_columns, "source_file", "line_id")
 
 
 def ingest_radio_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +81,7 @@ def _ingest(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     store = inputs.new_store(spark)
     options = IngestOptions(staged_folder=scratch_folder(spark, "staged"), feeds=[feed])
     backfill(store, inputs.restored_landing(spark, folder), options)
-    facts = read_facts(store.snapshot(), feed)
+    facts = scan_table(store, FACTS[feed].name)
     return facts.select(*feed.fact_columns, "source_file", "delivery_id", "line_no")
 
 

@@ -1,4 +1,8 @@
-"""What the queries return, stated plainly in DuckDB's SQL and with no regard to scale."""
+"""What the queries return, stated plainly in DuckDB's SQL and with no regard to scale.
+
+Each file here is named after a query. ``partial`` states the fixed parts of results that are
+otherwise open, and ``shared`` holds the views that the statements build on.
+"""
 
 from __future__ import annotations
 
@@ -15,20 +19,15 @@ def statement_names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained SELECT over the four input tables for the query of this name."""
-    return with_shared_views((_FOLDER / f"{name}.sql").read_text("utf-8"))
-
-
-def with_shared_views(select: str) -> str:
-    """Put the views from the ``shared`` folder that ``select`` relies on in front of it."""
+    """The file of this name as one SELECT over the input tables, with the views that it needs."""
     shared = {path.stem: path.read_text("utf-8") for path in _FOLDER.glob("shared/*.sql")}
     views: dict[str, str] = {}
 
-    def add(name: str, sql: str) -> None:
+    def add(view: str, sql: str) -> None:
         for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql):
             if source in shared and source not in views:
                 add(source, shared[source])
-        views[name] = f"{name} AS (\n{textwrap.indent(sql, '  ')})"
+        views[view] = f"{view} AS (\n{textwrap.indent(sql, '  ')})"
 
-    add("result", select)
+    add("result", (_FOLDER / f"{name}.sql").read_text("utf-8"))
     return "WITH " + ",\n".join(views.values()) + "\nSELECT * FROM result"

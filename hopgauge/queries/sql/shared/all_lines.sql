@@ -1,4 +1,4 @@
--- The rows of the feed tables (with a line_id) and the lines of files, parsed, decoded and judged.
+-- Feed table rows (with a line_id) and lines of files, parsed, decoded and classified.
 WITH stacked AS (
   SELECT 'radio' AS feed, * EXCLUDE (max_rx_level), max_rx_level AS level_text FROM radio_feed
   UNION ALL BY NAME

@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from hopgauge.queries.sql import with_shared_views
-
 TABLES = ("landing_files", "radio_feed", "rf_feed", "legacy_hourly")
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -26,10 +24,10 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def exact_rows(folder: str, select: str) -> list[tuple]:
-    """Run a SELECT that may use the shared views, and return its rows in a fixed order."""
+def exact_rows(folder: str, sql: str) -> list[tuple]:
+    """The rows of a statement, in a fixed order."""
     with connect(folder) as connection:
-        return in_order(connection.sql(with_shared_views(select)).fetchall())
+        return in_order(connection.sql(sql).fetchall())
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

@@ -11,11 +11,11 @@ import pytest
 from hopgauge.feeds import RADIO
 from hopgauge.models import failure_risk
 from hopgauge.queries import learning
+from hopgauge.queries.sql import statement
 from tests.building import at, feed_frame, radio_row, rf_row, write_tables
 from tests.comparing import assert_same_rows, exact_rows, rows_of
 
 DAY = 24 * 60
-LAST_DAY = "TIMESTAMP '2024-03-11'"
 
 
 @pytest.fixture(scope="module")
@@ -26,14 +26,7 @@ def sample(sample_root):
 def test_failure_risk_ranks_coming_faults_first(spark, sample, caplog):
     with caplog.at_level("INFO", "hopgauge.models.quality"):
         rows = rows_of(learning.predict_link_failure(spark, sample))
-    labels = f"""
-        SELECT ne_alias, object_address, datetime_key, EXISTS (
-                 FROM series_rows AS later
-                 WHERE feed = 'radio' AND failed AND later.ne_alias = now.ne_alias
-                   AND later.object_address = now.object_address
-                   AND epoch(later.datetime_key - now.datetime_key) BETWEEN 1 AND 3600)
-        FROM receive_levels AS now WHERE datetime_key >= {LAST_DAY}"""
-    assert [row[:4] for row in rows] == exact_rows(sample, labels)
+    assert [row[:4] for row in rows] == exact_rows(sample, statement("partial/failure_labels"))
 
     failing = [risk for *_, will_fail, risk in rows if will_fail]
     fine = [risk for *_, will_fail, risk in rows if not will_fail]
@@ -61,18 +54,8 @@ def test_risk_ignores_later_rows(spark):
 
 def test_forecast_beats_the_last_peak(spark, sample):
     rows = rows_of(learning.forecast_hourly_level(spark, sample))
-    known = f"""
-        WITH peaks AS (
-          SELECT ne_alias, object_address, date_trunc('hour', datetime_key) AS hour_start,
-                 max(level_dbm) AS peak
-          FROM receive_levels GROUP BY ALL),
-        wanted AS (
-          SELECT ne_alias, object_address, arg_max(peak, hour_start) AS naive,
-                 {LAST_DAY} + to_hours(unnest(range(24))) AS hour_start
-          FROM peaks WHERE peaks.hour_start < {LAST_DAY} GROUP BY 1, 2 HAVING count(*) >= 24)
-        SELECT ne_alias, object_address, hour_start, peak, naive
-        FROM wanted LEFT JOIN peaks USING (ne_alias, object_address, hour_start)"""
-    assert [row[:3] + row[4:] for row in rows] == exact_rows(sample, known)
+    known = exact_rows(sample, statement("partial/hours_to_forecast"))
+    assert [row[:3] + row[4:] for row in rows] == known
 
     assert all(math.isfinite(row[3]) for row in rows)
     tested = [row[3:] for row in rows if row[4] is not None]
@@ -82,11 +65,7 @@ def test_forecast_beats_the_last_peak(spark, sample):
 
 def test_estimates_beat_the_bare_input_power(spark, sample):
     rows = rows_of(learning.estimate_missing_levels(spark, sample))
-    known = f"""
-        SELECT radio_line_id, datetime_key, ne_alias, max(rf_input_power), max_rx_level FROM pairs
-        WHERE rf_input_power IS NOT NULL AND (max_rx_level IS NULL OR datetime_key >= {LAST_DAY})
-        GROUP BY ALL"""
-    assert [row[:5] for row in rows] == exact_rows(sample, known)
+    assert [row[:5] for row in rows] == exact_rows(sample, statement("partial/lines_to_estimate"))
 
     assert all(math.isfinite(row[5]) for row in rows)
     tested = [row[3:] for row in rows if row[4] is not None]
@@ -111,14 +90,7 @@ def test_held_out_levels_move_no_forecast_and_no_estimate(spark, tmp_path):
 
 def test_clusters_explain_much_of_the_spread_of_profiles(spark, sample):
     rows = rows_of(learning.cluster_daily_profiles(spark, sample))
-    exact = exact_rows(
-        sample,
-        """SELECT ne_alias, object_address, sum(n), normal_level, list(shape ORDER BY hour_no)
-           FROM (SELECT ne_alias, object_address, normal_level, hour(datetime_key) AS hour_no,
-                        count(*) AS n, quantile_disc(level_dbm, 0.5) - normal_level AS shape
-                 FROM receive_levels GROUP BY 1, 2, 3, 4)
-           GROUP BY ALL HAVING count(*) = 24""",
-    )
+    exact = exact_rows(sample, statement("partial/daily_profiles"))
 
     def mean(profiles):
         return [statistics.fmean(hour) for hour in zip(*profiles)]

@@ -4,7 +4,7 @@ import json
 import math
 
 from hopgauge.queries import loading, network, rollups, signal
-from hopgauge.queries.sql import with_shared_views
+from hopgauge.queries.sql import statement
 from tests.building import radio_row, rf_row, write_tables
 from tests.comparing import assert_matches_sql, exact_rows, rows_of
 
@@ -15,8 +15,7 @@ def test_percentiles_are_within_two_per_mille_of_their_rank(spark, tmp_path):
     rows = [rf_row(level=-(number * 7919 % 60_000) / 1000) for number in range(60_000)]
     rows += [rf_row(DAY, level, ne_type=kind) for level in (-1, "NaN", None) for kind in ("", None)]
     folder = write_tables(tmp_path, rf_feed=rows)
-    sql = "SELECT datetime_key::DATE, ne_type, list(level ORDER BY level) FROM input_powers"
-    exact = exact_rows(folder, f"{sql} GROUP BY ALL")
+    exact = exact_rows(folder, statement("partial/sorted_input_powers"))
 
     estimates = rows_of(signal.approx_input_power_percentiles(spark, folder))
     assert [row[:3] for row in estimates] == [(*key, len(powers)) for *key, powers in exact]
@@ -35,13 +34,7 @@ def test_active_ports_count_once_per_period(spark, tmp_path):
     ]
     rows += [rf_row(40 * DAY, ne_alias=alias) for alias in ("A", "A", "a", "", None)]
     folder = write_tables(tmp_path, rf_feed=rows)
-    exact = exact_rows(
-        folder,
-        """SELECT grain, date_trunc(grain, datetime_key)::DATE, count(*),
-                  count(DISTINCT [ne_alias, object_address])
-           FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM input_powers)
-           WHERE ne_alias <> '' GROUP BY ALL""",
-    )
+    exact = exact_rows(folder, statement("partial/exact_active_ports"))
     estimates = rows_of(network.approx_active_ports(spark, folder))
     assert [row[:3] for row in estimates] == [row[:3] for row in exact]
     assert all(abs(got[3] - true[3]) <= 0.05 * true[3] for got, true in zip(estimates, exact))
@@ -60,19 +53,14 @@ def test_frequent_elements_stand_out_from_more_rare_ones_than_are_tracked(spark,
 
 def test_compaction_keeps_every_fact(spark, odd_tables):
     result = loading.compact_fact_store(spark, odd_tables)
-    sql = """
-        SELECT feed, datetime_key::DATE AS event_date, count(DISTINCT arrived_at::DATE) AS n_loads,
-               count(*) AS n_facts, count(DISTINCT source_file) AS n_source_files,
-               min(level) AS min_level, max(level) AS max_level,
-               true AS was_scattered, 1::BIGINT AS files_after
-        FROM facts GROUP BY 1, 2"""
-    columns = [*result.columns[:-2], "files_before >= n_loads AS was_scattered", "files_after"]
-    assert_matches_sql(result.selectExpr(*columns), odd_tables, with_shared_views(sql))
+    contents = result.drop("files_before", "files_after")
+    assert_matches_sql(contents, odd_tables, statement("partial/facts_per_date"))
+    for n_loads, before, after in rows_of(result.select("n_loads", "files_before", "files_after")):
+        assert before >= n_loads and after == 1
 
 
 def test_exported_json_holds_the_reports(spark, odd_tables):
     result = rollups.export_reports_json(spark, odd_tables)
-    sql = with_shared_views("SELECT * FROM reports")
-    assert_matches_sql(result.drop("json_text"), odd_tables, sql)
+    assert_matches_sql(result.drop("json_text"), odd_tables, statement("partial/all_reports"))
     for _, time, *values, text in rows_of(result):
         assert list(json.loads(text).values()) == [time.isoformat(), *values]
