@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,16 @@ class Folder:
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.url = self._system.makeQualified(root).toString()
 
+    @property
+    def pattern(self) -> str:
+        """The URL for Spark's readers, which would take some of its characters for wildcards."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.url)
+
+    @property
+    def arrow_url(self) -> str:
+        """The URL for PyArrow's file systems, through which tasks reach single files."""
+        return quote(re.sub(r"\As3[an]:", "s3:", self.url), safe=":/@")
+
     def _path(self, name: str):
         return self._hadoop_path(f"{self.url}/{name}")
 
