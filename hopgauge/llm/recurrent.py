@@ -6,9 +6,12 @@ that each gate is one long run of memory.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 Weights = dict[str, np.ndarray]
+LossSlope = Callable[[np.ndarray], np.ndarray]
 
 _DIRECTIONS = (slice(None), slice(None, None, -1))
 
@@ -43,13 +46,13 @@ def window_logits(weights: Weights, inputs: np.ndarray, present: np.ndarray) ->
 
 
 def gradients(
-    weights: Weights, inputs: np.ndarray, present: np.ndarray, labels: np.ndarray
+    weights: Weights, inputs: np.ndarray, present: np.ndarray, loss_slope: LossSlope
 ) -> tuple[Weights, np.ndarray]:
-    """The gradients of the mean cross-entropy, by the weights and by the inputs."""
+    """The gradients of a loss by the weights and by the inputs, from its slope at the logits."""
     traces = ([], [])
     states = _states(weights, inputs, traces)
     logits, attention, votes = _pool(weights, states, present)
-    d_logits = (sigmoid(logits) - labels) / len(labels)
+    d_logits = loss_slope(logits).astype(logits.dtype)
     d_votes = attention * d_logits
     d_energies = d_votes * (votes - (attention * votes).sum(axis=0))
     result = {name: np.zeros_like(values) for name, values in weights.items()}

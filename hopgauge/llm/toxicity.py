@@ -1,13 +1,15 @@
 """Score toxicity with a bidirectional GRU over all overlapping windows of a text.
 
-A word's input is the embedding of the word plus those of its character n-grams. A text is as
-toxic as its worst window. Labels belong to whole texts, so training takes from each text the
-window that currently scores highest (multiple-instance learning).
+A word's input is the embedding of the word plus those of its character n-grams. Each window gives
+some evidence, never less than none, and a text's score adds up that of its few worst windows. So
+harmless text around an insult does not dilute it. Labels belong to whole texts, and training goes
+through the windows that currently score highest (multiple-instance learning).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,12 @@ _GRAM_SIZES = (3, 4, 5)
 _WINDOWS_AT_ONCE = 1024
 _TRAINING_BLOCK_BYTES = 1 << 18
 _STEPS_PER_VISIT = 3
-_PRIOR_LOGIT = -3
-# A feature gets an embedding if this share of the texts has it, or if its tie to the label passes
-# a G-test at p = 0.001. With more embeddings than that, a small sample would be learned by heart.
-_COMMON_SHARE = 0.5
+_WORST_WINDOWS = 4
+_LOGIT_WITHOUT_EVIDENCE = -5
+# Toxic texts are rare, so each counts for as much as this many harmless ones.
+_TOXIC_WEIGHT = 4
+# A feature gets an embedding if its tie to the label passes a G-test at p = 0.001. With more
+# embeddings than that, a small sample would be learned by heart.
 _SIGNIFICANT_G = 10.83
 
 
@@ -75,11 +79,24 @@ class ToxicityModel:
     options: ToxicityOptions
 
     def score(self, block: TextBlock) -> pa.Array:
-        """Each text's highest window probability."""
+        """The probability that each text is toxic."""
         windows = _Windows(block, self.features, self.options)
-        worst = np.full(len(block), -np.inf)
-        np.maximum.at(worst, windows.text_no, windows.logits(self.weights).astype(float))
-        return pa.array(sigmoid(worst))
+        logits = windows.logits(self.weights)
+        worst = windows.worst(logits)
+        return pa.array(_probabilities(logits[worst], windows.text_no[worst], len(block)))
+
+
+def _probabilities(logits: np.ndarray, text_no: np.ndarray, n_texts: int) -> np.ndarray:
+    evidence = np.bincount(text_no, np.logaddexp(0, logits), n_texts)
+    has_words = np.bincount(text_no, minlength=n_texts) > 0
+    return sigmoid(evidence + _LOGIT_WITHOUT_EVIDENCE) * has_words
+
+
+def _loss_slope(logits: np.ndarray, text_no: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The slope of the texts' weighted cross-entropy at the logit of each of their windows."""
+    errors = _probabilities(logits, text_no, len(labels)) - labels
+    errors *= np.where(labels, _TOXIC_WEIGHT, 1)
+    return errors[text_no] * sigmoid(logits) / len(labels)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -103,7 +120,7 @@ def train_toxicity(
 
     Null labels are left out, and so are texts that are null, empty or longer than an eighth of
     the sample. Copies of a text count once, as toxic if any is. With no toxic example, or no rows
-    at all, every text scores close to 0.
+    at all, no text is found toxic.
     """
     sample = saved(_sample(docs, labels, options))
     examples = sample.toArrow().sort_by("lot")
@@ -112,7 +129,6 @@ def train_toxicity(
     random = np.random.default_rng(options.seed)
     weights = initial_weights(options.n_inputs, options.n_hidden, random)
     weights["embeddings"] = np.zeros((len(features), options.n_inputs), np.float32)
-    weights["output_bias"] += _PRIOR_LOGIT
     model = ToxicityModel(features, weights, options)
     if toxic.any():
         _fit(model, examples["text"].combine_chunks(), toxic.astype(np.float32), random)
@@ -151,7 +167,7 @@ def _sample(docs: DataFrame, labels: DataFrame, options: ToxicityOptions) -> Dat
 def _choose_features(
     sample: DataFrame, n_texts: int, n_toxic: int, options: ToxicityOptions
 ) -> np.ndarray:
-    """The words and character n-grams that are common, or that go with the toxic label."""
+    """The words and character n-grams that tell most about the label."""
 
     def entropy_term(count: str) -> str:
         return f"({count}) * ln(greatest({count}, 1))"
@@ -160,14 +176,13 @@ def _choose_features(
     margins = ["n", f"{n_texts} - n", f"{n_toxic}", f"{n_texts - n_toxic}"]
     added = " + ".join(map(entropy_term, [*cells, f"{n_texts}"]))
     g_test = f"2 * ({added} - {' - '.join(map(entropy_term, margins))})"
-    leans_toxic = f"n_toxic * {n_texts} > n * {n_toxic}"
     chosen = (
         sample.select("toxic", map_blocks("text", _text_features, "array<bigint>").alias("all"))
         .selectExpr("toxic", "explode(all) AS feature")
         .groupBy("feature")
         .agg(*named(n="count(*)", n_toxic="sum(toxic)"))
         .selectExpr("*", f"{g_test} AS g")
-        .where(f"n >= {_COMMON_SHARE * n_texts} OR g >= {_SIGNIFICANT_G} AND {leans_toxic}")
+        .where(f"g >= {_SIGNIFICANT_G}")
         .orderBy(F.desc("g"), "feature")
         .limit(options.max_features)
     )
@@ -202,12 +217,15 @@ class _Windows:
         self._spellings, features, bounds = _word_features(words)
         rows = positions_in(features, known)
         is_known = np.flatnonzero(rows >= 0)
-        self._rows, self._row_bounds = rows[is_known], np.searchsorted(is_known, bounds)
+        self._rows = rows[is_known]
+        # A last spelling without features serves as padding.
+        self._row_bounds = np.searchsorted(is_known, np.append(bounds, bounds[-1]))
         n_words = np.diff(words.bounds)
         last_start = np.maximum(n_words - options.window, 0)
         counts = np.where(n_words > 0, -(-last_start // options.stride) + 1, 0)
         self.text_no = owners(bounds_of(counts))
-        offsets = ranges(np.zeros_like(counts), counts) * options.stride
+        self._number = ranges(np.zeros_like(counts), counts)
+        offsets = self._number * options.stride
         self._starts = words.bounds[self.text_no] + np.minimum(offsets, last_start[self.text_no])
         self._lengths = np.minimum(n_words, options.window)[self.text_no]
         self._steps = np.arange(options.window)[:, None]
@@ -218,14 +236,15 @@ class _Windows:
         spellings = self._spellings.take(self._starts[chosen] + self._steps, mode="clip")
         return np.where(present, spellings, -1), present
 
-    def _vectors(self, embeddings: np.ndarray) -> np.ndarray:
-        """The input for each spelling, and a last row of zeros for padding."""
-        spelling = owners(self._row_bounds)
-        return _sum_rows(embeddings, self._rows, spelling, len(self._row_bounds))
+    def _embedding_rows(self, spellings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The embeddings that make up each of these spellings, and whose they are."""
+        counts = np.diff(self._row_bounds)[spellings]
+        return self._rows[ranges(self._row_bounds[spellings], counts)], owners(bounds_of(counts))
 
     def logits(self, weights: Weights) -> np.ndarray:
         """Run the network over every window."""
-        vectors = self._vectors(weights["embeddings"])
+        spelling = owners(self._row_bounds)
+        vectors = _sum_rows(weights["embeddings"], self._rows, spelling, len(self._row_bounds) - 1)
         logits = np.empty(len(self.text_no), np.float32)
         for start in range(0, len(logits), _WINDOWS_AT_ONCE):
             part = slice(start, start + _WINDOWS_AT_ONCE)
@@ -233,14 +252,22 @@ class _Windows:
             logits[part] = window_logits(weights, vectors.take(spellings, axis=0), present)
         return logits
 
+    def worst(self, logits: np.ndarray) -> np.ndarray:
+        """The few windows of each text with the highest logits."""
+        return np.lexsort((-logits, self.text_no))[self._number < _WORST_WINDOWS]
+
     def gradients(self, weights: Weights, chosen: np.ndarray, labels: np.ndarray) -> Weights:
-        """The gradients of the loss on the chosen windows, down to the embeddings."""
-        vectors = self._vectors(weights["embeddings"])
+        """The gradients of the texts' loss through the chosen windows, down to the embeddings."""
         spellings, present = self._words_in(chosen)
-        slopes, d_inputs = gradients(weights, vectors[spellings], present, labels)
-        d_vectors = _sum_rows(d_inputs[present], slice(None), spellings[present], len(vectors))
-        spelling, n_rows = owners(self._row_bounds), len(weights["embeddings"])
-        return slopes | {"embeddings": _sum_rows(d_vectors, spelling, self._rows, n_rows)}
+        used, places = np.unique(spellings.ravel(), return_inverse=True)
+        rows, spelling = self._embedding_rows(used)
+        vectors = _sum_rows(weights["embeddings"], rows, spelling, len(used))
+        slope = partial(_loss_slope, text_no=self.text_no[chosen], labels=labels)
+        inputs = vectors[places.reshape(present.shape)]
+        slopes, d_inputs = gradients(weights, inputs, present, slope)
+        d_vectors = _sum_rows(d_inputs.reshape(len(places), -1), slice(None), places, len(used))
+        d_embeddings = _sum_rows(d_vectors, spelling, rows, len(weights["embeddings"]))
+        return slopes | {"embeddings": d_embeddings}
 
 
 def _sum_rows(
@@ -267,7 +294,6 @@ def _fit(
         logits = windows.logits(model.weights)
         for _ in range(_STEPS_PER_VISIT):
             # Noise makes this a draw by softmax: any window at first, and later the worst.
-            order = np.lexsort((logits + random.gumbel(size=len(logits)), windows.text_no))
-            chosen = order[np.diff(windows.text_no, append=-1) != 0]
-            slopes = windows.gradients(model.weights, chosen, own_labels[windows.text_no[chosen]])
+            chosen = windows.worst(logits + random.gumbel(size=len(logits)))
+            slopes = windows.gradients(model.weights, chosen, own_labels)
             optimiser.step(slopes, options.learning_rate * (1 - visit / options.n_visits))
