@@ -11,7 +11,13 @@ from hopgauge.session import materialized
 # Structs compare their null fields as equal and sort them first, so this key is never unknown.
 DOC_KEY = "struct(CAST(doc_id AS BIGINT) AS doc_id, xxhash64(text) AS text_hash) AS doc_key"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = 4 << 20
+
+_MAX_BROADCAST_KEYS = 500_000
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+}
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -25,14 +31,25 @@ def packed(docs: DataFrame) -> DataFrame:
 
 
 def saved(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, free the shuffle files that made them, and reread."""
+    """Write ``rows`` to the shared folder and read them back.
+
+    Meanwhile Python gets small batches, and afterwards the step's shuffle files are freed.
+    """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {key: settings.get(key) for key in _STEP_SETTINGS}
     try:
+        for key, value in _STEP_SETTINGS.items():
+            settings.set(key, value)
         return materialized(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            settings.set(key, value)
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Save and count rows of a few numbers each, and let a join broadcast them if that is safe."""
+    keys = saved(keys)
+    return keys.hint("broadcast") if keys.count() <= _MAX_BROADCAST_KEYS else keys
 
 
 def as_fraction(threshold: float) -> tuple[int, int]:

@@ -13,14 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopgauge.functions import computed_once, named
-from hopgauge.llm.documents import as_fraction, keyed, packed, saved
-from hopgauge.operators.lookups import look_up, narrow_down, never_broadcast
+from hopgauge.llm.documents import as_fraction, keyed, packed, saved, broadcast_if_few
+from hopgauge.operators.lookups import narrow_down, never_broadcast
+from hopgauge.session import cached
 
 # Tokens are counted in this many hash buckets, so the table of counts takes 8 MB for any corpus.
 _COUNT_BUCKETS = 1 << 20
+_BUCKET = f"hash & {_COUNT_BUCKETS - 1}"
 # A token's sort key is the size class of its count, followed by this many bits of its hash.
 _HASH_BITS = 56
 _SHAPE = ["size", "low_bits", "high_bits"]
+# Line numbers take four bytes, and a document's key as much as 20 of them: 40 MB in all.
+_MAX_BROADCAST_NUMBERS = 10_000_000
+_ROW_NUMBERS = 20
 
 
 @dataclass(frozen=True)
@@ -45,102 +50,101 @@ class _Jaccard:
         return f"{bitmap} AND {length} AND {positional}"
 
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Return every row of ``docs`` without the lines that ``later_matches`` finds.
+def remove_similar_lines(
+    docs: DataFrame, threshold: float = 0.8, keep_emptied: bool = True
+) -> DataFrame:
+    """Return the rows of ``docs`` with only their ``original_lines`` and their blank lines.
 
-    The other lines keep their order and spelling. ``n_lines`` (before) and ``n_removed`` are
-    added, in place of any columns of those names. A null text stays null and has no lines, and a
-    text that loses every line becomes empty. Repeated rows all get the same result.
+    These keep their order and spelling. ``n_lines`` (before) and ``n_removed`` are added, in place
+    of any columns of those names. A null text stays null and has no lines. A row that loses all
+    its tokens stays only with ``keep_emptied``. Repeated rows all get the same result.
     """
-    removals = (
-        later_matches(docs, threshold)
-        .groupBy("doc_key")
-        .agg(*named(removed="collect_list(line_no)"))
-    )
-    kept = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
-    doc = (
-        F.col("doc")
-        .withField("text", F.expr(f"IF(removed IS NULL, doc.text, array_join({kept}, '\\n'))"))
-        .withField("n_lines", F.expr("coalesce(array_size(lines), 0)"))
-        .withField("n_removed", F.expr("coalesce(array_size(removed), 0)"))
-    )
-    return (
-        packed(docs)
-        .join(removals.hint("shuffle_hash"), "doc_key", "left")
-        .selectExpr("doc", "removed", "split(doc.text, '\\n') AS lines")
-        .select(doc.alias("doc"))
-        .select("doc.*")
+    originals = saved(
+        original_lines(docs, threshold).groupBy("doc_key").agg(*named(own="collect_list(line_no)"))
     )
+    n_numbers = originals.selectExpr(f"coalesce(sum(size(own) + {_ROW_NUMBERS}), 0)").first()[0]
+    strategy = "broadcast" if n_numbers <= _MAX_BROADCAST_NUMBERS else "shuffle_hash"
+    rows = packed(docs).join(originals.hint(strategy), "doc_key", "left")
+    if not keep_emptied:
+        rows = rows.where(r"own IS NOT NULL OR coalesce(doc.text, '') NOT RLIKE '[^ \t\r\n]'")
+
+    blank = r"filter(sequence(0, array_size(lines) - 1), i -> btrim(lines[i], ' \t\r') = '')"
+    kept = f"sort_array(coalesce(own, array()) || {blank})"
+    result = r"""struct(
+        array_join(transform(kept, i -> lines[i]), '\n') AS text,
+        coalesce(array_size(lines), 0) AS n_lines,
+        coalesce(array_size(lines) - array_size(kept), 0) AS n_removed)"""
+    cleaned = _let("lines", r"split(doc.text, '\n')", _let("kept", kept, result))
+    doc = F.col("doc")
+    for name in ("text", "n_lines", "n_removed"):
+        doc = doc.withField(name, F.col("cleaned")[name])
+    return rows.selectExpr("doc", f"{cleaned} AS cleaned").select(doc.alias("doc")).select("doc.*")
+
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that computes ``value`` once, however often ``body`` or its lambdas use ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-def later_matches(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The ``doc_key`` and ``line_no`` (from 0) of each line that matches an earlier one.
+
+def original_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The ``doc_key`` and ``line_no`` (from 0) of each line with tokens and no earlier match.
 
     Lines end at line feeds. Their tokens lie between spaces, tabs and carriage returns, and are
     compared in lower case, by hash. Two lines match if the Jaccard similarity of their token sets
-    is at least ``threshold``; a line without tokens matches nothing. Earlier means in a document
-    with a smaller key or higher up in the same one, whether or not that line has a match itself.
+    is at least ``threshold``. Earlier means in a document with a smaller key or higher up in the
+    same one, whether or not that line has a match itself.
     """
     jaccard = _Jaccard(*as_fraction(threshold))
     texts = keyed(docs)
-    lines = saved(_describe_lines(texts, jaccard))
-    # Equal sets collapse first, so that a line with a million copies is joined once.
-    sets = saved(
-        lines.groupBy("digest", *_SHAPE)
-        .agg(*named(place="min(place)", prefix="first(prefix)", n_copies="count(*)"))
-        .selectExpr("*", "monotonically_increasing_id() AS set_id")
-    )
-    originals = sets.where("n_copies > 1").selectExpr("digest", *_SHAPE, "place AS first_place")
-    copies = look_up(lines, originals, ["digest", *_SHAPE]).where("place <> first_place")
+    lines = texts.selectExpr("doc_key", r"posexplode(split(text, '\n')) AS (line_no, line)")
+    with cached(lines.selectExpr("doc_key", "line_no", f"{_token_set('line')} AS hashes")) as lines:
+        sets = saved(_distinct_sets(lines, jaccard))
     similar = _similar_to_earlier(saved(_with_tokens(_suspects(sets, jaccard), texts)), jaccard)
-    return copies.select("place").union(similar).select("place.*")
-
+    return sets.join(broadcast_if_few(similar), "set_id", "left_anti").select("place.*")
 
-def _words(text: str) -> str:
-    spaced = f"replace(replace(lower({text}), '\\t', ' '), '\\r', ' ')"
-    return f"split({spaced}, ' ')"
 
+def _token_set(line: str) -> str:
+    # Looking for a character is several times faster than replacing it.
+    has_other_spaces = rf"contains({line}, '\t') OR contains({line}, '\r')"
+    spaced = rf"IF({has_other_spaces}, translate({line}, '\t\r', '  '), {line})"
+    hashes = f"transform(split(lower({spaced}), ' '), word -> xxhash64(word))"
+    return f"array_except({hashes}, array(xxhash64('')))"
 
-def _bucket(word: str) -> str:
-    return f"hash({word}) & {_COUNT_BUCKETS - 1}"
 
-
-def _count_classes(texts: DataFrame) -> Column:
+def _count_classes(lines: DataFrame) -> Column:
     """An array that holds, for each hash bucket, the leading bits of its tokens' sort keys."""
-    all_words = _words("replace(text, '\\n', ' ')")
-    occurrences = texts.selectExpr(f"explode({all_words}) AS word").selectExpr(_bucket("word"))
-    every_bucket = texts.sparkSession.range(_COUNT_BUCKETS).selectExpr("int(id) AS bucket")
-    entries = "sort_array(collect_list(bucket * 128L + floor(2 * log2(count))))"
+    occurrences = lines.selectExpr("explode(hashes) AS hash").selectExpr(_BUCKET)
+    entries = "sort_array(collect_list(id * 128 + floor(2 * log2(count))))"
     return (
-        every_bucket.union(occurrences)
-        .groupBy("bucket")
+        lines.sparkSession.range(_COUNT_BUCKETS)
+        .union(occurrences)
+        .groupBy("id")
         .count()
         .selectExpr(f"transform({entries}, entry -> shiftleft(entry % 128, {_HASH_BITS}))")
         .scalar()
     )
 
 
-def _describe_lines(texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Each line's ``place``, and its token set's ``digest``, shape and rarest tokens."""
-    count_class = f"coalesce(count_classes[{_bucket('word')}], 0L)"
-    sort_key = f"{count_class} | shiftrightunsigned(xxhash64(word), {64 - _HASH_BITS})"
-    keys = f"transform(array_remove({_words('line')}, ''), word -> {sort_key})"
+def _distinct_sets(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """Each token set's shape, rarest tokens and first ``place``. A million copies give one row."""
+    sort_key = f"coalesce(classes[{_BUCKET}], 0L) | shiftrightunsigned(hash, {64 - _HASH_BITS})"
+    ordered = f"sort_array(transform(hashes, hash -> {sort_key})) AS ordered"
+    description = named(
+        digest="xxhash64(tokens)",
+        size="size(tokens)",
+        low_bits=_bitmap_half(0),
+        high_bits=_bitmap_half(1),
+        prefix=f"slice(tokens, 1, {jaccard.prefix_length('size(tokens)')})",
+    )
     return (
-        texts.selectExpr("doc_key", "posexplode(split(text, '\\n')) AS (line_no, line)")
-        .withColumn("count_classes", _count_classes(texts))
-        .selectExpr("doc_key", "line_no", f"sort_array(array_distinct({keys})) AS ordered")
-        .selectExpr("struct(doc_key, line_no) AS place", computed_once(tokens="ordered"))
-        .where("size(tokens) > 0")
-        .select(
-            "place",
-            *named(
-                digest="xxhash64(tokens)",
-                size="size(tokens)",
-                low_bits=_bitmap_half(0),
-                high_bits=_bitmap_half(1),
-                prefix=f"slice(tokens, 1, {jaccard.prefix_length('size(tokens)')})",
-            ),
-        )
+        lines.where("size(hashes) > 0")
+        .withColumn("classes", _count_classes(lines))
+        .selectExpr("struct(doc_key, line_no) AS place", ordered)
+        .selectExpr("place", computed_once(tokens="ordered"))
+        .select("place", *description)
+        .groupBy("digest", *_SHAPE)
+        .agg(*named(place="min(place)", prefix="first(prefix)"))
+        .selectExpr("* EXCEPT (digest)", "monotonically_increasing_id() AS set_id")
     )
 
 
@@ -151,7 +155,8 @@ def _bitmap_half(half: int) -> str:
 
 
 def _postings(sets: DataFrame, *columns: str) -> DataFrame:
-    return sets.selectExpr("set_id", *_SHAPE, *columns, "posexplode(prefix) AS (position, token)")
+    """One row per prefix token. In their stored order, the columns shuffle once for a self-join."""
+    return sets.selectExpr(*_SHAPE, *columns, "set_id", "posexplode(prefix) AS (position, token)")
 
 
 def _suspects(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
@@ -159,16 +164,14 @@ def _suspects(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     postings = never_broadcast(_postings(sets))
     may_match = F.expr(f"a.token = b.token AND {jaccard.filters()} AND a.set_id <> b.set_id")
     passed = postings.alias("a").join(postings.alias("b"), may_match, "left_semi")
-    ids = saved(passed.select("set_id").distinct())
-    return narrow_down(sets, ids, ids.count(), ["set_id"]).join(ids, "set_id", "left_semi")
+    return sets.join(broadcast_if_few(passed.select("set_id").distinct()), "set_id", "left_semi")
 
 
 def _with_tokens(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the whole token sets, which only suspects need."""
     suspects = saved(suspects.select("place.doc_key", "set_id", "place", *_SHAPE, "prefix"))
     wanted = suspects.groupBy("doc_key").agg(*named(sets="collect_list(struct(*))"))
-    words = f"array_remove({_words('lines[one.place.line_no]')}, '')"
-    tokens = f"array_distinct(transform({words}, word -> xxhash64(word)))"
+    tokens = _token_set("lines[one.place.line_no]")
     return (
         narrow_down(texts, suspects, suspects.count(), ["doc_key"])
         .join(wanted.hint("shuffle_hash"), "doc_key")
@@ -181,7 +184,7 @@ def _with_tokens(suspects: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _similar_to_earlier(suspects: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The ``place`` of each suspect that matches an earlier one.
+    """The ``set_id`` of each suspect that matches an earlier one.
 
     One match settles a set. So each set first tries only the earliest holder of each prefix
     token, which settles a large group of near copies without pairing its members. The sets that
@@ -192,7 +195,7 @@ def _similar_to_earlier(suspects: DataFrame, jaccard: _Jaccard) -> DataFrame:
     earliest = postings.groupBy("token").agg(*named(holder=holder)).select("token", "holder.*")
     settled = saved(_verified(postings, saved(earliest), suspects, jaccard))
     unsettled = _postings(suspects.join(settled, "set_id", "left_anti"), "place")
-    return settled.union(_verified(unsettled, postings, suspects, jaccard)).select("place")
+    return settled.union(_verified(unsettled, postings, suspects, jaccard))
 
 
 def _verified(
@@ -200,7 +203,7 @@ def _verified(
 ) -> DataFrame:
     """The sets of ``probes`` that truly match an earlier set of ``holders``."""
     may_match = F.expr(f"a.token = b.token AND {jaccard.filters()} AND b.place < a.place")
-    tokens = never_broadcast(suspects.select("set_id", "place", "size", "tokens"))
+    tokens = never_broadcast(suspects.select("set_id", "size", "tokens"))
     return (
         probes.alias("a")
         .join(never_broadcast(holders).alias("b"), may_match)
@@ -209,6 +212,6 @@ def _verified(
         .join(tokens.alias("a"), F.expr("later = a.set_id"))
         .join(tokens.alias("b"), F.expr("earlier = b.set_id"))
         .where(jaccard.reached_with("size(array_intersect(a.tokens, b.tokens))"))
-        .select("a.set_id", "a.place")
+        .select("a.set_id")
         .distinct()
     )
