@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import base64
 import itertools
-from collections.abc import Iterator, Mapping
+import os
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +25,7 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from hopgauge.llm.arrays import bounds_of, portions, to_binary, to_lists, to_struct
+from hopgauge.llm.documents import BATCH_BYTES
 from hopgauge.llm.texts import BLOCK_BYTES, TextBlock, map_batches, map_blocks
 
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -39,6 +42,8 @@ _WIDE_SPACE_ENDINGS = np.array(
     [int.from_bytes(c.encode()[-2:], "big") for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
 )
 _PIECES_AT_ONCE = 2048
+_IDS_AT_ONCE = 1 << 18
+_TOKEN_FIELDS = "ids array<int>, starts array<int>, ends array<int>"
 
 
 @dataclass(frozen=True)
@@ -91,9 +96,7 @@ def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     or empty text has no tokens, and invalid UTF-8 is read as U+FFFD. Every row is kept, repeated
     or not, an earlier column of that name is replaced, and there is no shuffle.
     """
-    result_type = "struct<ids array<int>, starts array<int>, ends array<int>>"
-    tokens = map_blocks("tokens", _Encoder(vocabulary).encode, result_type, 4 * BLOCK_BYTES)
-    return docs.withColumn("tokens", F.make_valid_utf8("text")).withColumn("tokens", tokens)
+    return _with_tokens(docs, _Encoder(vocabulary).encode, f"struct<{_TOKEN_FIELDS}>")
 
 
 def decode(rows: DataFrame, vocabulary: ByteBpe, ids: str = "tokens.ids") -> DataFrame:
@@ -103,22 +106,44 @@ def decode(rows: DataFrame, vocabulary: ByteBpe, ids: str = "tokens.ids") -> Dat
     the bytes are exact and the text has U+FFFD. Both are null if the list is null or holds a null
     or unknown id.
     """
-    token_bytes = vocabulary.token_bytes
-
-    def decode_batch(lists: pa.Array) -> Iterator[pa.Array]:
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        for part in portions(lengths + 1, BLOCK_BYTES):
-            own = lists[part].flatten()
-            is_known = pc.and_(pc.greater_equal(own, 0), pc.less(own, len(token_bytes)))
-            tokens = token_bytes.take(pc.if_else(is_known, own, None))
-            nothing = pa.scalar(b"", token_bytes.type)
-            joined = pc.binary_join(to_lists(bounds_of(lengths[part]), tokens), nothing)
-            yield pc.if_else(lists[part].is_valid(), joined, None).cast(pa.binary())
-
-    decoded = rows.withColumn("decoded_bytes", map_batches(F.col(ids), decode_batch, "binary"))
+    decode_lists = partial(_decode_lists, token_bytes=vocabulary.token_bytes)
+    decoded = rows.withColumn("decoded_bytes", map_batches(F.col(ids), decode_lists, "binary"))
     return decoded.withColumn("decoded_text", F.expr("make_valid_utf8(string(decoded_bytes))"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """``encode``, with the ``decoded_bytes`` of the ids as a further field of ``tokens``.
+
+    This needs one Python process per task, where ``decode`` after ``encode`` needs two.
+    """
+    encoder, token_bytes = _Encoder(vocabulary), vocabulary.token_bytes
+
+    def round_trip(block: TextBlock) -> pa.Array:
+        ids, starts, ends = encoder.encode(block).flatten()
+        decoded = pa.concat_arrays(list(_decode_lists(ids, token_bytes)))
+        return to_struct(ids=ids, starts=starts, ends=ends, decoded_bytes=decoded)
+
+    return _with_tokens(docs, round_trip, f"struct<{_TOKEN_FIELDS}, decoded_bytes binary>")
+
+
+def _with_tokens(
+    docs: DataFrame, process: Callable[[TextBlock], pa.Array], result_type: str
+) -> DataFrame:
+    tokens = map_blocks("tokens", process, result_type, BATCH_BYTES + BLOCK_BYTES)
+    return docs.withColumn("tokens", F.make_valid_utf8("text")).withColumn("tokens", tokens)
+
+
+def _decode_lists(lists: pa.Array, token_bytes: pa.Array) -> Iterator[pa.Array]:
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    nothing = pa.scalar(b"", token_bytes.type)
+    for part in portions(lengths + 1, _IDS_AT_ONCE):
+        ids = lists[part].flatten()
+        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes)))
+        tokens = token_bytes.take(pc.if_else(is_known, ids, None))
+        joined = pc.binary_join(to_lists(bounds_of(lengths[part]), tokens), nothing)
+        yield pc.if_else(lists[part].is_valid(), joined, None).cast(pa.binary())
+
+
 class _Encoder:
     """Encodes blocks. Most words of a block are repeats, so each distinct one is encoded once."""
 
@@ -147,6 +172,8 @@ class _Encoder:
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         if self._tokenizer is None:
+            # A task has one core, but the library would start a thread for each on the machine.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
         strings = pieces.cast(pa.large_string())
         encodings = (

@@ -12,9 +12,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from hopgauge.functions import computed_once, named
-from hopgauge.llm.byte_bpe import ByteBpe, decode, encode
+from hopgauge.llm.byte_bpe import ByteBpe, encode_and_decode
 from hopgauge.llm.chat_template import read_loss_text, read_turns
 from hopgauge.llm.decontamination import find_contamination
+from hopgauge.llm.documents import saved
 from hopgauge.llm.jaccard_join import similarity_classes
 from hopgauge.llm.languages import identify_languages, train_languages
 from hopgauge.llm.licenses import scan_licenses
@@ -117,15 +118,15 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode each document, and digest its token ids and its decoded bytes."""
-    vocabulary = multilingual_vocabulary()
-    encoded = encode(read_table(spark, folder, "documents"), vocabulary)
-    ids = encoded.selectExpr("doc_id", "tokens.ids", "try_element_at(tokens.ends, -1) AS last_end")
-    return decode(ids, vocabulary, "ids").selectExpr(
-        "doc_id",
-        "bigint(size(ids)) AS n_tokens",
-        "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
-        "sha2(decoded_bytes, 256) AS decoded_sha256",
-        "bigint(coalesce(last_end, 0)) AS n_chars_spanned",
+    encoded = encode_and_decode(read_table(spark, folder, "documents"), multilingual_vocabulary())
+    return saved(
+        encoded.selectExpr(
+            "doc_id",
+            "bigint(size(tokens.ids)) AS n_tokens",
+            "sha2(btrim(to_json(tokens.ids), '[]'), 256) AS ids_sha256",
+            "sha2(tokens.decoded_bytes, 256) AS decoded_sha256",
+            "bigint(coalesce(try_element_at(tokens.ends, -1), 0)) AS n_chars_spanned",
+        )
     )
 
 
