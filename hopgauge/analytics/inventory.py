@@ -63,11 +63,11 @@ def element_directory(rows: DataFrame) -> DataFrame:
 
 
 def alias_variants(rows: DataFrame) -> DataFrame:
-    """The aliases that differ from a more frequent one only in padding or in the case of A to Z."""
+    """The aliases that differ from a more frequent one only in padding or in case."""
     spellings = (
         rows.where(fields.is_filled("ne_alias"))
         .groupBy("ne_alias")
-        .agg(*named(plain=fields.ascii_lower(fields.trim_white_space("ne_alias")), **ROWS_PER_FEED))
+        .agg(*named(plain=f"lower({fields.trim_white_space('ne_alias')})", **ROWS_PER_FEED))
     )
     most_frequent = "min(struct(-n_radio - n_rf, ne_alias)).ne_alias"
     usual = spellings.groupBy("plain").agg(*named(usual_alias=most_frequent))
@@ -83,7 +83,7 @@ def type_conflicts(rf: DataFrame, radio: DataFrame) -> DataFrame:
 def far_end_conflicts(rf_facts: DataFrame, radio_facts: DataFrame) -> DataFrame:
     """The ports for which the two feeds name different far-end terminals at the same instant."""
     far_end = fields.blank_to_null(fields.trim_white_space("far_end_tid"))
-    with_far_end = radio_facts.where("contains(object_address, '_')")
+    with_far_end = radio_facts.where("object_address RLIKE '_[^_]'")
     return _disagreements(rf_facts, with_far_end, PORT, far_end, "far_end")
 
 

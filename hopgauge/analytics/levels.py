@@ -37,7 +37,8 @@ def fade_events(levels: DataFrame, depth_db: float = FADE_DEPTH_DB) -> DataFrame
 
 def fade_margins(levels: DataFrame) -> DataFrame:
     """How many dB below its normal level a series must still work for 90%, 99% and all readings."""
-    quantiles = quantiles_db(levels, SERIES, "level_dbm", normal_level=50, p10=10, p1=1, p0=0)
+    tails = {"p10": 10, "p1": 1, "p0": 0}
+    quantiles = quantiles_db(levels, SERIES, "level_dbm", list(tails), normal_level=50, **tails)
     margins = {"margin_90_db": "p10", "margin_99_db": "p1", "margin_100_db": "p0"}
     return quantiles.selectExpr(
         *SERIES,

@@ -7,7 +7,7 @@ block carries the rest of the group's history across.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -118,6 +118,7 @@ def exact_quantiles(
     value: str,
     block: str,
     percents: Mapping[str, int],
+    upper: Collection[str] = (),
     **others: str,
 ) -> DataFrame:
     """Pick exact quantiles from a histogram.
@@ -130,13 +131,15 @@ def exact_quantiles(
         percents: Per result column, a percentage p. The result is the observation at p% of the
             group's size, counted from 1 and taken upwards. 50 gives the lower median, and 0
             the minimum.
+        upper: The result columns that take instead the first observation past the lowest p%.
         others: Further aggregates over the histogram rows of each group.
     """
     ranked = with_preceding(
         counts, keys, [value], block, {"n_below": ("sum", "n")}, totals={"n_all": "n_below"}
     )
     quantiles = {
-        name: f"max({value}) FILTER (WHERE n_below IS NULL OR n_below * 100 < n_all * {percent})"
+        name: f"""max({value}) FILTER (
+            WHERE n_below IS NULL OR n_below * 100 < n_all * {percent} + {int(name in upper)})"""
         for name, percent in percents.items()
     }
     return ranked.groupBy(*keys).agg(*named(**quantiles, **others))

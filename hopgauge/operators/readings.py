@@ -78,13 +78,16 @@ def on_links(radio: DataFrame) -> DataFrame:
     )
 
 
-def quantiles_db(rows: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
+def quantiles_db(
+    rows: DataFrame, keys: Sequence[str], value: str, upper: Sequence[str] = (), **percents: int
+) -> DataFrame:
     """Exact quantiles of a column in dB or dBm, and the number ``n_readings``, per group.
 
-    They are picked from a histogram, since levels come in steps and repeat a lot.
+    ``exact_quantiles`` picks them from a histogram, since levels come in steps and repeat a lot.
     """
     histogram = rows.groupBy(*keys, value).agg(*named(n="count(*)"))
-    return exact_quantiles(histogram, keys, value, f"floor({value})", percents, n_readings="sum(n)")
+    block = f"floor({value})"
+    return exact_quantiles(histogram, keys, value, block, percents, upper, n_readings="sum(n)")
 
 
 def with_fade_depth(levels: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 WITH spellings AS (
   SELECT ne_alias,
-         translate(regexp_replace(ne_alias, '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g'),
-                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain,
+         lower(regexp_replace(ne_alias, '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g')) AS plain,
          count(*) FILTER (feed = 'radio') AS n_radio, count(*) FILTER (feed = 'rf') AS n_rf
   FROM feed_rows
   WHERE ne_alias <> ''

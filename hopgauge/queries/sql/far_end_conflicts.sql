@@ -7,6 +7,6 @@ SELECT pairs.ne_alias, pairs.slot, pairs.port,
 FROM pairs
 JOIN feed_rows AS radio ON radio.feed = 'radio' AND radio.line_id = radio_line_id
 JOIN feed_rows AS rf ON rf.feed = 'rf' AND rf.line_id = rf_line_id
-WHERE contains(radio.object_address, '_')
+WHERE contains(rtrim(radio.object_address, '_'), '_')
   AND radio_far_end NOT IN ('', rf_far_end) AND rf_far_end <> ''
 GROUP BY 1, 2, 3, 4, 5

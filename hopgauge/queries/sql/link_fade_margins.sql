@@ -4,7 +4,7 @@ WITH sorted AS (
   FROM receive_levels
   GROUP BY ALL)
 SELECT * EXCLUDE (levels),
-       normal_level - levels[(n_readings + 9) // 10] AS margin_90_db,
-       normal_level - levels[(n_readings + 99) // 100] AS margin_99_db,
+       normal_level - levels[n_readings // 10 + 1] AS margin_90_db,
+       normal_level - levels[n_readings // 100 + 1] AS margin_99_db,
        normal_level - levels[1] AS margin_100_db
 FROM sorted
