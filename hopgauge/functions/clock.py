@@ -49,6 +49,11 @@ def epoch_seconds(time: str) -> str:
     return seconds_between(_EPOCH, time)
 
 
+def hour_number(time: str) -> str:
+    """The number of the hour that holds ``time``, counted from 1970."""
+    return f"int(floor({epoch_seconds(time)} / {HOUR}))"
+
+
 def from_epoch_seconds(seconds: str) -> str:
     """The inverse of ``epoch_seconds``."""
     return add_seconds(_EPOCH, seconds)

@@ -10,6 +10,9 @@ ageing
     The daily median level sinks steadily, and the RF feed sees it sink too.
 sensor_drift
     The two feeds' readings of the same port move apart.
+
+Fades and faults are judged by the link's worst 24 hours, and slopes by its worst week, so healthy
+history does not dilute them.
 """
 
 from __future__ import annotations
@@ -24,21 +27,22 @@ from hopgauge.feeds import RADIO, RF
 from hopgauge.functions import clock, fields, named
 from hopgauge.operators.cleaning import to_facts
 from hopgauge.operators.lookups import look_up, look_up_salted
+from hopgauge.operators.ordered import in_overlapping_days
 from hopgauge.operators.pairing import POINT, with_input_power
 from hopgauge.operators.readings import EVENT_DATE, LINK, SERIES, on_links, series_rows
 from hopgauge.session import materialized, run_together
 
 # Per cause, the column that holds its evidence and the value from which that counts.
 THRESHOLDS = {
-    "weather": ("weather_hour_share", 0.1),
-    "equipment_fault": ("fault_hour_share", 0.1),
+    "weather": ("weather_hours", 2),
+    "equipment_fault": ("fault_hours", 3),
     "misalignment": ("end_gap_db", 4.0),
     "ageing": ("decay_db_per_day", 0.2),
     "sensor_drift": ("drift_db_per_day", 0.2),
 }
 
 _MIN_HOURS_PER_DAY = 12
-_MIN_SHARE_HOURS = 48  # One bad hour must not condemn a link that was seen only briefly.
+_TREND_DAYS = 7
 _MIN_TREND_DAYS = 3
 _MIN_TREND_FIT = 0.8
 
@@ -56,7 +60,7 @@ def link_evidence(rf: DataFrame, radio: DataFrame) -> DataFrame:
         .agg(*named(n_hours="count(peak)", level="median(peak)"))
     )
     ends = materialized(_series_trends(days.join(offsets, [*SERIES, "event_date"], "left")))
-    return _hour_shares(hours, ends).join(_slow_signs(ends), LINK)
+    return _worst_days(hours, ends).join(_slow_signs(ends), LINK)
 
 
 def diagnose(
@@ -117,20 +121,29 @@ def _daily_offsets(rf: DataFrame, radio: DataFrame) -> DataFrame:
 
 
 def _series_trends(days: DataFrame) -> DataFrame:
+    alike = f"PARTITION BY {', '.join(SERIES)}, is_measured"
+    week = f"OVER ({alike} ORDER BY event_date ROWS {_TREND_DAYS - 1} PRECEDING)"
+
     def steady_slope(value: str) -> str:
-        points = f"(IF(n_hours >= {_MIN_HOURS_PER_DAY}, {value}, NULL), unix_date(event_date))"
+        """The slope over a full week of well-measured days, or over all if there are fewer."""
+        points = f"({value}, unix_date(event_date)) {week}"
+        n_days = f"least(count({value}) OVER ({alike}), {_TREND_DAYS})"
         return f"""
-            CASE WHEN regr_count{points} >= {_MIN_TREND_DAYS}
+            CASE WHEN is_measured AND regr_count{points} >= greatest({n_days}, {_MIN_TREND_DAYS})
               THEN IF(regr_r2{points} >= {_MIN_TREND_FIT}, regr_slope{points}, 0)
             END"""
 
-    return days.groupBy(*LINK, "is_end_a", *SERIES).agg(
+    weeks = days.selectExpr("*", f"n_hours >= {_MIN_HOURS_PER_DAY} AS is_measured").selectExpr(
+        "*",
+        f"0 - greatest({steady_slope('level')}, {steady_slope('level - offset')}) AS decay",
+        f"abs({steady_slope('offset')}) AS drift",
+    )
+    return weeks.groupBy(*LINK, "is_end_a", *SERIES).agg(
         *named(
             weight="sum(n_hours)",
             usual_peak="percentile_approx(level, 0.5)",
-            level_slope=steady_slope("level"),
-            power_slope=steady_slope("level - offset"),
-            offset_slope=steady_slope("offset"),
+            decay="max(decay)",
+            drift="max(drift)",
         )
     )
 
@@ -143,13 +156,13 @@ def _slow_signs(ends: DataFrame) -> DataFrame:
     return ends.groupBy(*LINK).agg(
         *named(
             end_gap_db=f"abs({usual_peak('is_end_a')} - {usual_peak('NOT is_end_a')})",
-            decay_db_per_day="max(0 - greatest(level_slope, power_slope))",
-            drift_db_per_day="max(abs(offset_slope))",
+            decay_db_per_day="max(decay)",
+            drift_db_per_day="max(drift)",
         )
     )
 
 
-def _hour_shares(hours: DataFrame, ends: DataFrame) -> DataFrame:
+def _worst_days(hours: DataFrame, ends: DataFrame) -> DataFrame:
     fades = f"coalesce(usual_peak - trough >= {FADE_DEPTH_DB}, false)"
     n_fading_ends = f"int(any({fades} AND is_end_a)) + int(any({fades} AND NOT is_end_a))"
     link_hours = (
@@ -169,11 +182,14 @@ def _hour_shares(hours: DataFrame, ends: DataFrame) -> DataFrame:
         link_hours = look_up(link_hours, wet_end, ["datetime_key", end], "left")
     is_weather = "(n_fading_ends = 2 OR n_fading_ends = 1 AND (tid_a_wet OR tid_b_wet) <=> true)"
     is_fault = f"(has_fault OR n_fading_ends > 0) AND NOT {is_weather}"
-    all_hours = f"greatest(count(*), {_MIN_SHARE_HOURS})"
-    return link_hours.groupBy(*LINK).agg(
-        *named(
-            n_hours="count(*)",
-            weather_hour_share=f"count_if({is_weather}) / {all_hours}",
-            fault_hour_share=f"count_if({is_fault}) / {all_hours}",
+    hour = clock.hour_number("datetime_key")
+    day = f"OVER (PARTITION BY {', '.join(LINK)}, block ORDER BY {hour} RANGE 23 PRECEDING)"
+    return (
+        in_overlapping_days(link_hours, look_back=23 * clock.HOUR)
+        .selectExpr(
+            "*", f"count_if({is_weather}) {day} AS n_wet", f"count_if({is_fault}) {day} AS n_faulty"
         )
+        .where("is_own")
+        .groupBy(*LINK)
+        .agg(*named(n_hours="count(*)", weather_hours="max(n_wet)", fault_hours="max(n_faulty)"))
     )

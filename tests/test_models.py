@@ -151,3 +151,28 @@ def test_diagnosis_finds_each_planted_cause_and_spares_the_healthy_link(spark, t
         "drift": "sensor_drift",
     }
     assert {row[4] for row in found} == {""}
+
+
+def test_one_storm_in_noisy_data_is_weather_however_much_healthy_history_there_is(spark, tmp_path):
+    chance, radio, rf = random.Random(4), [], []
+    losses = {
+        "storm": lambda hour: 14 * (-25 <= hour < -22),
+        "decay": lambda hour: max(0, hour + 5 * 24) / 24,
+        "fine": lambda hour: 0,
+    }
+    for (name, loss), n_days, ends in itertools.product(losses.items(), (5, 30), ("ab", "ba")):
+        near, far = (f"{name}{n_days}{end}" for end in ends)
+        for minutes in range(-n_days * DAY, 0, 30):
+            level, power = (round(chance.gauss(-40 - loss(minutes / 60), 1), 1) for _ in range(2))
+            address = f"1/2/1_{near}_{far}"
+            radio.append(radio_row(minutes, level, ne_alias=near, object_address=address))
+            rf.append(rf_row(minutes, power, ne_alias=near))
+    folder = write_tables(tmp_path, radio_feed=radio, rf_feed=rf)
+
+    found = learning.diagnose_degradation_cause(spark, folder)
+    assert rows_of(found.select("tid_a", "cause", "weather_hours")) == [
+        ("decay30a", "ageing", 0),
+        ("decay5a", "ageing", 0),
+        ("storm30a", "weather", 3),
+        ("storm5a", "weather", 3),
+    ]
