@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from hopgauge.analytics.faults import IS_FAULT
 from hopgauge.analytics.levels import FADE_DEPTH_DB
 from hopgauge.functions import clock, named
 from hopgauge.operators import graph
-from hopgauge.operators.lookups import look_up
-from hopgauge.operators.readings import LINK, SEEN, on_links, with_fade_depth
+from hopgauge.operators.lookups import look_up, look_up_salted
+from hopgauge.operators.readings import LINK, SEEN, on_links, timed_rows, with_fade_depth
 from hopgauge.session import materialized
 
 
@@ -102,6 +103,59 @@ def spur_terminals(arcs: DataFrame) -> DataFrame:
     )
 
 
+def hub_reachability(radio: DataFrame) -> DataFrame:
+    """Per terminal and day, in how many quarter hours faults cut it off or forced it onto a detour.
+
+    A terminal's periods are those in which any link of its island reported. A link is down if
+    either end reported a fault. Only the periods with a fault on the hub tree are searched, all at
+    once, as one graph whose nodes are a terminal in a period. Links off the tree count double
+    there, so a terminal has its usual distance just if its usual way is open.
+    """
+    arcs = terminal_graph(radio)
+    tree = materialized(graph.hub_tree(arcs))
+    links = materialized(
+        look_up(arcs.where("length = 1"), tree, ["node"])
+        .groupBy(*named(tid_a="least(node, target)", tid_b="greatest(node, target)"), "hub")
+        .agg(*named(on_tree="any(parent <=> target)"))
+    )
+    period = clock.floor_time("datetime_key", clock.QUARTER_HOUR)
+    reports = on_links(timed_rows(radio)).groupBy(*LINK, *named(period=period))
+    states = materialized(look_up(reports.agg(*named(is_down=f"any({IS_FAULT})")), links, LINK))
+    periods = states.groupBy("hub", "period").agg(*named(is_troubled="any(is_down AND on_tree)"))
+    troubled = periods.where("is_troubled")
+
+    open_links = (
+        look_up_salted(links, troubled, ["hub"], spread_by="tid_a, tid_b")
+        .join(states.where("is_down"), [*LINK, "period"], "left_anti")
+        .selectExpr("on_tree", *(f"struct(period, tid_{end} AS tid) AS {end}" for end in "ab"))
+    )
+    hubs = troubled.selectExpr("struct(period, hub AS tid) AS node", "0 AS rank")
+    distances = graph.nearest_seeds(graph.to_arcs(open_links, "IF(on_tree, 1, 2)"), hubs)
+    distances = distances.selectExpr("node.period", "node.tid AS node", "hops AS distance")
+    day = named(event_date=clock.date_of("period"))
+    reached = (
+        look_up(distances, tree, ["node"])
+        .groupBy("node", *day)
+        .agg(*named(n_reached="count(*)", n_rerouted="count_if(distance > hops)"))
+    )
+    days = periods.groupBy("hub", *day).agg(
+        *named(n_periods="count(*)", n_troubled="count_if(is_troubled)")
+    )
+    return (
+        look_up_salted(tree, days, ["hub"], spread_by="node")
+        .join(reached, ["node", "event_date"], "left")
+        .selectExpr(
+            "node AS tid",
+            "event_date",
+            "hub AS hub_tid",
+            "n_periods",
+            "IF(node = hub, 0, n_troubled - coalesce(n_reached, 0)) AS n_cut_off",
+            "coalesce(n_rerouted, 0) AS n_rerouted",
+        )
+        .selectExpr("*", "(n_periods - n_cut_off) / n_periods AS availability")
+    )
+
+
 def fade_clusters(levels: DataFrame, depth_db: float = FADE_DEPTH_DB) -> DataFrame:
     """Per hour, the connected sets of fading links. A large one points to weather.
 

@@ -22,12 +22,12 @@ _SHORTCUT_LEVELS_PER_PASS = 2
 _MAX_BYPASSED_DEGREE = 6
 
 
-def to_arcs(links: DataFrame) -> DataFrame:
-    """Save links as arcs from ``node`` to ``target`` of ``length`` 1, both ways.
+def to_arcs(links: DataFrame, length: str = "1") -> DataFrame:
+    """Save links as arcs from ``node`` to ``target``, both ways, of a positive SQL ``length``.
 
     Each node also gets a loop of length 0, along which it keeps its own label.
     """
-    arcs = "stack(4, a, b, 1, b, a, 1, a, a, 0, b, b, 0) AS (node, target, length)"
+    arcs = f"stack(4, a, b, {length}, b, a, {length}, a, a, 0, b, b, 0) AS (node, target, length)"
     return materialized(links.selectExpr(arcs).distinct())
 
 
@@ -156,16 +156,18 @@ def subtree_totals(tree: DataFrame, **functions: str) -> DataFrame:
     start = tree.selectExpr("node", "hub", "parent", "parent AS ancestor", *functions)
     state, n_climbing = _saved_with_count(start.selectExpr("*", climbs), "climbs")
     while n_climbing:
-        handed_up = state.where("ancestor IS NOT NULL").selectExpr("ancestor AS node", *functions)
+        # Nodes that have reached the hub stay out of the join, where they would share one key.
+        climbing = state.where("ancestor IS NOT NULL")
+        handed_up = climbing.selectExpr("ancestor AS node", *functions)
+        above = climbing.selectExpr("node AS ancestor", "ancestor AS further")
+        moved = look_up(climbing, above, ["ancestor"]).selectExpr("node", "further AS ancestor")
         combined = {name: f"{function}({name})" for name, function in functions.items()}
-        totals = (
-            state.unionByName(handed_up, allowMissingColumns=True)
+        doubled = (
+            state.drop("ancestor")
+            .unionByName(handed_up, allowMissingColumns=True)
+            .unionByName(moved, allowMissingColumns=True)
             .groupBy("node")
             .agg(*named(**{name: f"max({name})" for name in kept}, **combined))
         )
-        above = state.selectExpr("node AS ancestor", "ancestor AS further")
-        doubled = look_up(totals, above, ["ancestor"], "left").selectExpr(
-            "node", "hub", "parent", "further AS ancestor", *functions
-        )
         state, n_climbing = _saved_with_count(doubled.selectExpr("*", climbs), "climbs")
     return state.drop("ancestor")

@@ -62,6 +62,11 @@ def single_link_failure_impact(spark: SparkSession, folder: str) -> DataFrame:
     return topology.critical_links(_terminal_graph(spark, folder))
 
 
+def hub_reachability_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Count per day how often faults cut a terminal off from its hub, or a ring saved it."""
+    return topology.hub_reachability(read_feed(spark, folder, RADIO))
+
+
 def fade_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Group neighbouring links that fade in the same hour, to tell weather from lone faults."""
     return topology.fade_clusters(inputs.levels(spark, folder))

@@ -8,7 +8,7 @@ import pytest
 
 from hopgauge.operators import graph
 from hopgauge.queries import network
-from tests.building import frame, radio_row, write_tables
+from tests.building import at, frame, radio_row, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -82,6 +82,55 @@ def test_spurs_are_what_peeling_off_dead_ends_removes(spark, folder):
     assert_same_rows(rows_of(network.spur_terminals(spark, folder)), expected)
 
 
+def hub_of(neighbours, tid):
+    return min(distances(neighbours, tid), key=lambda other: (-len(neighbours[other]), other))
+
+
+def way_to_hub(neighbours, tid):
+    hops, way = distances(neighbours, hub_of(neighbours, tid)), [tid]
+    while hops[way[-1]]:
+        way.append(min(neighbours[way[-1]], key=lambda other: (hops[other], other)))
+    return way
+
+
+def test_islands_and_ways_to_their_hubs(spark, folder):
+    neighbours, islands, ways = neighbours_of(LINKS), [], []
+    for tid in neighbours:
+        island, way = distances(neighbours, tid), way_to_hub(neighbours, tid)
+        islands.append((tid, min(island), len(island), len(neighbours[tid])))
+        ways.append((tid, way[-1], len(way) - 1, [*way, None][1]))
+    assert_same_rows(rows_of(network.network_islands(spark, folder)), islands)
+    assert_same_rows(rows_of(network.hops_from_hub(spark, folder)), ways)
+
+
+def test_reachability_is_that_of_a_search_in_every_quarter_hour(spark, tmp_path):
+    chance, neighbours = random.Random(9), neighbours_of(LINKS)
+    rows = [radio_row(object_address=f"1/2/1_{a}_{b}", time_text="unknown") for a, b in LINKS]
+    outcomes = defaultdict(list)
+    for minutes in range(-90, 90, 15):
+        reporting = [link for link in LINKS if link[0] != link[1] and chance.random() < 0.7]
+        down = [set(link) for link in reporting if chance.random() < 0.25]
+        for a, b in reporting:
+            rows.append(radio_row(minutes, object_address=f"1/2/1_{a}_{b}"))
+            if {a, b} in down:
+                fault = {"object_address": f"1/2/1_{b}_{a}", "failure_description": "Down"}
+                rows.append(radio_row(minutes + 14, **fault))
+        working = neighbours_of(link for link in LINKS if set(link) not in down)
+        for tid in set().union(*(distances(neighbours, a) for a, _ in reporting)):
+            way = way_to_hub(neighbours, tid)
+            is_blocked = any(set(link) in down for link in path(*way))
+            is_reached = way[-1] in distances(working, tid)
+            outcomes[tid, at(minutes).date(), way[-1]].append((is_blocked, is_reached))
+
+    expected = []
+    for key, own in outcomes.items():
+        n_cut_off, n_rerouted = own.count((True, False)), own.count((True, True))
+        expected.append((*key, len(own), n_cut_off, n_rerouted, 1 - n_cut_off / len(own)))
+    found = network.hub_reachability_daily(spark, write_tables(tmp_path, radio_feed=rows))
+    assert any(row[-2] for row in expected)
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_long_chains_take_few_passes(spark, monkeypatch):
     ids = random.Random(5).sample(range(10**6), 1500)
     chain, leaves, rail = ids[:1000], ids[1000:1300], ids[1300:]
