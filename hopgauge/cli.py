@@ -6,18 +6,30 @@ import dataclasses
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hopgauge.feeds import FEEDS, Feed
 from hopgauge.functions.clock import TIME_FORMAT
 from hopgauge.operators.reports import DIMENSIONS
 from hopgauge.operators.rollups import GRAIN_SECONDS
-from hopgauge.plans import compaction, facts, ingest, legacy, refresh, reporting
+from hopgauge.plans import (
+    compaction,
+    facts,
+    history,
+    ingest,
+    legacy,
+    refresh,
+    repair,
+    reporting,
+    retention,
+)
 from hopgauge.queries.catalog import QUERIES
 from hopgauge.queries.inputs import raw_feeds
 from hopgauge.session import build_session
-from hopgauge.sources.landing import DEFAULT_BATCH_FILES
+from hopgauge.sinks.json_reports import JSON_OPTIONS, with_json_keys
 from hopgauge.sources.tables import read_legacy_hourly
 from hopgauge.store import Store
 from hopgauge.store.tables import CORE_TABLES
@@ -49,12 +61,16 @@ _ARGUMENTS = {
     "job": {"choices": list(ROW_JOBS), "help": "the table to keep current"},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "as listed by 'queries'"},
     "load_name": {"help": "names the load, so that running it twice adds nothing"},
+    "cutoff": {"type": date.fromisoformat, "help": "the first date whose facts stay"},
     "--staged": {"metavar": "FOLDER", "help": "also write one cleaned CSV per file there"},
     "--feed": {"choices": [feed.name for feed in FEEDS], "help": "only this feed"},
     "--time-format": {"default": TIME_FORMAT, "help": "how the files write times"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
     "--drain": {"action": "store_true", "help": "stop once all that is there has been loaded"},
-    "--batch-files": {"type": int, "default": DEFAULT_BATCH_FILES, "help": "most files per batch"},
+    "--batch-files": {"type": int, "default": ingest.DEFAULT_BATCH_FILES, "help": "files per load"},
+    "--as-of": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "as it stood then"},
+    "--report": {"action": "append", "choices": list(reporting.REPORTS), "help": "only this one"},
+    "--preview": {"type": int, "metavar": "N", "help": "show only N rows, as a table"},
     "--date": {"action": "append", "metavar": "YYYY-MM-DD", "help": "only this date; repeatable"},
     "--output": {"metavar": "FOLDER", "help": "write all rows to this new folder as Parquet"},
 }
@@ -67,8 +83,7 @@ def backfill(args: Namespace) -> None:
 
 def watch(args: Namespace) -> None:
     """Keep a store current as files land."""
-    options = _ingest_options(args)
-    stream = watch_landing(_store(args), args.landing, options, not args.drain, args.batch_files)
+    stream = watch_landing(_store(args), args.landing, _ingest_options(args), not args.drain)
     stream.awaitTermination()
 
 
@@ -97,12 +112,15 @@ def migrate(args: Namespace) -> None:
 
 def report(args: Namespace) -> None:
     """Report a stored rollup by element or by element type."""
-    _emit(reporting.stored_report(_store(args).snapshot(), args.grain, args.by, args.date), args)
+    snapshot = _store(args).snapshot()
+    records = reporting.stored_report(snapshot, args.grain, args.by, args.date, args.as_of)
+    _emit(records if args.output else with_json_keys(records), args)
 
 
 def export(args: Namespace) -> None:
-    """Export all four reports as JSON lines."""
-    reporting.export_reports(_store(args).snapshot(), args.destination)
+    """Export the reports as JSON lines."""
+    names = args.report or reporting.REPORTS
+    reporting.export_reports(_store(args).snapshot(), args.destination, names, args.as_of)
 
 
 def show(args: Namespace) -> None:
@@ -113,6 +131,21 @@ def show(args: Namespace) -> None:
         _emit(_store(args).read(ROW_JOBS[args.table].table, args.date), args)
 
 
+def versions(args: Namespace) -> None:
+    """Show what each delivery did to the facts of its file name."""
+    _emit(history.version_log(_store(args).snapshot()), args)
+
+
+def replay(args: Namespace) -> None:
+    """Load the quarantined rows whose time or level is only spelled another way."""
+    _emit(repair.replay_quarantine(_store(args)), args)
+
+
+def expire(args: Namespace) -> None:
+    """Take the facts before a date out of a store, and keep their rollups."""
+    _emit(retention.expire_facts(_store(args), args.cutoff), args)
+
+
 def compact(args: Namespace) -> None:
     """Merge each date's many small loads, and drop the facts of replaced files."""
     compaction.compact_store(_store(args))
@@ -135,21 +168,25 @@ def queries(_: Namespace) -> None:
         print(f"{name:31} {function.__doc__}")
 
 
-_INGEST_FLAGS = ("--staged", "--feed", "--time-format", "--strict")
+_INGEST_FLAGS = ("--staged", "--feed", "--time-format", "--strict", "--batch-files")
+_OUTPUT_FLAGS = ("--output", "--preview")
 
 _COMMANDS: dict[Callable[[Namespace], None], tuple[str, ...]] = {
     backfill: ("landing", "store", *_INGEST_FLAGS),
-    watch: ("landing", "store", *_INGEST_FLAGS, "--drain", "--batch-files"),
+    watch: ("landing", "store", *_INGEST_FLAGS, "--drain"),
     convert: ("landing", "destination", "--feed"),
     load: ("tables", "store", "load_name", "--strict"),
     follow: ("job", "inbox", "store", "--drain"),
     migrate: ("tables", "store"),
-    report: ("store", "grain", "by", "--date", "--output"),
-    export: ("store", "destination"),
-    show: ("store", "table", "--date", "--output"),
+    report: ("store", "grain", "by", "--date", "--as-of", *_OUTPUT_FLAGS),
+    export: ("store", "destination", "--report", "--as-of"),
+    show: ("store", "table", "--date", *_OUTPUT_FLAGS),
+    versions: ("store", *_OUTPUT_FLAGS),
+    replay: ("store", *_OUTPUT_FLAGS),
+    expire: ("store", "cutoff", *_OUTPUT_FLAGS),
     compact: ("store",),
     unused: ("store",),
-    query: ("name", "tables", "--output"),
+    query: ("name", "tables", *_OUTPUT_FLAGS),
     queries: (),
 }
 
@@ -186,7 +223,11 @@ def _ingest_options(args: Namespace) -> ingest.IngestOptions:
 
 
 def _emit(rows: DataFrame, args: Namespace) -> None:
+    """Unless told otherwise, print every row as JSON, fetching one partition at a time."""
     if args.output:
         rows.write.parquet(args.output)
+    elif args.preview is not None:
+        rows.show(args.preview, truncate=False)
     else:
-        rows.show(truncate=False)
+        for (line,) in rows.select(F.to_json(F.struct("*"), JSON_OPTIONS)).toLocalIterator():
+            print(line)

@@ -10,6 +10,11 @@ _BYTE_ORDER_MARK = "\ufeff"
 # Characters that a path or a URL would misread inside a file name. The escape mark goes first.
 _UNSAFE_IN_NAMES = "%/\\:\0"
 
+# A name too long for a file system is folded into subfolders, after so many characters each.
+_MAX_NAME_BYTES = 255
+_FOLD_AFTER = 60
+_FOLD = "%/%"
+
 
 def feed_of(name: str) -> str:
     """The name of the feed that a file belongs to by its name, or ``'ignored'``."""
@@ -37,14 +42,21 @@ def date_in_name(name: str) -> str:
 
 
 def escape_name(name: str) -> str:
-    """``name`` with percent escapes for whatever could lead out of a folder."""
+    """``name`` with percent escapes for whatever could lead out of a folder, folded if long."""
     for character in _UNSAFE_IN_NAMES:
         name = f"replace({name}, {literal(character)}, '%{ord(character):02X}')"
-    return rf"regexp_replace({name}, r'\A\.', '%2E')"
+    name = rf"regexp_replace({name}, r'\A\.', '%2E')"
+    folded = f"regexp_replace({name}, '(?s).{{{_FOLD_AFTER}}}(?=.)', '$0{_FOLD}')"
+    return f"IF(octet_length({name}) > {_MAX_NAME_BYTES}, {folded}, {name})"
+
+
+def unfolded(path: str) -> str:
+    """``path`` with a name that ``escape_name`` has folded in one piece again."""
+    return f"replace({path}, '{_FOLD}', '')"
 
 
 def unescape_name(name: str) -> str:
-    """The inverse of ``escape_name``. A name with a stray percent sign stays as it is."""
+    """An ``unfolded`` name without escapes. One with a stray percent sign stays as it is."""
     return f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
 
 

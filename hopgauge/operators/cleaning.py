@@ -173,6 +173,16 @@ def loaded_facts(classified: DataFrame, feed: Feed, *carried: str) -> DataFrame:
     return with_fact_types(enrich(classified.where(FATES[LOADED]), feed), feed, *carried)
 
 
+def facts_and_bad_rows(classified: DataFrame, feed: Feed, *carried: str) -> DataFrame:
+    """``loaded_facts``, and among them each bad row once, whole, in the struct ``apart``."""
+    rows = classified.where(f"NOT {FATES[FILTERED]}").selectExpr(
+        "* EXCEPT (object_address)",
+        f"IF({FATES[LOADED]}, object_address, NULL) AS object_address",
+        f"IF({FATES[LOADED]}, NULL, struct(*)) AS apart",
+    )
+    return with_fact_types(enrich(rows, feed), feed, *carried, "apart")
+
+
 def bad_rows(classified: DataFrame) -> DataFrame:
     """The classified rows that pass the feed's filter but cannot be loaded, with the ``reason``."""
     return classified.where(FATES["quarantined"]).withColumnRenamed("outcome", "reason")

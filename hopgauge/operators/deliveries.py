@@ -2,7 +2,8 @@
 
 A *delivery* is one arrival of one file: a row with ``delivery_id``, ``source_file``,
 ``arrived_at`` and ``file_text``. Files are comma-separated text without quoting, and each has
-its own header, so fields are bound to names file by file.
+its own header, so fields are bound to names file by file. A delivery may also come as several
+rows, the pieces of ``sources.text_files.read_pieces``, each of which repeats the header.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from hopgauge.feeds import FEEDS, HEADER_NAMES, RADIO, Feed, per_feed
-from hopgauge.functions import addresses, computed_once, files, literal, literals, named
+from hopgauge.functions import addresses, computed_once, fields, files, literal, literals, named
 from hopgauge.operators.cleaning import FATES, LOADED, bad_rows, row_outcome
 from hopgauge.operators.ordered import with_preceding
 
@@ -20,10 +21,8 @@ DELIVERY = ["source_file", "delivery_id"]
 LINE_COUNTS = ["n_lines", "n_quarantined", "n_filtered", "n_loaded", "n_facts"]
 KNOWN_COLUMNS = {column: HEADER_NAMES[column] for feed in FEEDS for column in feed.columns}
 
-LARGE_FILE_BYTES = 8 * 1024 * 1024
-LINES_PER_PIECE = 2000
-
 _ARRIVAL_ORDER = ["arrived_at", "delivery_id"]
+_IN_ONE_PIECE = {"piece_no": "0L", "line_offset": "0", "encoding": "'UTF-8'"}
 
 
 def header_names(columns: Iterable[str]) -> str:
@@ -57,30 +56,38 @@ def check_headers(routed: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(deliveries: DataFrame) -> DataFrame:
-    """One row per non-empty data line. ``line_no`` counts the header as 1, and empty lines too.
+def with_layout(headed: DataFrame) -> DataFrame:
+    """Add what follows from each ``header_line`` for the file's lines.
 
-    Ordinary files stay in the task that read them. A large one is first cut into pieces, which
-    are dealt out to many tasks.
+    ``is_kept`` tells for each column whether cleaning keeps it. ``extra_positions`` (from 0) are
+    the kept columns with a name that the feed does not know; of equal names the first counts.
     """
-    is_large = f"octet_length(file_text) > {LARGE_FILE_BYTES}"
-    as_lines = ("* EXCEPT (file_text)", f"{files.split_lines('file_text')} AS _lines")
-    whole = deliveries.where(f"NOT {is_large}").selectExpr(*as_lines, "0 AS _piece_no")
-    cut = f"""transform(sequence(1, size(_lines), {LINES_PER_PIECE}),
-                        start -> slice(_lines, start, {LINES_PER_PIECE}))"""
-    pieces = (
-        deliveries.where(is_large)
-        .selectExpr(*as_lines)
-        .selectExpr("* EXCEPT (_lines)", f"posexplode({cut}) AS (_piece_no, _piece)")
-        .withColumnRenamed("_piece", "_lines")
-        .hint("rebalance", "delivery_id", "_piece_no")
+    dropped = per_feed(lambda feed: header_names(feed.dropped).lower())
+    known = per_feed(lambda feed: header_names(feed.columns))
+    names = "split(header_line, ',')"
+    is_dropped = f"array_contains({dropped}, {fields.ascii_lower('name')})"
+    extra = f"filter(array_except({names}, {known}), name -> name <> '' AND NOT {is_dropped})"
+    return headed.selectExpr(
+        "*",
+        f"transform({names}, name -> NOT {is_dropped}) AS is_kept",
+        f"transform({extra}, name -> int(array_position({names}, name)) - 1) AS extra_positions",
     )
+
+
+def _as_pieces(deliveries: DataFrame) -> DataFrame:
+    present = deliveries.columns
+    absent = (f"{sql} AS {name}" for name, sql in _IN_ONE_PIECE.items() if name not in present)
+    return deliveries.selectExpr("*", *absent)
+
+
+def data_lines(deliveries: DataFrame) -> DataFrame:
+    """One row per non-empty data line. ``line_no`` counts the header as 1, and empty lines too."""
+    lines = f"posexplode({files.split_lines('file_text')}) AS (_index, line_text)"
     return (
-        whole.unionByName(pieces)
-        .selectExpr("* EXCEPT (_lines)", "posexplode(_lines) AS (_index, line_text)")
-        .selectExpr("*", f"_piece_no * {LINES_PER_PIECE} + _index + 1 AS line_no")
-        .drop("_piece_no", "_index")
-        .where("line_no > 1 AND line_text <> ''")
+        _as_pieces(deliveries)
+        .selectExpr("* EXCEPT (file_text)", lines)
+        .where("_index > 0 AND line_text <> ''")
+        .selectExpr("* EXCEPT (_index)", "line_offset + _index + 1 AS line_no")
     )
 
 
@@ -124,6 +131,13 @@ def with_other_fields(lines: DataFrame, bound_names: str) -> DataFrame:
     return lines.selectExpr("*", f"IF(is_aligned, {others}, NULL) AS other_fields")
 
 
+def with_extras(lines: DataFrame) -> DataFrame:
+    """Add ``extras``, which maps the extra columns of ``with_layout`` to their fields, if any."""
+    entries = "transform(extra_positions, i -> struct(header[i], nullif(fields[i], '')))"
+    has_extras = "is_aligned AND size(extra_positions) > 0"
+    return lines.selectExpr("*", f"IF({has_extras}, map_from_entries({entries}), NULL) AS extras")
+
+
 def classify_lines(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Add each scanned line's ``outcome``: ``loaded``, ``filtered`` or what is wrong with it."""
     outcome = f"IF(is_aligned, {per_feed(row_outcome, feeds)}, 'field_count')"
@@ -151,15 +165,17 @@ def load_report(ledger: DataFrame, classified: DataFrame) -> DataFrame:
 
 def ledger_entries(checked: DataFrame) -> DataFrame:
     """What is worth remembering of each delivery; a digest stands in for its text."""
-    return checked.selectExpr(
-        "delivery_id",
-        "source_file",
-        "feed",
-        "arrived_at",
+    entry = [*DELIVERY, "feed", "arrived_at", "encoding", "header_line", "missing_columns"]
+    digests = "sort_array(collect_list(struct(piece_no, digest))).digest"
+    pieces = _as_pieces(checked).selectExpr(
+        *entry,
         "accepted",
-        "missing_columns",
+        "piece_no",
         f"{files.count_data_lines('file_text')} AS n_lines",
-        "sha2(file_text, 256) AS text_digest",
+        "sha2(file_text, 256) AS digest",
+    )
+    return pieces.groupBy(*entry, "accepted").agg(
+        *named(n_lines="sum(n_lines)", text_digest=f"sha2(array_join({digests}, ''), 256)")
     )
 
 

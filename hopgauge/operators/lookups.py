@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Eight bytes each, so a broadcast of this many key hashes stays below 100 MB with its index.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# Rows that describe a file or a piece of one take a few hundred bytes each.
+MAX_BROADCAST_ROWS = 200_000
+
 SALTS = 16
 
 
@@ -22,6 +25,11 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Let the next join broadcast these at most ``n_rows`` short rows, unless they are too many."""
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+
+
 def look_up(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

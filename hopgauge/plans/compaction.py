@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from hopgauge.feeds import FEEDS, Feed
 from hopgauge.functions import clock, named
 from hopgauge.operators.readings import EVENT_DATE
-from hopgauge.plans.facts import read_facts
+from hopgauge.plans.facts import without_retired
 from hopgauge.session import run_together
 from hopgauge.store import Load, Snapshot, Store, Table
 from hopgauge.store.tables import CORE_TABLES, FACT_FILES, FACTS, RETIRED_FILES
 
 FACTS_PER_FILE = 10_000_000
+# Folders whose files have this size on average are not worth rewriting.
+LARGE_FILE_BYTES = 32 << 20
 
 _FEED_OF_TABLE = {FACTS[feed].name: feed for feed in FEEDS}
 
@@ -27,52 +29,65 @@ class CompactionError(RuntimeError):
 
 
 def compact_store(store: Store, facts_per_file: int = FACTS_PER_FILE) -> dict[str, int]:
-    """Compact all core tables and drop the retired facts; return the rows written per table."""
+    """Merge the core tables' small folders and drop retired facts; return the rows written."""
     with store.load() as load:
-        with_retired = load.dates(RETIRED_FILES)
         steps = []
         for table in (*CORE_TABLES.values(), FACT_FILES):
-            dates = _crowded_dates(load, table, max_loads=1)
+            folders = _small_folders(load, table, load.dates(table))
             if table.name in _FEED_OF_TABLE:
-                dates |= with_retired
-            steps.append(partial(compact, load, table, dates, facts_per_file))
+                folders |= {date: load.folders(table, [date]) for date in load.dates(RETIRED_FILES)}
+            steps.append(partial(compact, load, table, folders, facts_per_file))
         run_together(store.spark, *steps)
         load.clear(RETIRED_FILES)
     return load.receipt.counts
 
 
 def compact_crowded_dates(load: Load, tables: Iterable[Table], max_loads: int) -> None:
-    """Compact just those dates on which more than ``max_loads`` loads have piled up."""
-    for table in tables:
-        compact(load, table, _crowded_dates(load, table, max_loads))
+    """Merge a date's small folders whenever this load takes it past a multiple of ``max_loads``."""
+
+    def fullness(snapshot: Snapshot, table: Table, date: str) -> int:
+        return max(len(snapshot.folders(table, [date])) - 1, 0) // max_loads
+
+    for table in (table for table in tables if table.dated_by):
+        dates = load.dates(table)
+        crowded = {d for d in dates if fullness(load, table, d) > fullness(load.before, table, d)}
+        compact(load, table, _small_folders(load, table, crowded))
 
 
 def compact(
-    load: Load, table: Table, dates: set[str], facts_per_file: int = FACTS_PER_FILE
+    load: Load, table: Table, folders: dict[str, list[str]], facts_per_file: int = FACTS_PER_FILE
 ) -> None:
-    """Rewrite some dates of a table into few files, and never into more than they have.
+    """Rewrite the given folders of each date into few files, and never into more than they have.
 
     The new rows are counted against the old ones date by date, before the load can take effect.
     """
-    if not dates:
+    old = [folder for own in folders.values() for folder in own]
+    if not old:
         return
-    feed = _FEED_OF_TABLE.get(table.name)
-    rows = read_facts(load, feed, dates) if feed else load.read(table, dates)
+    feed, rows = _FEED_OF_TABLE.get(table.name), load.read_folders(table, old)
+    if feed:
+        rows = without_retired(load, feed, rows, set(folders))
     expected = _counts_by_date(rows, table)
     if feed:
         needed = {date: math.ceil(count / facts_per_file) for date, count in expected.items()}
         n_files = {
-            date: min(n, len(load.read(table, [date]).inputFiles())) if n > 1 else 1
+            date: min(n, len(load.read_folders(table, folders[date]).inputFiles())) if n > 1 else 1
             for date, n in needed.items()
         }
         rows = _in_few_files(rows, n_files)
-    if _counts_by_date(load.replace(table, rows, dates).read(), table) != expected:
+    if _counts_by_date(load.supersede(table, rows, old).read(), table) != expected:
         raise CompactionError(f"compacting {table.name} changed its row counts")
 
 
-def _crowded_dates(load: Load, table: Table, max_loads: int) -> set[str]:
-    dates = load.dates(table) if table.dated_by else ()
-    return {date for date in dates if len(load.folders(table, [date])) > max_loads}
+def _small_folders(load: Load, table: Table, dates: set[str]) -> dict[str, list[str]]:
+    """The folders of small files, for those dates that have several."""
+    listed = {date: load.folders(table, [date]) for date in dates}
+    small = {
+        date: [folder for folder in own if load.root.mean_file_bytes(folder) < LARGE_FILE_BYTES]
+        for date, own in listed.items()
+        if len(own) > 1
+    }
+    return {date: own for date, own in small.items() if len(own) > 1}
 
 
 def _counts_by_date(rows: DataFrame, table: Table) -> dict[str, int]:
@@ -81,7 +96,7 @@ def _counts_by_date(rows: DataFrame, table: Table) -> dict[str, int]:
 
 
 def _in_few_files(facts: DataFrame, n_files: dict[str, int]) -> DataFrame:
-    """Deal each date out to as many tasks as it needs files, and sort each file by element."""
+    """Deal each date out to as many tasks as it needs files, and sort each file by time."""
     large = ", ".join(f"DATE '{date}', {n}" for date, n in n_files.items() if n > 1)
     files_of_date = f"coalesce(try_element_at(map({large}), date), 1)" if large else "1"
     origin = "xxhash64(line_id, delivery_id, line_no)"
@@ -89,7 +104,7 @@ def _in_few_files(facts: DataFrame, n_files: dict[str, int]) -> DataFrame:
         facts.selectExpr("*", f"{clock.date_of('datetime_key')} AS date")
         .selectExpr("*", f"pmod({origin}, {files_of_date}) AS file_no")
         .repartition(max(sum(n_files.values()), 1), "date", "file_no")
-        .sortWithinPartitions("date", "ne_alias", "datetime_key")
+        .sortWithinPartitions("date", "datetime_key", "ne_alias")
     )
 
 

@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 
-from hopgauge.feeds import FEEDS, Feed
+from hopgauge.feeds import FEEDS, Feed, per_feed
 from hopgauge.functions import named
 from hopgauge.operators import cleaning
+from hopgauge.operators.deliveries import DELIVERY
 from hopgauge.operators.readings import EVENT_DATE, stack_feeds
 from hopgauge.session import run_together
 from hopgauge.sources.tables import check_schema, feed_schema
 from hopgauge.store import Load, Snapshot, Store, Written
-from hopgauge.store.tables import CORE_TABLES, FACT_FILES, FACTS, QUARANTINED_ROWS, RETIRED_FILES
+from hopgauge.store.tables import (
+    CORE_TABLES,
+    FACT_FILES,
+    FACTS,
+    LEDGER,
+    QUARANTINED_ROWS,
+    RETIRED_FILES,
+    SET_ASIDE_FACTS,
+    SUPERSEDED_FACTS,
+)
+
+# The note in a store's receipt that names the first date whose facts are still kept.
+CUTOFF = "facts_kept_from"
 
 _LOADED_FILE = ["source_file", "load_no"]
 
@@ -35,55 +48,72 @@ class FactChange:
 def load_facts(load: Load, raw: Mapping[Feed, DataFrame], strict: bool = False) -> FactChange:
     """Clean the raw rows of one feed or both, append their facts and quarantine the bad ones.
 
-    The load's receipt gets the number of rows loaded, filtered out and quarantined. With
-    ``strict`` a bad row fails the load instead.
+    The raw rows are read once. The load's receipt gets the number of rows loaded, filtered out and
+    quarantined. With ``strict`` a bad row fails the load instead.
     """
-    classified = {
-        feed: cleaning.classify_rows(check_schema(rows, feed_schema(feed)), feed)
-        for feed, rows in raw.items()
-    }
-    facts = {feed: cleaning.loaded_facts(classified[feed], feed, "line_id") for feed in raw}
+
+    def write(feed: Feed) -> Written:
+        counts = {f"{feed.name}_rows_{k}": f"count_if({sql})" for k, sql in cleaning.FATES.items()}
+        fates = Observation()
+        classified = cleaning.classify_rows(check_schema(raw[feed], feed_schema(feed)), feed)
+        counted = classified.observe(fates, *named(**counts))
+        written = _write_facts(load, feed, cleaning.facts_and_bad_rows(counted, feed, "line_id"))
+        load.tally(fates.get)
+        return written
+
+    writes = dict(zip(raw, run_together(load.spark, *(partial(write, feed) for feed in raw))))
+    bad_rows = cleaning.bad_rows(stack_feeds({feed: writes[feed].apart for feed in raw}))
     added, quarantined = run_together(
-        load.spark, partial(append_facts, load, facts), partial(_account_for_rows, load, classified)
+        load.spark,
+        partial(_register_facts, load, writes),
+        partial(load.append, QUARANTINED_ROWS, QUARANTINED_ROWS.padded(bad_rows)),
     )
     if strict and quarantined.n_rows:
         raise BadInputError(f"{quarantined.n_rows} rows cannot be loaded")
     return added
 
 
-def _account_for_rows(load: Load, classified: Mapping[Feed, DataFrame]) -> Written:
-    """Quarantine the bad rows, and count all rows by their fate on the way."""
-    counts = {
-        f"{feed.name}_rows_{fate}": f"count_if(feed = '{feed.name}' AND {condition})"
-        for feed in classified
-        for fate, condition in cleaning.FATES.items()
-    }
-    fates = Observation()
-    bad_rows = cleaning.bad_rows(stack_feeds(classified).observe(fates, *named(**counts)))
-    written = load.append(QUARANTINED_ROWS, QUARANTINED_ROWS.padded(bad_rows))
-    load.tally(fates.get)
-    return written
-
-
 def append_facts(load: Load, facts: Mapping[Feed, DataFrame]) -> FactChange:
-    """Append typed facts, and note on which dates each of their files has any."""
+    """Append typed facts. Those from before the store's cutoff are set aside instead."""
+    steps = (partial(_write_facts, load, feed, rows) for feed, rows in facts.items())
+    return _register_facts(load, dict(zip(facts, run_together(load.spark, *steps))))
+
+
+def _write_facts(load: Load, feed: Feed, facts: DataFrame) -> Written:
+    rows = facts.selectExpr("*", f"{load.receipt.number} AS load_no")
+    return load.append(FACTS[feed], FACTS[feed].padded(rows))
+
+
+def _register_facts(load: Load, writes: Mapping[Feed, Written]) -> FactChange:
+    """Set the expired dates aside, and note what each file has brought on each of the others."""
+    dates = set().union(*(written.dates for written in writes.values()))
+    if expired := expired_dates(load, dates):
+        too_old = stack_feeds({feed: written.read(expired) for feed, written in writes.items()})
+        load.append(SET_ASIDE_FACTS, SET_ASIDE_FACTS.padded(too_old))
+        for feed in writes:
+            load.clear(FACTS[feed], expired)
+    stored = {feed: written.read(dates - expired) for feed, written in writes.items()}
+    level = per_feed(lambda feed: feed.level, list(stored))
+    load.append(
+        FACT_FILES,
+        stack_feeds(stored)
+        .selectExpr("feed", *_LOADED_FILE, "delivery_id", EVENT_DATE, f"{level} AS level")
+        .groupBy("feed", *_LOADED_FILE, "delivery_id", "event_date")
+        .agg(*named(n_facts="count(*)", n_levels="count(level)", level_sum="sum(level)")),
+    )
+    return FactChange(stored, dates - expired)
 
-    def append(feed: Feed) -> Written:
-        rows = facts[feed].selectExpr("*", f"{load.receipt.number} AS load_no")
-        return load.append(FACTS[feed], FACTS[feed].padded(rows))
 
-    writes = run_together(load.spark, *(partial(append, feed) for feed in facts))
-    stored = {feed: written.read() for feed, written in zip(facts, writes)}
-    file_days = stack_feeds(stored).selectExpr("feed", *_LOADED_FILE, EVENT_DATE).distinct()
-    load.append(FACT_FILES, file_days)
-    return FactChange(stored, set().union(*(written.dates for written in writes)))
+def expired_dates(snapshot: Snapshot, dates: Iterable[str]) -> set[str]:
+    """Those of ``dates`` that lie before the store's cutoff, if it has one."""
+    return {date for date in dates if date < snapshot.receipt.notes.get(CUTOFF, "")}
 
 
 def retire_files(load: Load, names: DataFrame, file_dates: set[str]) -> FactChange:
     """Withdraw all facts that earlier loads took from files with these names.
 
-    Nothing is rewritten, so a correction costs the same however large its day is. The files
-    go on a short list that ``read_facts`` honours until compaction drops their facts.
+    Their day is not rewritten. The files go on a short list that ``read_facts`` honours until
+    compaction drops their facts, and what rollups need of those is kept for reports on the past.
 
     Args:
         load: The load that brings the replacements.
@@ -94,17 +124,32 @@ def retire_files(load: Load, names: DataFrame, file_dates: set[str]) -> FactChan
         return FactChange({}, set())
     earlier = load.before.read(FACT_FILES, file_dates)
     retired = load.append(RETIRED_FILES, earlier.join(names, ["feed", "source_file"], "left_semi"))
-    facts = {
-        feed: _join_files(load.read(FACTS[feed], retired.dates), feed, retired.read(), "left_semi")
-        for feed in FEEDS
-    }
-    return FactChange(facts, retired.dates)
+    if not retired.n_rows:
+        return FactChange({}, set())
+    in_force = {feed: read_facts(load.before, feed, retired.dates) for feed in FEEDS}
+    facts = {feed: _join_files(in_force[feed], feed, retired.read(), "left_semi") for feed in FEEDS}
+    kept = keep_superseded(load, facts).read()
+    return FactChange({feed: kept.where(f"feed = '{feed.name}'") for feed in FEEDS}, retired.dates)
+
 
+def keep_superseded(load: Load, facts: Mapping[Feed, DataFrame]) -> Written:
+    """Remember facts that a later delivery has replaced."""
+    return load.append(SUPERSEDED_FACTS, SUPERSEDED_FACTS.padded(stack_feeds(facts)))
 
-def read_facts(snapshot: Snapshot, feed: Feed, dates: Iterable[str] | None = None) -> DataFrame:
-    """The facts in force, of all dates or of some."""
+
+def read_facts(
+    snapshot: Snapshot,
+    feed: Feed,
+    dates: Iterable[str] | None = None,
+    hours: Collection[int] | None = None,
+) -> DataFrame:
+    """The facts in force: all, or those of some dates and hours as in ``Snapshot.read``."""
     dates = snapshot.dates(FACTS[feed]) if dates is None else set(dates)
-    facts = snapshot.read(FACTS[feed], dates)
+    return without_retired(snapshot, feed, snapshot.read(FACTS[feed], dates, hours), dates)
+
+
+def without_retired(snapshot: Snapshot, feed: Feed, facts: DataFrame, dates: set[str]) -> DataFrame:
+    """Stored facts of these dates, less those of retired files."""
     if dates.isdisjoint(snapshot.dates(RETIRED_FILES)):
         return facts
     return _join_files(facts, feed, snapshot.read(RETIRED_FILES, dates), "left_anti")
@@ -115,6 +160,23 @@ def _join_files(facts: DataFrame, feed: Feed, files: DataFrame, how: str) -> Dat
     return facts.join(of_feed, _LOADED_FILE, how).selectExpr(*FACTS[feed].schema)
 
 
+def extra_fields(snapshot: Snapshot) -> DataFrame:
+    """Each delivered fact and its ``encoding``, once per extra ``column_name`` or else once."""
+    facts = stack_feeds({feed: read_facts(snapshot, feed) for feed in FEEDS})
+    return facts.join(snapshot.read(LEDGER).select(*DELIVERY, "encoding"), DELIVERY).selectExpr(
+        "feed",
+        "delivery_id",
+        "line_no",
+        "datetime_key",
+        "ne_alias",
+        "slot",
+        "tid",
+        f"{per_feed(lambda feed: feed.level)} AS level_dbm",
+        "encoding",
+        "explode_outer(extras) AS (column_name, column_value)",
+    )
+
+
 def scan_table(store: Store, name: str, dates: Iterable[str] | None = None) -> DataFrame:
     """Read a fact table, a rollup, the ledger, the load report or a quarantine by its name."""
     if name not in CORE_TABLES:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hopgauge.feeds import FEEDS, Feed
+from hopgauge.functions import named
 from hopgauge.operators.cleaning import loaded_facts
 from hopgauge.operators.deliveries import (
     DELIVERY,
@@ -21,16 +24,26 @@ from hopgauge.operators.deliveries import (
     load_report,
     route_feed,
     scan_feed,
+    with_extras,
+    with_layout,
 )
-from hopgauge.plans.facts import BadInputError, append_facts, retire_files
+from hopgauge.operators.lookups import broadcast_if_small
+from hopgauge.plans.facts import BadInputError, append_facts, keep_superseded, retire_files
 from hopgauge.plans.merging import distinct_dates
 from hopgauge.plans.refresh import refresh_rollups
-from hopgauge.session import cached, checkpointed, materialized, run_together
-from hopgauge.sinks.staged_csv import staged_lines, with_csv_layout, write_staged_csv
-from hopgauge.sources.landing import read_landing
-from hopgauge.store import Load, Store, Written
+from hopgauge.session import cached, materialized, run_together
+from hopgauge.sinks.staged_csv import staged_lines, write_staged_csv
+from hopgauge.sinks.text_files import publish_drafts
+from hopgauge.sources.landing import list_deliveries, read_landing
+from hopgauge.sources.text_files import PIECE_BYTES, read_pieces
+from hopgauge.store import Load, Snapshot, Store, Written
+from hopgauge.store.scratch import OwnFolder, temporary_tables
 from hopgauge.store.tables import FILE_DATE, LEDGER, LOAD_REPORT, QUARANTINED_LINES
 
+DEFAULT_BATCH_FILES = 100_000
+
+_CSV_DRAFTS = "csv_drafts"
+
 # What the steps of a load need to know about a line.
 _LINE = (
     *DELIVERY,
@@ -41,6 +54,7 @@ _LINE = (
     "is_kept",
     "is_aligned",
     "outcome",
+    "extras",
     *KNOWN_COLUMNS,
 )
 
@@ -53,55 +67,89 @@ class IngestOptions:
         staged_folder: Where the cleaned CSV files go; without it none are written.
         feeds: The feeds to load. Files of others are left for a later run.
         strict: Fail the load on a rejected file or a bad line instead of setting it aside.
+        batch_files: About how many files one load takes.
+        piece_bytes: About how much of a file is read at a time.
     """
 
     staged_folder: str | None = None
     feeds: Sequence[Feed] = FEEDS
     strict: bool = False
+    batch_files: int = DEFAULT_BATCH_FILES
+    piece_bytes: int = PIECE_BYTES
 
 
 def backfill(
     store: Store, landing: str, options: IngestOptions = IngestOptions()
 ) -> dict[str, int]:
-    """Take in every file of a landing folder that the store has not seen; return row counts."""
-    with store.load() as load:
-        ingest(load, read_landing(store.spark, landing), options)
-    return load.receipt.counts
+    """Take in every file of a landing folder that the store has not seen; return row counts.
+
+    The folder is listed and compared with the ledger, and only new feed files are opened. Each
+    batch of them is a load of its own, so a run that stops goes on from there.
+    """
+    _publish_left_over_csv(store.snapshot())
+    counts = Counter({LEDGER.name: 0})
+    with temporary_tables(store.spark) as save_listing:
+        for batch in _unseen_batches(store, landing, options, save_listing):
+            with temporary_tables(store.spark) as save, store.load() as load:
+                ingest(load, read_pieces(batch, landing, save, options.piece_bytes), options)
+            counts.update(load.receipt.counts)
+    return dict(counts)
+
+
+def _unseen_batches(
+    store: Store, landing: str, options: IngestOptions, save: Callable[[DataFrame], DataFrame]
+) -> list[DataFrame]:
+    """Cut the new files by the date in their names, so that each batch refreshes few dates."""
+    unseen = save(list_deliveries(store.spark, landing, options.feeds))
+    if store.snapshot().dates(LEDGER):
+        known = store.read(LEDGER, distinct_dates(unseen, FILE_DATE))
+        unseen = save(unseen.join(known, DELIVERY, "left_anti"))
+    n_batches = math.ceil(unseen.count() / options.batch_files)
+    if n_batches <= 1:
+        return [unseen] * n_batches
+    ranges = unseen.repartitionByRange(n_batches, *named(date=FILE_DATE), "source_file")
+    numbered = save(ranges.selectExpr("*", "spark_partition_id() AS batch_no"))
+    return [numbered.where(f"batch_no = {number}") for number in range(n_batches)]
 
 
 def ingest(load: Load, deliveries: DataFrame, options: IngestOptions = IngestOptions()) -> None:
-    """Take in a batch of deliveries and refresh the rollups.
+    """Take in a batch of deliveries, whole or in pieces, and refresh the rollups.
 
     The outcome depends only on which deliveries the store has seen, not on their order or on
     how they were cut into batches. One that it has seen before is skipped.
     """
-    with cached(check_headers(route_feed(deliveries, *options.feeds))) as checked:
-        recorded = record_deliveries(load, checked)
-        if not recorded.n_rows:
-            return
-        entries = recorded.read()
-        fresh = with_csv_layout(checked).join(entries.select(*DELIVERY, "took_over"), DELIVERY)
-        lines = classify_lines(scan_feed(fresh), options.feeds).selectExpr(*_LINE)
-        with cached(lines) as classified:
-            # This write comes first because it fills the cache for those that run side by side.
-            write_quarantine(load, classified)
-            if options.strict:
-                _refuse_bad_input(entries, classified)
-            live_lines = classified.where("took_over")
-            run_together(
-                load.spark,
-                partial(_replace_facts, load, recorded, live_lines, options.feeds),
-                partial(write_load_report, load, entries, classified),
-                partial(_stage, load, fresh.where("took_over"), live_lines, options),
-            )
+    checked = check_headers(route_feed(deliveries, *options.feeds))
+    recorded = record_deliveries(load, checked)
+    if not recorded.n_rows:
+        return
+    entries = recorded.read()
+    standings = broadcast_if_small(entries.select(*DELIVERY, "took_over"), recorded.n_rows)
+    lines = with_extras(scan_feed(with_layout(checked).join(standings, DELIVERY)))
+    with cached(classify_lines(lines, options.feeds).selectExpr(*_LINE)) as classified:
+        # This write comes first because it fills the cache for those that run side by side.
+        write_quarantine(load, classified)
+        if options.strict:
+            _refuse_bad_input(entries, classified)
+        live = classified.where("took_over")
+        steps = [
+            partial(_replace_facts, load, recorded, _facts(live, options.feeds)),
+            partial(write_load_report, load, entries, classified),
+        ]
+        if options.staged_folder:
+            steps.append(partial(_stage, load, entries.where("took_over"), live, options))
+        if not entries.where("accepted AND NOT took_over").isEmpty():
+            overtaken = _facts(classified.where("NOT took_over"), options.feeds)
+            steps.append(partial(keep_superseded, load, overtaken))
+        run_together(load.spark, *steps)
 
 
 def record_deliveries(load: Load, checked: DataFrame) -> Written:
     """Enter unseen deliveries in the ledger. Those now in force are marked ``took_over``."""
-    known = load.read(LEDGER, distinct_dates(checked, FILE_DATE)).drop("took_over")
-    unseen = ledger_entries(checked).join(known, DELIVERY, "left_anti")
-    live = live_deliveries(known.unionByName(unseen)).selectExpr("*", "true AS took_over")
-    return load.append(LEDGER, unseen.join(live, DELIVERY, "left").fillna({"took_over": False}))
+    dates = distinct_dates(checked, FILE_DATE) if load.dates(LEDGER) else ()
+    known = load.read(LEDGER, dates).drop("took_over")
+    with cached(ledger_entries(checked).join(known, DELIVERY, "left_anti")) as unseen:
+        live = live_deliveries(known.unionByName(unseen)).selectExpr("*", "true AS took_over")
+        return load.append(LEDGER, unseen.join(live, DELIVERY, "left").fillna({"took_over": False}))
 
 
 def write_quarantine(load: Load, classified: DataFrame) -> Written:
@@ -114,12 +162,13 @@ def write_load_report(load: Load, entries: DataFrame, classified: DataFrame) ->
     return load.append(LOAD_REPORT, load_report(entries, classified))
 
 
-def _replace_facts(load: Load, recorded: Written, live: DataFrame, feeds: Sequence[Feed]) -> None:
+def _facts(lines: DataFrame, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
+    kept = ("delivery_id", "line_no", "extras")
+    return {feed: loaded_facts(lines.where(f"feed = '{feed.name}'"), feed, *kept) for feed in feeds}
+
+
+def _replace_facts(load: Load, recorded: Written, facts: dict[Feed, DataFrame]) -> None:
     """Let the deliveries that took over supply the facts of their names, and tell the rollups."""
-    facts = {
-        feed: loaded_facts(live.where(f"feed = '{feed.name}'"), feed, "delivery_id", "line_no")
-        for feed in feeds
-    }
     added, retired = run_together(
         load.spark,
         partial(append_facts, load, facts),
@@ -129,9 +178,19 @@ def _replace_facts(load: Load, recorded: Written, live: DataFrame, feeds: Sequen
 
 
 def _stage(load: Load, live: DataFrame, lines: DataFrame, options: IngestOptions) -> None:
-    if options.staged_folder:
-        n_files = write_staged_csv(staged_lines(live, lines, options.feeds), options.staged_folder)
-        load.tally({"staged_files": n_files})
+    """Write the CSV files to a hidden folder, from which they move once the load has finished."""
+    _publish_left_over_csv(load.before)
+    drafts = OwnFolder(load.spark, options.staged_folder, ".drafts")
+    n_files = write_staged_csv(staged_lines(with_layout(live), lines, options.feeds), drafts.url)
+    load.tally({"staged_files": n_files})
+    load.receipt.notes[_CSV_DRAFTS] = drafts.url
+    load.afterwards += [partial(publish_drafts, load.spark, drafts.url), drafts.remove]
+
+
+def _publish_left_over_csv(snapshot: Snapshot) -> None:
+    """Finish the work of a run that stopped between its receipt and its last CSV file."""
+    if drafts := snapshot.receipt.notes.get(_CSV_DRAFTS):
+        publish_drafts(snapshot.spark, drafts)
 
 
 def _refuse_bad_input(entries: DataFrame, classified: DataFrame) -> None:
@@ -145,9 +204,8 @@ def convert_files(
     spark: SparkSession, landing: str, staged_folder: str, feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
     """Write the staged CSV of each name's delivery in force, without a store; return the lines."""
-    routed = route_feed(read_landing(spark, landing), *feeds)
-    with cached(check_headers(routed)) as checked:
-        live = with_csv_layout(checked).join(materialized(live_deliveries(checked)), DELIVERY)
-        lines = checkpointed(staged_lines(live, scan_feed(live), feeds))
+    checked = check_headers(route_feed(read_landing(spark, landing, feeds), *feeds))
+    live = with_layout(checked).join(materialized(live_deliveries(checked)), DELIVERY)
+    lines = materialized(staged_lines(live.where("piece_no = 0"), scan_feed(live), feeds))
     write_staged_csv(lines, staged_folder)
     return lines

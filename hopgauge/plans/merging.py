@@ -17,6 +17,11 @@ def distinct_dates(rows: DataFrame, time: str) -> set[str]:
     return set(dates.first()[0])
 
 
+def distinct_hours(rows: DataFrame, time: str) -> list[int]:
+    """The hour numbers of the SQL expression ``time``, of which a partition has 24."""
+    return rows.selectExpr(f"collect_set({clock.hour_number(time)})").first()[0]
+
+
 def merge_by_date(
     load: Load, table: Table, fresh: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> Written:

@@ -3,22 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 
-from hopgauge.feeds import RADIO, RF, Feed
+from hopgauge.feeds import FEEDS, RADIO, RF, Feed
 from hopgauge.functions import clock, named
 from hopgauge.operators.lookups import narrow_down
 from hopgauge.operators.pairing import at_known_points, paired_peaks
-from hopgauge.operators.rollups import check_grain, rollup_daily, rollup_hourly, stack_grains
-from hopgauge.plans.facts import FactChange, load_facts, read_facts
+from hopgauge.operators.rollups import (
+    check_grain,
+    in_buckets,
+    rollup_daily,
+    rollup_hourly,
+    stack_grains,
+)
+from hopgauge.plans.facts import FactChange, expired_dates, load_facts, read_facts
 from hopgauge.session import checkpointed
 from hopgauge.store import Load, Snapshot, Store, Written
 from hopgauge.store.tables import FACTS, ROLLUPS
 
 _HOUR = clock.floor_time("datetime_key", clock.HOUR)
-_ELEMENT_HOUR = ["datetime_key", "ne_alias"]
+_ELEMENT_BUCKET = ["datetime_key", "ne_alias"]
+
+
+@dataclass(frozen=True)
+class Touched:
+    """The ``n_rows`` distinct hours and elements of some facts, and those ``hours`` by number."""
+
+    rows: DataFrame
+    n_rows: int
+    hours: list[int]
+
+    @classmethod
+    def by(cls, facts: Iterable[DataFrame]) -> Touched:
+        """Find and save what these facts touch."""
+        key = (f"{_HOUR} AS datetime_key", "ne_alias")
+        parts = (at_known_points(part).selectExpr(*key) for part in facts)
+        hours = f"array_join(collect_set(string({clock.hour_number('datetime_key')})), ' ')"
+        seen = Observation()
+        rows = reduce(DataFrame.union, parts).distinct()
+        rows = checkpointed(rows.observe(seen, *named(n_rows="count(*)", hours=hours)))
+        return cls(rows, seen.get["n_rows"], [int(hour) for hour in seen.get["hours"].split()])
+
+    def revised_hours(self, stored: DataFrame, facts: Mapping[Feed, DataFrame]) -> DataFrame:
+        """The ``stored`` hourly rows, with the touched ones built anew from ``facts``."""
+        keys = [_HOUR, "ne_alias"]
+        rf, radio = (narrow_down(facts[feed], self.rows, self.n_rows, keys) for feed in (RF, RADIO))
+        revised = rollup_hourly(paired_peaks(rf, radio)).join(self.rows, _ELEMENT_BUCKET, "semi")
+        return stored.join(self.rows, _ELEMENT_BUCKET, "left_anti").unionByName(revised)
+
+
+def revised_days(stored: DataFrame, old_hours: DataFrame, new_hours: DataFrame) -> DataFrame:
+    """The daily rows of ``new_hours``, and the ``stored`` ones that never had hourly rows."""
+    with_hours = in_buckets(old_hours.unionByName(new_hours), "day").select(*_ELEMENT_BUCKET)
+    migrated = stored.join(with_hours.distinct(), _ELEMENT_BUCKET, "left_anti")
+    return migrated.unionByName(rollup_daily(new_hours))
 
 
 def stored_peaks(snapshot: Snapshot, dates: Iterable[str] | None = None) -> DataFrame:
@@ -35,8 +76,9 @@ def write_rollup(
 
 def write_rollups(load: Load, hourly: DataFrame, dates: set[str] | None = None) -> None:
     """Store the hours, then take the days from the hours instead of pairing a second time."""
+    old_hours, old_days = (load.read(ROLLUPS[grain], dates) for grain in ("hour", "day"))
     written = write_rollup(load, hourly, "hour", dates)
-    write_rollup(load, rollup_daily(written.read()), "day", dates)
+    write_rollup(load, revised_days(old_days, old_hours, written.read()), "day", dates)
 
 
 def read_rollups(snapshot: Snapshot) -> DataFrame:
@@ -45,14 +87,15 @@ def read_rollups(snapshot: Snapshot) -> DataFrame:
 
 
 def rebuild_rollups(load: Load, dates: set[str]) -> None:
-    """Build both rollups of some dates anew from the facts."""
+    """Build both rollups of some dates anew from the facts. Expired dates stay as they are."""
+    dates = dates - expired_dates(load, dates)
     write_rollups(load, rollup_hourly(stored_peaks(load, dates)), dates)
 
 
 def refresh_rollups(load: Load, *changes: FactChange) -> None:
     """Bring both rollups up to date after facts were added or retired, however old they are.
 
-    Only the touched dates are read, and on them only the touched hours of the touched elements
+    Only the facts of the touched hours are read, and of them only those of the touched elements
     are paired again. So the cost follows the change and not the length of history. Rows left
     without a pair disappear.
     """
@@ -63,27 +106,9 @@ def refresh_rollups(load: Load, *changes: FactChange) -> None:
     if dates.isdisjoint(load.dates(ROLLUPS["hour"])):
         rebuild_rollups(load, dates)
         return
-
-    touched, n_touched = _touched_hours(changes)
-    rf, radio = (
-        narrow_down(read_facts(load, feed, dates), touched, n_touched, [_HOUR, "ne_alias"])
-        for feed in (RF, RADIO)
-    )
-    revised = rollup_hourly(paired_peaks(rf, radio)).join(touched, _ELEMENT_HOUR, "left_semi")
-    untouched = load.read(ROLLUPS["hour"], dates).join(touched, _ELEMENT_HOUR, "left_anti")
-    write_rollups(load, untouched.unionByName(revised), dates)
-
-
-def _touched_hours(changes: Iterable[FactChange]) -> tuple[DataFrame, int]:
-    """The distinct hours and elements of the changed facts, and how many they are."""
-    hours = (
-        at_known_points(facts).selectExpr(f"{_HOUR} AS datetime_key", "ne_alias")
-        for change in changes
-        for facts in change.facts.values()
-    )
-    size = Observation()
-    touched = reduce(DataFrame.union, hours).distinct().observe(size, *named(n_rows="count(*)"))
-    return checkpointed(touched), size.get["n_rows"]
+    touched = Touched.by(facts for change in changes for facts in change.facts.values())
+    facts = {feed: read_facts(load, feed, dates, touched.hours) for feed in FEEDS}
+    write_rollups(load, touched.revised_hours(load.read(ROLLUPS["hour"], dates), facts), dates)
 
 
 def add_feed_rows(

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hopgauge.operators.reports import report
+from hopgauge.functions import clock, literals
+from hopgauge.operators.reports import dimension_column, report
 from hopgauge.operators.rollups import check_grain
+from hopgauge.plans.history import rollup_as_of
 from hopgauge.session import run_together
-from hopgauge.sinks.json_reports import write_json_report
-from hopgauge.store import Snapshot
+from hopgauge.sinks.json_reports import read_json_report, write_json_report
+from hopgauge.store import Snapshot, Store
 from hopgauge.store.tables import ROLLUPS
 
 REPORTS = {
@@ -21,22 +24,41 @@ REPORTS = {
     "report_daily_by_type": ("day", "NeType"),
 }
 
-_ROLLUP_ROWS_PER_PART = 2_000_000
-
 
 def stored_report(
-    snapshot: Snapshot, grain: str, by: str, dates: Iterable[str] | None = None
+    snapshot: Snapshot,
+    grain: str,
+    by: str,
+    dates: Collection[str] | None = None,
+    moment: datetime | None = None,
 ) -> DataFrame:
-    """Report the stored ``hour`` or ``day`` rollup by ``NeAlias`` or ``NeType``."""
-    return report(snapshot.read(ROLLUPS[check_grain(grain)], dates), by)
+    """Report the ``hour`` or ``day`` rollup by ``NeAlias`` or ``NeType``, now or as of a moment."""
+    dimension_column(by)
+    if moment is None:
+        return report(snapshot.read(ROLLUPS[check_grain(grain)], dates), by)
+    rollup = rollup_as_of(snapshot, grain, moment)
+    if dates is not None:
+        date = f"string({clock.date_of('datetime_key')})"
+        rollup = rollup.where(f"array_contains(array({literals(dates)}), {date})")
+    return report(rollup, by)
 
 
-def export_reports(snapshot: Snapshot, folder: str) -> None:
-    """Write all four reports as JSON lines, one subfolder each."""
+def export_reports(
+    snapshot: Snapshot, folder: str, names: Iterable[str] = REPORTS, moment: datetime | None = None
+) -> None:
+    """Write all four reports, or those named, as JSON lines in one subfolder each."""
 
     def export(name: str) -> None:
-        grain, by = REPORTS[name]
-        n_parts = snapshot.read(ROLLUPS[grain]).count() // _ROLLUP_ROWS_PER_PART + 1
-        write_json_report(stored_report(snapshot, grain, by), folder, name, n_parts)
+        write_json_report(stored_report(snapshot, *REPORTS[name], moment=moment), folder, name)
+
+    run_together(snapshot.spark, *(partial(export, name) for name in names))
 
-    run_together(snapshot.spark, *(partial(export, name) for name in REPORTS))
+
+def answer_request(
+    store: Store, folder: str, grain: str, by: str, moment: datetime | None = None
+) -> DataFrame:
+    """Export one whole report, now or as of a ``moment``, and read its records back."""
+    records = stored_report(store.snapshot(), grain, by, moment=moment)
+    name = next(name for name, shape in REPORTS.items() if shape == (grain, by))
+    write_json_report(records, folder, name)
+    return read_json_report(store.spark, folder, name)

@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hopgauge.feeds import FEEDS, RADIO, RF, Feed, per_feed
-from hopgauge.functions import clock, named
+from hopgauge.functions import files, named
 from hopgauge.operators import cleaning
 from hopgauge.operators.readings import EVENT_DATE, stack_feeds
 from hopgauge.plans.compaction import compact_store, fact_layout
 from hopgauge.plans.facts import append_facts, load_facts, read_facts, scan_table
+from hopgauge.plans.history import version_log
 from hopgauge.plans.ingest import IngestOptions, backfill
 from hopgauge.plans.latest_readings import read_latest_readings, upsert_readings
-from hopgauge.plans.merging import distinct_dates
 from hopgauge.queries import inputs
 from hopgauge.session import scratch_folder
-from hopgauge.sources.replay import arrival_waves, restore_files
+from hopgauge.sources.replay import (
+    arrival_waves,
+    facts_by_arrival_date,
+    restore_files,
+    version_waves,
+)
 from hopgauge.sources.tables import read_feed, read_landing_files
-from hopgauge.store import Snapshot, Store
+from hopgauge.store import Snapshot
 from hopgauge.store.tables import FACTS
-from hopgauge.streaming.drills import stop_midway
+from hopgauge.streaming.drills import replay_with_one_stop
 from hopgauge.streaming.landing import watch_landing
 
 _ADDRESS = "coalesce(object_address, '') AS object_address"
@@ -87,17 +93,8 @@ def _ingest(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
 def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     """Break a stream of files off inside a batch, restart it, and count the facts per file."""
-    store, landing = inputs.new_store(spark), scratch_folder(spark, "landing")
-    archive = read_landing_files(spark, folder)
-    first_wave, second_wave, third_wave = arrival_waves([archive], 3)
-
-    restore_files(archive.where(first_wave), landing)
-    watch_landing(store, landing, continuous=False).awaitTermination()
-    restore_files(archive.where(second_wave), landing)
-    stop_midway(store, lambda failing: watch_landing(failing, landing, continuous=False))
-    restore_files(archive.where(third_wave), landing)
-    watch_landing(store, landing, continuous=False).awaitTermination()
-
+    store = inputs.new_store(spark)
+    replay_with_one_stop(store, read_landing_files(spark, folder), scratch_folder(spark, "landing"))
     return (
         _all_facts(store.snapshot())
         .groupBy("feed", "source_file", "event_date", "delivery_id")
@@ -105,11 +102,23 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reload_overwritten_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch a flat folder whose files are written anew, and log what each version changed."""
+    store, landing = inputs.new_store(spark), scratch_folder(spark, "landing")
+    options = IngestOptions(staged_folder=scratch_folder(spark, "staged"))
+    for wave in version_waves(read_landing_files(spark, folder)):
+        restore_files(wave, landing, stamped=False)
+        watch_landing(store, landing, options, continuous=False).awaitTermination()
+    name = F.expr(files.unescape_name("source_file"))
+    return version_log(store.snapshot()).withColumn("source_file", name)
+
+
 def compact_fact_store(spark: SparkSession, folder: str) -> DataFrame:
     """Load the facts day by day as they arrived, compact them, and compare the two layouts."""
-    store, raw = inputs.new_store(spark), inputs.raw_feeds(spark, folder)
-    for day in sorted(distinct_dates(stack_feeds(raw), "arrived_at")):
-        _load_arrivals(store, raw, day)
+    store = inputs.new_store(spark)
+    for facts in facts_by_arrival_date(inputs.raw_feeds(spark, folder)):
+        with store.load() as load:
+            append_facts(load, facts)
     before = store.snapshot()
     compact_store(store)
     after = store.snapshot()
@@ -133,13 +142,6 @@ def compact_fact_store(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _load_arrivals(store: Store, raw: dict[Feed, DataFrame], day: str) -> None:
-    midnight = f"TIMESTAMP_NTZ '{day}'"
-    on_day = f"arrived_at >= {midnight} AND arrived_at < {clock.add_seconds(midnight, clock.DAY)}"
-    with store.load() as load:
-        append_facts(load, {feed: cleaning.to_facts(raw[feed].where(on_day), feed) for feed in raw})
-
-
 def _all_facts(snapshot: Snapshot) -> DataFrame:
     facts = stack_feeds({feed: read_facts(snapshot, feed) for feed in FEEDS})
     return facts.selectExpr("*", EVENT_DATE, f"{per_feed(lambda feed: feed.level)} AS level")
@@ -148,6 +150,6 @@ def _all_facts(snapshot: Snapshot) -> DataFrame:
 def upsert_latest_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the radio rows, load by load, into one current version of each reading."""
     store, radio = inputs.new_store(spark), read_feed(spark, folder, RADIO)
-    for number, wave in enumerate(arrival_waves([radio], 2)):
+    for number, wave in enumerate(arrival_waves([radio], "line_id", 2)):
         upsert_readings(store, radio.where(wave), f"wave {number}")
     return read_latest_readings(store)

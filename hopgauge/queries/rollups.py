@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,15 +20,28 @@ from hopgauge.plans.refresh import (
     write_rollup,
     write_rollups,
 )
-from hopgauge.plans.reporting import REPORTS, export_reports, stored_report
+from hopgauge.plans.repair import replay_quarantine
+from hopgauge.plans.reporting import REPORTS, answer_request, export_reports, stored_report
+from hopgauge.plans.retention import expire_facts, retention_report
 from hopgauge.queries import inputs
-from hopgauge.session import scratch_folder
+from hopgauge.session import run_together, scratch_folder
 from hopgauge.sinks.json_reports import read_json_report
 from hopgauge.sources.replay import arrival_waves, restore_files
 from hopgauge.sources.tables import read_landing_files, read_legacy_hourly
-from hopgauge.store.tables import ROLLUPS
+from hopgauge.store import Store
+from hopgauge.store.tables import ROLLUP_SCHEMA, ROLLUPS
 from hopgauge.streaming.landing import watch_landing
 
+_EARLY_MORNING = datetime(2024, 3, 12, 2)
+_REQUESTS = (
+    ("hour", "NeAlias", _EARLY_MORNING),
+    ("day", "NeType", _EARLY_MORNING),
+    ("hour", "NeType", None),
+    ("day", "NeAlias", None),
+)
+_RETENTION_CUTOFF = date(2024, 3, 10)
+_IS_LATE = f"arrived_at >= {clock.time_literal(inputs.LAST_DAY)}"
+
 
 def join_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Set the receive level beside the input power of the same port and instant."""
@@ -93,6 +107,20 @@ def export_reports_json(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, (read_json_report(spark, exports, name) for name in REPORTS))
 
 
+def answer_report_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all files, and answer two requests for a report as it once stood and two for today's."""
+    store = inputs.new_store(spark)
+    with store.load() as load:
+        ingest(load, read_landing_files(spark, folder))
+
+    def answer(number: int) -> DataFrame:
+        records = answer_request(store, scratch_folder(spark, "answer"), *_REQUESTS[number])
+        return records.selectExpr(f"{number + 1} AS request_no", *ROLLUP_SCHEMA)
+
+    steps = (partial(answer, number) for number in range(len(_REQUESTS)))
+    return reduce(DataFrame.union, run_together(spark, *steps))
+
+
 def backfill_landing_to_rollups(spark: SparkSession, folder: str) -> DataFrame:
     """Take a whole landing folder to staged CSV, facts and both rollups in one run."""
     store = inputs.new_store(spark)
@@ -106,7 +134,7 @@ def watch_landing_to_rollups(spark: SparkSession, folder: str) -> DataFrame:
     store, landing = inputs.new_store(spark), scratch_folder(spark, "landing")
     options = IngestOptions(staged_folder=scratch_folder(spark, "staged"))
     archive = read_landing_files(spark, folder)
-    for wave in arrival_waves([archive]):
+    for wave in arrival_waves([archive], "delivery_id"):
         restore_files(archive.where(wave), landing)
         watch_landing(store, landing, options, continuous=False).awaitTermination()
     return read_rollups(store.snapshot())
@@ -124,15 +152,35 @@ def merge_landing_into_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_rollups_for_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Add the last day's arrivals to a filled store, and list the rollup rows that they change."""
-    store, raw = inputs.new_store(spark), inputs.raw_feeds(spark, folder)
-    is_late = f"arrived_at >= {clock.time_literal(inputs.LAST_DAY)}"
-    add_feed_rows(store, {feed: raw[feed].where(f"NOT {is_late}") for feed in raw}, "earlier rows")
+    store = inputs.new_store(spark)
+    _add_rows(store, folder, f"NOT {_IS_LATE}")
     before = read_rollups(store.snapshot())
-    add_feed_rows(store, {feed: raw[feed].where(is_late) for feed in raw}, "later rows")
+    _add_rows(store, folder, _IS_LATE)
     changes = rollups.compare_rollups(before, read_rollups(store.snapshot()))
     return changes.where("change_kind <> 'same'")
 
 
+def expire_old_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Expire old facts between two loads, and show that their rollups outlive them unchanged."""
+    store = inputs.new_store(spark)
+    _add_rows(store, folder, f"NOT {_IS_LATE}")
+    expire_facts(store, _RETENTION_CUTOFF)
+    _add_rows(store, folder, _IS_LATE)
+    return retention_report(store.snapshot())
+
+
+def _add_rows(store: Store, folder: str, condition: str) -> None:
+    raw = inputs.raw_feeds(store.spark, folder)
+    add_feed_rows(store, {feed: rows.where(condition) for feed, rows in raw.items()}, condition)
+
+
+def replay_quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the quarantined rows whose time or level is only spelled another way."""
+    store = inputs.new_store(spark)
+    add_feed_rows(store, inputs.raw_feeds(spark, folder), "feed tables")
+    return replay_quarantine(store)
+
+
 def report_from_legacy_table(spark: SparkSession, folder: str) -> DataFrame:
     """Give both hourly reports as the previous system did, flaws included, for comparison."""
     legacy = read_legacy_hourly(spark, folder)

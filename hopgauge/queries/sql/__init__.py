@@ -20,6 +20,11 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """The file of this name as one SELECT over the input tables, with the views that it needs."""
+    return with_views((_FOLDER / f"{name}.sql").read_text("utf-8"))
+
+
+def with_views(select: str) -> str:
+    """Put the shared views that a SELECT builds on in front of it."""
     shared = {path.stem: path.read_text("utf-8") for path in _FOLDER.glob("shared/*.sql")}
     views: dict[str, str] = {}
 
@@ -29,5 +34,5 @@ def statement(name: str) -> str:
                 add(source, shared[source])
         views[view] = f"{view} AS (\n{textwrap.indent(sql, '  ')})"
 
-    add("result", (_FOLDER / f"{name}.sql").read_text("utf-8"))
+    add("result", select)
     return "WITH " + ",\n".join(views.values()) + "\nSELECT * FROM result"

@@ -22,6 +22,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # By default Spark lists the folders of a table with one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # A load has only a few dates per task, so their files can be open at once without a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Together these let every batch of a stream reuse the code generated for the one before.
@@ -66,13 +69,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a table in the shared folder and read it back.
+def materialized(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` to a table in a new ``folder``, by default a shared one, and read it back.
 
     Unlike a checkpoint, the table tells Spark its true size. Loops need that, because size
     estimates multiply with every join.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
+    folder = folder or scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -1,4 +1,8 @@
-"""Reports as JSON lines, for dashboards and other services."""
+"""Reports as JSON lines, for dashboards and other services.
+
+Each export of a report is a new folder ``<report>/export-<number>``. The highest number with a
+``_SUCCESS`` file is in force, so it replaces the one before at a stroke, and nothing is deleted.
+"""
 
 from __future__ import annotations
 
@@ -8,42 +12,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopgauge.feeds import HEADER_NAMES
-from hopgauge.sinks.text_files import write_text_files
 from hopgauge.sources.tables import to_ddl
 from hopgauge.store.folders import Folder
 from hopgauge.store.tables import ROLLUP_SCHEMA
 
-_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss", "ignoreNullFields": "false"}
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss", "ignoreNullFields": "false"}
+
 _RECORD_SCHEMA = {HEADER_NAMES[column]: kind for column, kind in ROLLUP_SCHEMA.items()}
-_PART_NAME = re.compile(r"part-(\d{5})\.json")
+_EXPORT_NAME = re.compile(r"export-(\d{9})")
 
 
-def write_json_report(records: DataFrame, folder: str, report_name: str, n_parts: int = 1) -> None:
-    """Write one report as ``<folder>/<report_name>/part-<number>.json``. Nulls are written too.
+def with_json_keys(records: DataFrame) -> DataFrame:
+    """Name the six fields of report records as JSON spells them."""
+    return records.select(*ROLLUP_SCHEMA).toDF(*_RECORD_SCHEMA)
 
-    It writes over every part of an earlier export, with nothing if need be, so no old record
-    survives. It deletes no file, and leaves alone whatever else is in the folder.
-    """
-    spark = records.sparkSession
-    earlier = map(_PART_NAME.fullmatch, Folder(spark, folder).names_in(report_name))
-    n_parts = max([n_parts, *(int(part[1]) + 1 for part in earlier if part)])
 
-    keyed = ", ".join(f"{column} AS {HEADER_NAMES[column]}" for column in ROLLUP_SCHEMA)
-    lines = records.select(F.to_json(F.expr(f"struct({keyed})"), _OPTIONS).alias("record"))
-    pieces = (
-        lines.selectExpr(f"pmod(xxhash64(record), {n_parts}) AS part", "record || '\n' AS text")
-        .union(spark.range(n_parts, numPartitions=1).selectExpr("id", "''"))
-        .selectExpr("format_string('part-%05d.json', part) AS file_name", "text")
-    )
-    write_text_files(pieces, f"{folder}/{report_name}")
+def write_json_report(records: DataFrame, folder: str, report_name: str) -> str:
+    """Export one report in place of its last export, nulls included; return the new folder."""
+    report = Folder(records.sparkSession, f"{folder}/{report_name}")
+    export = f"{report.url}/{_name(max(_numbers(report), default=0) + 1)}"
+    with_json_keys(records).write.options(**JSON_OPTIONS).json(export)
+    return export
 
 
 def read_json_report(spark: SparkSession, folder: str, report_name: str) -> DataFrame:
-    """Read one exported report back: its name, the parsed values and the ``json_text``."""
-    lines = spark.read.text(f"{folder}/{report_name}", pathGlobFilter="part-*.json")
-    parsed = lines.withColumn("record", F.from_json("value", to_ddl(_RECORD_SCHEMA), _OPTIONS))
+    """Read the export in force back: the report's name, the parsed values and the ``json_text``."""
+    report = Folder(spark, f"{folder}/{report_name}")
+    newest_first = map(_name, sorted(_numbers(report), reverse=True))
+    export = next((name for name in newest_first if report.exists(f"{name}/_SUCCESS")), None)
+    if export is None:
+        raise FileNotFoundError(f"there is no finished export in {report.url}")
+    lines = spark.read.text(f"{report.pattern}/{export}")
+    parsed = lines.withColumn("record", F.from_json("value", to_ddl(_RECORD_SCHEMA), JSON_OPTIONS))
     return parsed.selectExpr(
         f"'{report_name}' AS report_name",
         *(f"record.{HEADER_NAMES[column]} AS {column}" for column in ROLLUP_SCHEMA),
         "value AS json_text",
     )
+
+
+def _numbers(report: Folder) -> list[int]:
+    return [int(found[1]) for found in map(_EXPORT_NAME.fullmatch, report.names_in("")) if found]
+
+
+def _name(number: int) -> str:
+    return f"export-{number:09d}"

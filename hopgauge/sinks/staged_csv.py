@@ -8,24 +8,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from hopgauge.feeds import RADIO, Feed, per_feed
-from hopgauge.functions import fields, files
+from hopgauge.functions import files
 from hopgauge.operators.cleaning import clean_radio, clean_rf
 from hopgauge.operators.deliveries import header_names
+from hopgauge.operators.ordered import with_preceding
+from hopgauge.session import materialized
 from hopgauge.sinks.text_files import write_text_files
-from hopgauge.sources.landing import read_whole_files
+from hopgauge.sources.text_files import list_files, read_pieces
 
 CSV_EXTENSION = ".csv"
 
 _KEYS = ("network_sid", "datetime_key")
 _LINE_ORDER = ["line_no", "slot_no"]
-
-
-def with_csv_layout(checked: DataFrame) -> DataFrame:
-    """Add ``is_kept``, which tells for each column of a delivery whether its CSV has it."""
-    dropped = per_feed(lambda feed: header_names(feed.dropped).lower())
-    names = f"split({fields.ascii_lower('header_line')}, ',')"
-    is_kept = f"transform({names}, name -> NOT array_contains({dropped}, name))"
-    return checked.selectExpr("*", f"{is_kept} AS is_kept")
+_LINES_PER_BLOCK = 100_000
 
 
 def staged_lines(live: DataFrame, lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -35,7 +30,7 @@ def staged_lines(live: DataFrame, lines: DataFrame, feeds: Sequence[Feed]) -> Da
     dropped ones, then the decoded address. Values stay verbatim: unquoted and unchecked.
 
     Args:
-        live: The deliveries, after ``with_csv_layout``.
+        live: The deliveries, after ``with_layout``.
         lines: Their scanned lines.
         feeds: The feeds that they belong to.
     """
@@ -70,16 +65,24 @@ def write_staged_csv(lines: DataFrame, folder: str) -> int:
 
 def read_staged_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read staged files back as ``csv_name``, ``csv_line_no`` from 1, and ``csv_line``."""
-    lines = read_whole_files(spark, folder, CSV_EXTENSION).selectExpr(
-        f"{files.unescape_name('file_name')} AS csv_name",
-        "posexplode(split(file_text, '\n')) AS (index, csv_line)",
-    )
-    return lines.where("csv_line <> ''").selectExpr(
-        "csv_name", "index + 1 AS csv_line_no", "csv_line"
+    name = files.unescape_name(files.unfolded("path"))
+    listed = list_files(spark, folder).selectExpr("*", f"{name} AS csv_name")
+    listed = materialized(listed.where(f"endswith(csv_name, '{CSV_EXTENSION}')"))
+    return (
+        read_pieces(listed, folder)
+        .selectExpr("*", "posexplode(split(file_text, '\n')) AS (index, csv_line)")
+        .where("csv_line <> '' AND (index > 0 OR piece_no = 0)")
+        .selectExpr("csv_name", "line_offset + index + 1 AS csv_line_no", "csv_line")
     )
 
 
 def source_line_numbers(lines: DataFrame) -> DataFrame:
     """For each ``csv_name`` and ``csv_line_no``, the ``line_no`` in the delivered file."""
-    in_file = f"PARTITION BY csv_name ORDER BY {', '.join(_LINE_ORDER)}"
-    return lines.selectExpr("csv_name", f"row_number() OVER ({in_file}) AS csv_line_no", "line_no")
+    numbered = with_preceding(
+        lines.select("csv_name", *_LINE_ORDER),
+        ["csv_name"],
+        _LINE_ORDER,
+        block=f"line_no DIV {_LINES_PER_BLOCK}",
+        aggregates={"n_above": ("sum", "1L")},
+    )
+    return numbered.selectExpr("csv_name", "coalesce(n_above, 0) + 1 AS csv_line_no", "line_no")

@@ -8,58 +8,87 @@ from __future__ import annotations
 
 import itertools
 import operator
+import os
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 
+from hopgauge.sources.text_files import list_files
 from hopgauge.store.folders import Folder
 
-_BUFFER_BYTES = 64 * 1024
-
 
 def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> int:
     """Write the ``text`` of all rows with the same ``file_name`` to that file, and count files.
 
     A file appears whole, and takes the place of one with the same name. So a task that runs
-    twice does no harm. Rows stream through, and no file has to fit into memory.
+    twice does no harm. Arrow buffers go straight to the file, which need not fit into memory.
 
     Args:
         pieces: Rows with ``file_name`` and ``text``. Names that come from the data must have
-            passed ``functions.files.escape_name``.
+            passed ``functions.files.escape_name``. With a ``modified_second`` since 1970, local
+            files get that modification time.
         folder: Where the files go; the names may add subfolders.
         order: The columns that order the pieces of a file.
     """
     destination = Folder(pieces.sparkSession, folder)
     destination.create()
-    arrow_url = quote(re.sub(r"\As3[an]:", "s3:", destination.url), safe=":/@")
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(arrow_url)
-        rows = itertools.chain.from_iterable(
-            zip(batch["file_name"].to_pylist(), batch["content"].to_pylist()) for batch in batches
-        )
-        n_files = 0
-        for name, file_rows in itertools.groupby(rows, operator.itemgetter(0)):
-            target = f"{root}/{name}"
-            draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.draft"
-            system.create_dir(posixpath.dirname(target))
-            with system.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
-                for _, content in file_rows:
-                    stream.write(content)
-            system.move(draft, target)
-            n_files += 1
-        yield pa.record_batch({"n_files": [n_files]})
-
+    modified = "modified_second" if "modified_second" in pieces.columns else "bigint(NULL)"
     per_task = (
         pieces.repartition("file_name")
         .sortWithinPartitions("file_name", *order)
-        .selectExpr("file_name", "CAST(text AS BINARY) AS content")
-        .mapInArrow(write, "n_files bigint")
+        .selectExpr("file_name", f"{modified} AS modified", "CAST(text AS BINARY) AS content")
+        .mapInArrow(partial(_write, url=destination.arrow_url), "n_files bigint")
     )
     return per_task.selectExpr("coalesce(sum(n_files), 0)").first()[0]
+
+
+def publish_drafts(spark: SparkSession, drafts: str) -> None:
+    """Move the files of a folder into its parent, over their namesakes. It can be repeated."""
+    source = Folder(spark, drafts)
+    if source.exists(""):
+        move = partial(_move_up, url=source.arrow_url)
+        list_files(spark, drafts).select("path").mapInArrow(move, "path string").count()
+
+
+def _write(batches: Iterator[pa.RecordBatch], url: str) -> Iterator[pa.RecordBatch]:
+    system, root = FileSystem.from_uri(url)
+    n_files = 0
+    for (name, modified), runs in itertools.groupby(_runs(batches), operator.itemgetter(0, 1)):
+        target = f"{root}/{name}"
+        draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.draft"
+        system.create_dir(posixpath.dirname(target))
+        with system.open_output_stream(draft) as stream:
+            stream.writelines(content for *_, content in runs)
+        if modified is not None and system.type_name == "local":
+            os.utime(draft, (modified, modified))
+        system.move(draft, target)
+        n_files += 1
+    yield pa.record_batch({"n_files": [n_files]})
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int | None, pa.Buffer]]:
+    """Each file's name, time and share of a batch, whose texts already lie end to end."""
+    for names, times, texts in (batch.columns for batch in batches):
+        _, offsets, data = texts.cast(pa.large_binary()).buffers()
+        bounds = np.frombuffer(offsets, np.int64)
+        ends = pc.run_end_encode(names).run_ends.to_pylist()
+        for start, end in itertools.pairwise([0, *ends]):
+            yield names[start].as_py(), times[start].as_py(), data[bounds[start] : bounds[end]]
+
+
+def _move_up(batches: Iterator[pa.RecordBatch], url: str) -> Iterator[pa.RecordBatch]:
+    system, root = FileSystem.from_uri(url)
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            source, target = f"{root}/{path}", f"{posixpath.dirname(root)}/{path}"
+            if system.get_file_info(source).type != FileType.NotFound:
+                system.create_dir(posixpath.dirname(target))
+                system.move(source, target)
+        yield batch

@@ -1,28 +1,28 @@
-"""The landing folder, read as deliveries in one go or as a stream.
+"""The landing folder, listed and read as deliveries.
 
-Senders must move finished files in. A stream never reads a path twice, so a corrected file
-comes under the same name in a new subfolder.
+Senders must move finished files in. A correction may be a file of the same name in another
+subfolder, or a new file at the same path. Files may be taken away once they are loaded.
 
-A file's modification time counts as its arrival. A transfer agent that knows better puts the
-file into a *stamped* folder such as ``arrived-2024-03-12T00.04.09-id-31``, which gives the
-arrival time and the delivery id. Names in stamped folders are percent-escaped.
+A file arrives when a listing first finds it, however old it is. Files of one name that are found
+together go by their modification time. A transfer agent that knows better puts the file into a
+*stamped* folder such as ``arrived-2024-03-12T00.04.09-id-31``, which gives the arrival time and
+the delivery id. Names in stamped folders are percent-escaped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from hopgauge.feeds import FILE_EXTENSION
-from hopgauge.functions import files
+from collections.abc import Sequence
+from datetime import datetime, timezone
 
-# A file source forgets and skips files older than this, relative to the newest one it has seen.
-ANY_FILE_AGE = "36500d"
+from pyspark.sql import DataFrame, SparkSession
 
-DEFAULT_BATCH_FILES = 100_000
+from hopgauge.feeds import FEEDS, Feed
+from hopgauge.functions import clock, files
+from hopgauge.operators.deliveries import route_feed
+from hopgauge.session import materialized
+from hopgauge.sources.text_files import list_files, read_pieces
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_STAMP_PATTERN = r"/arrived-([\d-]+)T(\d\d)\.(\d\d)\.([\d.]+)-id-(-?\d+)/[^/]*\z"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_STAMP_PATTERN = r"(?:\A|/)arrived-([\d-]+)T(\d\d)\.(\d\d)\.([\d.]+)-id-(-?\d+)/[^/]*\z"
 
 
 def stamped_path(name: str, arrived_at: str, delivery_id: str) -> str:
@@ -31,67 +31,30 @@ def stamped_path(name: str, arrived_at: str, delivery_id: str) -> str:
     return f"concat('arrived-', {time}, '-id-', {delivery_id}, '/', {files.escape_name(name)})"
 
 
-def read_whole_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """One row per non-empty file with this extension, with ``file_name`` and ``file_text``."""
-    _list_in_few_tasks(spark)
-    binary_files = spark.read.format("binaryFile").options(**_options(extension)).load(folder)
-    return _with_text(in_fuller_tasks(binary_files))
-
-
-def in_fuller_tasks(small_files: DataFrame) -> DataFrame:
-    """Give each task several hundred files, as long as every core still gets a task.
+def list_deliveries(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """The files of these feeds, unread, with ``delivery_id``, ``source_file`` and ``arrived_at``.
 
-    Spark stops at 32 however small they are, and each task would write tiny files of its own.
+    Each version of a file has its own id, which every listing gives it again.
     """
-    n_cores = small_files.sparkSession.sparkContext.defaultParallelism
-    return small_files.coalesce(max(small_files.rdd.getNumPartitions() // 16, n_cores))
-
-
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every text file under ``folder`` as a delivery. Spark skips zero-byte files."""
-    return _as_deliveries(read_whole_files(spark, folder, FILE_EXTENSION))
-
-
-def stream_feeds(
-    spark: SparkSession, folder: str, batch_files: int = DEFAULT_BATCH_FILES
-) -> DataFrame:
-    """Stream the deliveries of both feeds: those already there, then each new one however old."""
-    _list_in_few_tasks(spark)
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    reader = reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=batch_files)
-    return _as_deliveries(_with_text(reader.options(**_options(FILE_EXTENSION)).load(folder)))
-
-
-def _options(extension: str) -> dict[str, str]:
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{extension}"}
-
-
-def _list_in_few_tasks(spark: SparkSession) -> None:
-    """Unless told otherwise, list with one task per core; Spark's default is one per path."""
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-
-
-def _with_text(binary_files: DataFrame) -> DataFrame:
-    return binary_files.selectExpr(
-        "path",
-        "modificationTime AS modified_at",
-        "substring_index(path, '/', -1) AS file_name",
-        "make_valid_utf8(CAST(content AS STRING)) AS file_text",
-    )
-
-
-def _as_deliveries(text_files: DataFrame) -> DataFrame:
+    path = files.unfolded("path")
+    name = f"substring_index({path}, '/', -1)"
     day, hour, minute, second, number = (
-        f"regexp_extract(path, r'{_STAMP_PATTERN}', {group})" for group in range(1, 6)
+        f"regexp_extract({path}, r'{_STAMP_PATTERN}', {group})" for group in range(1, 6)
     )
-    stamped_time = f"concat({day}, ' ', {hour}, ':', {minute}, ':', {second})"
-    modified_utc = (
-        "TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_millis(modified_at) * INTERVAL '0.001' SECOND"
+    stamped = f"try_cast(concat({day}, ' ', {hour}, ':', {minute}, ':', {second}) AS TIMESTAMP_NTZ)"
+    now = clock.time_literal(datetime.now(timezone.utc).replace(tzinfo=None))
+    turn = "row_number() OVER (PARTITION BY source_file ORDER BY modified_ns, path)"
+    named_files = list_files(spark, folder).selectExpr(
+        "*",
+        f"coalesce(try_cast({number} AS BIGINT), xxhash64(path, version)) AS delivery_id",
+        f"IF({number} = '', {name}, {files.unescape_name(name)}) AS source_file",
     )
-    return text_files.selectExpr(
-        f"coalesce(try_cast({number} AS BIGINT), xxhash64(path, modified_at)) AS delivery_id",
-        f"IF({number} = '', file_name, {files.unescape_name('file_name')}) AS source_file",
-        f"coalesce(try_cast({stamped_time} AS TIMESTAMP_NTZ), {modified_utc}) AS arrived_at",
-        "file_text",
+    return route_feed(named_files, *feeds).selectExpr(
+        "* EXCEPT (feed, modified_ns)",
+        f"coalesce({stamped}, {now} + {turn} * INTERVAL '0.000001' SECOND) AS arrived_at",
     )
+
+
+def read_landing(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Read every file of these feeds, in pieces. No other file is opened."""
+    return read_pieces(materialized(list_deliveries(spark, folder, feeds)), folder)

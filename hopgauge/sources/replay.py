@@ -3,39 +3,76 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from hopgauge.functions import clock
+from hopgauge.feeds import Feed
+from hopgauge.functions import clock, files
+from hopgauge.operators.cleaning import to_facts
+from hopgauge.operators.deliveries import route_feed
+from hopgauge.operators.readings import stack_feeds
+from hopgauge.session import materialized, scratch_folder
 from hopgauge.sinks.text_files import write_text_files
 from hopgauge.sources.landing import stamped_path
+from hopgauge.store.folders import Folder
 
 DEFAULT_WAVES = 3
 
+# Ids order the rows within a second. A double has room for this many of them beside the seconds.
+_TIE_BREAKS = 1 << 20
 
-def restore_files(deliveries: DataFrame, landing: str) -> int:
-    """Put archived deliveries back into a landing folder, byte for byte, and count them."""
+
+def restore_files(deliveries: DataFrame, landing: str, stamped: bool = True) -> int:
+    """Put archived deliveries back into a landing folder, byte for byte, and count them.
+
+    Unless each gets a ``stamped`` folder, they lie side by side and replace their namesakes.
+    """
+    path = files.escape_name("source_file")
+    if stamped:
+        path = stamped_path("source_file", "arrived_at", "delivery_id")
     pieces = deliveries.where("source_file <> ''").selectExpr(
-        f"{stamped_path('source_file', 'arrived_at', 'delivery_id')} AS file_name",
+        f"{path} AS file_name",
         "file_text AS text",
+        f"{clock.epoch_seconds('modified_at')} AS modified_second",
     )
     return write_text_files(pieces, landing)
 
 
-def arrival_waves(tables: Sequence[DataFrame], n_waves: int = DEFAULT_WAVES) -> list[str]:
+def arrival_waves(
+    tables: Sequence[DataFrame], row_id: str, n_waves: int = DEFAULT_WAVES
+) -> list[str]:
     """SQL conditions that cut the rows into successive waves of about equal size.
 
-    Every row meets exactly one condition, and the conditions reach the Parquet scan.
+    Every row meets exactly one. Rows that arrived in the same second go by the column ``row_id``.
     """
-    arrivals = reduce(DataFrame.union, (table.select("arrived_at") for table in tables))
+    turn = f"({clock.epoch_seconds('arrived_at')} + pmod({row_id}, {_TIE_BREAKS}) / {_TIE_BREAKS})"
+    turns = reduce(DataFrame.union, (table.selectExpr(f"{turn} AS turn") for table in tables))
     shares = ", ".join(f"{wave / n_waves}D" for wave in range(n_waves))
-    seconds = clock.epoch_seconds("arrived_at")
-    starts = arrivals.selectExpr(f"percentile_approx({seconds}, array({shares}), 100)").first()[0]
-    cuts = (starts or [0] * n_waves)[1:]
-    reached = [f"arrived_at >= {clock.from_epoch_seconds(cut)}" for cut in cuts]
+    ends = turns.selectExpr(f"percentile_approx(turn, array({shares}), 1000)").first()[0]
+    reached = [f"{turn} > {end!r}D" for end in (ends or [0] * n_waves)[1:]]
     return [
         f"{this} AND NOT {following}"
         for this, following in itertools.pairwise(["true", *reached, "false"])
     ]
+
+
+def version_waves(deliveries: DataFrame) -> Iterator[DataFrame]:
+    """The first delivery of every feed file's name, then every second one, and so on."""
+    version_no = "row_number() OVER (PARTITION BY source_file ORDER BY arrived_at, delivery_id)"
+    numbers = materialized(route_feed(deliveries).selectExpr("delivery_id", f"{version_no} AS n"))
+    for n in range(1, numbers.selectExpr("coalesce(max(n), 1)").first()[0] + 1):
+        yield deliveries.join(numbers.where(f"n = {n}"), "delivery_id", "left_semi")
+
+
+def facts_by_arrival_date(raw: Mapping[Feed, DataFrame]) -> Iterator[dict[Feed, DataFrame]]:
+    """The facts of each feed, day by day as they arrived. The raw rows are read only once."""
+    facts = stack_feeds({feed: to_facts(rows, feed) for feed, rows in raw.items()})
+    spark = facts.sparkSession
+    folder = Folder(spark, scratch_folder(spark, "arrivals"))
+    dated = facts.selectExpr("*", f"{clock.date_of('arrived_at')} AS day")
+    dated.write.partitionBy("day", "feed").parquet(folder.url)
+    for day in sorted(name for name in folder.names_in("") if name.startswith("day=")):
+        of_day = spark.read.schema(facts.schema).parquet(f"{folder.pattern}/{day}")
+        yield {feed: of_day.where(f"feed = '{feed.name}'") for feed in raw}

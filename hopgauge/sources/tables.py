@@ -11,6 +11,7 @@ from hopgauge.feeds import Feed
 LANDING_FILES_SCHEMA = {
     "delivery_id": "bigint",
     "source_file": "string",
+    "modified_at": "timestamp_ntz",
     "arrived_at": "timestamp_ntz",
     "file_text": "string",
 }

@@ -45,6 +45,11 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(name))]
 
+    def mean_file_bytes(self, name: str) -> float:
+        """The mean size of the files in a subfolder."""
+        summary = self._system.getContentSummary(self._path(name))
+        return summary.getLength() / max(summary.getFileCount(), 1)
+
     def read_text(self, name: str) -> str:
         """Read a small file."""
         stream = self._system.open(self._path(name))

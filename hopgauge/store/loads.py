@@ -16,7 +16,7 @@ import logging
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -29,6 +29,7 @@ from hopgauge.store.tables import Table
 log = logging.getLogger(__name__)
 
 _UNDATED = "all"
+_NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass
@@ -40,21 +41,31 @@ class Receipt:
         counts: The rows that this load wrote per table, and whatever else it tallied.
         finished: Per named job, the last batch that is in the store.
         folders: Per table and date, the folders that hold its rows.
+        notes: What jobs want later loads to know.
     """
 
     number: int = 0
     counts: dict[str, int] = field(default_factory=dict)
     finished: dict[str, int] = field(default_factory=dict)
     folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    notes: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Written:
-    """What one write put into a table: how many rows, on which dates, and a way to read them."""
+    """What one write put into a table.
+
+    Attributes:
+        n_rows: How many rows.
+        dates: On which dates.
+        read: Reads them all, or those of some dates.
+        apart: The rows that were written along but not into the table; see ``Load.append``.
+    """
 
     n_rows: int
     dates: set[str]
-    read: Callable[[], DataFrame]
+    read: Callable[..., DataFrame]
+    apart: DataFrame | None
 
 
 class Snapshot:
@@ -75,50 +86,85 @@ class Snapshot:
         wanted = by_date if dates is None else dates
         return [folder for date in sorted(wanted) for folder in by_date.get(date, ())]
 
-    def read(self, table: Table, dates: Iterable[str] | None = None) -> DataFrame:
-        """Read ``table`` with its declared schema. Other dates are not even listed."""
-        return self._read_folders(table, self.folders(table, dates))
-
-    def _read_folders(self, table: Table, folders: Iterable[str]) -> DataFrame:
-        urls = [f"{self.root.url}/{folder}" for folder in folders]
-        if urls:
+    def read(
+        self, table: Table, dates: Iterable[str] | None = None, hours: Collection[int] | None = None
+    ) -> DataFrame:
+        """Read ``table`` with its declared schema. Other dates are not even listed.
+
+        Of a table that is ``by_hour``, only some ``hours`` may be asked for, by their
+        ``clock.hour_number``.
+        """
+        return self.read_folders(table, self.folders(table, dates), hours)
+
+    def read_folders(
+        self, table: Table, folders: Iterable[str], hours: Collection[int] | None = None
+    ) -> DataFrame:
+        """Read some of the ``folders`` of a table."""
+        urls = [f"{self.root.pattern}/{folder}" for folder in folders]
+        if not urls:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.schema.items())
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        if hours is None:
             return self.spark.read.schema(table.ddl).parquet(*urls)
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.schema.items())
-        return self.spark.sql(f"SELECT {nulls} WHERE false")
+        rows = self.spark.read.schema(f"{table.ddl}, hour_no int").parquet(*urls)
+        wanted = f"hour_no IN ({', '.join(map(str, hours))})" if hours else "false"
+        return rows.where(f"hour_no IS NULL OR {wanted}").drop("hour_no")
 
 
 class Load(Snapshot):
-    """A load in progress. It reads its own writes, which ``before`` and other readers do not."""
+    """A load in progress. It reads its own writes, which ``before`` and other readers do not.
+
+    The steps in ``afterwards`` run once it has taken effect.
+    """
 
     def __init__(self, spark: SparkSession, root: Folder, last: Receipt) -> None:
-        receipt = Receipt(last.number + 1, {}, dict(last.finished), dict(last.folders))
-        super().__init__(spark, root, receipt)
+        carried = map(dict, (last.finished, last.folders, last.notes))
+        super().__init__(spark, root, Receipt(last.number + 1, {}, *carried))
         self.before = Snapshot(spark, root, last)
         self.tables_written: dict[str, Table] = {}
+        self.afterwards: list[Callable[[], object]] = []
         self._lock = threading.Lock()
 
     def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add ``rows`` to ``table``."""
-        return self.replace(table, rows, dates=())
+        """Add ``rows`` to ``table``.
+
+        For a dated table, some rows may carry a struct in a column ``apart``. They do not join the
+        table, but their structs can be read from the result, so one pass yields two outputs.
+        """
+        return self.supersede(table, rows, ())
 
     def replace(self, table: Table, rows: DataFrame, dates: Iterable[str] | None = None) -> Written:
         """Let ``rows`` take the place of all of ``table``, or of its rows on some ``dates``."""
+        return self.supersede(table, rows, self.folders(table, dates))
+
+    def supersede(self, table: Table, rows: DataFrame, folders: Iterable[str]) -> Written:
+        """Let ``rows`` take the place of some of the ``folders`` of a table."""
         n_rows, written = self._write(table, rows)
-        with self._lock:
-            by_date = dict(self.receipt.folders.get(table.name, {}))
-            for date in list(by_date) if dates is None else dates:
-                by_date.pop(date, None)
-            for date, folder in written.items():
-                by_date[date] = [*by_date.get(date, ()), folder]
-            self.receipt.folders[table.name] = by_date
-            self.tables_written[table.name] = table
+        apart = None
+        if "apart" in rows.columns:
+            layout = Table(table.name, {"apart": dict(rows.dtypes)["apart"]})
+            own = [written.pop(_NULL_DATE)] if _NULL_DATE in written else []
+            apart = self.read_folders(layout, own).select("apart.*")
+        self._exchange(table, set(folders), written)
         self.tally({table.name: n_rows})
-        return Written(n_rows, set(written), lambda: self._read_folders(table, written.values()))
 
-    def clear(self, table: Table) -> None:
-        """Leave ``table`` without rows."""
+        def read(dates: Iterable[str] = written) -> DataFrame:
+            return self.read_folders(table, (written[date] for date in dates if date in written))
+
+        return Written(n_rows, set(written), read, apart)
+
+    def clear(self, table: Table, dates: Iterable[str] | None = None) -> None:
+        """Leave ``table``, or some of its ``dates``, without rows."""
+        self._exchange(table, set(self.folders(table, dates)), {})
+
+    def _exchange(self, table: Table, old: set[str], new: dict[str, str]) -> None:
         with self._lock:
-            self.receipt.folders[table.name] = {}
+            listed = self.receipt.folders.get(table.name, {})
+            by_date = {date: [one for one in own if one not in old] for date, own in listed.items()}
+            for date, folder in new.items():
+                by_date.setdefault(date, []).append(folder)
+            self.receipt.folders[table.name] = {date: own for date, own in by_date.items() if own}
+            self.tables_written[table.name] = table
 
     def tally(self, counts: dict[str, int]) -> None:
         """Add figures to the receipt."""
@@ -131,14 +177,20 @@ class Load(Snapshot):
         folder = f"{table.name}/load-{self.receipt.number:06d}-{uuid.uuid4().hex[:8]}"
         columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.schema.items()]
         partitioning = ["date"] if table.dated_by else []
+        belongs = "true"
+        if "apart" in rows.columns:
+            belongs = "apart IS NULL"
+            columns.append("apart")
+        if table.by_hour:
+            columns.append(f"{clock.hour_number(table.dated_by)} AS hour_no")
         if table.dated_by:
-            columns.append(f"{clock.date_of(table.dated_by)} AS date")
+            columns.append(f"IF({belongs}, {clock.date_of(table.dated_by)}, NULL) AS date")
         rows = rows.selectExpr(*columns)
         if table.rebalance:
             rows = rows.hint("rebalance", *partitioning)
 
         counted = Observation()
-        writer = rows.observe(counted, *named(n_rows="count(*)")).write
+        writer = rows.observe(counted, *named(n_rows=f"count_if({belongs})")).write
         writer.partitionBy(*partitioning).parquet(f"{self.root.url}/{folder}")
         if not table.dated_by:
             return counted.get["n_rows"], {_UNDATED: folder}
@@ -170,7 +222,7 @@ class Store:
         """Open a load, which takes effect if the block ends without an error."""
         load = Load(self.spark, self.root, self.last_receipt())
         yield load
-        self._finish(load.receipt)
+        self._finish(load)
 
     def load_once(self, job: str, step: Callable[[Load], object], batch: int = 0) -> bool:
         """Run ``step`` in a load unless this batch of the job is in; tell whether it ran."""
@@ -180,7 +232,7 @@ class Store:
             return False
         step(load)
         load.receipt.finished[job] = batch
-        self._finish(load.receipt)
+        self._finish(load)
         return True
 
     def progress_folder(self, job: str) -> str:
@@ -189,20 +241,24 @@ class Store:
 
     def last_receipt(self) -> Receipt:
         """The receipt of the last finished load, found without listing all the earlier ones."""
-        stride = 1
+        number, stride = self._last_seen, 1
         while stride:
-            if self.root.exists(_receipt_name(self._last_seen + stride)):
-                self._last_seen += stride
+            if self.root.exists(_receipt_name(number + stride)):
+                number += stride
                 stride *= 2
             else:
                 stride //= 2
-        if not self._last_seen:
+        self._last_seen = number
+        if not number:
             return Receipt()
-        return Receipt(**json.loads(self.root.read_text(_receipt_name(self._last_seen))))
+        return Receipt(**json.loads(self.root.read_text(_receipt_name(number))))
 
-    def _finish(self, receipt: Receipt) -> None:
+    def _finish(self, load: Load) -> None:
+        receipt = load.receipt
         self.root.create_text(_receipt_name(receipt.number), json.dumps(asdict(receipt)))
         log.info("load %d into %s: %s", receipt.number, self.root.url, receipt.counts)
+        for step in load.afterwards:
+            step()
 
 
 def _receipt_name(number: int) -> str:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from hopgauge.feeds import FEEDS, RADIO, RF, Feed
 from hopgauge.functions import files
-from hopgauge.operators.deliveries import LINE_COUNTS
+from hopgauge.operators.deliveries import DELIVERY, LINE_COUNTS
+from hopgauge.operators.pairing import POINT
 from hopgauge.sources.tables import feed_schema, to_ddl
 
 FILE_DATE = files.date_in_name("source_file")
@@ -24,12 +25,15 @@ class Table:
         schema: Its column types by name. Rows are written by name, never by position.
         dated_by: SQL for the time or date by which it is partitioned, if it is.
         rebalance: Whether to shuffle rows into evenly sized files on the way out.
+        by_hour: Whether files also hold the number of each row's hour, so that a reader of a few
+            hours skips the others. Parquet's statistics do not serve for zone-less times.
     """
 
     name: str
     schema: Mapping[str, str]
     dated_by: str | None = None
     rebalance: bool = True
+    by_hour: bool = False
 
     @property
     def ddl(self) -> str:
@@ -45,6 +49,7 @@ class Table:
 def _facts(feed: Feed) -> Table:
     types = {"network_sid": "int", "datetime_key": "timestamp_ntz", feed.level: "double"}
     schema = {column: types.get(column, "string") for column in feed.fact_columns}
+    schema["extras"] = "map<string,string>"
     # A fact has a line_id if it came from a feed table, or else a delivery_id and a line_no.
     origin = {
         "source_file": "string",
@@ -54,15 +59,42 @@ def _facts(feed: Feed) -> Table:
         "load_no": "int",
     }
     # Facts are the bulk of the store, so they load without a shuffle and are compacted later.
-    return Table(f"{feed.name}_facts", schema | origin, "datetime_key", rebalance=False)
+    name = f"{feed.name}_facts"
+    return Table(name, schema | origin, "datetime_key", rebalance=False, by_hour=True)
 
 
 FACTS = {feed: _facts(feed) for feed in FEEDS}
 
+_EITHER_FACT = {"feed": "string", **FACTS[RADIO].schema, **FACTS[RF].schema}
+
+# Facts that came after their date had expired.
+SET_ASIDE_FACTS = Table("set_aside_facts", _EITHER_FACT, "datetime_key")
+
+# What rollups need of the facts that a later delivery has replaced.
+SUPERSEDED_FACTS = Table(
+    "superseded_facts",
+    {
+        name: _EITHER_FACT[name]
+        for name in ("feed", *DELIVERY, *POINT, "ne_type", RADIO.level, RF.level)
+    },
+    "datetime_key",
+)
+
+EXPIRED_COUNTS = Table(
+    "expired_counts",
+    {"event_date": "date", "ne_alias": "string", "n_expired": "bigint"},
+    "event_date",
+)
+
 _FILE_DAY = {"feed": "string", "source_file": "string", "load_no": "int", "event_date": "date"}
 
 # The dates on which each loaded file has facts, so that replacing it needs no search.
-FACT_FILES = Table("fact_files", _FILE_DAY, FILE_DATE)
+FACT_FILES = Table(
+    "fact_files",
+    _FILE_DAY
+    | {"delivery_id": "bigint", "n_facts": "bigint", "n_levels": "bigint", "level_sum": "double"},
+    FILE_DATE,
+)
 
 # The files whose facts no longer count but have not been compacted away yet.
 RETIRED_FILES = Table("retired_files", _FILE_DAY, "event_date")
@@ -95,6 +127,8 @@ LEDGER = Table(
         "source_file": "string",
         "feed": "string",
         "arrived_at": "timestamp_ntz",
+        "encoding": "string",
+        "header_line": "string",
         "accepted": "boolean",
         "missing_columns": "string",
         "n_lines": "bigint",
@@ -132,5 +166,8 @@ CORE_TABLES = {
         LOAD_REPORT,
         QUARANTINED_LINES,
         QUARANTINED_ROWS,
+        SET_ASIDE_FACTS,
+        SUPERSEDED_FACTS,
+        EXPIRED_COUNTS,
     )
 }

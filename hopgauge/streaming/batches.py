@@ -15,6 +15,11 @@ POLL_INTERVAL = "10 seconds"
 MAX_LOADS_PER_DATE = 100
 
 
+def trigger(continuous: bool) -> dict[str, str | bool]:
+    """The trigger of a stream that keeps polling, or that stops once its source is drained."""
+    return {"processingTime": POLL_INTERVAL} if continuous else {"availableNow": True}
+
+
 def start_loading(
     stream: DataFrame,
     store: Store,
@@ -45,11 +50,10 @@ def start_loading(
             # A streaming aggregation saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    trigger = {"processingTime": POLL_INTERVAL} if continuous else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(load_batch)
         .option("checkpointLocation", store.progress_folder(job))
-        .trigger(**trigger)
+        .trigger(**trigger(continuous))
         .start()
     )

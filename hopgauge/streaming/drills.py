@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hopgauge.store import Store
-from hopgauge.store.loads import Receipt
+from hopgauge.sources.replay import arrival_waves, restore_files
+from hopgauge.store import Store, Table
+from hopgauge.store.loads import Load
+from hopgauge.store.tables import FACTS
+from hopgauge.streaming.landing import watch_landing
 
 
 class DrillStop(RuntimeError):
@@ -16,22 +21,44 @@ class DrillStop(RuntimeError):
 
 
 class _StoppingStore(Store):
-    has_stopped = False
+    def __init__(self, store: Store, tables: Collection[Table]) -> None:
+        super().__init__(store.spark, store.root.url)
+        self._tables = tables
+        self.has_stopped = False
 
-    def _finish(self, receipt: Receipt) -> None:
-        self.has_stopped = True
-        raise DrillStop(f"recovery drill: stopping before load {receipt.number} is recorded")
+    def _finish(self, load: Load) -> None:
+        if not self._tables or any(load.receipt.counts.get(table.name) for table in self._tables):
+            self.has_stopped = True
+            raise DrillStop(f"recovery drill: load {load.receipt.number} is not recorded")
+        super()._finish(load)
 
 
-def stop_midway(store: Store, start: Callable[[Store], StreamingQuery]) -> bool:
-    """Run a stream and stop it when its next batch is fully written but not yet recorded.
+def stop_midway(
+    store: Store, start: Callable[[Store], StreamingQuery], tables: Collection[Table] = ()
+) -> bool:
+    """Run a stream and stop it when a batch is fully written but not yet recorded.
 
-    Returns whether there was a batch to stop in. Any other failure is raised.
+    That is the next batch, or the next that adds rows to one of ``tables``. Returns whether there
+    was such a batch. Any other failure is raised.
     """
-    stopping = _StoppingStore(store.spark, store.root.url)
+    stopping = _StoppingStore(store, tables)
     try:
         start(stopping).awaitTermination()
     except StreamingQueryException:
         if not stopping.has_stopped:
             raise
     return stopping.has_stopped
+
+
+def replay_with_one_stop(store: Store, archive: DataFrame, landing: str) -> bool:
+    """Let archived files land in waves, and stop and restart the watcher in its first facts.
+
+    Returns whether it stopped, which it does unless no file has a fact.
+    """
+    drain = partial(watch_landing, landing=landing, continuous=False)
+    has_stopped = False
+    for wave in arrival_waves([archive], "delivery_id"):
+        restore_files(archive.where(wave), landing)
+        has_stopped = has_stopped or stop_midway(store, drain, FACTS.values())
+        drain(store).awaitTermination()
+    return has_stopped

@@ -4,28 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import StreamingQuery
 
-from hopgauge.plans.ingest import IngestOptions, ingest
-from hopgauge.sources.landing import DEFAULT_BATCH_FILES, in_fuller_tasks, stream_feeds
+from hopgauge.plans.ingest import IngestOptions, backfill
+from hopgauge.session import scratch_folder
 from hopgauge.store import Store
-from hopgauge.streaming.batches import start_loading
+from hopgauge.streaming.batches import trigger
 
 
 def watch_landing(
-    store: Store,
-    landing: str,
-    options: IngestOptions = IngestOptions(),
-    continuous: bool = True,
-    batch_files: int = DEFAULT_BATCH_FILES,
+    store: Store, landing: str, options: IngestOptions = IngestOptions(), continuous: bool = True
 ) -> StreamingQuery:
     """Keep the store current with a landing folder, for good or until the folder is drained.
 
-    Starting it again on the same store goes on where it stopped. For a very large backlog
-    prefer this to ``backfill``, since it saves its progress every ``batch_files`` files.
+    Each micro-batch lists the folder and loads what the ledger lacks. So the stream's progress is
+    the ledger itself: a new watcher or a backfill goes on where any other stopped, and the driver
+    remembers no file.
     """
-    return start_loading(
-        stream_feeds(store.spark, landing, batch_files),
-        store,
-        "landing-" + "-".join(sorted(feed.name for feed in options.feeds)),
-        lambda load, deliveries: ingest(load, in_fuller_tasks(deliveries), options),
-        continuous,
+    ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return (
+        ticks.writeStream.foreachBatch(lambda *_: backfill(store, landing, options))
+        .option("checkpointLocation", scratch_folder(store.spark, "watcher"))
+        .trigger(**trigger(continuous))
+        .start()
     )

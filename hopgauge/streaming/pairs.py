@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from hopgauge.feeds import FEEDS, RADIO, RF, Feed
 from hopgauge.operators.lookups import narrow_down
 from hopgauge.operators.pairing import POINT, join_feeds
+from hopgauge.operators.readings import stack_feeds
 from hopgauge.plans.facts import FactChange, load_facts, read_facts
+from hopgauge.plans.merging import distinct_hours
 from hopgauge.plans.refresh import refresh_rollups
 from hopgauge.store import Load, Table
 from hopgauge.store.tables import FACTS, ROLLUPS
@@ -37,13 +39,14 @@ def _load_batch(load: Load, batch: DataFrame) -> FactChange:
 def append_new_pairs(load: Load, batch: DataFrame) -> None:
     """Store a batch's facts, and append the pairs that it completes."""
     new = _load_batch(load, batch)
+    hours = distinct_hours(stack_feeds(new.facts), "datetime_key")
 
     def near_new_facts(stored: DataFrame, feed: Feed) -> DataFrame:
         return narrow_down(stored, new.facts[feed], load.receipt.counts[FACTS[feed].name], POINT)
 
     # A pair of two new facts must come from only one of the two joins.
-    any_rf = near_new_facts(read_facts(load, RF, new.dates), RADIO)
-    earlier_radio = near_new_facts(read_facts(load.before, RADIO, new.dates), RF)
+    any_rf = near_new_facts(read_facts(load, RF, new.dates, hours), RADIO)
+    earlier_radio = near_new_facts(read_facts(load.before, RADIO, new.dates, hours), RF)
     pairs = join_feeds(any_rf, new.facts[RADIO]).union(join_feeds(new.facts[RF], earlier_radio))
     load.append(PAIRS, pairs)
 

@@ -8,7 +8,7 @@ from hopgauge.feeds import RF
 from hopgauge.functions import fields, named
 from hopgauge.operators.lookups import narrow_down
 from hopgauge.operators.readings import ELEMENT_TYPE, SERIES, input_powers
-from hopgauge.plans.merging import distinct_dates, upsert
+from hopgauge.plans.merging import distinct_dates, distinct_hours, upsert
 from hopgauge.session import cached
 from hopgauge.store import Load, Table
 from hopgauge.streaming.row_jobs import RowJob
@@ -22,6 +22,7 @@ DISTINCT_READINGS = Table(
         "rf_input_power": "double",
     },
     "datetime_key",
+    by_hour=True,
 )
 
 PORT_STATUS = Table(
@@ -49,9 +50,10 @@ def reading_identities(rf: DataFrame) -> DataFrame:
 
 
 def append_first_occurrences(load: Load, batch: DataFrame) -> None:
-    """Append the readings that the table lacks. A copy can only lie on the same date."""
+    """Append the readings that the table lacks. A copy can only lie in the same hour."""
     with cached(batch):
-        stored = load.read(DISTINCT_READINGS, distinct_dates(batch, "datetime_key"))
+        dates, hours = distinct_dates(batch, "datetime_key"), distinct_hours(batch, "datetime_key")
+        stored = load.read(DISTINCT_READINGS, dates, hours)
         seen = narrow_down(stored, batch, batch.count(), [*SERIES, "datetime_key"])
         load.append(DISTINCT_READINGS, batch.distinct().join(seen, batch.columns, "left_anti"))
 

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from hopgauge.feeds import Feed
 from hopgauge.operators.readings import stack_feeds
 from hopgauge.session import run_together
-from hopgauge.sources.landing import ANY_FILE_AGE
 from hopgauge.sources.replay import DEFAULT_WAVES, arrival_waves
 from hopgauge.sources.tables import feed_schema, to_ddl
 from hopgauge.store import Load, Store, Table
@@ -20,6 +19,9 @@ from hopgauge.streaming.batches import start_loading
 
 DEFAULT_BATCH_FILES = 1000
 
+# A file source forgets and skips files older than this, relative to the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def stream_rows(
     spark: SparkSession, inbox: str, feed: Feed, batch_files: int = DEFAULT_BATCH_FILES
@@ -67,7 +69,7 @@ class RowJob:
         self, store: Store, inbox: str, raw: Mapping[Feed, DataFrame], n_waves: int = DEFAULT_WAVES
     ) -> None:
         """Deliver archived rows in order of arrival. The job stops and resumes between waves."""
-        for wave in arrival_waves([raw[feed] for feed in self.feeds], n_waves):
+        for wave in arrival_waves([raw[feed] for feed in self.feeds], "line_id", n_waves):
             run_together(
                 store.spark,
                 *(partial(deliver_rows, raw[feed].where(wave), inbox, feed) for feed in self.feeds),

@@ -1,5 +1,7 @@
 """The commands that work on input tables, one after the other as an operator would run them."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -24,6 +26,21 @@ def test_migrate_load_and_report(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("2024-03-10") == 2
 
 
+def test_report_prints_every_record_unless_asked_for_a_preview(spark, tmp_path, capsys):
+    hours = range(0, 30 * 60, 60)
+    rows = {"radio_feed": map(radio_row, hours), "rf_feed": map(rf_row, hours)}
+    store = str(tmp_path / "store")
+    main(["load", write_tables(tmp_path / "tables", **rows), store, "first"])
+    main(["report", store, "hour", "NeType"])
+    times = [json.loads(line)["DateTime_Key"] for line in capsys.readouterr().out.splitlines()]
+    assert sorted(times) == [at(minutes).isoformat() for minutes in hours]
+
+    main(["report", store, "hour", "NeType", "--preview", "3"])
+    assert capsys.readouterr().out.count("2024-03") == 3
+    main(["expire", store, "2024-03-11"])
+    assert json.loads(capsys.readouterr().out)["n_expired"] == 48
+
+
 def test_convert(spark, tmp_path):
     land(tmp_path / "in" / RF_FILE, RF_TEXT.replace("Position", "POSITION"))
     main(["convert", str(tmp_path / "in"), str(tmp_path / "out"), "--feed", "rf"])

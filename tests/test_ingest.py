@@ -7,16 +7,16 @@ from types import SimpleNamespace
 import pytest
 
 from hopgauge.cli import main
-from hopgauge.feeds import RADIO, RF
-from hopgauge.operators.deliveries import LARGE_FILE_BYTES, data_lines, track_deliveries
+from hopgauge.feeds import RF
+from hopgauge.operators.deliveries import track_deliveries
 from hopgauge.operators.pairing import join_feeds
 from hopgauge.operators.reports import report
 from hopgauge.operators.rollups import rollup
 from hopgauge.plans.facts import BadInputError, scan_table
 from hopgauge.plans.ingest import IngestOptions, backfill, ingest
 from hopgauge.plans.reporting import stored_report
+from hopgauge.sinks.json_reports import read_json_report
 from hopgauge.store import Store
-from hopgauge.streaming.landing import watch_landing
 from tests.building import (
     DAILY_ROWS,
     HOURLY_ROWS,
@@ -38,6 +38,7 @@ BAD_LINES = {
     "level": "n,0,11,2020-03-12 00:15:00,A,T1,1/2/1_A_B,NaN,-",
 }
 REJECTED_FILE = f"{RF.prefix}_20200314_001500.txt"
+EMPTY_FILE = f"{RF.prefix}_empty.txt"
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,7 @@ def site(spark, tmp_path_factory):
     land(landing / "sub" / RF_FILE, "\N{BYTE ORDER MARK}" + RF_TEXT.replace("\n", "\r\n"))
     land(landing / "older" / RF_FILE, RF_TEXT.replace("-35.0", "-5.0"), days_old=1)
     land(landing / REJECTED_FILE, RF_TEXT.replace("Time", "TIME").encode() + b"\xff\xfe")
-    land(landing / f"{RF.prefix}_empty.txt", "")
+    land(landing / EMPTY_FILE, "")
     land(landing / f"{RF.prefix}.csv", RF_TEXT)
     land(landing / "other.txt", RF_TEXT)
     main(["backfill", str(landing), str(root / "store"), "--staged", str(root / "staged")])
@@ -82,14 +83,16 @@ def test_report_refuses_other_dimensions(site, by):
         report(scan_table(site.store, "daily_rollup"), by)
 
 
-def test_export_spells_out_nulls_and_replaces_the_last_one(site):
+def test_export_spells_out_nulls_and_replaces_the_last_one(spark, site):
     folder = site.root / "json" / "report_daily_by_type"
-    for name in ("part-00000.json", "part-00007.json", "notes.txt"):
+    for name in ("export-000000007/part-0.json", "export-000000007/_SUCCESS", "notes.txt"):
         land(folder / name, "{}")
-    main(["export", site.store.root.url, str(folder.parent)])
-    assert (folder / "notes.txt").read_text() == "{}"
-    parts = folder.glob("*.json")
-    records = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+    main(["export", site.store.root.url, str(folder.parent), "--report", folder.name])
+    land(folder / "export-000000009" / "unfinished.json", "{}")
+
+    assert (folder / "notes.txt").read_text() == "{}" and list(folder.parent.iterdir()) == [folder]
+    in_force = read_json_report(spark, str(folder.parent), folder.name)
+    records = [json.loads(line) for (line,) in rows_of(in_force.select("json_text"))]
     assert len(records) == 2
     known = {"DateTime_Key": "2020-03-13T00:00:00", "NeType": "T2", "RFInputPower": -60.0}
     assert known | dict.fromkeys(["NeAlias", "MaxRxLevel", "RSL_Deviation"]) in records
@@ -107,6 +110,7 @@ def test_every_line_is_accounted_for(site):
         (RF_FILE, 7, 0, 1, 6, 6),
         (RF_FILE, 7, 0, 1, 6, 6),
         (REJECTED_FILE, 8, 0, 0, 0, 0),
+        (EMPTY_FILE, 0, 0, 0, 0, 0),
     ]
     assert_same_rows(rows_of(scan_table(site.store, "load_report").drop("delivery_id")), expected)
 
@@ -156,40 +160,9 @@ def test_delivery_that_is_loaded_out_of_order_or_rejected_replaces_nothing(spark
     assert rows_of(ledger) == [(1, "replaced"), (2, "live"), (3, "rejected")]
 
 
-def test_large_file_keeps_its_line_numbers_when_cut_into_pieces(spark):
-    lines = ["header", *("" if number % 7 == 0 else f"{number:0400}" for number in range(25_000))]
-    text = "\r\n".join(lines)
-    assert len(text) > LARGE_FILE_BYTES
-    deliveries = delivery_frame(spark, delivery(RF_FILE, text))
-    found = data_lines(deliveries).select("line_no", "line_text")
-    assert rows_of(found) == [(number, line) for number, line in enumerate(lines[1:], 2) if line]
-
-
 def test_other_time_format(store, tmp_path):
     land(tmp_path / "in" / RF_FILE, "Object,Time,NeAlias,NeType\n1/2.1,10/03/2024 02:30,A,T1")
     flags = ["--feed", "rf", "--time-format", "dd/MM/yyyy HH:mm"]
     main(["backfill", str(tmp_path / "in"), store.root.url, *flags])
     facts = scan_table(store, "rf_facts").select("datetime_key", "rf_input_power", "slot")
     assert rows_of(facts) == [(datetime(2024, 3, 10, 2, 30), None, "2")]
-
-
-def test_watcher_takes_old_files_and_lets_corrections_lower_peaks_and_empty_days(store, tmp_path):
-    landing = tmp_path / "landing"
-    land(landing / RADIO_FILE, RADIO_TEXT, days_old=1)
-    watcher = watch_landing(store, str(landing))
-    try:
-        watcher.processAllAvailable()
-        assert scan_table(store, "hourly_rollup").isEmpty()
-        land(tmp_path / RF_FILE, RF_TEXT, days_old=30)
-        (tmp_path / RF_FILE).rename(landing / RF_FILE)
-        watcher.processAllAvailable()
-    finally:
-        watcher.stop()
-    assert rows_of(scan_table(store, "hourly_rollup")) == HOURLY_ROWS
-
-    land(landing / "resent" / RADIO_FILE, "\n".join(RADIO_TEXT.splitlines()[:2]))
-    main(["watch", str(landing), store.root.url, "--drain"])
-    remaining = [(datetime(2020, 3, 12), "A", "T1", -35.0, -40.5, 5.5)]
-    assert rows_of(scan_table(store, "hourly_rollup")) == remaining
-    assert rows_of(scan_table(store, "daily_rollup")) == remaining
-    assert scan_table(store, f"{RADIO.name}_facts").count() == 1

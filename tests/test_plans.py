@@ -5,11 +5,15 @@ from contextlib import contextmanager
 
 import pytest
 
+from hopgauge.feeds import RF
+from hopgauge.operators import graph
 from hopgauge.operators.lookups import look_up
 from hopgauge.operators.pairing import join_feeds, paired_peaks
 from hopgauge.operators.rollups import rollup_hourly
+from hopgauge.plans.facts import append_facts, load_facts
 from hopgauge.queries.catalog import QUERIES
-from tests.building import MIDNIGHT
+from hopgauge.sources.replay import facts_by_arrival_date
+from tests.building import MIDNIGHT, feed_frame, frame, rf_row
 from tests.comparing import rows_of
 
 # With these, a few megabytes look to Spark like a hot key in a table too large to broadcast.
@@ -100,3 +104,36 @@ def test_key_with_a_third_of_the_rows_is_split(spark, plan_of, join):
             joined = look_up(hot, hot.groupBy("ne_alias").count(), ["ne_alias"])
         assert joined.toArrow().num_rows == 90_000
         assert "skew=true" in plan_of(joined, "simple")
+
+
+@pytest.mark.parametrize("day_by_day", [False, True])
+def test_raw_rows_are_read_once(spark, store, day_by_day):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    raw = feed_frame(spark, RF, [rf_row(0), rf_row(2000), rf_row(4000), rf_row(level="n/a")])
+    raw = {RF: raw.mapInArrow(counting, raw.schema)}
+    with store.load() as load:
+        if day_by_day:
+            for facts_of_day in facts_by_arrival_date(raw):
+                append_facts(load, facts_of_day)
+        else:
+            load_facts(load, raw)
+            assert load.receipt.counts["quarantined_rows"] == 1
+    assert (n_read.value, load.receipt.counts["rf_facts"]) == (4, 3)
+
+
+def test_nodes_that_have_reached_the_hub_stay_out_of_the_ancestor_join(spark, monkeypatch):
+    def checked_look_up(rows, *others):
+        assert rows.where("ancestor IS NULL").isEmpty()
+        return look_up(rows, *others)
+
+    monkeypatch.setattr(graph, "look_up", checked_look_up)
+    chain = [(node, 0, node - 1 if node else None, 1) for node in range(6)]
+    tree = frame(spark, "node bigint, hub bigint, parent bigint, size bigint", chain)
+    sizes = graph.subtree_totals(tree, size="sum").select("node", "size")
+    assert rows_of(sizes) == [(node, 6 - node) for node in range(6)]

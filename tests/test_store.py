@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from hopgauge.feeds import RADIO, RF
@@ -105,6 +106,43 @@ def test_migrating_twice_leaves_one_row_per_key(spark, store):
     assert rows_of(store.read(ROLLUPS["hour"])) == [(at(0), "A", None, -35.0, -38.0, 3.0)]
 
 
+def test_later_load_spares_migrated_days_that_have_no_hours(spark, store):
+    legacy = frame(spark, to_ddl(LEGACY_HOURLY_SCHEMA), [(at(0), "B", "T1", -38.0, -35.0, 3.0)])
+    migrate_legacy(store, legacy, "day")
+    for name, minutes in (("first", 0), ("second", 60)):
+        add_feed_rows(store, feeds(spark, [radio_row(minutes)], [rf_row(minutes)]), name)
+        assert rows_of(store.read(ROLLUPS["day"])) == [
+            (at(0), "A", "T1", -42, -40, -2),
+            (at(0), "B", "T1", -35, -38, 3),
+        ]
+
+
+def test_late_row_reads_only_the_facts_of_its_hour(spark, store):
+    add_feed_rows(store, feeds(spark, [radio_row(300)], [rf_row(300)]), "another hour")
+    other_hour = list(Path(store.root.url.removeprefix("file:")).glob("*_facts/**/*.parquet"))
+    add_feed_rows(store, feeds(spark, [radio_row(0)]), "early half")
+    # Deliberate damage, made up for the test: these files keep their footers but lose their rows.
+    for path in other_hour:
+        footer = path.read_bytes()[-pq.read_metadata(path).serialized_size - 8 :]
+        path.write_bytes(footer.rjust(path.stat().st_size, b"\xff"))
+        path.with_name(f".{path.name}.crc").unlink()
+
+    add_feed_rows(store, feeds(spark, rf=[rf_row(0)]), "late half")
+    assert len(other_hour) == 2
+    assert [row[0] for row in rows_of(store.read(ROLLUPS["hour"]))] == [at(0), at(300)]
+
+
+def test_compaction_leaves_large_files_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(compaction, "LARGE_FILE_BYTES", 10_000)
+    for n_rows in (5000, 1, 1):
+        with store.load() as load:
+            load.append(NOTES, notes(spark, *((at(0), str(n)) for n in range(n_rows))))
+            compaction.compact_crowded_dates(load, [NOTES], max_loads=2)
+    large, merged = store.snapshot().folders(NOTES)
+    assert "load-000001" in large and "load-000003" in merged
+    assert store.read(NOTES).count() == 5002
+
+
 def test_compaction_verifies_first_then_drops_retired_facts_and_splits_large_dates(
     spark, store, monkeypatch
 ):

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from hopgauge.cli import main
 from hopgauge.feeds import RADIO, RF
 from hopgauge.store import Store
-from hopgauge.streaming import alarms, batches, ports
+from hopgauge.streaming import alarms, batches, pairs, ports
 from hopgauge.streaming.drills import DrillStop, stop_midway
 from hopgauge.streaming.row_jobs import deliver_rows
 from tests.building import at, feed_frame, radio_row, rf_row
@@ -42,6 +42,38 @@ def test_stop_before_the_receipt_neither_loses_nor_doubles_state(spark, store, t
     assert rows_of(status) == [(at(30), -41, 2)]
 
 
+@pytest.mark.parametrize(
+    "job, columns, expected",
+    [
+        (pairs.PAIRING, "max_rx_level rf_input_power", [(-45, -81), (-40, -80)]),
+        (pairs.HOURLY_ROLLUP, "max_rx_level rf_input_power", [(-40, -80)]),
+        (ports.DEDUPLICATION, "rf_input_power", [(-81,), (-80,)]),
+        (alarms.LOW_POWER_ALARMS, "n_readings min_power", [(2, -81)]),
+        (alarms.SILENT_ELEMENTS, "feed silent_seconds", [("rf", 6300)]),
+        (alarms.SLIDING_FAILURE_SHARE, "n_rows", [(1,)] * 6 + [(2,)] * 3),
+    ],
+    ids=["pairs", "rollup", "distinct", "alarms", "silence", "failures"],
+)
+def test_every_stream_heals_after_a_stop_in_its_second_batch(
+    spark, store, tmp_path, job, columns, expected
+):
+    inbox = str(tmp_path / "inbox")
+
+    def deliver(**rows):
+        for feed in job.feeds:
+            deliver_rows(feed_frame(spark, feed, rows[feed.name]), inbox, feed)
+
+    deliver(radio=[radio_row(0, -40)], rf=[rf_row(15, -81)])
+    job.start(store, inbox, continuous=False).awaitTermination()
+    before = store.last_receipt()
+    deliver(radio=[radio_row(15, -45), radio_row(120)], rf=[rf_row(0, -80)])
+    assert stop_midway(store, lambda stopping: job.start(stopping, inbox, continuous=False))
+    assert store.last_receipt() == before
+
+    job.start(store, inbox, continuous=False).awaitTermination()
+    assert rows_of(store.read(job.table).select(*columns.split())) == expected
+
+
 @pytest.mark.parametrize(
     "job, count",
     [(alarms.SLIDING_FAILURE_SHARE, "n_rows"), (ports.LATEST_INPUT_POWER, "n_readings")],
