@@ -4,10 +4,3 @@ Documents are rows with a ``doc_id`` and a ``text``. Every operator reads only t
 names, so other columns may be called anything. A row whose ``doc_id`` is null or taken is a
 document like any other, and rows are the same document only if their texts are equal too.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

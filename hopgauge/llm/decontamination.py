@@ -12,21 +12,17 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from hopgauge.functions import named
 from hopgauge.llm.arrays import owners, positions_in, ranges, to_lists, to_struct
-from hopgauge.llm.documents import keyed, packed, saved
+from hopgauge.llm.documents import broadcast_if_few, keyed, packed, saved
 from hopgauge.llm.suffix_arrays import SEPARATOR, SuffixArray
 from hopgauge.llm.texts import TextBlock, Words, map_blocks
-from hopgauge.operators.lookups import MAX_BROADCAST_KEYS
 
 _SHARD_BYTES = 2 << 20
-_FINDINGS_TYPE = """struct<
-    n_words bigint,
-    hits array<struct<first bigint, stop bigint>>,
-    matches array<struct<item_id string, n_words bigint, item_word bigint, start bigint, end bigint>>
->"""
+_HIT_TYPE = "struct<first bigint, stop bigint>"
+_MATCH_TYPE = "struct<item_id string, n_words bigint, item_word bigint, start bigint, end bigint>"
+_FINDINGS_TYPE = f"struct<n_words bigint, hits array<{_HIT_TYPE}>, matches array<{_MATCH_TYPE}>>"
 
 
 def find_contamination(
@@ -40,15 +36,15 @@ def find_contamination(
 
     Args:
         docs: The training documents.
-        benchmark: The items. Tasks get ``pass_bytes`` of them in one pass over the documents.
+        benchmark: The items.
         window: The shortest match that counts.
-        pass_bytes: See ``benchmark``.
+        pass_bytes: The most item text that tasks get for one pass over the documents.
 
     Returns:
         ``doc_key``, ``n_words``, ``n_hit`` and ``matches``. These are the longest match with each
-        item, or the first of several: its ``item_id`` as text, its ``n_words``, the ``item_word``
-        where it begins (from 0), and its span in the document, in code points from ``start`` up
-        to ``end``.
+        item of each pass, or the first of several: its ``item_id`` as text, its ``n_words``, the
+        ``item_word`` where it begins (from 0), and its span in the document, in code points from
+        ``start`` up to ``end``.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -77,9 +73,7 @@ def find_contamination(
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds no hit."""
     found = find_contamination(docs, benchmark, window)
-    affected = saved(found.where("n_hit > 0").select("doc_key"))
-    if affected.count() <= MAX_BROADCAST_KEYS // 4:
-        affected = F.broadcast(affected)
+    affected = broadcast_if_few(found.where("n_hit > 0").select("doc_key"))
     return packed(docs).join(affected, "doc_key", "left_anti").select("doc.*")
 
 

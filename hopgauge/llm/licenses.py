@@ -20,7 +20,7 @@ from hopgauge.llm.arrays import positions_in, to_lists, to_struct
 from hopgauge.llm.license_templates import COMMON_TEMPLATES, Template
 from hopgauge.llm.texts import TextBlock, Words, map_blocks, run_hashes
 
-# Every task holds the index, so the templates must be small. All SPDX texts take a third of this.
+# Every task holds the index, so the templates must be small.
 MAX_TEMPLATE_BYTES = 16 << 20
 
 _GRAM = 3
@@ -80,7 +80,7 @@ def winnow(hashes: np.ndarray, window: int = _WINDOW) -> np.ndarray:
 
 
 def align_prefixes(template: Sequence[int], text: Sequence[int], band: int) -> Alignment:
-    """The best alignment of a prefix of each sequence that stays within ``band`` of the diagonal."""
+    """The best alignment of a prefix of each sequence, within ``band`` of the diagonal."""
     best = Alignment(0, 0, 0)
     row = {j: (-j * _EDIT_COST, 0) for j in range(min(band, len(text)) + 1)}
     for i, word in enumerate(template, 1):
@@ -179,7 +179,8 @@ def _contains(words: list[int], phrase: list[int]) -> bool:
 
 def _without_overlaps(matches: Iterable[_Match], n_words: int) -> list[_Match]:
     taken, kept = np.zeros(n_words, bool), []
-    for match in sorted(matches, key=lambda one: (-one.alignment.score, one.template_no, one.first)):
+    best_first = sorted(matches, key=lambda one: (-one.alignment.score, one.template_no, one.first))
+    for match in best_first:
         if not taken[match.first : match.end].any():
             taken[match.first : match.end] = True
             kept.append(match)

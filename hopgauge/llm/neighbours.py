@@ -94,7 +94,7 @@ def perturbation_sets(n_hashes: int, n_probes: int) -> np.ndarray:
     """Which slot edges each probe crosses, by their rank in nearness to the query.
 
     A probe is the likelier to succeed, the smaller the expected sum of squared distances to its
-    edges. Ranks j and ``2 * n_hashes - 1 - j`` are the two edges of one slot and exclude each other.
+    edges. Ranks j and ``2 * n_hashes - 1 - j`` belong to one slot and exclude each other.
     """
     n_edges = 2 * n_hashes
     ranks = np.arange(1, n_hashes + 1)

@@ -9,12 +9,14 @@ WITH split AS (
     SELECT false AS is_item, doc_id AS id, text FROM documents
     UNION ALL SELECT true, item_id, text FROM benchmark)
 ), windows AS (
-  SELECT id AS item_id, least(len(words), 10) AS size, unnest(list_transform(
-    range(1, greatest(len(words) - 9, 1) + 1), lambda i: array_to_string(words[i:i + 9], ' '))) AS run
+  SELECT id AS item_id, least(len(words), 10) AS size,
+    unnest(list_transform(range(1, greatest(len(words) - 9, 1) + 1),
+                          lambda i: array_to_string(words[i:i + 9], ' '))) AS run
   FROM split WHERE is_item AND len(words) > 0
 ), runs AS (
-  SELECT id AS doc_id, size, unnest(range(1, len(words) - size + 2)) AS start, unnest(list_transform(
-    range(1, len(words) - size + 2), lambda i: array_to_string(words[i:i + size - 1], ' '))) AS run
+  SELECT id AS doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
+    unnest(list_transform(range(1, len(words) - size + 2),
+                          lambda i: array_to_string(words[i:i + size - 1], ' '))) AS run
   FROM split, (SELECT DISTINCT size FROM windows) WHERE NOT is_item
 ), hit_words AS (
   SELECT doc_id, item_id, unnest(range(start, start + size)) AS word
