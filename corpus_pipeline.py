@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopgauge.llm.byte_bpe import decode, encode
+from hopgauge.llm.byte_bpe import encode_and_decode
 from hopgauge.llm.decontamination import decontaminate
 from hopgauge.llm.documents import saved
 from hopgauge.llm.jaccard_join import keep_one_per_class
@@ -28,12 +28,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
     A document goes only if this leaves nothing of it. One that was null or blank before stays.
     """
-    cleaned = remove_similar_lines(docs.selectExpr("doc_id", "text", "struct(*) AS original"))
-    doc = F.col("original").withField("text", F.col("text"))
+    rows = docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS others")
+    cleaned = remove_similar_lines(rows, keep_emptied=False).select("text", "others.*")
     if "n_chars" in docs.columns:
-        doc = doc.withField("n_chars", F.length("text").cast("bigint"))
-    kept = cleaned.where(r"n_removed = 0 OR text RLIKE '\\S'")
-    return kept.select(doc.alias("doc")).select("doc.*")
+        cleaned = cleaned.withColumn("n_chars", F.length("text"))
+    return cleaned.to(docs.schema.toNullable())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,14 +47,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each row's token ``ids``, and whether they decode to its text. A null text is empty."""
-    vocabulary = multilingual_vocabulary()
-    encoded = encode(docs.select("doc_id", "text"), vocabulary)
-    ids = encoded.selectExpr("doc_id", "tokens.ids", "sha2(coalesce(text, ''), 256) AS text_sha256")
-    return decode(ids, vocabulary, "ids").selectExpr(
-        "doc_id",
-        "ids",
-        "bigint(size(ids)) AS n_tokens",
-        "sha2(decoded_bytes, 256) = text_sha256 AS round_trips",
+    return saved(
+        encode_and_decode(docs, multilingual_vocabulary()).selectExpr(
+            "doc_id",
+            "tokens.ids",
+            "bigint(size(tokens.ids)) AS n_tokens",
+            "tokens.decoded_bytes = binary(coalesce(text, '')) AS round_trips",
+        )
     )
 
 
@@ -71,6 +69,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``; each result is kept as Parquet."""
     docs = read_table(spark, folder, "documents")
-    for _, stage in STAGES:
+    *filters, last = (stage for _, stage in STAGES)
+    for stage in filters:
         docs = saved(stage(spark, docs, folder))
-    return docs
+    return last(spark, docs, folder)
