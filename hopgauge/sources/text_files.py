@@ -1,6 +1,6 @@
 """Text files of any size, listed and read by the executors.
 
-Spark's file sources skip empty files, never look at a path twice, keep every path on the driver
+Spark's file sources skip empty files, never look at a path twice, keep every path in memory
 and give no line numbers. So tasks list folders and read byte ranges through PyArrow. Python sees
 each range as one value, and the lines are split in the JVM.
 """

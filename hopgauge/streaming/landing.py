@@ -16,8 +16,8 @@ def watch_landing(
     """Keep the store current with a landing folder, for good or until the folder is drained.
 
     Each micro-batch lists the folder and loads what the ledger lacks. So the stream's progress is
-    the ledger itself: a new watcher or a backfill goes on where any other stopped, and the driver
-    remembers no file.
+    the ledger itself: a new watcher or a backfill goes on where any other stopped, and no list of
+    files is kept in memory.
     """
     ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return (
