@@ -46,10 +46,15 @@ def saved(rows: DataFrame) -> DataFrame:
             settings.set(key, value)
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Save and count rows of a few numbers each, and let a join broadcast them if that is safe."""
-    keys = saved(keys)
-    return keys.hint("broadcast") if keys.count() <= _MAX_BROADCAST_KEYS else keys
+def broadcast_if_few(rows: DataFrame, n_keys: int | None = None) -> DataFrame:
+    """Let a join broadcast ``rows`` if the keys that they hold, a few numbers each, are few.
+
+    Unless their number is given, each row is one key, and the rows are saved and counted.
+    """
+    if n_keys is None:
+        rows = saved(rows)
+        n_keys = rows.count()
+    return rows.hint("broadcast") if n_keys <= _MAX_BROADCAST_KEYS else rows
 
 
 def as_fraction(threshold: float) -> tuple[int, int]:

@@ -13,16 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopgauge.functions import computed_once, named
-from hopgauge.llm.documents import as_fraction, keyed, packed, saved, broadcast_if_few
-from hopgauge.operators.lookups import narrow_down, never_broadcast
+from hopgauge.llm.documents import as_fraction, broadcast_if_few, keyed, packed, saved
+from hopgauge.operators.lookups import never_broadcast
 from hopgauge.session import cached
 
-# Tokens are counted in this many hash buckets, so the table of counts takes 8 MB for any corpus.
-_COUNT_BUCKETS = 1 << 20
+# Tokens are counted in this many hash buckets, so the table of counts takes 1 MB for any corpus.
+_COUNT_BUCKETS = 1 << 17
 _BUCKET = f"hash & {_COUNT_BUCKETS - 1}"
 # A token's sort key is the size class of its count, followed by this many bits of its hash.
 _HASH_BITS = 56
-_SHAPE = ["size", "low_bits", "high_bits"]
+_SHAPE = ["size", "bits", "upper_bits"]
+# Smaller sets are told apart by 64 bits, and from this size on by 128.
+_WIDE_BITMAP_FROM = 64
 # Line numbers take four bytes, and a document's key as much as 20 of them: 40 MB in all.
 _MAX_BROADCAST_NUMBERS = 10_000_000
 _ROW_NUMBERS = 20
@@ -45,9 +47,10 @@ class _Jaccard:
         """Whether the sets can match if their first common token is at their ``position``."""
         length = f"least(a.size, b.size) * {self.q}L >= greatest(a.size, b.size) * {self.p}L"
         positional = self.reached_with("least(a.size - a.position, b.size - b.position)")
-        differing = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
+        upper = "coalesce(a.upper_bits ^ b.upper_bits, 0L)"
+        differing = f"bit_count({upper}) + bit_count(a.bits ^ b.bits ^ {upper})"
         bitmap = f"({differing}) * {self.p + self.q}L <= (a.size + b.size) * {self.q - self.p}L"
-        return f"{bitmap} AND {length} AND {positional}"
+        return f"{positional} AND {length} AND {bitmap}"
 
 
 def remove_similar_lines(
@@ -99,12 +102,13 @@ def original_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     lines = texts.selectExpr("doc_key", r"posexplode(split(text, '\n')) AS (line_no, line)")
     with cached(lines.selectExpr("doc_key", "line_no", f"{_token_set('line')} AS hashes")) as lines:
         sets = saved(_distinct_sets(lines, jaccard))
-    similar = _similar_to_earlier(saved(_with_tokens(_suspects(sets, jaccard), texts)), jaccard)
+    suspects = saved(_suspects(sets, jaccard))
+    similar = _similar_to_earlier(suspects, saved(_whole_sets(suspects, texts)), jaccard)
     return sets.join(broadcast_if_few(similar), "set_id", "left_anti").select("place.*")
 
 
 def _token_set(line: str) -> str:
-    # Looking for a character is several times faster than replacing it.
+    # Looking for a character is cheaper than replacing it.
     has_other_spaces = rf"contains({line}, '\t') OR contains({line}, '\r')"
     spaced = rf"IF({has_other_spaces}, translate({line}, '\t\r', '  '), {line})"
     hashes = f"transform(split(lower({spaced}), ' '), word -> xxhash64(word))"
@@ -114,7 +118,7 @@ def _token_set(line: str) -> str:
 def _count_classes(lines: DataFrame) -> Column:
     """An array that holds, for each hash bucket, the leading bits of its tokens' sort keys."""
     occurrences = lines.selectExpr("explode(hashes) AS hash").selectExpr(_BUCKET)
-    entries = "sort_array(collect_list(id * 128 + floor(2 * log2(count))))"
+    entries = "sort_array(collect_list(id * 128 + least(floor(3 * log2(count)), 127)))"
     return (
         lines.sparkSession.range(_COUNT_BUCKETS)
         .union(occurrences)
@@ -129,13 +133,16 @@ def _distinct_sets(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Each token set's shape, rarest tokens and first ``place``. A million copies give one row."""
     sort_key = f"coalesce(classes[{_BUCKET}], 0L) | shiftrightunsigned(hash, {64 - _HASH_BITS})"
     ordered = f"sort_array(transform(hashes, hash -> {sort_key})) AS ordered"
+    rarest = f"slice(tokens, 1, {jaccard.prefix_length('size(tokens)')})"
     description = named(
         digest="xxhash64(tokens)",
         size="size(tokens)",
-        low_bits=_bitmap_half(0),
-        high_bits=_bitmap_half(1),
-        prefix=f"slice(tokens, 1, {jaccard.prefix_length('size(tokens)')})",
+        bits=_bitmap(range(128)),
+        upper_bits=f"IF(size(tokens) >= {_WIDE_BITMAP_FROM}, {_bitmap(range(64, 128))}, NULL)",
+        # Half as many bits do for a join key: a collision only adds a candidate.
+        prefix=f"transform({rarest}, token -> hash(token))",
     )
+    # The column ``classes`` is used once, so Spark inlines it and never copies it into a row.
     return (
         lines.where("size(hashes) > 0")
         .withColumn("classes", _count_classes(lines))
@@ -148,9 +155,12 @@ def _distinct_sets(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     )
 
 
-def _bitmap_half(half: int) -> str:
-    """Each token flips one of 128 bits, so two sets differ in as many tokens as bits, or more."""
-    flips = ", ".join(f"shiftleft({int(bit // 64 == half)}L, {bit % 64})" for bit in range(128))
+def _bitmap(slots: range) -> str:
+    """Each token has one of 128 slots, and those in ``slots`` flip the bit of that number mod 64.
+
+    So two sets differ in at least as many tokens as bits.
+    """
+    flips = ", ".join(f"shiftleft({int(slot in slots)}L, {slot % 64})" for slot in range(128))
     return f"aggregate(tokens, 0L, (bits, token) -> bits ^ array({flips})[token & 127])"
 
 
@@ -167,23 +177,21 @@ def _suspects(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     return sets.join(broadcast_if_few(passed.select("set_id").distinct()), "set_id", "left_semi")
 
 
-def _with_tokens(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the whole token sets, which only suspects need."""
-    suspects = saved(suspects.select("place.doc_key", "set_id", "place", *_SHAPE, "prefix"))
-    wanted = suspects.groupBy("doc_key").agg(*named(sets="collect_list(struct(*))"))
-    tokens = _token_set("lines[one.place.line_no]")
+def _whole_sets(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch all ``tokens`` of each suspect's ``set_id``."""
+    wanted = suspects.groupBy("place.doc_key").agg(
+        *named(own="collect_list(struct(set_id, place.line_no))")
+    )
+    fetched = f"struct(one.set_id, {_token_set('lines[one.line_no]')} AS tokens)"
+    sets = _let("lines", r"split(text, '\n')", f"transform(own, one -> {fetched})")
     return (
-        narrow_down(texts, suspects, suspects.count(), ["doc_key"])
-        .join(wanted.hint("shuffle_hash"), "doc_key")
-        .selectExpr("sets", computed_once(lines="split(text, '\\n')"))
-        .selectExpr(f"inline(transform(sets, one -> struct(one AS suspect, {tokens} AS tokens)))")
-        .select("suspect.*", "tokens")
-        .drop("doc_key")
-        .dropDuplicates(["set_id"])
+        texts.join(broadcast_if_few(wanted, suspects.count()), "doc_key")
+        .selectExpr(f"inline({sets}) AS (set_id, tokens)")
+        .distinct()
     )
 
 
-def _similar_to_earlier(suspects: DataFrame, jaccard: _Jaccard) -> DataFrame:
+def _similar_to_earlier(suspects: DataFrame, whole: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The ``set_id`` of each suspect that matches an earlier one.
 
     One match settles a set. So each set first tries only the earliest holder of each prefix
@@ -191,19 +199,18 @@ def _similar_to_earlier(suspects: DataFrame, jaccard: _Jaccard) -> DataFrame:
     are left then try all earlier holders.
     """
     postings = _postings(suspects, "place")
-    holder = f"min(struct(place, set_id, position, {', '.join(_SHAPE)}))"
-    earliest = postings.groupBy("token").agg(*named(holder=holder)).select("token", "holder.*")
-    settled = saved(_verified(postings, saved(earliest), suspects, jaccard))
+    earliest = postings.groupBy("token").agg(*named(holder="min_by(struct(*), place)"))
+    settled = saved(_verified(postings, earliest.select("holder.*"), whole, jaccard))
     unsettled = _postings(suspects.join(settled, "set_id", "left_anti"), "place")
-    return settled.union(_verified(unsettled, postings, suspects, jaccard))
+    return settled.union(_verified(unsettled, postings, whole, jaccard))
 
 
 def _verified(
-    probes: DataFrame, holders: DataFrame, suspects: DataFrame, jaccard: _Jaccard
+    probes: DataFrame, holders: DataFrame, whole: DataFrame, jaccard: _Jaccard
 ) -> DataFrame:
     """The sets of ``probes`` that truly match an earlier set of ``holders``."""
     may_match = F.expr(f"a.token = b.token AND {jaccard.filters()} AND b.place < a.place")
-    tokens = never_broadcast(suspects.select("set_id", "size", "tokens"))
+    tokens = never_broadcast(whole.selectExpr("*", "size(tokens) AS size"))
     return (
         probes.alias("a")
         .join(never_broadcast(holders).alias("b"), may_match)
