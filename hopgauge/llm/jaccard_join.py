@@ -41,7 +41,7 @@ class JoinOptions:
     shingle_words: int = 5
     threshold: float = 0.8
     forest: Forest = Forest()
-    block_bytes: int = 2 << 20
+    block_bytes: int = 1 << 20
 
 
 def similarity_classes(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:

@@ -11,7 +11,7 @@ from hopgauge.llm.arrays import bounds_of, mix, owners, portions, ranges
 from hopgauge.llm.texts import TextBlock, Words, run_hashes
 
 _PRODUCTS_AT_ONCE = 1 << 17
-_PAIRS_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 18
 
 
 def word_shingles(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
