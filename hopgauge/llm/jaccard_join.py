@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from hopgauge.operators.lookups import look_up, narrow_down
 # What a text adds to a block besides its bytes. This bounds the texts, and pairs, of a block.
 _TEXT_BYTES = 2048
 _SKETCH_TYPE = "struct<digest binary, nodes array<bigint>, n_bytes bigint>"
+_LINKS_TYPE = "text_id bigint, n_links bigint, root bigint"
 
 
 @dataclass(frozen=True)
@@ -51,81 +53,92 @@ def similarity_classes(docs: DataFrame, options: JoinOptions = JoinOptions()) ->
     of ``texts.Words``. Texts with the same words are always linked, however short, and so are
     repeated rows. Texts without words are linked only if equal, and a null text is empty.
     """
-    sketch = map_blocks("text", lambda block: _sketch(block, options), _SKETCH_TYPE)
-    rows = saved(keyed(docs).select("doc_key", sketch.alias("own")).select("doc_key", "own.*"))
-    per_text = named(
-        doc_key="min(doc_key)", n_copies="count(*)", nodes="first(nodes)", n_bytes="max(n_bytes)"
-    )
-    texts = saved(
-        rows.groupBy("digest")
-        .agg(*per_text)
-        .selectExpr("*", "monotonically_increasing_id() AS text_id")
-    )
-    links = saved(_compare_blocks(docs, texts, options))
+    join = _Join(docs, options)
+    links = join.compare(join.members)
     counts = links.groupBy("text_id").agg(*named(n_others="sum(n_links)"))
     summary = (
-        texts.join(counts, "text_id", "left")
-        .join(_class_keys(links, texts), "text_id", "left")
-        .selectExpr(
-            "digest",
-            "coalesce(class_key, doc_key) AS class_key",
-            "n_copies - 1 + coalesce(n_others, 0) AS n_links",
-        )
+        join.classes(links)
+        .join(counts, "text_id", "left")
+        .selectExpr("digest", "class_key", "n_copies - 1 + coalesce(n_others, 0) AS n_links")
     )
-    return look_up(rows.select("doc_key", "digest"), summary, ["digest"]).drop("digest")
+    return look_up(join.rows.select("doc_key", "digest"), summary, ["digest"]).drop("digest")
 
 
 def keep_one_per_class(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
-    """The first document of each class, unchanged. Of its repeated rows any one stays."""
-    firsts = similarity_classes(docs, options).where("doc_key = class_key").select("doc_key")
-    return (
-        packed(docs)
-        .dropDuplicates(["doc_key"])
-        .join(firsts.distinct(), "doc_key", "left_semi")
-        .select("doc.*")
-    )
+    """The first document of each of the ``similarity_classes``, unchanged, and only once.
 
+    This needs no count of links, so its work is linear in a large group of near copies. The texts
+    of a node first meet only its first block. Of the others, those that are then outside their
+    largest class go on to meet all its blocks.
+    """
+    join = _Join(docs, options)
+    firsts = join.members.groupBy("node").agg(*named(first_block="min(block)"))
+    members = saved(look_up(join.members, firsts, ["node"]))
+    links = join.compare(members.where("block = first_block"))
+    classes = join.classes(links)
+    unmet = members.where("block <> first_block")
+    outsiders = saved(_outside_largest_class(unmet.join(classes, "text_id")))
+    if not outsiders.isEmpty() and not (further := join.compare(outsiders)).isEmpty():
+        classes = join.classes(links.union(further))
+    kept = classes.where("doc_key = class_key").select("doc_key")
+    return packed(docs).join(kept, "doc_key", "semi").dropDuplicates(["doc_key"]).select("doc.*")
 
-def _sketch(block: TextBlock, options: JoinOptions) -> pa.Array:
-    shingles, bounds = word_shingles(block, options.shingle_words)
-    nodes = options.forest.top_nodes(options.forest.paths(shingles, bounds), options.threshold)
-    digests = [hashlib.sha256(own).digest()[:16] for own in np.split(shingles, bounds[1:-1])]
-    return to_struct(
-        digest=pa.array(digests, pa.binary()),
-        nodes=to_lists(np.arange(len(bounds)) * nodes.shape[1], nodes.ravel()),
-        n_bytes=np.diff(block.bounds),
-    )
 
+def _outside_largest_class(members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("node", "class_key").count()
+    largest = sizes.groupBy("node").agg(*named(largest="max(struct(count, class_key)).class_key"))
+    outsiders = look_up(members, largest, ["node"]).where("class_key <> largest")
+    return outsiders.select("node", "block", "text_id")
 
-def _compare_blocks(docs: DataFrame, texts: DataFrame, options: JoinOptions) -> DataFrame:
-    """Per linked text and pair of blocks: ``text_id``, ``n_links`` and a ``root`` in its class."""
-    members = texts.selectExpr("text_id", "n_bytes", "explode(nodes) AS node")
-    shared = members.groupBy("node").agg(*named(anchor="min(text_id)", n="count(*)")).where("n > 1")
-    members = saved(look_up(members, shared.drop("n"), ["node"]))
-    dealt = _deal_into_blocks(members, options.block_bytes)
-    blocks = saved(dealt.join(texts.select("text_id", "doc_key", "n_copies"), "text_id"))
 
-    groups = (
-        members.join(blocks.select("text_id", "block"), "text_id")
-        .groupBy("node", "block")
-        .agg(*named(ids="collect_list(text_id)"))
-    )
-    # A text goes to meet another block only if it shares a node with some text there.
-    visits = (
-        look_up(groups, groups.selectExpr("node", "block AS other"), ["node"])
-        .where("block <> other OR size(ids) > 1")
-        .groupBy("block", "other")
-        .agg(*named(ids="array_distinct(flatten(collect_list(ids)))"))
-        .selectExpr("explode(ids) AS text_id", "other")
-    )
-    contents = (
-        narrow_down(keyed(docs), blocks, blocks.count(), ["doc_key"])
-        .join(blocks, "doc_key")
-        .dropDuplicates(["text_id"])
-    )
-    return (
-        contents.join(visits, "text_id")
-        .selectExpr(
+class _Join:
+    """The saved steps of one join.
+
+    Attributes:
+        rows: Each row's ``doc_key`` and the ``digest`` of its words.
+        members: Each ``node`` of the forest that several texts share, with each one's ``text_id``
+            and ``block``.
+    """
+
+    def __init__(self, docs: DataFrame, options: JoinOptions) -> None:
+        self._options = options
+        sketch = map_blocks("text", partial(_sketch, options=options), _SKETCH_TYPE)
+        self.rows = saved(keyed(docs).withColumn("own", sketch).select("doc_key", "own.*"))
+        per_text = named(doc_key="min(doc_key)", n_copies="count(*)", n_bytes="max(n_bytes)")
+        texts = self.rows.groupBy("digest").agg(*per_text, *named(nodes="first(nodes)"))
+        texts = saved(texts.selectExpr("*", "monotonically_increasing_id() AS text_id"))
+        self._texts = texts.select("text_id", "digest", "doc_key", "n_copies")
+
+        members = texts.selectExpr("text_id", "n_bytes", "explode(nodes) AS node")
+        nodes = members.groupBy("node").agg(*named(anchor="min(text_id)", n="count(*)"))
+        members = saved(look_up(members, nodes.where("n > 1").drop("n"), ["node"]))
+        blocks = saved(_deal_into_blocks(members, options.block_bytes).join(self._texts, "text_id"))
+        self.members = members.join(blocks, "text_id").select("node", "block", "text_id")
+        self._contents = saved(
+            narrow_down(keyed(docs), blocks, blocks.count(), ["doc_key"])
+            .join(blocks.drop("digest"), "doc_key")
+            .dropDuplicates(["text_id"])
+        )
+
+    def compare(self, hosts: DataFrame) -> DataFrame:
+        """Compare some of the ``members`` with all members of the same nodes.
+
+        Returns per linked text and pair of blocks its ``text_id``, its ``n_links`` there, and a
+        ``root`` in its class. A text goes only to the blocks in which it has such a partner.
+        """
+        guests, hosts = (
+            rows.groupBy("node", "block").agg(*named(ids="collect_list(text_id)"))
+            for rows in (self.members, hosts)
+        )
+        visits = (
+            look_up(guests, hosts.toDF("node", "host", "host_ids"), ["node"])
+            .where("block <> host OR size(ids) > 1")
+            .selectExpr("stack(2, block, host, ids, host, block, host_ids) AS (home, other, ids)")
+            .groupBy("home", "other")
+            .agg(*named(ids="array_distinct(flatten(collect_set(ids)))"))
+            .selectExpr("explode(ids) AS text_id", "other")
+        )
+        tiles = self._contents.join(visits, "text_id").selectExpr(
             "least(block, other) AS left",
             "greatest(block, other) AS right",
             "int(block < other) - int(block > other) AS side",
@@ -133,10 +146,32 @@ def _compare_blocks(docs: DataFrame, texts: DataFrame, options: JoinOptions) ->
             "n_copies",
             "binary(text) AS text",
         )
-        .groupBy("left", "right")
-        .applyInArrow(
-            lambda tile: _compare_tile(tile, options), "text_id bigint, n_links bigint, root bigint"
+        options, tiles = self._options, tiles.groupBy("left", "right")
+        return saved(tiles.applyInArrow(lambda tile: _compare_tile(tile, options), _LINKS_TYPE))
+
+    def classes(self, links: DataFrame) -> DataFrame:
+        """Each distinct text with the ``class_key`` that these links give it."""
+        if links.isEmpty():
+            return self._texts.selectExpr("*", "doc_key AS class_key")
+        ends = ("least(text_id, root) AS a", "greatest(text_id, root) AS b")
+        arcs = to_arcs(links.where("text_id <> root").selectExpr(*ends))
+        names = self._contents.select("text_id", "doc_key")
+        seeds = names.join(links, "text_id", "left_semi").toDF("node", "rank")
+        found = look_up(nearest_seeds(arcs, seeds), names.toDF("seed", "first_key"), ["seed"])
+        firsts = found.selectExpr("node AS text_id", "first_key")
+        return self._texts.join(firsts, "text_id", "left").selectExpr(
+            "* EXCEPT (first_key)", "coalesce(first_key, doc_key) AS class_key"
         )
+
+
+def _sketch(block: TextBlock, options: JoinOptions) -> pa.Array:
+    shingles, bounds = word_shingles(block, options.shingle_words)
+    nodes = options.forest.top_nodes(options.forest.paths(shingles, bounds), options.threshold)
+    digests = [hashlib.sha256(own).digest()[:16] for own in np.split(shingles, bounds[1:-1])]
+    return to_struct(
+        digest=pa.array(digests, pa.binary()),
+        nodes=to_lists(np.arange(len(bounds)) * nodes.shape[1], nodes.ravel()),
+        n_bytes=np.diff(block.bounds),
     )
 
 
@@ -204,15 +239,3 @@ def _component_roots(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
         while not np.array_equal(roots, roots[roots]):
             roots = roots[roots]
     return roots
-
-
-def _class_keys(links: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``class_key`` of each linked ``text_id``."""
-    names = texts.selectExpr("text_id", "doc_key AS class_key")
-    if links.isEmpty():
-        return names.limit(0)
-    stars = links.where("text_id <> root")
-    arcs = to_arcs(stars.selectExpr("least(text_id, root) AS a", "greatest(text_id, root) AS b"))
-    seeds = names.join(links, "text_id", "left_semi").toDF("node", "rank")
-    classes = look_up(nearest_seeds(arcs, seeds), names.toDF("seed", "class_key"), ["seed"])
-    return classes.selectExpr("node AS text_id", "class_key")

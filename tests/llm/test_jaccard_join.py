@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from hopgauge.llm import jaccard_join
 from hopgauge.llm.jaccard_join import JoinOptions, keep_one_per_class, similarity_classes
 from hopgauge.llm.lsh_forest import Forest, word_shingles
 from hopgauge.llm.texts import TextBlock
@@ -33,7 +34,7 @@ def all_pairs(texts):
     return list(zip(range(len(texts)), classes, n_links))
 
 
-@pytest.mark.parametrize("block_bytes", [20_000, 2 << 20])
+@pytest.mark.parametrize("block_bytes", [3000, 20_000, 2 << 20])
 def test_links_and_classes_whatever_the_block_size(spark, block_bytes):
     chance = random.Random(5)
     texts = []
@@ -45,8 +46,34 @@ def test_links_and_classes_whatever_the_block_size(spark, block_bytes):
     texts += [drifting[200:208], drifting[200:209]]
     texts = [" ".join(words) for words in chance.sample(texts, len(texts))]
 
-    found = classes_of(documents(spark, enumerate(texts)), JoinOptions(block_bytes=block_bytes))
-    assert found == all_pairs(texts)
+    docs, options = documents(spark, enumerate(texts)), JoinOptions(block_bytes=block_bytes)
+    expected = all_pairs(texts)
+    assert classes_of(docs, options) == expected
+    kept = rows_of(keep_one_per_class(docs, options).select("doc_id"))
+    assert kept == sorted({(class_id,) for _, class_id, _ in expected})
+
+
+def test_copies_are_found_when_an_unlike_text_leads_all_their_nodes(spark, monkeypatch):
+    def first_block_alone(members, _):
+        return members.selectExpr("text_id", "bigint(n_bytes > 9) AS block").distinct()
+
+    monkeypatch.setattr(Forest, "top_nodes", lambda _, paths, __: np.zeros((len(paths), 1), int))
+    monkeypatch.setattr(jaccard_join, "_deal_into_blocks", first_block_alone)
+    original = " ".join(made_up_words(random.Random(7), 100))
+    docs = documents(spark, enumerate(["unlike", original, f"{original} more"]))
+    assert rows_of(keep_one_per_class(docs).select("doc_id")) == [(0,), (1,)]
+
+
+def test_keeping_one_of_many_near_copies_compares_few_pairs(spark, monkeypatch):
+    found, compare = [], jaccard_join._Join.compare
+    monkeypatch.setattr(
+        jaccard_join._Join, "compare", lambda *given: found.append(compare(*given)) or found[-1]
+    )
+    original = " ".join(made_up_words(random.Random(7), 100))
+    docs = documents(spark, [(number, f"{original} {number}") for number in range(600)])
+    kept = keep_one_per_class(docs, JoinOptions(block_bytes=30_000))
+    assert rows_of(kept.select("doc_id")) == [(0,)]
+    assert sum(links.selectExpr("sum(n_links)").first()[0] for links in found) < 600 * 599 / 8
 
 
 def test_odd_rows_and_very_long_texts(spark):
