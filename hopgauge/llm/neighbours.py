@@ -19,8 +19,9 @@ from hopgauge.functions import named
 from hopgauge.llm.arrays import portions, ranges
 from hopgauge.llm.documents import saved
 
-# Vector components in one shard (16 MB) and in the sample, and queries in one block.
-_SHARD_VALUES = 1 << 21
+# Vector components in one shard (4 MB) and in the sample (16 MB), and queries in one block.
+_SHARD_VALUES = 1 << 19
+_SAMPLE_VALUES = 1 << 21
 _BLOCK_QUERIES = 4096
 _TRIAL_QUERIES = 100
 _WIDTH_STEP = 1.1
@@ -47,6 +48,10 @@ class SearchOptions:
     sample_rows: int = 4096
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 0 < self.target_recall <= 1:
+            raise ValueError("the target recall must be above 0 and at most 1")
+
 
 @dataclass(frozen=True)
 class HashFamily:
@@ -135,6 +140,13 @@ def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(differences, out=differences).sum(axis=1))
 
 
+def _nearest(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The positions of the ``k`` lowest scores, and of tied ones those with the lowest ids."""
+    limit = np.partition(scores, k - 1)[k - 1] if len(scores) > k else math.inf
+    close = np.flatnonzero(scores <= limit)
+    return close[np.lexsort((ids[close], scores[close]))[:k]]
+
+
 def fit_family(sample: np.ndarray, k: int, options: SearchOptions) -> HashFamily:
     """Widen the buckets until distinct sample vectors find enough of their true neighbours."""
     family = HashFamily.draw(sample.shape[1], options, math.inf)
@@ -166,13 +178,15 @@ def nearest_neighbours(
     non-finite component, or differs in length from most of ``rows``. Of several vectors with one
     id the smallest counts. Without rows or queries the result is empty.
     """
+    if k < 1:
+        raise ValueError("ask for at least one neighbour")
     rows = saved(_usable(rows))
     commonest = rows.groupBy("dimension").count().orderBy(["count", "dimension"], ascending=False)
     dimension, n_rows = commonest.first() or (1, 0)
     rows = rows.where(f"dimension = {dimension}")
     queries = saved(_usable(queries).where(f"dimension = {dimension}"))
 
-    n_sampled = min(options.sample_rows, max(1, _SHARD_VALUES // dimension))
+    n_sampled = min(options.sample_rows, max(1, _SAMPLE_VALUES // dimension))
     sample = rows.selectExpr("xxhash64(vector) AS lot", "vector").distinct().orderBy("lot")
     family = fit_family(_matrix(sample.limit(n_sampled).toArrow(), dimension), k, options)
 
@@ -216,7 +230,7 @@ def _search(
         for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(block, dimension)):
             found = np.flatnonzero(tables.candidates(query) & (ids != query_id))
             scores = _distances(vectors[found], query)
-            best = np.lexsort((ids[found], scores))[:k]
+            best = _nearest(scores, ids[found], k)
             matches.append((np.full(len(best), query_id), ids[found[best]], scores[best]))
         return pa.table([np.concatenate(column) for column in zip(*matches)], schema=_MATCHES)
 
