@@ -33,6 +33,7 @@ _HEADER_BYTES = 1 << 16
 _READ_BYTES = 1 << 13
 _BUFFER_BYTES = 1 << 20
 _ROWS_PER_BATCH = 4096
+_SPLITS_PER_TASK = 8
 _RECORDS = pa.schema(
     {
         "archive": pa.string(),
@@ -114,13 +115,16 @@ def hash_records(spark: SparkSession, folder: str) -> DataFrame:
                 while columns := list(zip(*itertools.islice(rows, _ROWS_PER_BATCH))):
                     yield pa.record_batch(columns, schema=_RECORDS)
 
-    return (
+    names = (
         spark.read.format("binaryFile")
         .options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
         .load(source.pattern)
         .selectExpr(f"substring(path, {len(source.url) + 2})")
-        .mapInArrow(read, from_arrow_schema(_RECORDS))
     )
+    # Spark would start a task for every few files, however small they are.
+    n_cores = spark.sparkContext.defaultParallelism
+    n_tasks = max(names.rdd.getNumPartitions() // _SPLITS_PER_TASK, n_cores)
+    return names.coalesce(n_tasks).mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def _records(file: BinaryIO, is_gzip: bool) -> Iterator[tuple[int, int, bytes, str | None]]:
