@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from hopgauge.functions import named
 from hopgauge.llm.arrays import bounds_of, factorize, owners, ranges, to_lists, to_struct
-from hopgauge.llm.documents import as_fraction, keyed, packed, saved
+from hopgauge.llm.documents import as_fraction, broadcast_if_few, keyed, packed, saved
 from hopgauge.llm.lsh_forest import Forest, word_shingles
 from hopgauge.llm.texts import TextBlock, map_blocks
 from hopgauge.operators.graph import nearest_seeds, to_arcs
@@ -80,8 +80,23 @@ def keep_one_per_class(docs: DataFrame, options: JoinOptions = JoinOptions()) ->
     outsiders = saved(_outside_largest_class(unmet.join(classes, "text_id")))
     if not outsiders.isEmpty() and not (further := join.compare(outsiders)).isEmpty():
         classes = join.classes(links.union(further))
-    kept = classes.where("doc_key = class_key").select("doc_key")
-    return packed(docs).join(kept, "doc_key", "semi").dropDuplicates(["doc_key"]).select("doc.*")
+    copies = join.rows.groupBy("doc_key", "digest").agg(*named(n_rows="count(*)"))
+    surplus = saved(
+        look_up(copies, classes.select("digest", "class_key"), ["digest"])
+        .where("doc_key <> class_key OR n_rows > 1")
+        .selectExpr("doc_key", "doc_key = class_key AS stays_once")
+    )
+    return _without(packed(docs), surplus).select("doc.*")
+
+
+def _without(docs: DataFrame, surplus: DataFrame) -> DataFrame:
+    """Drop the rows of these keys, but for one row of each key that ``stays_once``."""
+    n_keys, repeated = surplus.count(), surplus.where("stays_once")
+    kept = docs.join(broadcast_if_few(surplus, n_keys), "doc_key", "left_anti")
+    if repeated.isEmpty():
+        return kept
+    repeats = docs.join(broadcast_if_few(repeated, n_keys), "doc_key", "left_semi")
+    return kept.union(repeats.dropDuplicates(["doc_key"]))
 
 
 def _outside_largest_class(members: DataFrame) -> DataFrame:
