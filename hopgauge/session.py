@@ -69,14 +69,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialized(
+    rows: DataFrame, folder: str | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write ``rows`` to a table in a new ``folder``, by default a shared one, and read it back.
 
     Unlike a checkpoint, the table tells Spark its true size. Loops need that, because size
-    estimates multiply with every join.
+    estimates multiply with every join. ``options`` go to the Parquet writer.
     """
     folder = folder or scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
