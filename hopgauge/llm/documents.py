@@ -18,6 +18,8 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
 }
+# Texts and hashes seldom repeat, so Parquet would build each dictionary only to give it up.
+_STEP_FORMAT = {"parquet.enable.dictionary": "false"}
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def saved(rows: DataFrame) -> DataFrame:
     try:
         for key, value in _STEP_SETTINGS.items():
             settings.set(key, value)
-        return materialized(rows)
+        return materialized(rows, options=_STEP_FORMAT)
     finally:
         for key, value in before.items():
             settings.set(key, value)

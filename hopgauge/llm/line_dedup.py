@@ -44,13 +44,17 @@ class _Jaccard:
         return f"({overlap}) * {self.p + self.q}L >= (a.size + b.size) * {self.p}L"
 
     def filters(self) -> str:
-        """Whether the sets can match if their first common token is at their ``position``."""
+        """Whether the sets can match if their first common token is at their ``position``.
+
+        The first test follows from the others. It is cheap and rejects nearly every pair.
+        """
+        rough = f"bit_count(a.bits ^ b.bits) < a.size * {(self.q - self.p) / self.p}D + 0.5D"
         length = f"least(a.size, b.size) * {self.q}L >= greatest(a.size, b.size) * {self.p}L"
         positional = self.reached_with("least(a.size - a.position, b.size - b.position)")
         upper = "coalesce(a.upper_bits ^ b.upper_bits, 0L)"
         differing = f"bit_count({upper}) + bit_count(a.bits ^ b.bits ^ {upper})"
         bitmap = f"({differing}) * {self.p + self.q}L <= (a.size + b.size) * {self.q - self.p}L"
-        return f"{positional} AND {length} AND {bitmap}"
+        return f"{rough} AND {length} AND {positional} AND {bitmap}"
 
 
 def remove_similar_lines(
@@ -62,9 +66,7 @@ def remove_similar_lines(
     of any columns of those names. A null text stays null and has no lines. A row that loses all
     its tokens stays only with ``keep_emptied``. Repeated rows all get the same result.
     """
-    originals = saved(
-        original_lines(docs, threshold).groupBy("doc_key").agg(*named(own="collect_list(line_no)"))
-    )
+    originals = saved(_per_document(original_lines(docs, threshold), "line_no"))
     n_numbers = originals.selectExpr(f"coalesce(sum(size(own) + {_ROW_NUMBERS}), 0)").first()[0]
     strategy = "broadcast" if n_numbers <= _MAX_BROADCAST_NUMBERS else "shuffle_hash"
     rows = packed(docs).join(originals.hint(strategy), "doc_key", "left")
@@ -84,6 +86,15 @@ def remove_similar_lines(
     return rows.selectExpr("doc", f"{cleaned} AS cleaned").select(doc.alias("doc")).select("doc.*")
 
 
+def _per_document(lines: DataFrame, item: str) -> DataFrame:
+    """Each ``doc_key`` with the list ``own`` of its lines' items. Flat keys sort much faster."""
+    return (
+        lines.groupBy("doc_key.text_hash", "doc_key.doc_id")
+        .agg(*named(own=f"collect_list({item})"))
+        .selectExpr("struct(doc_id, text_hash) AS doc_key", "own")
+    )
+
+
 def _let(name: str, value: str, body: str) -> str:
     """SQL that computes ``value`` once, however often ``body`` or its lambdas use ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"
@@ -179,9 +190,7 @@ def _suspects(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
 
 def _whole_sets(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch all ``tokens`` of each suspect's ``set_id``."""
-    wanted = suspects.groupBy("place.doc_key").agg(
-        *named(own="collect_list(struct(set_id, place.line_no))")
-    )
+    wanted = _per_document(suspects.select("set_id", "place.*"), "struct(set_id, line_no)")
     fetched = f"struct(one.set_id, {_token_set('lines[one.line_no]')} AS tokens)"
     sets = _let("lines", r"split(text, '\n')", f"transform(own, one -> {fetched})")
     return (
