@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -32,20 +33,20 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.selectExpr(DOC_KEY, "struct(*) AS doc")
 
 
-def saved(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def saved(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder, with these ``settings`` in force, and read them back.
 
     Meanwhile Python gets small batches, and afterwards the step's shuffle files are freed.
     """
-    settings = rows.sparkSession.conf
-    before = {key: settings.get(key) for key in _STEP_SETTINGS}
+    conf, settings = rows.sparkSession.conf, {**_STEP_SETTINGS, **(settings or {})}
+    before = {key: conf.get(key) for key in settings}
     try:
-        for key, value in _STEP_SETTINGS.items():
-            settings.set(key, value)
+        for key, value in settings.items():
+            conf.set(key, value)
         return materialized(rows, options=_STEP_FORMAT)
     finally:
         for key, value in before.items():
-            settings.set(key, value)
+            conf.set(key, value)
 
 
 def broadcast_if_few(rows: DataFrame, n_keys: int | None = None) -> DataFrame:

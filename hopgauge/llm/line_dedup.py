@@ -17,11 +17,11 @@ from hopgauge.llm.documents import as_fraction, broadcast_if_few, keyed, packed,
 from hopgauge.operators.lookups import never_broadcast
 from hopgauge.session import cached
 
-# Tokens are counted in this many hash buckets, so the table of counts takes 1 MB for any corpus.
-_COUNT_BUCKETS = 1 << 17
-_BUCKET = f"hash & {_COUNT_BUCKETS - 1}"
-# A token's sort key is the size class of its count, followed by this many bits of its hash.
-_HASH_BITS = 56
+# Tokens are counted by this many leading bits of their hash, so any corpus needs a table of 1 MB.
+_BUCKET_BITS = 17
+_BUCKET = f"shiftrightunsigned(hash, {64 - _BUCKET_BITS})"
+# With room for every bucket, counting stays in Spark's fast hash map.
+_COUNT_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_BUCKET_BITS + 1)}
 _SHAPE = ["size", "bits", "upper_bits"]
 # Smaller sets are told apart by 64 bits, and from this size on by 128.
 _WIDE_BITMAP_FROM = 64
@@ -73,7 +73,8 @@ def remove_similar_lines(
     if not keep_emptied:
         rows = rows.where(r"own IS NOT NULL OR coalesce(doc.text, '') NOT RLIKE '[^ \t\r\n]'")
 
-    blank = r"filter(sequence(0, array_size(lines) - 1), i -> btrim(lines[i], ' \t\r') = '')"
+    is_blank = r"trim(LEADING ' \t\r' FROM lines[i]) = ''"
+    blank = f"filter(sequence(0, array_size(lines) - 1), i -> {is_blank})"
     kept = f"sort_array(coalesce(own, array()) || {blank})"
     result = r"""struct(
         array_join(transform(kept, i -> lines[i]), '\n') AS text,
@@ -112,7 +113,7 @@ def original_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = keyed(docs)
     lines = texts.selectExpr("doc_key", r"posexplode(split(text, '\n')) AS (line_no, line)")
     with cached(lines.selectExpr("doc_key", "line_no", f"{_token_set('line')} AS hashes")) as lines:
-        sets = saved(_distinct_sets(lines, jaccard))
+        sets = saved(_distinct_sets(lines, jaccard), _COUNT_SETTINGS)
     suspects = saved(_suspects(sets, jaccard))
     similar = _similar_to_earlier(suspects, saved(_whole_sets(suspects, texts)), jaccard)
     return sets.join(broadcast_if_few(similar), "set_id", "left_anti").select("place.*")
@@ -126,24 +127,41 @@ def _token_set(line: str) -> str:
     return f"array_except({hashes}, array(xxhash64('')))"
 
 
-def _count_classes(lines: DataFrame) -> Column:
-    """An array that holds, for each hash bucket, the leading bits of its tokens' sort keys."""
+def _rarity_masks(lines: DataFrame) -> Column:
+    """For each bucket, the bits to flip in a hash to make it start with the bucket's rank by count.
+
+    Hashes stay distinct, and then sort from rare to common. They are signed, so ranks are too.
+    """
+    n_buckets = 1 << _BUCKET_BITS
     occurrences = lines.selectExpr("explode(hashes) AS hash").selectExpr(_BUCKET)
-    entries = "sort_array(collect_list(id * 128 + least(floor(3 * log2(count)), 127)))"
+    by_count = f"sort_array(collect_list(count * {n_buckets} + id))"
+    ranks = f"transform({by_count}, (entry, rank) -> entry % {n_buckets} * {n_buckets} + rank)"
+    mask = f"shiftleft((entry - {n_buckets // 2}) ^ bucket, {64 - _BUCKET_BITS})"
     return (
-        lines.sparkSession.range(_COUNT_BUCKETS)
+        lines.sparkSession.range(n_buckets)
         .union(occurrences)
         .groupBy("id")
         .count()
-        .selectExpr(f"transform({entries}, entry -> shiftleft(entry % 128, {_HASH_BITS}))")
+        .selectExpr(f"transform(sort_array({ranks}), (entry, bucket) -> {mask})")
         .scalar()
     )
 
 
+def rarest_first(lines: DataFrame) -> DataFrame:
+    """Replace each row's ``hashes`` by ``tokens``: one key for each, from rare to common."""
+    sort_key = f"hash ^ coalesce(masks[{_BUCKET}], 0L)"
+    ordered = f"sort_array(transform(hashes, hash -> {sort_key})) AS ordered"
+    others = lines.drop("hashes").columns
+    # The column ``masks`` is used once, so Spark inlines it and never copies it into a row.
+    return (
+        lines.withColumn("masks", _rarity_masks(lines))
+        .selectExpr(*others, ordered)
+        .selectExpr(*others, computed_once(tokens="ordered"))
+    )
+
+
 def _distinct_sets(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Each token set's shape, rarest tokens and first ``place``. A million copies give one row."""
-    sort_key = f"coalesce(classes[{_BUCKET}], 0L) | shiftrightunsigned(hash, {64 - _HASH_BITS})"
-    ordered = f"sort_array(transform(hashes, hash -> {sort_key})) AS ordered"
     rarest = f"slice(tokens, 1, {jaccard.prefix_length('size(tokens)')})"
     description = named(
         digest="xxhash64(tokens)",
@@ -153,13 +171,9 @@ def _distinct_sets(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
         # Half as many bits do for a join key: a collision only adds a candidate.
         prefix=f"transform({rarest}, token -> hash(token))",
     )
-    # The column ``classes`` is used once, so Spark inlines it and never copies it into a row.
     return (
-        lines.where("size(hashes) > 0")
-        .withColumn("classes", _count_classes(lines))
-        .selectExpr("struct(doc_key, line_no) AS place", ordered)
-        .selectExpr("place", computed_once(tokens="ordered"))
-        .select("place", *description)
+        rarest_first(lines.where("size(hashes) > 0"))
+        .select(*named(place="struct(doc_key, line_no)"), *description)
         .groupBy("digest", *_SHAPE)
         .agg(*named(place="min(place)", prefix="first(prefix)"))
         .selectExpr("* EXCEPT (digest)", "monotonically_increasing_id() AS set_id")
@@ -181,11 +195,18 @@ def _postings(sets: DataFrame, *columns: str) -> DataFrame:
 
 
 def _suspects(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The sets that pass the filters with some other set. A semi-join finds them without pairs."""
+    """The sets that pass the filters with some other set. A semi-join finds them without pairs.
+
+    Their ``order`` rises with their place, and is much cheaper to shuffle and compare.
+    """
     postings = never_broadcast(_postings(sets))
     may_match = F.expr(f"a.token = b.token AND {jaccard.filters()} AND a.set_id <> b.set_id")
     passed = postings.alias("a").join(postings.alias("b"), may_match, "left_semi")
-    return sets.join(broadcast_if_few(passed.select("set_id").distinct()), "set_id", "left_semi")
+    return (
+        sets.join(broadcast_if_few(passed.select("set_id").distinct()), "set_id", "left_semi")
+        .orderBy("place.doc_key.doc_id", "place.doc_key.text_hash", "place.line_no")
+        .withColumn("order", F.monotonically_increasing_id())
+    )
 
 
 def _whole_sets(suspects: DataFrame, texts: DataFrame) -> DataFrame:
@@ -207,10 +228,10 @@ def _similar_to_earlier(suspects: DataFrame, whole: DataFrame, jaccard: _Jaccard
     token, which settles a large group of near copies without pairing its members. The sets that
     are left then try all earlier holders.
     """
-    postings = _postings(suspects, "place")
-    earliest = postings.groupBy("token").agg(*named(holder="min_by(struct(*), place)"))
-    settled = saved(_verified(postings, earliest.select("holder.*"), whole, jaccard))
-    unsettled = _postings(suspects.join(settled, "set_id", "left_anti"), "place")
+    postings = _postings(suspects, "order")
+    firsts = (F.min_by(name, "order").alias(name) for name in postings.drop("token").columns)
+    settled = saved(_verified(postings, postings.groupBy("token").agg(*firsts), whole, jaccard))
+    unsettled = _postings(suspects.join(settled, "set_id", "left_anti"), "order")
     return settled.union(_verified(unsettled, postings, whole, jaccard))
 
 
@@ -218,7 +239,7 @@ def _verified(
     probes: DataFrame, holders: DataFrame, whole: DataFrame, jaccard: _Jaccard
 ) -> DataFrame:
     """The sets of ``probes`` that truly match an earlier set of ``holders``."""
-    may_match = F.expr(f"a.token = b.token AND {jaccard.filters()} AND b.place < a.place")
+    may_match = F.expr(f"a.token = b.token AND {jaccard.filters()} AND b.order < a.order")
     tokens = never_broadcast(whole.selectExpr("*", "size(tokens) AS size"))
     return (
         probes.alias("a")

@@ -2,13 +2,14 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 
 import pytest
 
-from hopgauge.llm.line_dedup import remove_similar_lines
+from hopgauge.llm.line_dedup import rarest_first, remove_similar_lines
 from tests.comparing import rows_of
-from tests.llm.building import documents, edited, made_up_words
+from tests.llm.building import documents, edited, made_up_words, records
 
 
 def all_pairs(texts, threshold):
@@ -43,6 +44,13 @@ def test_exactly_the_later_matches_go(spark, threshold):
     assert rows_of(found.select("doc_id", "text", "n_lines", "n_removed")) == expected
 
 
+def test_tokens_are_ordered_from_rare_to_common(spark):
+    lines = spark.range(40).selectExpr("transform(sequence(id, 39), n -> xxhash64(n)) AS hashes")
+    ordered = [row["tokens"] for row in records(rarest_first(lines))]
+    counts = Counter(token for tokens in ordered for token in tokens)
+    assert [counts[token] for token in max(ordered, key=len)] == list(range(1, 41))
+
+
 def test_odd_rows_and_very_long_lines(spark, capsys):
     long = " ".join(map(str, range(60_000)))
     rows = [(None, "a b"), (1, None), (2, ""), (3, "\n \n"), (4, "B a\nc\nc"), (4, "B a\nc\nc")]
