@@ -8,9 +8,13 @@ from hopgauge.analytics.faults import IS_FAULT
 from hopgauge.analytics.levels import FADE_DEPTH_DB
 from hopgauge.functions import clock, named
 from hopgauge.operators import graph
-from hopgauge.operators.lookups import look_up, look_up_salted
+from hopgauge.operators.lookups import look_up, look_up_salted, never_broadcast
 from hopgauge.operators.readings import LINK, SEEN, on_links, timed_rows, with_fade_depth
-from hopgauge.session import materialized
+from hopgauge.session import materialized, run_together
+
+# The quarter hours of half a day fit into the bits of one number.
+_HALF_DAY = clock.DAY // 2
+_PLACE = ["branch", "hops"]
 
 
 def link_inventory(radio: DataFrame) -> DataFrame:
@@ -107,55 +111,148 @@ def hub_reachability(radio: DataFrame) -> DataFrame:
     """Per terminal and day, in how many quarter hours faults cut it off or forced it onto a detour.
 
     A terminal's periods are those in which any link of its island reported. A link is down if
-    either end reported a fault. Only the periods with a fault on the hub tree are searched, all at
-    once, as one graph whose nodes are a terminal in a period. Links off the tree count double
-    there, so a terminal has its usual distance just if its usual way is open.
+    either end reported a fault. The down links of the hub tree cut it into pieces whose terminals
+    share one fate, so only these pieces are searched. Each cut notes how the fate below it differs
+    from the one above, and a terminal adds up the day's differences along its way to the hub.
     """
-    arcs = terminal_graph(radio)
-    tree = materialized(graph.hub_tree(arcs))
-    links = materialized(
-        look_up(arcs.where("length = 1"), tree, ["node"])
-        .groupBy(*named(tid_a="least(node, target)", tid_b="greatest(node, target)"), "hub")
-        .agg(*named(on_tree="any(parent <=> target)"))
-    )
-    period = clock.floor_time("datetime_key", clock.QUARTER_HOUR)
-    reports = on_links(timed_rows(radio)).groupBy(*LINK, *named(period=period))
-    states = materialized(look_up(reports.agg(*named(is_down=f"any({IS_FAULT})")), links, LINK))
-    periods = states.groupBy("hub", "period").agg(*named(is_troubled="any(is_down AND on_tree)"))
-    troubled = periods.where("is_troubled")
-
-    open_links = (
-        look_up_salted(links, troubled, ["hub"], spread_by="tid_a, tid_b")
-        .join(states.where("is_down"), [*LINK, "period"], "left_anti")
-        .selectExpr("on_tree", *(f"struct(period, tid_{end} AS tid) AS {end}" for end in "ab"))
-    )
-    hubs = troubled.selectExpr("struct(period, hub AS tid) AS node", "0 AS rank")
-    distances = graph.nearest_seeds(graph.to_arcs(open_links, "IF(on_tree, 1, 2)"), hubs)
-    distances = distances.selectExpr("node.period", "node.tid AS node", "hops AS distance")
-    day = named(event_date=clock.date_of("period"))
-    reached = (
-        look_up(distances, tree, ["node"])
-        .groupBy("node", *day)
-        .agg(*named(n_reached="count(*)", n_rerouted="count_if(distance > hops)"))
-    )
-    days = periods.groupBy("hub", *day).agg(
-        *named(n_periods="count(*)", n_troubled="count_if(is_troubled)")
+    (tree, links, ways), reports = run_together(
+        radio.sparkSession, lambda: _layout(radio), lambda: materialized(_link_reports(radio))
+    )
+    states = look_up(reports, never_broadcast(links), LINK)
+    period = clock.add_seconds("half_day", f"quarter * {clock.QUARTER_HOUR}")
+    down = materialized(
+        states.where("down <> 0")
+        .selectExpr("*", f"explode(sequence(0, {_HALF_DAY // clock.QUARTER_HOUR - 1})) AS quarter")
+        .where("bit_get(down, quarter) = 1")
+        .selectExpr(*LINK, "child", f"{period} AS period")
     )
+    days = (
+        states.groupBy("hub", "half_day")
+        .agg(*named(n_periods="bit_count(bit_or(reported))"))
+        .groupBy("hub", *named(event_date=clock.date_of("half_day")))
+        .agg(*named(n_periods="sum(n_periods)"))
+    )
+    troubles = _daily_troubles(_cuts(down, links.where("child IS NULL"), ways), ways)
     return (
         look_up_salted(tree, days, ["hub"], spread_by="node")
-        .join(reached, ["node", "event_date"], "left")
+        .join(never_broadcast(troubles), ["node", "event_date"], "left")
         .selectExpr(
             "node AS tid",
             "event_date",
             "hub AS hub_tid",
             "n_periods",
-            "IF(node = hub, 0, n_troubled - coalesce(n_reached, 0)) AS n_cut_off",
+            "coalesce(n_blocked - n_rerouted, 0) AS n_cut_off",
             "coalesce(n_rerouted, 0) AS n_rerouted",
         )
         .selectExpr("*", "(n_periods - n_cut_off) / n_periods AS availability")
     )
 
 
+def _layout(radio: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The hub tree, all links and the ways to the hubs. A tree link's lower end is ``child``."""
+    arcs = terminal_graph(radio)
+    tree = materialized(graph.hub_tree(arcs))
+    links = materialized(
+        look_up(arcs.where("length = 1"), never_broadcast(tree), ["node"])
+        .groupBy(*named(tid_a="least(node, target)", tid_b="greatest(node, target)"), "hub")
+        .agg(*named(child="max(node) FILTER (WHERE parent = target)"))
+    )
+    return tree, links, graph.ways_to_hub(tree)
+
+
+def _link_reports(radio: DataFrame) -> DataFrame:
+    """Per link and ``half_day``, a bit for each quarter hour it ``reported`` or was ``down``."""
+    quarter = f"pmod({clock.epoch_seconds('datetime_key')}, {_HALF_DAY}) DIV {clock.QUARTER_HOUR}"
+    addresses = (
+        timed_rows(radio)
+        .selectExpr("*", f"shiftleft(1L, int({quarter})) AS bit")
+        .groupBy("object_address", *named(half_day=clock.floor_time("datetime_key", _HALF_DAY)))
+        .agg(*named(reported="bit_or(bit)", down=f"bit_or(IF({IS_FAULT}, bit, 0))"))
+    )
+    either_end = named(reported="bit_or(reported)", down="bit_or(down)")
+    return on_links(addresses).groupBy(*LINK, "half_day").agg(*either_end)
+
+
+def _down_the_branch(rows: DataFrame, time: str) -> DataFrame:
+    """Repeat each row for the places below it on its branch, until the next row of its ``time``."""
+    following = f"lead(hops) OVER (PARTITION BY branch, {time} ORDER BY hops)"
+    return rows.selectExpr("*", f"coalesce({following} - 1, end_hops) AS last_hops").selectExpr(
+        "* EXCEPT (hops, last_hops, end_hops)", "explode(sequence(hops, last_hops)) AS hops"
+    )
+
+
+def _cuts(down: DataFrame, ring_links: DataFrame, ways: DataFrame) -> DataFrame:
+    """Per down tree link and period, how the piece below it differs from the piece above.
+
+    A piece is named after its top terminal. ``n_blocked`` is 1 for the cuts nearest to the hub.
+    ``n_rerouted`` is 1 if only the lower piece takes a detour, and -1 if only the upper one does.
+    """
+    own_places = ways.where("is_own").withColumnRenamed("node", "child")
+    cuts = look_up(down.where("child IS NOT NULL"), never_broadcast(own_places), ["child"])
+    tops = cuts.selectExpr(*_PLACE, "end_hops", "period", "struct(hops, child AS tid) AS top")
+    below_cuts = never_broadcast(materialized(_down_the_branch(tops, "period")))
+    places = never_broadcast(ways.select("node", *_PLACE))
+
+    def piece(end: str) -> str:
+        return f"struct(period, coalesce((max(top) FILTER (WHERE node = {end})).tid, hub) AS tid)"
+
+    ring_ends = ring_links.selectExpr(*LINK, "hub", "explode(array(tid_a, tid_b)) AS node")
+    detours = materialized(
+        look_up(ring_ends, places, ["node"])
+        .join(below_cuts, _PLACE)
+        .groupBy(*LINK, "hub", "period")
+        .agg(*named(a=piece("tid_a"), b=piece("tid_b")))
+        .where("a <> b")
+        .join(never_broadcast(down.where("child IS NULL")), [*LINK, "period"], "left_anti")
+    )
+    hubs = detours.selectExpr("struct(period, hub AS tid) AS node", "0 AS rank").distinct()
+    reached = graph.nearest_seeds(graph.to_arcs(detours), hubs).selectExpr("node.*", "1 AS n")
+    reached = never_broadcast(reached)
+
+    cut = ["period", "child"]
+    parents = down.where("child IS NOT NULL").selectExpr(
+        *cut, "IF(child = tid_a, tid_b, tid_a) AS node"
+    )
+    nested = (
+        look_up(parents, places, ["node"])
+        .join(below_cuts, [*_PLACE, "period"])
+        .groupBy(*cut)
+        .agg(*named(tid="max(top).tid"))
+        .join(reached, ["period", "tid"], "left")
+        .selectExpr(*cut, "coalesce(n, 0) AS n_above")
+    )
+    return (
+        cuts.join(reached.toDF(*cut, "n_below"), cut, "left")
+        .join(never_broadcast(nested), cut, "left")
+        .selectExpr(
+            *_PLACE,
+            "end_hops",
+            "period",
+            "int(n_above IS NULL) AS n_blocked",
+            "coalesce(n_below, 0) - coalesce(n_above, 0) AS n_rerouted",
+        )
+    )
+
+
+def _daily_troubles(cuts: DataFrame, ways: DataFrame) -> DataFrame:
+    """Per terminal and day, the sums over the ``_cuts`` on its way to the hub, if there are any."""
+    sums = {name: f"sum({name})" for name in ("n_blocked", "n_rerouted")}
+    from_top = "OVER (PARTITION BY branch, event_date ORDER BY hops)"
+    running = (
+        cuts.groupBy(*_PLACE, "end_hops", *named(event_date=clock.date_of("period")))
+        .agg(*named(**sums))
+        .selectExpr(
+            f"* EXCEPT ({', '.join(sums)})",
+            *(f"{sql} {from_top} AS {name}" for name, sql in sums.items()),
+        )
+    )
+    return (
+        ways.join(never_broadcast(_down_the_branch(running, "event_date")), _PLACE)
+        .groupBy("node", "event_date")
+        .agg(*named(**sums))
+    )
+
+
 def fade_clusters(levels: DataFrame, depth_db: float = FADE_DEPTH_DB) -> DataFrame:
     """Per hour, the connected sets of fading links. A large one points to weather.
 

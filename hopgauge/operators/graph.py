@@ -12,7 +12,7 @@ import itertools
 from pyspark.sql import DataFrame, Observation
 
 from hopgauge.functions import named
-from hopgauge.operators.lookups import look_up
+from hopgauge.operators.lookups import look_up, never_broadcast
 from hopgauge.session import cached, materialized
 
 _STEPS_PER_PASS = 4
@@ -171,3 +171,39 @@ def subtree_totals(tree: DataFrame, **functions: str) -> DataFrame:
         )
         state, n_climbing = _saved_with_count(doubled.selectExpr("*", climbs), "climbs")
     return state.drop("ancestor")
+
+
+def ways_to_hub(tree: DataFrame) -> DataFrame:
+    """Cut a ``hub_tree`` into branches, and list those that each ``node`` follows to its hub.
+
+    A ``branch`` is named after its top node and runs down through the largest subtrees until
+    ``end_hops``. So a way follows at most logarithmically many, however long it is. It covers each
+    from the top down to ``hops``, and the one that the node lies on ``is_own``.
+    """
+    sized = subtree_totals(tree.selectExpr("*", "1L AS size"), size="sum")
+    heirs = (
+        sized.where("parent IS NOT NULL")
+        .groupBy("parent")
+        .agg(*named(node="max(struct(size, node)).node"))
+        .selectExpr("node", "true AS is_heir")
+    )
+    start = tree.join(never_broadcast(heirs), "node", "left").selectExpr(
+        "node", "hops", "parent AS ancestor", "IF(is_heir, array(), array(struct(node, hops))) tops"
+    )
+    climbs = "ancestor IS NOT NULL AS climbs"
+    state, n_climbing = _saved_with_count(start.selectExpr("*", climbs), "climbs")
+    while n_climbing:
+        above = state.selectExpr("node AS ancestor", "ancestor AS further", "tops AS higher")
+        moved = look_up(state.where("ancestor IS NOT NULL"), never_broadcast(above), ["ancestor"])
+        doubled = state.where("ancestor IS NULL").union(
+            moved.selectExpr("node", "hops", "further", "concat(tops, higher)")
+        )
+        state, n_climbing = _saved_with_count(doubled.selectExpr("*", climbs), "climbs")
+    ways = state.selectExpr("*", "posexplode(tops) AS (turn, top)").selectExpr(
+        "node",
+        "top.node AS branch",
+        "coalesce(get(tops, turn - 1).hops - 1, hops) AS hops",
+        "turn = 0 AS is_own",
+    )
+    ends = ways.groupBy("branch").agg(*named(end_hops="max(hops)"))
+    return materialized(look_up(ways, never_broadcast(ends), ["branch"]))

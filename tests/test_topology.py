@@ -145,3 +145,18 @@ def test_long_chains_take_few_passes(spark, monkeypatch):
     expected = distances(neighbours_of(links), chain[0])
     assert dict(rows_of(found.select("node", "hops"))) == expected
     assert max(expected.values()) > 800 and len(saved) < 45
+
+
+def test_reachability_searches_only_the_pieces_that_faults_cut_off(spark, tmp_path, monkeypatch):
+    links = [*path("hub", "a", "b", "hub"), *(("hub", f"leaf{number}") for number in range(50))]
+    rows = [radio_row(object_address=f"1/2/1_{a}_{b}") for a, b in links]
+    fault = {"object_address": "1/2/1_hub_a", "failure_description": "Down"}
+    rows += [radio_row(15 * period, **fault) for period in range(96)]
+
+    searched, to_arcs = [], graph.to_arcs
+    monkeypatch.setattr(graph, "to_arcs", lambda *own: searched.append(own[0]) or to_arcs(*own))
+    found = network.hub_reachability_daily(spark, write_tables(tmp_path, radio_feed=rows))
+
+    troubled = found.where("n_periods <> 96 OR n_cut_off + n_rerouted > 0")
+    assert rows_of(troubled) == [("a", at(0).date(), "hub", 96, 0, 96, 1.0)]
+    assert max(links.count() for links in searched) == 96
