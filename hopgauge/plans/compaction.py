@@ -64,18 +64,27 @@ def compact(
     old = [folder for own in folders.values() for folder in own]
     if not old:
         return
-    feed, rows = _FEED_OF_TABLE.get(table.name), load.read_folders(table, old)
-    if feed:
-        rows = without_retired(load, feed, rows, set(folders))
+    feed = _FEED_OF_TABLE.get(table.name)
+
+    def in_force(own: list[str], dates: set[str]) -> DataFrame:
+        rows = load.read_folders(table, own)
+        return without_retired(load, feed, rows, dates) if feed else rows
+
+    def rewrite_facts(date: str, n_facts: int) -> None:
+        own, n_files = folders[date], max(math.ceil(n_facts / facts_per_file), 1)
+        if n_files > 1:
+            n_files = min(n_files, len(load.read_folders(table, own).inputFiles()))
+        load.supersede(table, _in_few_files(in_force(own, {date}), n_files), own)
+
+    earlier, rows = set(load.folders(table, folders)), in_force(old, set(folders))
     expected = _counts_by_date(rows, table)
     if feed:
-        needed = {date: math.ceil(count / facts_per_file) for date, count in expected.items()}
-        n_files = {
-            date: min(n, len(load.read_folders(table, folders[date]).inputFiles())) if n > 1 else 1
-            for date, n in needed.items()
-        }
-        rows = _in_few_files(rows, n_files)
-    if _counts_by_date(load.supersede(table, rows, old).read(), table) != expected:
+        dates = (date for date, own in folders.items() if own)
+        run_together(load.spark, *(partial(rewrite_facts, d, expected.get(d, 0)) for d in dates))
+    else:
+        load.supersede(table, rows, old)
+    new = set(load.folders(table, folders)) - earlier
+    if _counts_by_date(load.read_folders(table, new), table) != expected:
         raise CompactionError(f"compacting {table.name} changed its row counts")
 
 
@@ -95,17 +104,12 @@ def _counts_by_date(rows: DataFrame, table: Table) -> dict[str, int]:
     return dict(counts.selectExpr("string(date)", "count").collect())
 
 
-def _in_few_files(facts: DataFrame, n_files: dict[str, int]) -> DataFrame:
-    """Deal each date out to as many tasks as it needs files, and sort each file by time."""
-    large = ", ".join(f"DATE '{date}', {n}" for date, n in n_files.items() if n > 1)
-    files_of_date = f"coalesce(try_element_at(map({large}), date), 1)" if large else "1"
-    origin = "xxhash64(line_id, delivery_id, line_no)"
-    return (
-        facts.selectExpr("*", f"{clock.date_of('datetime_key')} AS date")
-        .selectExpr("*", f"pmod({origin}, {files_of_date}) AS file_no")
-        .repartition(max(sum(n_files.values()), 1), "date", "file_no")
-        .sortWithinPartitions("date", "datetime_key", "ne_alias")
-    )
+def _in_few_files(facts: DataFrame, n_files: int) -> DataFrame:
+    """String one date's facts together into at most ``n_files`` files, without a shuffle.
+
+    Each stretch that is read is sorted by time, which lets a reader of a few hours skip the rest.
+    """
+    return facts.sortWithinPartitions("datetime_key", "ne_alias").coalesce(n_files)
 
 
 def fact_layout(snapshot: Snapshot, feed: Feed) -> DataFrame:

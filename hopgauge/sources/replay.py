@@ -13,7 +13,7 @@ from hopgauge.functions import clock, files
 from hopgauge.operators.cleaning import to_facts
 from hopgauge.operators.deliveries import route_feed
 from hopgauge.operators.readings import stack_feeds
-from hopgauge.session import materialized, scratch_folder
+from hopgauge.session import materialized, scratch_folder, write_partitioned
 from hopgauge.sinks.text_files import write_text_files
 from hopgauge.sources.landing import stamped_path
 from hopgauge.store.folders import Folder
@@ -72,7 +72,7 @@ def facts_by_arrival_date(raw: Mapping[Feed, DataFrame]) -> Iterator[dict[Feed,
     spark = facts.sparkSession
     folder = Folder(spark, scratch_folder(spark, "arrivals"))
     dated = facts.selectExpr("*", f"{clock.date_of('arrived_at')} AS day")
-    dated.write.partitionBy("day", "feed").parquet(folder.url)
+    write_partitioned(dated, folder.url, "day", "feed")
     for day in sorted(name for name in folder.names_in("") if name.startswith("day=")):
         of_day = spark.read.schema(facts.schema).parquet(f"{folder.pattern}/{day}")
         yield {feed: of_day.where(f"feed = '{feed.name}'") for feed in raw}

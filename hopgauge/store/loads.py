@@ -23,6 +23,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from hopgauge.functions import clock, named
+from hopgauge.session import write_partitioned
 from hopgauge.store.folders import Folder
 from hopgauge.store.tables import Table
 
@@ -190,8 +191,8 @@ class Load(Snapshot):
             rows = rows.hint("rebalance", *partitioning)
 
         counted = Observation()
-        writer = rows.observe(counted, *named(n_rows=f"count_if({belongs})")).write
-        writer.partitionBy(*partitioning).parquet(f"{self.root.url}/{folder}")
+        rows = rows.observe(counted, *named(n_rows=f"count_if({belongs})"))
+        write_partitioned(rows, f"{self.root.url}/{folder}", *partitioning)
         if not table.dated_by:
             return counted.get["n_rows"], {_UNDATED: folder}
         return counted.get["n_rows"], {

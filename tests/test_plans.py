@@ -1,6 +1,7 @@
 """The physical plans have the properties that large inputs depend on."""
 
 import re
+from collections import defaultdict
 from contextlib import contextmanager
 
 import pytest
@@ -10,9 +11,12 @@ from hopgauge.operators import graph
 from hopgauge.operators.lookups import look_up
 from hopgauge.operators.pairing import join_feeds, paired_peaks
 from hopgauge.operators.rollups import rollup_hourly
+from hopgauge.plans.compaction import compact_store
 from hopgauge.plans.facts import append_facts, load_facts
 from hopgauge.queries.catalog import QUERIES
+from hopgauge.session import OPEN_FILES_SETTING
 from hopgauge.sources.replay import facts_by_arrival_date
+from hopgauge.store import Load
 from tests.building import MIDNIGHT, feed_frame, frame, rf_row
 from tests.comparing import rows_of
 
@@ -47,6 +51,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Per table name, the rows that loads have been given to write."""
+    seen, supersede = defaultdict(list), Load.supersede
+
+    def recording(load, table, rows, folders):
+        seen[table.name].append(rows)
+        return supersede(load, table, rows, folders)
+
+    monkeypatch.setattr(Load, "supersede", recording)
+    return seen
+
+
 def facts(spark, n_rows, alias):
     return spark.range(0, n_rows, 1, 8).selectExpr(
         "id AS line_id",
@@ -137,3 +154,18 @@ def test_nodes_that_have_reached_the_hub_stay_out_of_the_ancestor_join(spark, mo
     tree = frame(spark, "node bigint, hub bigint, parent bigint, size bigint", chain)
     sizes = graph.subtree_totals(tree, size="sum").select("node", "size")
     assert rows_of(sizes) == [(node, 6 - node) for node in range(6)]
+
+
+def test_compaction_shuffles_no_facts(spark, store, written, plan_of):
+    for minutes in (0, 15):
+        with store.load() as load:
+            load_facts(load, {RF: feed_frame(spark, RF, [rf_row(minutes), rf_row(2000)])})
+    assert compact_store(store)["rf_facts"] == 4
+    assert not any("Exchange" in plan_of(rows) for rows in written["rf_facts"])
+
+
+def test_loads_keep_their_files_open_in_a_session_with_default_settings(spark, store):
+    with configured(spark, {OPEN_FILES_SETTING: "0"}), store.load() as load:
+        spark.conf.unset(OPEN_FILES_SETTING)
+        load_facts(load, {RF: feed_frame(spark, RF, [rf_row()])})
+        assert int(spark.conf.get(OPEN_FILES_SETTING)) > 1
