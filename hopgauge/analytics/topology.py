@@ -267,7 +267,7 @@ def fade_clusters(levels: DataFrame, depth_db: float = FADE_DEPTH_DB) -> DataFra
     link_ends = fading.selectExpr("explode(array(a, b)) AS node", "depth")
     terminals = link_ends.groupBy("node").agg(*named(n_ends="count(*)", depth="max(depth)"))
     return (
-        terminals.join(graph.nearest_hubs(graph.to_arcs(fading)), "node")
+        terminals.join(never_broadcast(graph.nearest_hubs(graph.to_arcs(fading))), "node")
         .groupBy("hub")
         .agg(
             *named(

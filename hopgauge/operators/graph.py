@@ -2,7 +2,8 @@
 
 A graph is a table of distinct ``links`` between the nodes ``a`` and ``b``, with ``a < b``. Nodes
 may be of any ordered type. Each pass ends in a table on shared storage, which keeps plans short
-and lets a job outlive its executors.
+and lets a job outlive its executors. No pass broadcasts, since that would take the whole graph
+through one process again and again.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def _saved_with_count(rows: DataFrame, flag: str) -> tuple[DataFrame, int]:
 def _spread(arcs: DataFrame, labels: DataFrame) -> DataFrame:
     offer = "struct(label.rank AS rank, label.hops + length AS hops, label.seed AS seed)"
     return (
-        look_up(arcs, labels, ["node"])
+        look_up(arcs, never_broadcast(labels), ["node"])
         .groupBy("target")
         .agg(*named(best=f"min({offer})", own="min(label) FILTER (WHERE length = 0)"))
         .selectExpr("target AS node", "best AS label", "NOT (best <=> own) AS has_changed")
@@ -81,7 +82,7 @@ def _scattered_nodes(arcs: DataFrame, salt: str) -> DataFrame:
     turn = f"struct(count(*) AS degree, xxhash64(node, {salt}) AS lot, node AS id)"
     turns = skeleton.groupBy("node").agg(*named(turn=turn)).withColumnRenamed("node", "target")
     return (
-        look_up(skeleton, turns, ["target"])
+        look_up(skeleton, never_broadcast(turns), ["target"])
         .groupBy("node")
         .agg(*named(is_drawn=f"count(*) <= {_MAX_BYPASSED_DEGREE} AND {turn} < min(turn)"))
         .where("is_drawn")
@@ -94,9 +95,10 @@ def _with_shortcuts(arcs: DataFrame, drawn: DataFrame) -> DataFrame:
     A shortcut is as long as the path that it stands for, so no distance changes. The arcs of a
     bypassed node leave the skeleton but still carry labels.
     """
+    drawn = never_broadcast(drawn)
     spokes = _skeleton(arcs).join(drawn, "node", "left_semi")
     shortcuts = (
-        spokes.join(spokes.toDF("node", "start", "lead_in"), "node")
+        spokes.join(never_broadcast(spokes.toDF("node", "start", "lead_in")), "node")
         .where("start <> target")
         .selectExpr("start AS node", "target", "lead_in + length AS length", "true AS in_skeleton")
     )
@@ -131,7 +133,7 @@ def hub_tree(arcs: DataFrame, **per_node: str) -> DataFrame:
     The parent is the smallest neighbour that is one hop nearer. ``per_node`` are further
     aggregates over a node's links, whose other end is ``neighbour``.
     """
-    links = look_up(arcs.where("length = 1"), nearest_hubs(arcs), ["node"])
+    links = look_up(arcs.where("length = 1"), never_broadcast(nearest_hubs(arcs)), ["node"])
     return (
         links.selectExpr("target AS node", "node AS neighbour", "hub", "hops")
         .groupBy("node", "hub")
@@ -159,7 +161,7 @@ def subtree_totals(tree: DataFrame, **functions: str) -> DataFrame:
         # Nodes that have reached the hub stay out of the join, where they would share one key.
         climbing = state.where("ancestor IS NOT NULL")
         handed_up = climbing.selectExpr("ancestor AS node", *functions)
-        above = climbing.selectExpr("node AS ancestor", "ancestor AS further")
+        above = never_broadcast(climbing.selectExpr("node AS ancestor", "ancestor AS further"))
         moved = look_up(climbing, above, ["ancestor"]).selectExpr("node", "further AS ancestor")
         combined = {name: f"{function}({name})" for name, function in functions.items()}
         doubled = (

@@ -169,3 +169,12 @@ def test_loads_keep_their_files_open_in_a_session_with_default_settings(spark, s
         spark.conf.unset(OPEN_FILES_SETTING)
         load_facts(load, {RF: feed_frame(spark, RF, [rf_row()])})
         assert int(spark.conf.get(OPEN_FILES_SETTING)) > 1
+
+
+def test_no_pass_of_a_graph_search_broadcasts(spark, monkeypatch, plan_of):
+    saved, save = [], graph.materialized
+    monkeypatch.setattr(graph, "materialized", lambda rows: saved.append(rows) or save(rows))
+    chain = frame(spark, "a bigint, b bigint", [(node, node + 1) for node in range(14)])
+    assert rows_of(graph.nearest_hubs(graph.to_arcs(chain)).select("hub").distinct()) == [(1,)]
+    assert any("in_skeleton" in rows.columns for rows in saved)
+    assert not any("Broadcast" in plan_of(rows) for rows in saved)
