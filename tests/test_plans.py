@@ -6,8 +6,9 @@ from contextlib import contextmanager
 
 import pytest
 
-from hopgauge.feeds import RF
+from hopgauge.feeds import RADIO, RF
 from hopgauge.operators import graph
+from hopgauge.operators.cleaning import to_facts
 from hopgauge.operators.lookups import look_up
 from hopgauge.operators.pairing import join_feeds, paired_peaks
 from hopgauge.operators.rollups import rollup_hourly
@@ -17,7 +18,7 @@ from hopgauge.queries.catalog import QUERIES
 from hopgauge.session import OPEN_FILES_SETTING
 from hopgauge.sources.replay import facts_by_arrival_date
 from hopgauge.store import Load
-from tests.building import MIDNIGHT, feed_frame, frame, rf_row
+from tests.building import MIDNIGHT, at, feed_frame, frame, radio_row, rf_row
 from tests.comparing import rows_of
 
 # With these, a few megabytes look to Spark like a hot key in a table too large to broadcast.
@@ -51,6 +52,17 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def shuffled_rows(plan_of):
+    def count(result):
+        result.collect()
+        counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(result))
+        assert counts
+        return sum(map(float, counts))
+
+    return count
+
+
 @pytest.fixture
 def written(monkeypatch):
     """Per table name, the rows that loads have been given to write."""
@@ -74,6 +86,16 @@ def facts(spark, n_rows, alias):
     )
 
 
+def quarter_hourly_facts(spark, n_rows):
+    # As with real facts, Spark must not know the keys to be constant, or it plans other shuffles.
+    return facts(spark, n_rows, "IF(id < 0, 'B', 'A')").selectExpr(
+        "* EXCEPT (datetime_key, slot, port, ne_type)",
+        *(f"IF(line_id < 0, '{name}', '1') AS {name}" for name in ("slot", "port", "ne_type")),
+        "datetime_key + (line_id DIV 4 + 1) * INTERVAL 1 HOUR AS arrived_at",
+        "datetime_key + line_id * INTERVAL 15 MINUTE AS datetime_key",
+    )
+
+
 @pytest.mark.parametrize("name", ["clean_radio", "clean_rf", "check_file_headers"])
 def test_row_work_needs_no_shuffle_and_no_python(spark, odd_tables, plan_of, name):
     assert not re.search("Exchange|Python|Pandas", plan_of(QUERIES[name](spark, odd_tables)))
@@ -178,3 +200,20 @@ def test_no_pass_of_a_graph_search_broadcasts(spark, monkeypatch, plan_of):
     assert rows_of(graph.nearest_hubs(graph.to_arcs(chain)).select("hub").distinct()) == [(1,)]
     assert any("in_skeleton" in rows.columns for rows in saved)
     assert not any("Broadcast" in plan_of(rows) for rows in saved)
+
+
+def test_pairing_shuffles_the_hour_of_a_port_as_one_row(spark, shuffled_rows):
+    readings = quarter_hourly_facts(spark, 320)
+    assert shuffled_rows(paired_peaks(readings, readings)) <= 3 * 80
+
+
+def test_readings_of_one_hour_pair_only_at_their_own_instant(spark):
+    old = {"time_text": "1969-12-31 23:47:01"}
+    rf = [rf_row(0, -1), rf_row(17, -2), rf_row(30, None), rf_row(46, -4), rf_row(0, -5, **old)]
+    radio = [*(radio_row(minutes, -minutes) for minutes in (2, 17, 30, 45)), radio_row(**old)]
+    peaks = paired_peaks(
+        to_facts(feed_frame(spark, RF, rf), RF), to_facts(feed_frame(spark, RADIO, radio), RADIO)
+    )
+    found = peaks.selectExpr("string(datetime_key)", "rf_input_power", "max_rx_level")
+    expected = [(old["time_text"], -5, -40), (str(at(17)), -2, -17), (str(at(30)), None, -30)]
+    assert rows_of(found) == expected
