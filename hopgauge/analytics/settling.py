@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from hopgauge.functions import clock, fields, named
 from hopgauge.operators.lookups import look_up, never_broadcast
 from hopgauge.operators.ordered import with_preceding
-from hopgauge.operators.pairing import POINT, at_known_points
+from hopgauge.operators.pairing import PORT, at_known_points
+from hopgauge.operators.quarters import QUARTERS, fold_peaks, unfold
 from hopgauge.operators.rollups import PEAKS, ROLLUP_KEY, highest_peaks, in_buckets
+from hopgauge.session import materialized, run_together
 
 
 def hourly_revisions(rf: DataFrame, radio: DataFrame) -> DataFrame:
@@ -20,7 +22,7 @@ def hourly_revisions(rf: DataFrame, radio: DataFrame) -> DataFrame:
     """
     arrivals = in_buckets(_levels_as_they_pair(rf, radio), "hour")
     steps = with_preceding(
-        highest_peaks(arrivals, "known_at"),
+        materialized(highest_peaks(arrivals, "known_at")),
         ROLLUP_KEY,
         ["known_at"],
         block=clock.date_of("known_at"),
@@ -44,20 +46,28 @@ def hourly_revisions(rf: DataFrame, radio: DataFrame) -> DataFrame:
 
 def _levels_as_they_pair(rf: DataFrame, radio: DataFrame) -> DataFrame:
     """Each level with the time ``known_at`` by which both it and a first partner had arrived."""
-    typed_point = [*POINT, "ne_type"]
+    typed_port = [*PORT, "ne_type"]
 
     def arrivals(facts: DataFrame, keys: list[str], level: str) -> DataFrame:
-        highest = named(**{level: f"max({level})"})
-        return at_known_points(facts).groupBy(*keys, "arrived_at").agg(*highest)
-
-    def with_partner(own: DataFrame, other: DataFrame, other_keys: list[str]) -> DataFrame:
-        firsts = other.groupBy(*other_keys).agg(*named(partner_at="min(arrived_at)"))
-        return look_up(own, never_broadcast(firsts), POINT)
-
-    powers = arrivals(rf, typed_point, "rf_input_power")
-    levels = arrivals(radio, POINT, "max_rx_level")
-    return (
-        with_partner(powers, levels, POINT)
-        .unionByName(with_partner(levels, powers, typed_point), allowMissingColumns=True)
-        .selectExpr("*", "greatest(arrived_at, partner_at) AS known_at")
+        folded = fold_peaks(at_known_points(facts), [*keys, "arrived_at"], level, "came")
+        return materialized(folded)
+
+    def with_partner(own: DataFrame, level: str, other: DataFrame, keys: list[str]) -> DataFrame:
+        times = {
+            f"partner_at_{n}": f"min(IF(bit_get(came, {n}) = 1, arrived_at, NULL))"
+            for n in QUARTERS
+        }
+        firsts = other.groupBy("start", *keys).agg(*named(partnered="bit_or(came)", **times))
+        paired = look_up(own, never_broadcast(firsts), ["start", *PORT])
+        return unfold(paired, "came & partnered", [*typed_port, "arrived_at"], level, "partner_at")
+
+    powers, levels = run_together(
+        rf.sparkSession,
+        lambda: arrivals(rf, typed_port, "rf_input_power"),
+        lambda: arrivals(radio, PORT, "max_rx_level"),
+    )
+    paired_powers = with_partner(powers, "rf_input_power", levels, PORT)
+    paired_levels = with_partner(levels, "max_rx_level", powers, typed_port)
+    return paired_powers.unionByName(paired_levels, allowMissingColumns=True).selectExpr(
+        "*", "greatest(arrived_at, partner_at) AS known_at"
     )

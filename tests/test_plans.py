@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from hopgauge.analytics.settling import hourly_revisions
 from hopgauge.feeds import RADIO, RF
 from hopgauge.operators import graph
 from hopgauge.operators.cleaning import to_facts
@@ -217,3 +218,17 @@ def test_readings_of_one_hour_pair_only_at_their_own_instant(spark):
     found = peaks.selectExpr("string(datetime_key)", "rf_input_power", "max_rx_level")
     expected = [(old["time_text"], -5, -40), (str(at(17)), -2, -17), (str(at(30)), None, -30)]
     assert rows_of(found) == expected
+
+
+def test_revisions_read_each_feed_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    readings = quarter_hourly_facts(spark, 320)
+    counted = readings.mapInArrow(counting, readings.schema)
+    assert len(rows_of(hourly_revisions(counted, counted))) == 80
+    assert n_read.value == 2 * 320
