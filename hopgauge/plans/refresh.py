@@ -55,6 +55,12 @@ class Touched:
         return stored.join(self.rows, _ELEMENT_BUCKET, "left_anti").unionByName(revised)
 
 
+def on_dates(facts: DataFrame, dates: Iterable[str]) -> DataFrame:
+    """The facts that lie on one of these dates."""
+    listed = ", ".join(f"DATE '{date}'" for date in sorted(dates))
+    return facts.where(f"{clock.date_of('datetime_key')} IN ({listed})" if listed else "false")
+
+
 def revised_days(stored: DataFrame, old_hours: DataFrame, new_hours: DataFrame) -> DataFrame:
     """The daily rows of ``new_hours``, and the ``stored`` ones that never had hourly rows."""
     with_hours = in_buckets(old_hours.unionByName(new_hours), "day").select(*_ELEMENT_BUCKET)
@@ -97,18 +103,24 @@ def refresh_rollups(load: Load, *changes: FactChange) -> None:
 
     Only the facts of the touched hours are read, and of them only those of the touched elements
     are paired again. So the cost follows the change and not the length of history. Rows left
-    without a pair disappear.
+    without a pair disappear. Dates that have no rows yet are built whole, with no list of what
+    was touched, so a large batch of mostly new dates still narrows its late rows down.
     """
     dates = set().union(*(change.dates for change in changes))
     dates &= load.dates(FACTS[RF]) & load.dates(FACTS[RADIO])
     if not dates:
         return
-    if dates.isdisjoint(load.dates(ROLLUPS["hour"])):
+    known = dates & load.dates(ROLLUPS["hour"])
+    if not known:
         rebuild_rollups(load, dates)
         return
-    touched = Touched.by(facts for change in changes for facts in change.facts.values())
-    facts = {feed: read_facts(load, feed, dates, touched.hours) for feed in FEEDS}
-    write_rollups(load, touched.revised_hours(load.read(ROLLUPS["hour"], dates), facts), dates)
+    changed = (facts for change in changes for facts in change.facts.values())
+    touched = Touched.by(on_dates(facts, known) for facts in changed)
+    facts = {feed: read_facts(load, feed, known, touched.hours) for feed in FEEDS}
+    hourly = touched.revised_hours(load.read(ROLLUPS["hour"], known), facts)
+    if dates - known:
+        hourly = hourly.unionByName(rollup_hourly(stored_peaks(load, dates - known)))
+    write_rollups(load, hourly, dates)
 
 
 def add_feed_rows(

@@ -12,7 +12,7 @@ from hopgauge.operators.cleaning import to_facts
 from hopgauge.plans import compaction
 from hopgauge.plans.facts import BadInputError, append_facts, load_facts, read_facts, retire_files
 from hopgauge.plans.legacy import migrate_legacy
-from hopgauge.plans.refresh import add_feed_rows
+from hopgauge.plans.refresh import Touched, add_feed_rows
 from hopgauge.session import shared_folder
 from hopgauge.sources.tables import LEGACY_HOURLY_SCHEMA, to_ddl
 from hopgauge.store import Store, Table
@@ -98,6 +98,17 @@ def test_late_row_revises_only_its_date_even_if_too_large_to_broadcast(spark, st
         assert store.snapshot().folders(table, untouched) == before.folders(table, untouched)
 
 
+def test_refresh_lists_touched_hours_only_on_dates_that_have_rows(spark, store, monkeypatch):
+    add_feed_rows(store, feeds(spark, [radio_row(0)], [rf_row(0)]), "first")
+    listed, by = [], Touched.by
+    monkeypatch.setattr(Touched, "by", lambda facts: listed.append(by(facts)) or listed[-1])
+    times = (60, DAY, DAY + 60)
+    add_feed_rows(store, feeds(spark, map(radio_row, times), map(rf_row, times)), "second")
+
+    assert [row[0] for row in rows_of(store.read(ROLLUPS["hour"]))] == [*map(at, (0, *times))]
+    assert [touched.n_rows for touched in listed] == [1]
+
+
 def test_migrating_twice_leaves_one_row_per_key(spark, store):
     stale, final = (at(0), "A", None, -40.5, -35.0, 5.5), (at(0), "A", None, -38.0, -35.0, 3.0)
     legacy = frame(spark, to_ddl(LEGACY_HOURLY_SCHEMA), [stale, final, final])
