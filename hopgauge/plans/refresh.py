@@ -47,10 +47,13 @@ class Touched:
         rows = checkpointed(rows.observe(seen, *named(n_rows="count(*)", hours=hours)))
         return cls(rows, seen.get["n_rows"], [int(hour) for hour in seen.get["hours"].split()])
 
+    def near(self, facts: DataFrame) -> DataFrame:
+        """``facts``, narrowed down to the touched hours and elements unless these are too many."""
+        return narrow_down(facts, self.rows, self.n_rows, [_HOUR, "ne_alias"])
+
     def revised_hours(self, stored: DataFrame, facts: Mapping[Feed, DataFrame]) -> DataFrame:
         """The ``stored`` hourly rows, with the touched ones built anew from ``facts``."""
-        keys = [_HOUR, "ne_alias"]
-        rf, radio = (narrow_down(facts[feed], self.rows, self.n_rows, keys) for feed in (RF, RADIO))
+        rf, radio = (self.near(facts[feed]) for feed in (RF, RADIO))
         revised = rollup_hourly(paired_peaks(rf, radio)).join(self.rows, _ELEMENT_BUCKET, "semi")
         return stored.join(self.rows, _ELEMENT_BUCKET, "left_anti").unionByName(revised)
 

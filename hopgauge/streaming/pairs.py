@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from hopgauge.feeds import FEEDS, RADIO, RF, Feed
-from hopgauge.operators.lookups import narrow_down
-from hopgauge.operators.pairing import POINT, join_feeds
-from hopgauge.operators.readings import stack_feeds
+from hopgauge.operators.pairing import join_feeds
 from hopgauge.plans.facts import FactChange, load_facts, read_facts
-from hopgauge.plans.merging import distinct_hours
-from hopgauge.plans.refresh import refresh_rollups
+from hopgauge.plans.refresh import Touched, on_dates, refresh_rollups
+from hopgauge.session import run_together
 from hopgauge.store import Load, Table
 from hopgauge.store.tables import FACTS, ROLLUPS
 from hopgauge.streaming.row_jobs import RowJob
@@ -37,18 +37,26 @@ def _load_batch(load: Load, batch: DataFrame) -> FactChange:
 
 
 def append_new_pairs(load: Load, batch: DataFrame) -> None:
-    """Store a batch's facts, and append the pairs that it completes."""
-    new = _load_batch(load, batch)
-    hours = distinct_hours(stack_feeds(new.facts), "datetime_key")
+    """Store a batch's facts, and append the pairs that it completes.
 
-    def near_new_facts(stored: DataFrame, feed: Feed) -> DataFrame:
-        return narrow_down(stored, new.facts[feed], load.receipt.counts[FACTS[feed].name], POINT)
+    Each new fact is shuffled once. Of the earlier ones, only those take part whose hour and
+    element the other feed's new facts touch.
+    """
+    new = _load_batch(load, batch)
 
-    # A pair of two new facts must come from only one of the two joins.
-    any_rf = near_new_facts(read_facts(load, RF, new.dates, hours), RADIO)
-    earlier_radio = near_new_facts(read_facts(load.before, RADIO, new.dates, hours), RF)
-    pairs = join_feeds(any_rf, new.facts[RADIO]).union(join_feeds(new.facts[RF], earlier_radio))
-    load.append(PAIRS, pairs)
+    def candidates(feed: Feed, other: Feed) -> DataFrame:
+        own = new.facts[feed].selectExpr("*", "true AS is_new")
+        dates = new.dates & load.before.dates(FACTS[feed])
+        if not dates:
+            return own
+        touched = Touched.by([on_dates(new.facts[other], dates)])
+        earlier = touched.near(read_facts(load.before, feed, dates, touched.hours))
+        return own.unionByName(earlier.selectExpr("*", "false AS is_new"))
+
+    rf, radio = run_together(
+        load.spark, partial(candidates, RF, RADIO), partial(candidates, RADIO, RF)
+    )
+    load.append(PAIRS, join_feeds(rf, radio, either="is_new"))
 
 
 def revise_rollups(load: Load, batch: DataFrame) -> None:

@@ -12,6 +12,7 @@ from hopgauge.operators import graph
 from hopgauge.operators.cleaning import to_facts
 from hopgauge.operators.lookups import look_up
 from hopgauge.operators.pairing import join_feeds, paired_peaks
+from hopgauge.operators.readings import stack_feeds
 from hopgauge.operators.rollups import rollup_hourly
 from hopgauge.plans.compaction import compact_store
 from hopgauge.plans.facts import append_facts, load_facts
@@ -19,6 +20,7 @@ from hopgauge.queries.catalog import QUERIES
 from hopgauge.session import OPEN_FILES_SETTING
 from hopgauge.sources.replay import facts_by_arrival_date
 from hopgauge.store import Load
+from hopgauge.streaming.pairs import PAIRS, append_new_pairs
 from tests.building import MIDNIGHT, at, feed_frame, frame, radio_row, rf_row
 from tests.comparing import rows_of
 
@@ -232,3 +234,14 @@ def test_revisions_read_each_feed_once(spark):
     counted = readings.mapInArrow(counting, readings.schema)
     assert len(rows_of(hourly_revisions(counted, counted))) == 80
     assert n_read.value == 2 * 320
+
+
+def test_batch_finds_its_new_pairs_in_one_join(spark, store, written, plan_of):
+    for level in (-1, -2):
+        rows = {RADIO: [radio_row(0, level)], RF: [rf_row(0, level)]}
+        batch = stack_feeds({feed: feed_frame(spark, feed, rows[feed]) for feed in rows})
+        with store.load() as load:
+            append_new_pairs(load, batch)
+    levels = store.read(PAIRS).select("max_rx_level", "rf_input_power")
+    assert sorted(rows_of(levels)) == [(-2, -2), (-2, -1), (-1, -2), (-1, -1)]
+    assert plan_of(written["pairs"][-1], "simple").count("SortMergeJoin") == 1
