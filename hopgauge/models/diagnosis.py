@@ -105,14 +105,14 @@ def _series_hours(radio: DataFrame) -> DataFrame:
 
 def _daily_offsets(rf: DataFrame, radio: DataFrame) -> DataFrame:
     """By how much a series' receive level exceeds the input power of its ports, per day."""
-    readings = (
-        to_facts(radio, RADIO)
-        .groupBy(*POINT, "object_address")
-        .agg(*named(max_rx_level="max(max_rx_level)"))
-    )
+    levels = [RADIO.level, RF.level]
+    # One shuffle serves all three groupings, and no half-built percentile has to travel.
     return (
-        with_input_power(to_facts(rf, RF), readings)
-        .selectExpr("*", EVENT_DATE)
+        with_input_power(to_facts(rf, RF), to_facts(radio, RADIO))
+        .selectExpr(*POINT, "object_address", *levels, EVENT_DATE)
+        .repartition(*SERIES, "event_date")
+        .groupBy(*POINT, "object_address", "event_date")
+        .agg(*named(**{level: f"max({level})" for level in levels}))
         .groupBy(*SERIES, "event_date", "slot")
         .agg(*named(offset="percentile_approx(max_rx_level - rf_input_power, 0.5)"))
         .groupBy(*SERIES, "event_date")

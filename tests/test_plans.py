@@ -11,7 +11,7 @@ from hopgauge.feeds import RADIO, RF
 from hopgauge.operators import graph
 from hopgauge.operators.cleaning import to_facts
 from hopgauge.operators.lookups import look_up
-from hopgauge.operators.pairing import join_feeds, paired_peaks
+from hopgauge.operators.pairing import join_feeds, paired_peaks, with_input_power
 from hopgauge.operators.readings import stack_feeds
 from hopgauge.operators.rollups import rollup_hourly
 from hopgauge.plans.compaction import compact_store
@@ -245,3 +245,10 @@ def test_batch_finds_its_new_pairs_in_one_join(spark, store, written, plan_of):
     levels = store.read(PAIRS).select("max_rx_level", "rf_input_power")
     assert sorted(rows_of(levels)) == [(-2, -2), (-2, -1), (-1, -2), (-1, -1)]
     assert plan_of(written["pairs"][-1], "simple").count("SortMergeJoin") == 1
+
+
+def test_input_powers_reach_the_radio_facts_an_hour_per_row(spark, shuffled_rows):
+    readings = quarter_hourly_facts(spark, 320)
+    paired = with_input_power(readings, readings.drop("rf_input_power"))
+    assert shuffled_rows(paired) <= 320 + 3 * 80
+    assert paired.where("rf_input_power = max_rx_level").count() == 320
