@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hopgauge.feeds import RADIO, RF
+from hopgauge.feeds import FEEDS, RADIO, RF
 from hopgauge.functions import clock, named
 from hopgauge.operators.lookups import look_up, never_broadcast
 from hopgauge.operators.ordered import in_overlapping_days
 from hopgauge.operators.pairing import POINT, PORT, at_known_points
+from hopgauge.operators.quarters import QUARTER_BIT, split_times, unfold
 from hopgauge.operators.readings import EVENT_DATE, ROWS_PER_FEED, SEEN, stack_feeds
 
 MAX_SKEW_SECONDS = clock.QUARTER_HOUR // 2
 
-_ELEMENT_INSTANT = POINT[:2]
+# The quarter hours of half a day fit into the bits of one number.
+_HALF_DAY = clock.DAY // 2
 _SLOT_INSTANT = POINT[:3]
 
 # Which feeds have a point, as bits.
@@ -24,22 +26,31 @@ _FEED_BITS = f"bit_or(IF(feed = '{RADIO.name}', {_RADIO}, {_RF}))"
 def unmatched_facts(rf: DataFrame, radio: DataFrame) -> DataFrame:
     """The facts without a partner, each with the first part of its point that the other lacks."""
     facts = stack_feeds({RADIO: radio, RF: rf}).select("feed", "line_id", *POINT)
-    points = facts.where("ne_alias IS NOT NULL").groupBy(*POINT).agg(*named(feeds=_FEED_BITS))
-    in_both = f"bit_or(feeds) = {_BOTH}"
-    slots = points.groupBy(*_SLOT_INSTANT).agg(*named(has_slot=in_both))
-    elements = points.groupBy(*_ELEMENT_INSTANT).agg(*named(has_element=in_both))
-    lonely = points.where(f"feeds <> {_BOTH}")
-    lonely = look_up(lonely, never_broadcast(slots), _SLOT_INSTANT)
-    lonely = look_up(lonely, never_broadcast(elements), _ELEMENT_INSTANT)
-
-    reason = """
+    bits = {
+        f"in_{feed.name}": f"bit_or(IF(feed = '{feed.name}', {QUARTER_BIT}, 0))" for feed in FEEDS
+    }
+
+    def in_both(*keys: str) -> str:
+        group = f"OVER (PARTITION BY start, {', '.join(keys)})"
+        return f"(bit_or(in_radio) {group}) & (bit_or(in_rf) {group})"
+
+    ports = (
+        split_times(facts.where("ne_alias IS NOT NULL"), _HALF_DAY)
+        .groupBy("start", *PORT)
+        .agg(*named(**bits))
+        .selectExpr("*", f"{in_both('ne_alias')} AS has_element")
+        .selectExpr("*", f"{in_both('ne_alias', 'slot')} AS has_slot")
+        .where("in_radio <> in_rf")
+    )
+    lack = """
         CASE
-          WHEN ne_alias IS NULL OR slot IS NULL OR port IS NULL THEN 'null_key'
-          WHEN NOT has_element THEN 'no_element'
-          WHEN NOT has_slot THEN 'no_slot'
-          WHEN has_slot THEN 'no_port'
-        END"""
-    explained = look_up(facts, never_broadcast(lonely), POINT, "left")
+          WHEN bit_get(has_element, quarter) = 0 THEN 'no_element'
+          WHEN bit_get(has_slot, quarter) = 0 THEN 'no_slot'
+          ELSE 'no_port'
+        END AS lack"""
+    lonely = unfold(ports, "in_radio ^ in_rf", [*PORT, lack], span=_HALF_DAY)
+    reason = "IF(ne_alias IS NULL OR slot IS NULL OR port IS NULL, 'null_key', lack)"
+    explained = facts.join(never_broadcast(lonely), POINT, "left")
     return explained.selectExpr(*facts.columns, f"{reason} AS reason").where("reason IS NOT NULL")
 
 

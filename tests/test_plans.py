@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from hopgauge.analytics.matching import unmatched_facts
 from hopgauge.analytics.settling import hourly_revisions
 from hopgauge.feeds import RADIO, RF
 from hopgauge.operators import graph
@@ -252,3 +253,10 @@ def test_input_powers_reach_the_radio_facts_an_hour_per_row(spark, shuffled_rows
     paired = with_input_power(readings, readings.drop("rf_input_power"))
     assert shuffled_rows(paired) <= 320 + 3 * 80
     assert paired.where("rf_input_power = max_rx_level").count() == 320
+
+
+def test_unmatched_facts_are_shuffled_about_once(spark, shuffled_rows):
+    readings = quarter_hourly_facts(spark, 320)
+    unmatched = unmatched_facts(readings, readings.where("line_id <> 47"))
+    assert shuffled_rows(unmatched) < 1.2 * 2 * 320
+    assert rows_of(unmatched) == [("rf", 47, at(47 * 15), "A", "1", "1", "no_element")]
