@@ -192,7 +192,7 @@ class Load(Snapshot):
 
         counted = Observation()
         rows = rows.observe(counted, *named(n_rows=f"count_if({belongs})"))
-        write_partitioned(rows, f"{self.root.url}/{folder}", *partitioning)
+        write_partitioned(rows, f"{self.root.url}/{folder}", *partitioning, options=table.options)
         if not table.dated_by:
             return counted.get["n_rows"], {_UNDATED: folder}
         return counted.get["n_rows"], {

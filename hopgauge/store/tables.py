@@ -40,6 +40,12 @@ class Table:
         """The schema as Spark spells it."""
         return to_ddl(self.schema)
 
+    @property
+    def options(self) -> dict[str, str]:
+        """For the Parquet writer. Readers that skip ``by_hour`` need no extremes of every text."""
+        texts = (name for name, kind in self.schema.items() if self.by_hour and kind == "string")
+        return {f"parquet.column.statistics.enabled#{name}": "false" for name in texts}
+
     def padded(self, rows: DataFrame) -> DataFrame:
         """``rows`` with null in those columns of the table that they lack."""
         present = rows.columns

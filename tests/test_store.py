@@ -143,6 +143,15 @@ def test_late_row_reads_only_the_facts_of_its_hour(spark, store):
     assert [row[0] for row in rows_of(store.read(ROLLUPS["hour"]))] == [at(0), at(300)]
 
 
+def test_fact_files_keep_statistics_of_hours_but_not_of_texts(spark, store):
+    add_feed_rows(store, feeds(spark, rf=[rf_row()]), "first")
+    (path,) = Path(store.root.url.removeprefix("file:")).glob("rf_facts/**/*.parquet")
+    columns = pq.read_metadata(path).row_group(0).to_dict()["columns"]
+    has_statistics = {column["path_in_schema"]: column["is_stats_set"] for column in columns}
+    assert has_statistics["hour_no"] and not has_statistics["source_file"]
+    assert store.read(FACTS[RF]).where("ne_alias = 'A'").count() == 1
+
+
 def test_compaction_leaves_large_files_alone(spark, store, monkeypatch):
     monkeypatch.setattr(compaction, "LARGE_FILE_BYTES", 10_000)
     for n_rows in (5000, 1, 1):
