@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopgauge.feeds import FEEDS, Feed
 from hopgauge.functions import named
-from hopgauge.operators.cleaning import loaded_facts
+from hopgauge.operators.cleaning import FATES, loaded_facts
 from hopgauge.operators.deliveries import (
     DELIVERY,
     KNOWN_COLUMNS,
@@ -50,13 +50,14 @@ _LINE = (
     "feed",
     "took_over",
     "line_no",
-    "line_text",
-    "is_kept",
     "is_aligned",
     "outcome",
     "extras",
     *KNOWN_COLUMNS,
 )
+# Staged CSV is cut from the text of every line. Otherwise only the quarantine needs any.
+_ALL_TEXTS = ("line_text", "is_kept")
+_BAD_TEXTS = (f"IF({FATES['quarantined']}, line_text, NULL) AS line_text",)
 
 
 @dataclass(frozen=True)
@@ -125,7 +126,8 @@ def ingest(load: Load, deliveries: DataFrame, options: IngestOptions = IngestOpt
     entries = recorded.read()
     standings = broadcast_if_small(entries.select(*DELIVERY, "took_over"), recorded.n_rows)
     lines = with_extras(scan_feed(with_layout(checked).join(standings, DELIVERY)))
-    with cached(classify_lines(lines, options.feeds).selectExpr(*_LINE)) as classified:
+    texts = _ALL_TEXTS if options.staged_folder else _BAD_TEXTS
+    with cached(classify_lines(lines, options.feeds).selectExpr(*_LINE, *texts)) as classified:
         # This write comes first because it fills the cache for those that run side by side.
         write_quarantine(load, classified)
         if options.strict:

@@ -15,6 +15,7 @@ from hopgauge.operators.lookups import look_up
 from hopgauge.operators.pairing import join_feeds, paired_peaks, with_input_power
 from hopgauge.operators.readings import stack_feeds
 from hopgauge.operators.rollups import rollup_hourly
+from hopgauge.plans import ingest
 from hopgauge.plans.compaction import compact_store
 from hopgauge.plans.facts import append_facts, load_facts
 from hopgauge.queries.catalog import QUERIES
@@ -22,7 +23,18 @@ from hopgauge.session import OPEN_FILES_SETTING
 from hopgauge.sources.replay import facts_by_arrival_date
 from hopgauge.store import Load
 from hopgauge.streaming.pairs import PAIRS, append_new_pairs
-from tests.building import MIDNIGHT, at, feed_frame, frame, radio_row, rf_row
+from tests.building import (
+    MIDNIGHT,
+    RF_FILE,
+    RF_TEXT,
+    at,
+    delivery,
+    delivery_frame,
+    feed_frame,
+    frame,
+    radio_row,
+    rf_row,
+)
 from tests.comparing import rows_of
 
 # With these, a few megabytes look to Spark like a hot key in a table too large to broadcast.
@@ -260,3 +272,18 @@ def test_unmatched_facts_are_shuffled_about_once(spark, shuffled_rows):
     unmatched = unmatched_facts(readings, readings.where("line_id <> 47"))
     assert shuffled_rows(unmatched) < 1.2 * 2 * 320
     assert rows_of(unmatched) == [("rf", 47, at(47 * 15), "A", "1", "1", "no_element")]
+
+
+def cached_lines(store, monkeypatch, options):
+    kept, cached = [], ingest.cached
+    monkeypatch.setattr(ingest, "cached", lambda rows: kept.append(rows) or cached(rows))
+    # The broken last line is made up for the test.
+    files = delivery_frame(store.spark, delivery(RF_FILE, RF_TEXT + "cut,short"))
+    with store.load() as load:
+        ingest.ingest(load, files, options)
+    return kept[-1]
+
+
+def test_load_without_staged_csv_caches_the_text_of_bad_lines_only(store, monkeypatch):
+    lines = cached_lines(store, monkeypatch, ingest.IngestOptions())
+    assert rows_of(lines.select("line_text").dropna()) == [("cut,short",)]
