@@ -53,7 +53,7 @@ _LINE = (
     "is_aligned",
     "outcome",
     "extras",
-    *KNOWN_COLUMNS,
+    *(name for name in KNOWN_COLUMNS if any(name in feed.fact_columns for feed in FEEDS)),
 )
 # Staged CSV is cut from the text of every line. Otherwise only the quarantine needs any.
 _ALL_TEXTS = ("line_text", "is_kept")

@@ -287,3 +287,8 @@ def cached_lines(store, monkeypatch, options):
 def test_load_without_staged_csv_caches_the_text_of_bad_lines_only(store, monkeypatch):
     lines = cached_lines(store, monkeypatch, ingest.IngestOptions())
     assert rows_of(lines.select("line_text").dropna()) == [("cut,short",)]
+
+
+def test_load_caches_no_field_that_both_feeds_drop(store, monkeypatch, tmp_path):
+    lines = cached_lines(store, monkeypatch, ingest.IngestOptions(str(tmp_path / "staged")))
+    assert {"unit_position", "id_log_num", "mean_rx_level_1m"}.isdisjoint(lines.columns)
