@@ -292,3 +292,8 @@ def test_load_without_staged_csv_caches_the_text_of_bad_lines_only(store, monkey
 def test_load_caches_no_field_that_both_feeds_drop(store, monkeypatch, tmp_path):
     lines = cached_lines(store, monkeypatch, ingest.IngestOptions(str(tmp_path / "staged")))
     assert {"unit_position", "id_log_num", "mean_rx_level_1m"}.isdisjoint(lines.columns)
+
+
+def test_hourly_rollup_shuffles_half_as_many_rows_as_it_reads(spark, shuffled_rows):
+    readings = quarter_hourly_facts(spark, 320)
+    assert shuffled_rows(rollup_hourly(paired_peaks(readings, readings))) <= 320
