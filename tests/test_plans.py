@@ -14,7 +14,7 @@ from hopgauge.operators.cleaning import to_facts
 from hopgauge.operators.lookups import look_up
 from hopgauge.operators.pairing import join_feeds, paired_peaks, with_input_power
 from hopgauge.operators.readings import stack_feeds
-from hopgauge.operators.rollups import rollup_hourly
+from hopgauge.operators.rollups import rollup_daily, rollup_hourly
 from hopgauge.plans import ingest
 from hopgauge.plans.compaction import compact_store
 from hopgauge.plans.facts import append_facts, load_facts
@@ -297,3 +297,8 @@ def test_load_caches_no_field_that_both_feeds_drop(store, monkeypatch, tmp_path)
 def test_hourly_rollup_shuffles_half_as_many_rows_as_it_reads(spark, shuffled_rows):
     readings = quarter_hourly_facts(spark, 320)
     assert shuffled_rows(rollup_hourly(paired_peaks(readings, readings))) <= 320
+
+
+def test_daily_rollup_shuffles_half_as_many_rows_as_it_reads(spark, shuffled_rows):
+    readings = quarter_hourly_facts(spark, 320)
+    assert shuffled_rows(rollup_daily(paired_peaks(readings, readings))) <= 320
