@@ -13,6 +13,7 @@ from hopgauge.plans import compaction
 from hopgauge.plans.facts import BadInputError, append_facts, load_facts, read_facts, retire_files
 from hopgauge.plans.legacy import migrate_legacy
 from hopgauge.plans.refresh import Touched, add_feed_rows
+from hopgauge.plans.retention import expire_facts
 from hopgauge.session import shared_folder
 from hopgauge.sources.tables import LEGACY_HOURLY_SCHEMA, to_ddl
 from hopgauge.store import Store, Table
@@ -98,10 +99,16 @@ def test_late_row_revises_only_its_date_even_if_too_large_to_broadcast(spark, st
         assert store.snapshot().folders(table, untouched) == before.folders(table, untouched)
 
 
-def test_refresh_lists_touched_hours_only_on_dates_that_have_rows(spark, store, monkeypatch):
+@pytest.fixture
+def listed(monkeypatch):
+    """What each refresh has found to be touched."""
+    found, by = [], Touched.by
+    monkeypatch.setattr(Touched, "by", lambda facts: found.append(by(facts)) or found[-1])
+    return found
+
+
+def test_refresh_lists_touched_hours_only_on_dates_that_have_rows(spark, store, listed):
     add_feed_rows(store, feeds(spark, [radio_row(0)], [rf_row(0)]), "first")
-    listed, by = [], Touched.by
-    monkeypatch.setattr(Touched, "by", lambda facts: listed.append(by(facts)) or listed[-1])
     times = (60, DAY, DAY + 60)
     add_feed_rows(store, feeds(spark, map(radio_row, times), map(rf_row, times)), "second")
 
@@ -109,6 +116,16 @@ def test_refresh_lists_touched_hours_only_on_dates_that_have_rows(spark, store,
     assert [touched.n_rows for touched in listed] == [1]
 
 
+def test_load_after_expiry_lists_neither_expired_nor_new_dates(spark, store, listed):
+    early, late = (0, DAY), (60, DAY + 60, 2 * DAY)
+    add_feed_rows(store, feeds(spark, map(radio_row, early), map(rf_row, early)), "early")
+    expire_facts(store, at(DAY).date())
+    add_feed_rows(store, feeds(spark, map(radio_row, late), map(rf_row, late)), "late")
+
+    assert [row[0] for row in rows_of(store.read(ROLLUPS["hour"]))] == [*map(at, early + late[1:])]
+    assert [touched.n_rows for touched in listed] == [1]
+
+
 def test_migrating_twice_leaves_one_row_per_key(spark, store):
     stale, final = (at(0), "A", None, -40.5, -35.0, 5.5), (at(0), "A", None, -38.0, -35.0, 3.0)
     legacy = frame(spark, to_ddl(LEGACY_HOURLY_SCHEMA), [stale, final, final])
