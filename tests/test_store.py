@@ -18,6 +18,7 @@ from hopgauge.session import shared_folder
 from hopgauge.sources.tables import LEGACY_HOURLY_SCHEMA, to_ddl
 from hopgauge.store import Store, Table
 from hopgauge.store.tables import FACTS, RETIRED_FILES, ROLLUPS
+from hopgauge.streaming.pairs import HOURLY_ROLLUP
 from tests.building import at, feed_frame, frame, radio_row, rf_row
 from tests.comparing import rows_of
 
@@ -126,6 +127,14 @@ def test_load_after_expiry_lists_neither_expired_nor_new_dates(spark, store, lis
     assert [touched.n_rows for touched in listed] == [1]
 
 
+def test_stream_lists_only_the_hours_that_revise_a_stored_date(spark, store, listed, tmp_path):
+    for times in ((0,), (60, DAY, 2 * DAY)):
+        batch = feeds(spark, map(radio_row, times), map(rf_row, times))
+        HOURLY_ROLLUP.replay(store, str(tmp_path / "inbox"), batch, n_waves=1)
+    assert store.read(ROLLUPS["hour"]).count() == 4
+    assert [touched.n_rows for touched in listed] == [1]
+
+
 def test_migrating_twice_leaves_one_row_per_key(spark, store):
     stale, final = (at(0), "A", None, -40.5, -35.0, 5.5), (at(0), "A", None, -38.0, -35.0, 3.0)
     legacy = frame(spark, to_ddl(LEGACY_HOURLY_SCHEMA), [stale, final, final])
