@@ -28,6 +28,11 @@ def computed_once(**expressions: str) -> str:
     return f"stack(1, {values}) AS ({names})"
 
 
+def count_where(condition: str) -> str:
+    """``count_if`` for ``observe``, where Spark's own would cost one more copy of every row."""
+    return f"count(IF({condition}, 1, NULL))"
+
+
 def literal(text: str) -> str:
     """Quote ``text`` as a SQL string."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

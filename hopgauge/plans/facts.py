@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 
 from hopgauge.feeds import FEEDS, Feed, per_feed
-from hopgauge.functions import named
+from hopgauge.functions import count_where, named
 from hopgauge.operators import cleaning
 from hopgauge.operators.deliveries import DELIVERY
 from hopgauge.operators.readings import EVENT_DATE, stack_feeds
@@ -53,9 +53,9 @@ def load_facts(load: Load, raw: Mapping[Feed, DataFrame], strict: bool = False)
     """
 
     def write(feed: Feed) -> Written:
-        counts = {f"{feed.name}_rows_{k}": f"count_if({sql})" for k, sql in cleaning.FATES.items()}
+        counts = {f"{feed.name}_rows_{k}": count_where(sql) for k, sql in cleaning.FATES.items()}
         fates = Observation()
-        classified = cleaning.classify_rows(check_schema(raw[feed], feed_schema(feed)), feed)
+        classified = cleaning.set_bad_rows_apart(check_schema(raw[feed], feed_schema(feed)), feed)
         counted = classified.observe(fates, *named(**counts))
         written = _write_facts(load, feed, cleaning.facts_and_bad_rows(counted, feed, "line_id"))
         load.tally(fates.get)

@@ -22,7 +22,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from hopgauge.functions import clock, named
+from hopgauge.functions import clock, count_where, named
 from hopgauge.session import write_partitioned
 from hopgauge.store.folders import Folder
 from hopgauge.store.tables import Table
@@ -191,7 +191,7 @@ class Load(Snapshot):
             rows = rows.hint("rebalance", *partitioning)
 
         counted = Observation()
-        rows = rows.observe(counted, *named(n_rows=f"count_if({belongs})"))
+        rows = rows.observe(counted, *named(n_rows=count_where(belongs)))
         write_partitioned(rows, f"{self.root.url}/{folder}", *partitioning, options=table.options)
         if not table.dated_by:
             return counted.get["n_rows"], {_UNDATED: folder}

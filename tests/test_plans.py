@@ -19,9 +19,9 @@ from hopgauge.plans import ingest
 from hopgauge.plans.compaction import compact_store
 from hopgauge.plans.facts import append_facts, load_facts
 from hopgauge.queries.catalog import QUERIES
-from hopgauge.session import OPEN_FILES_SETTING
+from hopgauge.session import OPEN_FILES_SETTING, materialized
 from hopgauge.sources.replay import facts_by_arrival_date
-from hopgauge.store import Load
+from hopgauge.store import Load, loads
 from hopgauge.streaming.pairs import PAIRS, append_new_pairs
 from tests.building import (
     MIDNIGHT,
@@ -302,3 +302,22 @@ def test_hourly_rollup_shuffles_half_as_many_rows_as_it_reads(spark, shuffled_ro
 def test_daily_rollup_shuffles_half_as_many_rows_as_it_reads(spark, shuffled_rows):
     readings = quarter_hourly_facts(spark, 320)
     assert shuffled_rows(rollup_daily(paired_peaks(readings, readings))) <= 320
+
+
+@pytest.mark.parametrize("feed, row", [(RADIO, radio_row), (RF, rf_row)])
+def test_load_copies_rows_twice_and_without_dropped_fields(
+    spark, store, monkeypatch, plan_of, feed, row
+):
+    seen, write = [], loads.write_partitioned
+
+    def recording(rows, *where, **options):
+        seen.append(rows)
+        write(rows, *where, **options)
+
+    monkeypatch.setattr(loads, "write_partitioned", recording)
+    with store.load() as load:
+        load_facts(load, {feed: materialized(feed_frame(spark, feed, [row(), row(level="n/a")]))})
+    stage_sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(seen[0], "codegen"))
+    assert len(stage_sizes) == 2 and max(map(int, stage_sizes)) < 8000
+    copied = "".join(re.findall(r"CollectMetrics\nInput .*", plan_of(seen[0])))
+    assert copied and not re.search("|".join(feed.dropped), copied)
