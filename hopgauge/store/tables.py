@@ -15,6 +15,14 @@ from hopgauge.sources.tables import feed_schema, to_ddl
 
 FILE_DATE = files.date_in_name("source_file")
 
+# Without a dictionary, version 2 of the format stores numbers as differences from the one before.
+_BULK_OPTIONS = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#line_id": "false",
+    "parquet.enable.dictionary#line_no": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -42,9 +50,15 @@ class Table:
 
     @property
     def options(self) -> dict[str, str]:
-        """For the Parquet writer. Readers that skip ``by_hour`` need no extremes of every text."""
-        texts = (name for name, kind in self.schema.items() if self.by_hour and kind == "string")
-        return {f"parquet.column.statistics.enabled#{name}": "false" for name in texts}
+        """For the Parquet writer.
+
+        Tables ``by_hour`` are the large ones, so they are packed tightly. Their readers skip by
+        the hour and need no extremes of every text.
+        """
+        if not self.by_hour:
+            return {}
+        texts = (name for name, kind in self.schema.items() if kind == "string")
+        return _BULK_OPTIONS | {f"parquet.column.statistics.enabled#{c}": "false" for c in texts}
 
     def padded(self, rows: DataFrame) -> DataFrame:
         """``rows`` with null in those columns of the table that they lack."""

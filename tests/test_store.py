@@ -213,3 +213,13 @@ def test_compaction_verifies_first_then_drops_retired_facts_and_splits_large_dat
     assert not after.dates(RETIRED_FILES)
     large_date, small_date = compaction.fact_layout(after, RF).sort("event_date").collect()
     assert 1 < large_date.n_files <= 3 and small_date.n_files == 1
+
+
+def test_fact_files_store_rising_line_ids_in_under_a_byte_each(spark, store):
+    rows = [rf_row(n % 60, line_id=10**12 + 7 * n + n % 5) for n in range(3000)]
+    add_feed_rows(store, feeds(spark, rf=rows), "first")
+    paths = Path(store.root.url.removeprefix("file:")).glob("rf_facts/**/*.parquet")
+    columns = (c for one in paths for c in pq.read_metadata(one).row_group(0).to_dict()["columns"])
+    n_bytes = sum(c["total_compressed_size"] for c in columns if c["path_in_schema"] == "line_id")
+    assert 0 < n_bytes < len(rows)
+    assert rows_of(store.read(FACTS[RF]).select("line_id")) == [(row["line_id"],) for row in rows]
