@@ -19,6 +19,15 @@ class OwnFolder(Folder):
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         self.create()
 
+    def hand_over(self, name: str, target: Folder) -> None:
+        """Move the files of a subfolder, under new names, to a folder on the same file system."""
+        target.create()
+        prefix = uuid.uuid4().hex
+        for file in self.names_in(name):
+            source = self._path(f"{name}/{file}")
+            if not self._system.rename(source, target._path(f"{prefix}-{file}")):
+                raise OSError(f"cannot move {self.url}/{name}/{file} to {target.url}")
+
     def remove(self) -> None:
         """Take the folder away, with whatever the job has left in it."""
         self._system.delete(self._path(""), True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hopgauge.feeds import Feed
 from hopgauge.operators.readings import stack_feeds
-from hopgauge.session import run_together
+from hopgauge.session import run_together, write_partitioned
 from hopgauge.sources.replay import DEFAULT_WAVES, arrival_waves
 from hopgauge.sources.tables import feed_schema, to_ddl
 from hopgauge.store import Load, Store, Table
+from hopgauge.store.folders import Folder
+from hopgauge.store.scratch import OwnFolder
 from hopgauge.streaming.batches import start_loading
 
 DEFAULT_BATCH_FILES = 1000
@@ -22,6 +24,13 @@ DEFAULT_BATCH_FILES = 1000
 # A file source forgets and skips files older than this, relative to the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+# A stream reads every row of a file, so statistics would go unused, and no line id comes twice.
+_WAVE_OPTIONS = {
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "parquet.enable.dictionary#line_id": "false",
+}
+
 
 def stream_rows(
     spark: SparkSession, inbox: str, feed: Feed, batch_files: int = DEFAULT_BATCH_FILES
@@ -37,6 +46,12 @@ def deliver_rows(rows: DataFrame, inbox: str, feed: Feed) -> None:
     rows.write.mode("append").parquet(f"{inbox}/{feed.name}")
 
 
+def _write_waves(rows: DataFrame, waves: Sequence[str], folder: str) -> None:
+    number = " ".join(f"WHEN {wave} THEN {n}" for n, wave in enumerate(waves))
+    numbered = rows.selectExpr("*", f"CASE {number} END AS wave")
+    write_partitioned(numbered, folder, "wave", options=_WAVE_OPTIONS)
+
+
 @dataclass(frozen=True)
 class RowJob:
     """A job that keeps one table current from row streams.
@@ -68,10 +83,22 @@ class RowJob:
     def replay(
         self, store: Store, inbox: str, raw: Mapping[Feed, DataFrame], n_waves: int = DEFAULT_WAVES
     ) -> None:
-        """Deliver archived rows in order of arrival. The job stops and resumes between waves."""
-        for wave in arrival_waves([raw[feed] for feed in self.feeds], "line_id", n_waves):
-            run_together(
-                store.spark,
-                *(partial(deliver_rows, raw[feed].where(wave), inbox, feed) for feed in self.feeds),
+        """Deliver archived rows in order of arrival. The job stops and resumes between waves.
+
+        One pass over the rows writes all waves, which await their turn beside the feeds' folders.
+        """
+        tables = {feed.name: raw[feed] for feed in self.feeds}
+        waves = arrival_waves(list(tables.values()), "line_id", n_waves)
+        waiting = OwnFolder(store.spark, inbox, "waiting")
+        try:
+            steps = (
+                partial(_write_waves, rows, waves, f"{waiting.url}/{name}")
+                for name, rows in tables.items()
             )
-            self.start(store, inbox, continuous=False).awaitTermination()
+            run_together(store.spark, *steps)
+            for n in range(len(waves)):
+                for name in tables:
+                    waiting.hand_over(f"{name}/wave={n}", Folder(store.spark, f"{inbox}/{name}"))
+                self.start(store, inbox, continuous=False).awaitTermination()
+        finally:
+            waiting.remove()

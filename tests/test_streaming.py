@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from hopgauge.cli import main
 from hopgauge.feeds import RADIO, RF
+from hopgauge.operators import lookups
 from hopgauge.store import Store
 from hopgauge.streaming import alarms, batches, pairs, ports
 from hopgauge.streaming.drills import DrillStop, stop_midway
@@ -104,3 +105,33 @@ def test_stream_compacts_a_date_once_its_loads_pile_up(spark, store, tmp_path, m
     job.start(store, inbox, continuous=False, batch_files=1).awaitTermination()
     assert len(store.snapshot().folders(job.table)) == 1
     assert [row[-1] for row in rows_of(store.read(job.table))] == [-43, -42, -41]
+
+
+def test_replay_writes_all_waves_in_one_pass_and_delivers_them_in_turn(spark, store, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(parts):
+        for part in parts:
+            n_read.add(part.num_rows)
+            yield part
+
+    times = range(0, 360, 60)
+    radio, rf = (
+        feed_frame(spark, feed, map(row, times)) for feed, row in ((RADIO, radio_row), (RF, rf_row))
+    )
+    raw = {RADIO: radio, RF: rf.mapInArrow(counting, rf.schema)}
+    pairs.HOURLY_ROLLUP.replay(store, str(tmp_path / "inbox"), raw)
+
+    # One more pass finds where the waves end.
+    assert n_read.value == 2 * len(times)
+    assert store.last_receipt().number == 3
+    assert [row[0] for row in rows_of(store.read(pairs.HOURLY_ROLLUP.table))] == [*map(at, times)]
+    assert sorted(path.name for path in (tmp_path / "inbox").iterdir()) == ["radio", "rf"]
+
+
+def test_batch_too_large_to_broadcast_still_narrows_stored_rows_down(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", 100)
+    near = lookups.narrow_down(spark.range(50_000), spark.range(0, 50_000, 10), 5000, ["id"])
+    found = [row[0] for row in rows_of(near)]
+    assert near.columns == ["id"]
+    assert set(range(0, 50_000, 10)) <= set(found) and len(found) < 5100
