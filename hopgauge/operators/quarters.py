@@ -27,19 +27,25 @@ def split_times(rows: DataFrame, span: int = clock.HOUR) -> DataFrame:
     )
 
 
-def fold_peaks(rows: DataFrame, keys: Sequence[str], level: str, present: str) -> DataFrame:
+def _quarters(span: int) -> range:
+    return range(span // clock.QUARTER_HOUR)
+
+
+def fold_peaks(
+    rows: DataFrame, keys: Sequence[str], level: str, present: str, span: int = clock.HOUR
+) -> DataFrame:
     """One row per ``start`` and group, with each quarter's highest level as ``<level>_<quarter>``.
 
     The column ``present`` gets a bit for each quarter that has a row, with or without a level.
     """
-    peaks = {f"{level}_{n}": f"max(IF(quarter = {n}, {level}, NULL))" for n in QUARTERS}
+    peaks = {f"{level}_{n}": f"max(IF(quarter = {n}, {level}, NULL))" for n in _quarters(span)}
     aggregates = named(**{present: f"bit_or({QUARTER_BIT})"}, **peaks)
-    return split_times(rows).groupBy("start", *keys).agg(*aggregates)
+    return split_times(rows, span).groupBy("start", *keys).agg(*aggregates)
 
 
-def of_quarter(column: str) -> str:
+def of_quarter(column: str, span: int = clock.HOUR) -> str:
     """SQL for the value that a folded ``column`` holds for the row's ``quarter``."""
-    return f"CASE quarter {' '.join(f'WHEN {n} THEN {column}_{n}' for n in QUARTERS)} END"
+    return f"CASE quarter {' '.join(f'WHEN {n} THEN {column}_{n}' for n in _quarters(span))} END"
 
 
 def unfold(
@@ -49,5 +55,25 @@ def unfold(
     return (
         rows.selectExpr("*", f"explode(sequence(0, {span // clock.QUARTER_HOUR - 1})) AS quarter")
         .where(f"bit_get({present}, quarter) = 1")
-        .selectExpr(WHOLE_TIME, *kept, *(f"{of_quarter(name)} AS {name}" for name in folded))
+        .selectExpr(WHOLE_TIME, *kept, *(f"{of_quarter(name, span)} AS {name}" for name in folded))
+    )
+
+
+def unfold_hours(
+    rows: DataFrame, present: str, kept: Sequence[str], *folded: str, span: int = clock.HOUR
+) -> DataFrame:
+    """``unfold``, but the bits of a clock hour share a row: a time in it and their maxima."""
+
+    def peak(name: str, first: int) -> str:
+        quarters = (first + n for n in QUARTERS)
+        values = (f"IF(bit_get(_present, {n}) = 1, {name}_{n}, NULL)" for n in quarters)
+        return f"greatest({', '.join(values)})"
+
+    firsts = _quarters(span)[:: len(QUARTERS)]
+    hours = ", ".join(f"{n}, {', '.join(peak(name, n) for name in folded)}" for n in firsts)
+    return (
+        rows.selectExpr("*", f"{present} AS _present")
+        .selectExpr("*", f"stack({len(firsts)}, {hours}) AS (quarter, {', '.join(folded)})")
+        .where(f"(shiftright(_present, quarter) & {2 ** len(QUARTERS) - 1}) <> 0")
+        .selectExpr(WHOLE_TIME, *kept, *folded)
     )

@@ -48,13 +48,14 @@ class Touched:
         return cls(rows, seen.get["n_rows"], [int(hour) for hour in seen.get["hours"].split()])
 
     def near(self, facts: DataFrame) -> DataFrame:
-        """``facts``, narrowed down to the touched hours and elements unless these are too many."""
+        """``facts``, narrowed down to about those of the touched hours and elements."""
         return narrow_down(facts, self.rows, self.n_rows, [_HOUR, "ne_alias"])
 
     def revised_hours(self, stored: DataFrame, facts: Mapping[Feed, DataFrame]) -> DataFrame:
         """The ``stored`` hourly rows, with the touched ones built anew from ``facts``."""
         rf, radio = (self.near(facts[feed]) for feed in (RF, RADIO))
-        revised = rollup_hourly(paired_peaks(rf, radio)).join(self.rows, _ELEMENT_BUCKET, "semi")
+        rebuilt = rollup_hourly(paired_peaks(rf, radio, by_hour=True))
+        revised = rebuilt.join(self.rows, _ELEMENT_BUCKET, "semi")
         return stored.join(self.rows, _ELEMENT_BUCKET, "left_anti").unionByName(revised)
 
 
@@ -72,8 +73,9 @@ def revised_days(stored: DataFrame, old_hours: DataFrame, new_hours: DataFrame)
 
 
 def stored_peaks(snapshot: Snapshot, dates: Iterable[str] | None = None) -> DataFrame:
-    """Pair the stored facts of all dates or of some."""
-    return paired_peaks(read_facts(snapshot, RF, dates), read_facts(snapshot, RADIO, dates))
+    """Pair the stored facts of all dates or of some, for a rollup."""
+    rf, radio = (read_facts(snapshot, feed, dates) for feed in (RF, RADIO))
+    return paired_peaks(rf, radio, by_hour=True)
 
 
 def write_rollup(

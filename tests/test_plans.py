@@ -321,3 +321,22 @@ def test_load_copies_rows_twice_and_without_dropped_fields(
     assert len(stage_sizes) == 2 and max(map(int, stage_sizes)) < 8000
     copied = "".join(re.findall(r"CollectMetrics\nInput .*", plan_of(seen[0])))
     assert copied and not re.search("|".join(feed.dropped), copied)
+
+
+def test_daily_rollup_shuffles_a_quarter_as_many_rows_as_a_feed_has(spark, shuffled_rows):
+    readings = quarter_hourly_facts(spark, 640)
+    assert shuffled_rows(rollup_daily(paired_peaks(readings, readings))) <= 160
+
+
+def test_peaks_by_hour_count_only_paired_readings(spark):
+    readings = quarter_hourly_facts(spark, 640).selectExpr(
+        "* EXCEPT (datetime_key, ne_type, rf_input_power, max_rx_level)",
+        "datetime_key + IF(line_id % 11 = 0, 14, 0) * INTERVAL 1 MINUTE AS datetime_key",
+        "IF(line_id % 13 = 0, NULL, ne_type) AS ne_type",
+        "IF(line_id % 7 < 3, NULL, double(hash(line_id))) AS rf_input_power",
+        "double(hash(line_id, 1)) AS max_rx_level",
+    )
+    rf, radio = readings.where("line_id % 3 > 0"), readings.where("line_id % 17 > 5")
+    for rollup in (rollup_hourly, rollup_daily):
+        found = rows_of(rollup(paired_peaks(rf, radio, by_hour=True)))
+        assert found and found == rows_of(rollup(join_feeds(rf, radio)))
