@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from hopgauge.llm import line_dedup
 from hopgauge.llm.line_dedup import rarest_first, remove_similar_lines
 from tests.comparing import rows_of
 from tests.llm.building import documents, edited, made_up_words, records
@@ -44,6 +45,40 @@ def test_exactly_the_later_matches_go(spark, threshold):
     assert rows_of(found.select("doc_id", "text", "n_lines", "n_removed")) == expected
 
 
+@pytest.mark.parametrize("threshold", ["0.8", "0.3", "1"])
+def test_matches_at_the_threshold_are_found_across_sizes(spark, threshold):
+    texts = []
+    for size in (1, 3, 4, 7, 13, 15, 16, 26, 31, 32, 52, 63, 64, 103, 127):
+        largest = int(size / Fraction(threshold))
+        for pair in [(size, largest), (largest, size), (size, largest + 1), (largest + 1, size)]:
+            words = [f"{len(texts)}-{n}" for n in range(max(pair))]
+            texts.append("\n".join(" ".join(words[:n_words]) for n_words in pair))
+
+    found = remove_similar_lines(documents(spark, list(enumerate(texts))), float(threshold))
+    expected = all_pairs(texts, Fraction(threshold))
+    assert [n_removed for *_, n_removed in expected] == [1, 1, 0, 0] * 15
+    assert rows_of(found.select("doc_id", "text", "n_lines", "n_removed")) == expected
+
+
+def test_lines_of_very_different_sizes_never_meet(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(line_dedup, "never_broadcast", lambda rows: joined.append(rows) or rows)
+    chance = random.Random(11)
+    words = [f"w{n}" for n in range(200)]
+    lines = [" ".join(chance.sample(words, size)) for size in (6, 24, 96) * 30]
+    remove_similar_lines(documents(spark, list(enumerate(lines))))
+
+    postings = joined[0]
+    join_key = postings.drop("set_id", "position", "size", "bits", "upper_bits").columns
+    sizes_per_key = postings.select(*join_key, "size").distinct().groupBy(*join_key).count()
+    assert rows_of(sizes_per_key.select("count").distinct()) == [(1,)]
+
+
+def test_ranks_are_not_copied_into_every_row(spark, capsys):
+    rarest_first(spark.range(9).selectExpr("array(xxhash64(id)) AS hashes")).explain()
+    assert " AS masks" not in capsys.readouterr().out
+
+
 def test_tokens_are_ordered_from_rare_to_common(spark):
     lines = spark.range(40).selectExpr("transform(sequence(id, 39), n -> xxhash64(n)) AS hashes")
     ordered = [row["tokens"] for row in records(rarest_first(lines))]
